@@ -1,0 +1,80 @@
+"""Products of a distributed sparse matrix with a few dense columns, for iterative jobs."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blogsieve.operators.skew import (
+    BROADCAST_BYTES,
+    join_lookup,
+    salt_count,
+    setting,
+    shuffle_partitions,
+)
+from blogsieve.session import materialize
+
+
+def sum_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Sum all other columns per key."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in df.columns if name not in keys]
+    return df.groupBy(*keys).agg(*sums)
+
+
+class SparseMatrix:
+    """Cells of ``(point, name, value columns...)``: rows are points and columns are named features.
+
+    Use it in a ``with`` block. A dense operand is broadcast while its known size allows. Beyond
+    that the cells stay cached, partitioned by the join key and with common features split, so an
+    iteration shuffles the operand and partial sums but not the matrix.
+    """
+
+    def __init__(self, cells: DataFrame, n_points: int, columns: Sequence[str]):
+        self.columns = list(columns)
+        counts = cells.groupBy("name").count()
+        self.features = materialize(
+            counts.withColumns(
+                {"feature": F.monotonically_increasing_id(), "salts": salt_count(cells, "count")}
+            )
+        )
+        numbered = join_lookup(
+            cells, self.features, ["name"], loads=self.features, spread_by=["point"]
+        )
+        salt = F.pmod(F.hash("point"), F.col("salts"))
+        cells = materialize(numbered.drop("name", "count").withColumn("salt", salt))
+
+        most_rows = setting(cells, BROADCAST_BYTES) / (8 * (len(columns) + 4))
+        self._few_points = n_points <= most_rows
+        self._few_features = self.features.count() <= most_rows
+        tasks = shuffle_partitions(cells)
+        self._by_point = cells if self._few_points else cells.repartition(tasks, "point")
+        self._by_feature = cells if self._few_features else cells.repartition(tasks, "feature", "salt")
+
+    def __enter__(self) -> "SparseMatrix":
+        for cells in {self._by_point, self._by_feature}:
+            cells.persist().count()
+        return self
+
+    def __exit__(self, *error) -> None:
+        for cells in {self._by_point, self._by_feature}:
+            cells.unpersist()
+
+    def _scaled(self, value: str) -> list[str]:
+        return [f"({value}) * {column} AS {column}" for column in self.columns]
+
+    def to_features(self, by_point: DataFrame, value: str) -> DataFrame:
+        """The transposed matrix of the SQL expression ``value`` times columns given per point."""
+        operand = by_point.select("point", *self.columns)
+        operand = F.broadcast(operand) if self._few_points else operand.hint("shuffle_hash")
+        joined = self._by_point.join(operand, "point")
+        return sum_by(joined.selectExpr("feature", "salts", *self._scaled(value)), "feature", "salts")
+
+    def to_points(self, by_feature: DataFrame, value: str) -> DataFrame:
+        """The matrix of ``value`` times a result of ``to_features``, as summands per point."""
+        if self._few_features:
+            joined = self._by_feature.join(F.broadcast(by_feature.drop("salts")), "feature")
+        else:
+            copied = by_feature.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+            operand = copied.drop("salts").hint("shuffle_hash")
+            joined = self._by_feature.join(operand, ["feature", "salt"])
+        return joined.selectExpr("point", *self._scaled(value))

@@ -1,0 +1,171 @@
+"""Streaming jobs over comments. None has a watermark, so a row counts however late it comes."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blogsieve.functions.columns import digest
+from blogsieve.functions.dates import parse_source_date, utc_day
+from blogsieve.functions.spam_signals import count_blacklist, count_links, flag_author
+from blogsieve.operators.spam_score import (
+    FEATURES,
+    SPAM_QUANTILE,
+    Calibration,
+    feature_profile,
+    group_features,
+)
+from blogsieve.plans.exports import exported_comments
+from blogsieve.plans.spam import comment_groups
+from blogsieve.schemas import COMMENT_FIELDS
+from blogsieve.sources.exports import parse_lines, rejection_reason
+from blogsieve.sources.merge_table import MergeTable
+from blogsieve.sources.sinks import Output, load_model
+from blogsieve.sources.tables import Inputs, Tables
+from blogsieve.streaming.runner import FILES_PER_BATCH, catch_up, for_each_batch, keep_current
+
+_TEXT_AND_AUTHOR = ["comment_content", "author"]
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def stream_comment_ingest(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Append the lines of arriving ``comment_exports`` to the table ``comments``.
+
+    The table is partitioned by ``outcome``: ``accepted``, or the reason why a line is quarantined.
+    One commit thus covers both. Returns the accepted comments.
+    """
+    tables = Tables(spark, inputs)
+    folder = Output(tables, output, "stream_comment_ingest").folder
+    reason = rejection_reason(required="comment_content")
+    lines = tables.stream_lines("comment_exports", files_per_batch)
+    rows = parse_lines(lines, COMMENT_FIELDS).select(
+        "file_name",
+        *COMMENT_FIELDS,
+        parse_source_date("published_date").alias("published_at"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        F.coalesce(reason, F.lit("accepted")).alias("outcome"),
+    )
+    path = (folder / "comments").path
+    catch_up(rows.writeStream.format("parquet").partitionBy("outcome").option("path", path), folder)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.where("outcome = 'accepted'").drop("line", "outcome")
+
+
+def stream_comment_repeats(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the table ``repeats`` of the texts that an author has in ``blog_comments`` repeatedly.
+
+    ``repeats`` counts all deliveries and ``n_comments`` only those with different comment ids.
+    """
+    tables = Tables(spark, inputs)
+    comments = (
+        tables.stream("blog_comments", files_per_batch)
+        .where("comment_content IS NOT NULL")
+        .select(*_TEXT_AND_AUTHOR, "comment_id", "crawled_at")
+    )
+    # A stream cannot count distinct values, so each comment's first delivery is fed in again.
+    first_deliveries = (
+        comments.withColumn("identity", digest(*_TEXT_AND_AUTHOR, "comment_id"))
+        .dropDuplicates(["identity"])
+        .select(*_TEXT_AND_AUTHOR, F.lit(True).alias("is_first"))
+    )
+    counts = (
+        comments.unionByName(first_deliveries, allowMissingColumns=True)
+        .groupBy(*_TEXT_AND_AUTHOR)
+        .agg(
+            F.count_if(F.isnull("is_first")).alias("repeats"),
+            F.count("is_first").alias("n_comments"),
+            F.min("crawled_at").alias("first_crawled_at"),
+            F.max("crawled_at").alias("last_crawled_at"),
+        )
+        .where("repeats > 1")
+    )
+    folder = Output(tables, output, "stream_comment_repeats").folder
+    return keep_current(counts, _TEXT_AND_AUTHOR, folder, "repeats")
+
+
+def stream_spam_alerts(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    quantile: float = SPAM_QUANTILE,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the table ``alerts`` of the streamed ``blog_comments`` that reach the spam limit.
+
+    The first run fixes ranges and limit from ``comment_exports`` and ``known_spam`` and stores
+    them as ``calibration``. A score only grows as repeats arrive, so no alert is ever withdrawn.
+    """
+    tables = Tables(spark, inputs)
+    out = Output(tables, output, "stream_spam_alerts", quantile=quantile)
+    stored = out.folder / "calibration"
+    if not stored.exists():
+        profile = feature_profile(comment_groups(tables, exported_comments(tables)))
+        out.save_model("calibration", Calibration.fit(profile, quantile).to_dict())
+    calibration = Calibration.from_dict(load_model(spark, stored.path))
+
+    groups = group_features(tables.stream("blog_comments", files_per_batch), _TEXT_AND_AUTHOR)
+    alerts = calibration.score(groups).where("spam").select(*_TEXT_AND_AUTHOR, *FEATURES, "spam_factor")
+    return keep_current(alerts, _TEXT_AND_AUTHOR, out.folder, "alerts")
+
+
+def stream_daily_comment_signals(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    late_after_hours: int = 48,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the table ``daily_signals`` of ``blog_comments`` per blog and UTC day of publication.
+
+    All signals are sums, so each batch is added to the table and the stream holds no state. Late
+    comments correct their own day. Comments without a usable date go to ``quarantine``.
+    """
+    tables = Tables(spark, inputs)
+    folder = Output(tables, output, "stream_daily_comment_signals").folder
+    stream = tables.stream("blog_comments", files_per_batch)
+    published = parse_source_date("published_date")
+    delay = F.unix_micros("crawled_at") - F.unix_micros("published_at")
+    signals = {
+        "n_comments": F.lit(1),
+        "n_anonymous": flag_author("author"),
+        "num_of_links": count_links("comment_content"),
+        "blacklist_count": count_blacklist("comment_content"),
+        "n_late": delay > late_after_hours * _MICROS_PER_HOUR,
+    }
+
+    def measure(comments: DataFrame) -> DataFrame:
+        return (
+            comments.withColumn("published_at", published)
+            .where("comment_content IS NOT NULL AND published_at IS NOT NULL")
+            .select(
+                "blog_id",
+                utc_day("published_at").alias("published_day"),
+                *[value.cast("long").alias(name) for name, value in signals.items()],
+            )
+        )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in signals]
+        return rows.groupBy("blog_id", "published_day").agg(*sums)
+
+    days = MergeTable(folder / "daily_signals", measure(stream).schema, add_up)
+    quarantine = MergeTable(folder / "quarantine", stream.schema)
+
+    def store(comments: DataFrame, number: int) -> None:
+        quarantine.merge(comments.where(published.isNull()), number)
+        days.merge(measure(comments), number)
+
+    for_each_batch(stream, folder, store)
+    return days.read()

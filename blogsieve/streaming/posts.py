@@ -1,0 +1,134 @@
+"""Streaming jobs over posts. None has a watermark, so a row counts however late it comes."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blogsieve.functions.markup import clean_content
+from blogsieve.functions.text import keywords
+from blogsieve.operators import tfidf
+from blogsieve.operators.similarity import MASK_COSINE, rank_matches
+from blogsieve.operators.tfidf import WeightedCorpus
+from blogsieve.operators.vector_search import VectorIndex
+from blogsieve.operators.vectors import DistinctVectors
+from blogsieve.plans.feeds import extract_clean_posts, latest_entries
+from blogsieve.plans.text import TEXT_FIELDS, post_documents
+from blogsieve.schemas import POST_FIELDS
+from blogsieve.session import materialize
+from blogsieve.sources.folders import Folder
+from blogsieve.sources.merge_table import MergeTable
+from blogsieve.sources.sinks import Output
+from blogsieve.sources.tables import Inputs, Tables
+from blogsieve.streaming.runner import FILES_PER_BATCH, for_each_batch
+
+
+def stream_feeds_to_corpus(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the table ``posts`` at the newest cleaned version of every entry in ``post_feeds``.
+
+    Unusable responses and entries without an id go to ``quarantine``, each with its reason.
+    """
+    tables = Tables(spark, inputs)
+    folder = Output(tables, output, "stream_feeds_to_corpus").folder
+    reason = F.coalesce("reason", F.when(F.isnull("entry_tag"), "missing_entry_id"))
+    stream = extract_clean_posts(tables.stream("post_feeds", files_per_batch))
+    stream = stream.withColumn("reason", reason)
+    columns = ["entry_tag", *POST_FIELDS, "fetch_id", "fetched_at", "pos"]
+    posts = MergeTable(folder / "posts", stream.select(*columns).schema, latest_entries)
+    quarantine = MergeTable(folder / "quarantine", stream.schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        batch = materialize(batch)
+        quarantine.merge(batch.where("reason IS NOT NULL"), number)
+        posts.merge(batch.where("reason IS NULL").select(*columns), number)
+
+    for_each_batch(stream, folder, store)
+    return posts.read().drop("pos")
+
+
+def _add_term_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(
+        F.sum("df").alias("df"),
+        F.sum("cf").alias("cf"),
+        F.min("first_crawled_at").alias("first_crawled_at"),
+    )
+
+
+def _add_post_counts(counts: DataFrame) -> DataFrame:
+    return counts.agg(F.zeroifnull(F.sum("n_posts")).alias("n_posts"))
+
+
+def stream_document_frequency(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the vocabulary of streamed ``blog_posts`` current without reading any post twice.
+
+    Each batch is added to the tables ``term_counts`` and ``post_count``. A new post changes every
+    term's ``idf``, so that is worked out when the tables are read.
+    """
+    tables = Tables(spark, inputs)
+    folder = Output(tables, output, "stream_document_frequency").folder
+    terms = keywords(TEXT_FIELDS, tables.stop_words()).alias("keywords")
+    term_schema = "term string, df bigint, cf bigint, first_crawled_at timestamp"
+    term_counts = MergeTable(folder / "term_counts", term_schema, _add_term_counts)
+    post_count = MergeTable(folder / "post_count", "n_posts bigint", _add_post_counts)
+
+    def store(posts: DataFrame, number: int) -> None:
+        counts = tfidf.term_frequency(posts.select("crawled_at", terms))
+        counts = counts.selectExpr("term", "1L AS df", "tf AS cf", "crawled_at AS first_crawled_at")
+        term_counts.merge(counts, number)
+        post_count.merge(posts.selectExpr("1L AS n_posts"), number)
+
+    stream = tables.stream("blog_posts", files_per_batch).select("crawled_at", *TEXT_FIELDS)
+    for_each_batch(stream, folder, store)
+    idf = tfidf.idf(post_count.read().first().n_posts)
+    return term_counts.read().select("term", "df", "cf", idf.alias("idf"), "first_crawled_at")
+
+
+def stream_nearest_post(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    mask: float = MASK_COSINE,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Append to ``matches`` the most similar of ``blog_posts`` for each sighting in ``raw_posts``.
+
+    The first run stores the weighted corpus as ``corpus``, and later runs match against that.
+    """
+    tables = Tables(spark, inputs)
+    folder = Output(tables, output, "stream_nearest_post").folder
+
+    def store_corpus(pending: Folder) -> None:
+        weighted = WeightedCorpus.of(post_documents(tables), "post_id")
+        weighted.terms.write.parquet((pending / "terms").path)
+        DistinctVectors.of(weighted).nonzero.write.parquet((pending / "vectors").path)
+
+    corpus = folder.publish("corpus", store_corpus)
+    corpus_terms = spark.read.parquet((corpus / "terms").path)
+    index = VectorIndex.build(spark.read.parquet((corpus / "vectors").path))
+    schema = "entry_id bigint, crawled_at timestamp, post_id bigint, cosine double"
+    matches = MergeTable(folder / "matches", schema)
+
+    def store(documents: DataFrame, number: int) -> None:
+        new = DistinctVectors.of(WeightedCorpus.against(documents, "sighting", corpus_terms))
+        nearest = new.to_documents(rank_matches(index.best(new.nonzero, 1, mask), 1), "left")
+        matches.merge(nearest.selectExpr("id.*", "other_id AS post_id", "cosine"), number)
+
+    terms = keywords(["title", clean_content("post_content")], tables.stop_words())
+    documents = (
+        tables.stream("raw_posts", files_per_batch)
+        .dropDuplicates(["entry_id", "crawled_at"])
+        .select(F.struct("entry_id", "crawled_at").alias("sighting"), terms.alias("keywords"))
+    )
+    for_each_batch(documents, folder, store)
+    return matches.read()
