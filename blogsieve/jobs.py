@@ -12,8 +12,7 @@ from blogsieve.plans import (
     spam_reports,
     text,
 )
-from blogsieve.streaming import comments as comment_streams
-from blogsieve.streaming import posts as post_streams
+from blogsieve.streaming import comment_streams, post_streams
 
 JOBS = {
     job.__name__: job

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from blogsieve.functions.spam_signals import occurrences, term_array
 from blogsieve.functions.text import tokenize
-from blogsieve.operators.ranking import top_rows
-from blogsieve.session import small_table
+from blogsieve.operators.ranking import top_per_group, top_rows
+from blogsieve.operators.skew import broadcast_if_small
+from blogsieve.session import materialize, small_table
 
 # A frequent-items sketch of this size is off by at most 0.0054% of all words.
 TRACKED_WORDS = 49_152
@@ -34,11 +35,12 @@ def estimate_frequent_words(
     """The ``size`` most frequent words for each value of ``by``, without shuffling any word.
 
     Each task fills one fixed-size sketch per value. Sketches are merged in two levels, so that
-    no task has to merge those of the whole input.
+    no task has to merge those of the whole input. A sketch only lists words that stand out from
+    its error; a value for which too few do is counted exactly instead.
     """
     merged = f"approx_top_k_combine(sketch, {TRACKED_WORDS})"
     bundle = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
-    return (
+    summaries = materialize(
         comment_words(comments.withColumn("bundle", bundle), min_length, by, "bundle")
         .groupBy(by, "bundle")
         .agg(
@@ -50,8 +52,16 @@ def estimate_frequent_words(
             F.expr(f"approx_top_k_estimate({merged}, {size})").alias("top"),
             F.sum("words").alias("total_words"),
         )
-        .select(by, F.inline("top").alias("term", "n"), "total_words")
     )
+    is_full = F.size("top") == size
+    estimates = summaries.where(is_full).select(by, F.inline("top").alias("term", "n"), "total_words")
+    short = summaries.where(~is_full).drop("top")
+    if short.isEmpty():
+        return estimates
+    words = comment_words(comments.join(broadcast_if_small(short), by), min_length, by, "total_words")
+    counts = words.groupBy(by, "total_words", "term").agg(F.count("*").alias("n"))
+    exact = top_per_group(counts, [by], [F.desc("n"), "term"], size, "rank")
+    return estimates.unionByName(exact.drop("rank"))
 
 
 def term_hits(comments: DataFrame, blacklist: Sequence[str]) -> DataFrame:

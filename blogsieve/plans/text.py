@@ -208,9 +208,15 @@ def approx_vocabulary_size(spark: SparkSession, inputs: Inputs, *, precision: in
         F.count("term").alias("n_keywords"),
         F.hll_sketch_agg("term", precision).alias("sketch"),
     )
-    return blogs.rollup("blog_id").agg(
-        (F.grouping("blog_id") == 1).alias("is_total"),
-        F.sum("n_posts").alias("n_posts"),
-        F.sum("n_keywords").alias("n_keywords"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_terms"),
-    ).select("is_total", "blog_id", "n_posts", "n_keywords", "n_terms")
+    corpus = blogs.selectExpr(
+        "NULL AS blog_id",
+        "zeroifnull(sum(n_posts)) AS n_posts",
+        "zeroifnull(sum(n_keywords)) AS n_keywords",
+        "hll_union_agg(sketch) AS sketch",
+    )
+    return (
+        blogs.selectExpr("false AS is_total", "*")
+        .unionByName(corpus.selectExpr("true AS is_total", "*"))
+        .withColumn("n_terms", F.hll_sketch_estimate("sketch"))
+        .drop("sketch")
+    )

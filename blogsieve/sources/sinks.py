@@ -50,7 +50,9 @@ def write_json_arrays(df: DataFrame, path: str) -> None:
     Every task streams its rows into one file, so no array is shuffled or held in memory.
     """
     objects = df.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("line"))
-    objects.mapInArrow(_as_array_lines, "line string").write.text(path)
+    arrays = objects.mapInArrow(_as_array_lines, "line string")
+    # Spark's first task writes a file even without rows, and an empty file is no valid JSON.
+    small_table(df.sparkSession, [("[]",)], "line string").union(arrays).write.text(path)
 
 
 def write_array_per_file(files: DataFrame, path: str) -> None:
