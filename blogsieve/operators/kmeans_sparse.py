@@ -1,143 +1,140 @@
 """K-means on documents, whose centroids are as long as the vocabulary or the corpus.
 
 Such centroids cannot be held in one place, so each is kept as a mixture of points: the table of
-points has one column of *shares* per cluster. Distances follow from inner products, as
+distinct vectors has one column of *shares* per cluster. Distances follow from inner products, as
 |x - c|^2 = |x|^2 - 2 x.c + |c|^2, and the products x.c come from joins with the sparse term
 matrix. Only a few numbers per cluster are collected.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsieve.functions.columns import bind, rounded
 from blogsieve.operators.kmeans import KMeansSettings, distance, seed_points
-from blogsieve.operators.similarity import MASK_COSINE, postings
-from blogsieve.operators.skew import join_lookup
-from blogsieve.operators.sparse_matrix import SparseMatrix, sum_by
-from blogsieve.operators.tile_scoring import COSINE_STEP
+from blogsieve.operators.prefix_join import both_directions
+from blogsieve.operators.similarity import MASK_COSINE, check_mask, vector_pairs
+from blogsieve.operators.skew import broadcast_if_small
+from blogsieve.operators.sparse_matrix import FactoredMatrix, sum_by
 from blogsieve.operators.vector_search import VectorIndex
-from blogsieve.operators.vectors import DistinctVectors
+from blogsieve.operators.vectors import COSINE_STEP, DistinctVectors, postings
 from blogsieve.session import materialize, materialize_iteration
 
 
 class Topics(NamedTuple):
-    """Clustered documents, and the final centroids as ``(cluster_id, term, weight)``."""
+    """Clustered documents, and the final centroids as ``(cluster_id, term_id, weight)``."""
 
     documents: DataFrame
     centroids: DataFrame
 
 
-def _share_columns(k: int) -> list[str]:
-    return [f"share{cluster}" for cluster in range(k)]
+def _numbered(name: str, count: int) -> list[str]:
+    return [f"{name}{cluster}" for cluster in range(count)]
 
 
-def _as_points(vectors: DataFrame) -> DataFrame:
-    return materialize(vectors.withColumn("point", F.monotonically_increasing_id()))
+def _of_own_cluster(values: Sequence[str]) -> str:
+    return f"array({', '.join(values)})[cluster_id]"
 
 
-def _term_cells(points: DataFrame) -> DataFrame:
-    return postings(points, "point", "copies", "norm").selectExpr(
-        "point", "copies", "term AS name", "weight / norm AS value"
-    )
+def _squared_distances(squares: Sequence[float]) -> list[str]:
+    """A point's squared distance to each centroid, given the centroids' squared lengths."""
+    return [f"square_sum - 2 * dot{cluster} + {square!r}D" for cluster, square in enumerate(squares)]
+
+
+def _nearest_cluster(squares: Sequence[float]) -> str:
+    options = [
+        f"struct(rint(({squared}) * 1e9) AS squared, {cluster} AS id)"
+        for cluster, squared in enumerate(_squared_distances(squares))
+    ]
+    return f"array_min(array({', '.join(options)})).id"
 
 
 def _seeds(corpus: DistinctVectors, points: DataFrame, settings: KMeansSettings) -> list[int]:
-    documents = corpus.to_documents(points.select("vector_key", "point"))
+    documents = corpus.to_documents(points.selectExpr("vector", "vector AS seed"))
     drawn = seed_points(documents, "id", settings.k, settings.seed).collect()
-    return [row.point for row in sorted(drawn)]
+    return [row.seed for row in sorted(drawn)]
 
 
 def _lloyd(
     points: DataFrame,
     inner_products: Callable[[DataFrame], DataFrame],
-    seeds: list[int],
+    seeds: Sequence[int],
     settings: KMeansSettings,
 ) -> DataFrame:
-    """Points with their final shares, ``cluster_id``, ``squared`` distance and ``iterations``.
+    """Vectors with their final shares, ``cluster_id``, ``squared`` distance and ``iterations``.
 
+    ``points`` has each ``vector`` with its ``copies`` and its point's ``square_sum``.
     ``inner_products`` maps shares to the summands of each point's product with each centroid.
     """
-    shares = _share_columns(settings.k)
-    dots = [f"dot{cluster}" for cluster in range(settings.k)]
-    own_dot = f"array({', '.join(dots)})[cluster_id]"
+    shares, dots = _numbered("share", settings.k), _numbered("dot", settings.k)
 
     def move_centroids(
         state: DataFrame, new_shares: dict[int, str], iteration: int
     ) -> tuple[DataFrame, list[float]]:
         """Replace some clusters' shares; get all products with the centroids, and their squares."""
         moved = [f"{new_shares.get(at, name)} AS {name}" for at, name in enumerate(shares)]
-        state = state.selectExpr("point", "copies", "square_sum", "cluster_id", *moved)
-        summands = inner_products(state).toDF("point", *dots)
-        state = sum_by(state.unionByName(summands, allowMissingColumns=True), "point")
+        state = state.selectExpr("vector", "copies", "square_sum", "cluster_id", *moved)
+        summands = inner_products(state).toDF("vector", *dots)
+        padded = state.selectExpr("*", *[f"0D AS {dot}" for dot in dots])
+        state = sum_by(padded.unionByName(summands, allowMissingColumns=True), "vector")
         state = materialize_iteration(state, iteration + 1)
-        squares = state.selectExpr(*[f"sum({s} * {d})" for s, d in zip(shares, dots)]).first()
-        return state.fillna(0.0, dots), [square or 0.0 for square in squares]
-
-    def squared_distances(squares: list[float]) -> str:
-        in_use = zip(dots[: max(len(seeds), 1)], squares)
-        return f"array({', '.join(f'square_sum - 2 * {dot} + {sq!r}D' for dot, sq in in_use)})"
+        squares = [f"coalesce(sum({share} * {dot}), 0D)" for share, dot in zip(shares, dots)]
+        return state, list(state.selectExpr(*squares[: max(len(seeds), 1)]).first())
 
-    unassigned = points.selectExpr("*", "0L AS cluster_id", *[f"0D AS {name}" for name in shares])
-    at_seeds = {cluster: f"double(point = {seed})" for cluster, seed in enumerate(seeds)}
+    unassigned = points.selectExpr("*", "0 AS cluster_id", *[f"0D AS {name}" for name in shares])
+    at_seeds = {cluster: f"double(vector = {seed})" for cluster, seed in enumerate(seeds)}
     state, squares = move_centroids(unassigned, at_seeds, 0)
 
     for iteration in range(1, settings.max_iterations + 1):
-        compared = F.transform(F.expr(squared_distances(squares)), lambda value: rounded(value))
-        nearest = bind(compared, lambda values: F.array_position(values, F.array_min(values)) - 1)
-        assigned = state.withColumn("cluster_id", nearest)
-        clusters = (
-            assigned.groupBy("cluster_id")
-            .agg(F.sum("copies"), F.expr(f"sum(copies * {own_dot}) / sum(copies)"))
-            .collect()
-        )
+        assigned = state.withColumn("cluster_id", F.expr(_nearest_cluster(squares)))
+        # The members' mean product with the old centroid is the product of old and new centroid.
+        overlap = F.expr(f"sum(copies * {_of_own_cluster(dots)}) / sum(copies)")
+        clusters = assigned.groupBy("cluster_id").agg(F.sum("copies"), overlap).collect()
         at_means = {at: f"if(cluster_id = {at}, copies / {size}, 0D)" for at, size, _ in clusters}
         old_squares = squares
         state, squares = move_centroids(assigned, at_means, iteration)
-        # The members' mean product with the old centroid is the product of both centroids.
-        shifts = [squares[at] - 2 * overlap + old_squares[at] for at, _, overlap in clusters]
+        shifts = [squares[at] - 2 * product + old_squares[at] for at, _, product in clusters]
         if math.sqrt(max([0.0, *shifts])) <= settings.tolerance:
             break
 
-    is_alone = f"array({', '.join(shares)})[cluster_id] = 1"
+    squared = _of_own_cluster(_squared_distances(squares))
     return state.selectExpr(
-        "point",
+        "vector",
         *shares,
         "int(cluster_id) AS cluster_id",
-        f"if({is_alone}, 0D, {squared_distances(squares)}[cluster_id]) AS squared",
+        f"if({_of_own_cluster(shares)} = 1, 0D, {squared}) AS squared",
         f"{iteration} AS iterations",
     )
 
 
-def _to_documents(corpus: DistinctVectors, points: DataFrame, fitted: DataFrame) -> DataFrame:
-    by_vector = fitted.join(points.select("point", "vector_key"), "point")
-    documents = corpus.to_documents(by_vector.select("vector_key", "cluster_id", "squared", "iterations"))
+def _term_cells(corpus: DistinctVectors) -> DataFrame:
+    """The matrix X of unit vectors, as both factors of X X'."""
+    return postings(corpus.nonzero, "vector", "norm").selectExpr(
+        "vector", "term AS feature", "weight / norm AS l", "weight / norm AS r"
+    )
+
+
+def _to_documents(corpus: DistinctVectors, fitted: DataFrame) -> DataFrame:
+    documents = corpus.to_documents(fitted.select("vector", "cluster_id", "squared", "iterations"))
     return documents.withColumn("distance", distance(F.col("squared")))
 
 
 def cluster_by_terms(corpus: DistinctVectors, settings: KMeansSettings) -> Topics:
     """Cluster the documents' unit-length weight vectors. Zero vectors are left out."""
-    points = _as_points(corpus.nonzero).withColumn("square_sum", F.lit(1.0))
-    shares = _share_columns(settings.k)
-    with SparseMatrix(_term_cells(points).drop("copies"), points.count(), shares) as matrix:
-        fitted = _lloyd(
-            points,
-            lambda state: matrix.to_points(matrix.to_features(state, "value"), "value"),
-            _seeds(corpus, points, settings),
-            settings,
-        )
-    coordinates = F.posexplode(F.array(*shares)).alias("cluster_id", "weight")
+    points = corpus.nonzero.selectExpr("vector", "copies", "1D AS square_sum")
+    shares = _numbered("share", settings.k)
+    with FactoredMatrix(_term_cells(corpus), points.count(), shares) as matrix:
+        fitted = _lloyd(points, matrix.multiply, _seeds(corpus, points, settings), settings)
+    mixtures = fitted.select("vector", F.posexplode(F.array(*shares)).alias("cluster_id", "share"))
     centroids = (
-        matrix.to_features(fitted, "value")
-        .join(matrix.features, "feature")
-        .select(F.col("name").alias("term"), coordinates)
-        .where("weight != 0")
-        .select("cluster_id", "term", "weight")
+        _term_cells(corpus)
+        .join(broadcast_if_small(mixtures.where("share > 0")), "vector")
+        .groupBy("cluster_id", F.col("feature").alias("term_id"))
+        .agg(F.expr("sum(share * l)").alias("weight"))
     )
-    return Topics(_to_documents(corpus, points, fitted), centroids)
+    return Topics(_to_documents(corpus, fitted), centroids)
 
 
 def cluster_by_similarity(
@@ -149,27 +146,28 @@ def cluster_by_similarity(
     cosines. So M = L R' for L = [X, -E] and R = [X, I], and multiplying by M takes two sparse
     products. Only the rows' own lengths need a search, once.
     """
-    index = VectorIndex.build(corpus.nonzero)
-    lengths = index.summarize(corpus.nonzero, 0.0, mask).select("vector_key", "square_sum")
-    points = _as_points(corpus.vectors.join(lengths, "vector_key", "left").fillna(0.0, ["square_sum"]))
-
-    nonzero = points.where("norm > 0").select("vector_key", "point", "copies")
-    near_copies = materialize(index.within(corpus.nonzero, mask + COSINE_STEP, 1.0))
-    masked = join_lookup(near_copies, nonzero, ["vector_key"], spread_by=["other_key"])
-    # Terms have no spaces, so a space sets the columns of E and I apart from those of X.
+    check_mask(mask)
+    lengths = VectorIndex.build(corpus.nonzero).summaries(0.0, mask).select("vector", "square_sum")
+    vectors = corpus.vectors.selectExpr("vector", "copies", "0D AS square_sum")
+    points = materialize(sum_by(vectors.unionByName(lengths, allowMissingColumns=True), "vector"))
+
+    # Term ids are never negative, which leaves the negative numbers to the columns of E and I.
+    near_copies = both_directions(vector_pairs(corpus, mask + COSINE_STEP, 1.0))
     cells = (
-        _term_cells(points)
-        .selectExpr("point", "copies", "name", "value AS l", "value AS r")
-        .union(nonzero.selectExpr("point", "copies", "' ' || hex(vector_key)", "-1D", "1D"))
-        .union(masked.selectExpr("point", "copies", "' ' || hex(other_key)", "-cosine", "0D"))
+        _term_cells(corpus)
+        .union(corpus.nonzero.selectExpr("vector", "-1 - vector", "-1D", "1D"))
+        .union(near_copies.selectExpr("vector", "-1 - other_vector", "-cosine", "0D"))
     )
+    shares = _numbered("share", settings.k)
+    copies = broadcast_if_small(points.select("vector", "copies"))
 
-    with SparseMatrix(cells, points.count(), _share_columns(settings.k)) as matrix:
+    with FactoredMatrix(cells, points.count(), shares) as matrix:
 
         def inner_products(state: DataFrame) -> DataFrame:
-            centroids = sum_by(matrix.to_points(matrix.to_features(state, "r"), "l"), "point")
+            centroids = sum_by(matrix.multiply(state), "vector").join(copies, "vector")
             # Every copy of a document is a coordinate of its own.
-            return matrix.to_points(matrix.to_features(centroids, "r * copies"), "l")
+            counted = [f"copies * {share} AS {share}" for share in shares]
+            return matrix.multiply(materialize(centroids.selectExpr("vector", *counted)))
 
         fitted = _lloyd(points, inner_products, _seeds(corpus, points, settings), settings)
-    return _to_documents(corpus, points, fitted)
+    return _to_documents(corpus, fitted)

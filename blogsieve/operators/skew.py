@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from blogsieve.functions.columns import ColumnOrName, as_column
 
@@ -40,9 +40,11 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-        return f"16L + coalesce(octet_length(string(`{field.name}`)), 0)"
-    return "8L"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"24L + 8L * coalesce(array_size(`{field.name}`), 0)"
+    if isinstance(field.dataType, NumericType):
+        return "8L"
+    return f"16L + coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
 def fits_broadcast(df: DataFrame) -> bool:

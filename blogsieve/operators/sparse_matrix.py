@@ -1,4 +1,4 @@
-"""Products of a distributed sparse matrix with a few dense columns, for iterative jobs."""
+"""Repeated products of a large factored matrix with a few dense columns."""
 
 from collections.abc import Sequence
 
@@ -17,64 +17,68 @@ from blogsieve.session import materialize
 
 def sum_by(df: DataFrame, *keys: str) -> DataFrame:
     """Sum all other columns per key."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*sums)
+    values = [name for name in df.columns if name not in keys]
+    return df.groupBy(*keys).sum(*values).toDF(*keys, *values)
 
 
-class SparseMatrix:
-    """Cells of ``(point, name, value columns...)``: rows are points and columns are named features.
+class FactoredMatrix:
+    """The square matrix L R' over vectors, held as its two sparse factors and never multiplied out.
 
-    Use it in a ``with`` block. A dense operand is broadcast while its known size allows. Beyond
-    that the cells stay cached, partitioned by the join key and with common features split, so an
-    iteration shuffles the operand and partial sums but not the matrix.
+    ``cells`` has the rows ``(vector, feature, l, r)``. Use the matrix in a ``with`` block, during
+    which they stay cached. A dense operand is broadcast while its known size allows. Beyond that
+    the cells are cached partitioned by the join key, with common features split, so a product
+    shuffles the operand and partial sums but not the factors.
     """
 
-    def __init__(self, cells: DataFrame, n_points: int, columns: Sequence[str]):
-        self.columns = list(columns)
-        counts = cells.groupBy("name").count()
-        self.features = materialize(
-            counts.withColumns(
-                {"feature": F.monotonically_increasing_id(), "salts": salt_count(cells, "count")}
-            )
+    def __init__(self, cells: DataFrame, n_vectors: int, columns: Sequence[str]):
+        self._columns = list(columns)
+        shared = materialize(cells.groupBy("feature").count().where("count > 1"))
+        cells = materialize(
+            join_lookup(cells, shared, ["feature"], "left", loads=shared, spread_by=["vector"])
         )
-        numbered = join_lookup(
-            cells, self.features, ["name"], loads=self.features, spread_by=["point"]
+        # Most features belong to one vector alone. All that they do is add to its diagonal cell.
+        self._diagonal = materialize(
+            cells.where("count IS NULL").groupBy("vector").agg(F.expr("sum(l * r)").alias("l"))
+        )
+        cells = (
+            cells.where("count IS NOT NULL")
+            .withColumn("salts", salt_count(cells, "count"))
+            .selectExpr("* EXCEPT (count)", "pmod(hash(vector), salts) AS salt")
         )
-        salt = F.pmod(F.hash("point"), F.col("salts"))
-        cells = materialize(numbered.drop("name", "count").withColumn("salt", salt))
-
         most_rows = setting(cells, BROADCAST_BYTES) / (8 * (len(columns) + 4))
-        self._few_points = n_points <= most_rows
-        self._few_features = self.features.count() <= most_rows
+        self._few_vectors, self._few_features = n_vectors <= most_rows, shared.count() <= most_rows
         tasks = shuffle_partitions(cells)
-        self._by_point = cells if self._few_points else cells.repartition(tasks, "point")
-        self._by_feature = cells if self._few_features else cells.repartition(tasks, "feature", "salt")
+        self._by_vector = cells.repartition(tasks, "vector")
+        self._by_feature = cells.repartition(tasks, "feature", "salt")
 
-    def __enter__(self) -> "SparseMatrix":
-        for cells in {self._by_point, self._by_feature}:
-            cells.persist().count()
+    def __enter__(self) -> "FactoredMatrix":
+        self._by_vector.persist().count()
+        self._by_feature.persist().count()
         return self
 
     def __exit__(self, *error) -> None:
-        for cells in {self._by_point, self._by_feature}:
-            cells.unpersist()
+        self._by_vector.unpersist()
+        self._by_feature.unpersist()
 
-    def _scaled(self, value: str) -> list[str]:
-        return [f"({value}) * {column} AS {column}" for column in self.columns]
+    def _times(self, factor: str) -> list[str]:
+        return [f"{factor} * {column} AS {column}" for column in self._columns]
 
-    def to_features(self, by_point: DataFrame, value: str) -> DataFrame:
-        """The transposed matrix of the SQL expression ``value`` times columns given per point."""
-        operand = by_point.select("point", *self.columns)
-        operand = F.broadcast(operand) if self._few_points else operand.hint("shuffle_hash")
-        joined = self._by_point.join(operand, "point")
-        return sum_by(joined.selectExpr("feature", "salts", *self._scaled(value)), "feature", "salts")
-
-    def to_points(self, by_feature: DataFrame, value: str) -> DataFrame:
-        """The matrix of ``value`` times a result of ``to_features``, as summands per point."""
+    def multiply(self, operand: DataFrame) -> DataFrame:
+        """The product with columns given per ``vector``, as summands to add up per vector."""
+        operand = operand.select("vector", *self._columns)
+        # Beside a broadcast, the cells are best partitioned for the sum that follows the join.
+        if self._few_vectors:
+            operand = F.broadcast(operand)
+            joined = self._by_feature.join(operand, "vector")
+        else:
+            operand = operand.hint("shuffle_hash")
+            joined = self._by_vector.join(operand, "vector")
+        totals = sum_by(joined.selectExpr("feature", "salts", *self._times("r")), "feature", "salts")
         if self._few_features:
-            joined = self._by_feature.join(F.broadcast(by_feature.drop("salts")), "feature")
+            joined = self._by_vector.join(F.broadcast(totals.drop("salts")), "feature")
         else:
-            copied = by_feature.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
-            operand = copied.drop("salts").hint("shuffle_hash")
-            joined = self._by_feature.join(operand, ["feature", "salt"])
-        return joined.selectExpr("point", *self._scaled(value))
+            copied = totals.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
+            joined = self._by_feature.join(copied.hint("shuffle_hash"), ["feature", "salt"])
+        summands = ["vector", *self._times("l")]
+        own = self._diagonal.join(operand, "vector").selectExpr(*summands)
+        return joined.selectExpr(*summands).union(own)

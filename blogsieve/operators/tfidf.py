@@ -58,7 +58,10 @@ def idf(n_documents: int, mode: str = "smooth") -> Column:
 
 @dataclass(frozen=True)
 class WeightedCorpus:
-    """Documents, tokenised once, together with the vocabulary that weights their terms."""
+    """Documents, tokenised once, together with the vocabulary that weights their terms.
+
+    ``terms`` has each ``term`` with its ``df``, its ``idf`` and a unique number ``term_id``.
+    """
 
     key: str
     bags: DataFrame
@@ -69,7 +72,9 @@ class WeightedCorpus:
     def of(cls, documents: DataFrame, key: str, idf_mode: str = "smooth") -> "WeightedCorpus":
         """Weight documents by their own statistics. ``key`` names their unique id."""
         bags = materialize(_pack(documents))
-        terms = vocabulary(_unpack(bags)).withColumn("idf", idf(bags.count(), idf_mode))
+        terms = vocabulary(_unpack(bags)).withColumns(
+            {"idf": idf(bags.count(), idf_mode), "term_id": F.monotonically_increasing_id()}
+        )
         return cls(key, bags, materialize(terms.drop("cf")))
 
     @classmethod
@@ -83,7 +88,7 @@ class WeightedCorpus:
         joined = join_lookup(_unpack(self.bags), self.terms, ["term"], spread_by=[self.key], **loads)
         carried = [name for name in self.bags.columns if name != "keywords"]
         weight = (F.col("tf") * F.col("idf")).alias("weight")
-        return joined.select(*carried, "term", "tf", "df", weight)
+        return joined.select(*carried, "term", "term_id", "tf", "df", weight)
 
     def per_document(self, *aggregates: Column) -> DataFrame:
         """Aggregate each document's weights. An extra row of nulls keeps empty documents in."""

@@ -5,40 +5,60 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blogsieve.functions.columns import bind, digest
 from blogsieve.operators.ranking import top_per_group
 from blogsieve.operators.skew import join_lookup, salted_join
 from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.session import materialize
 
+# Cosines are compared in whole steps of this size, so the order of summation cannot matter.
+COSINE_STEP = 1e-9
+
 _VECTORS_PER_ANCHOR = 256
 
 # The partners assumed for a vector when deciding whether to split its copies between tasks.
 _PARTNERS_PER_COPY = 1000
 
 
-def _anchor(entries: Column, scatter: Column) -> Column:
-    """A hash of the heaviest term that other documents have too. Similar vectors often share it.
+def postings(vectors: DataFrame, *carried: str) -> DataFrame:
+    """One row per vector and ``term`` with a ``weight``, and the term's ``place`` in the vector."""
+    entries = F.posexplode(F.arrays_zip("terms", "weights")).alias("place", "entry")
+    return (
+        vectors.select(*carried, entries)
+        .selectExpr(*carried, "place", "entry.terms AS term", "entry.weights AS weight")
+        .where("weight != 0")
+    )
+
+
+def prefixes(vectors: DataFrame, cosine: Column) -> DataFrame:
+    """Cut vectors down to the rare terms of which any match of that cosine must share one.
 
-    A common term gets several anchors, so that none gathers more than a few hundred vectors.
+    The common terms that go are together shorter than the cosine, so by the Cauchy-Schwarz
+    inequality they cannot reach it alone.
     """
-    candidates = F.transform(
-        entries, lambda e: F.struct((e["df"] > 1).alias("shared"), e["weight"], e.alias("entry"))
-    )
+    budget = F.pow(F.greatest(cosine - COSINE_STEP, F.lit(0.0)) * F.col("norm"), 2)
 
-    def hashed(entry: Column) -> Column:
-        return F.xxhash64(entry["term"], F.pmod(scatter, F.ceil(entry["df"] / _VECTORS_PER_ANCHOR)))
+    def spend(state: Column, weight: Column) -> Column:
+        left = state["left"] - weight * weight
+        return F.struct(left.alias("left"), (state["kept"] + (left < 0).cast("int")).alias("kept"))
 
-    return bind(F.array_max(candidates)["entry"], hashed)
+    start = F.struct(budget.alias("left"), F.lit(0).alias("kept"))
+    return (
+        vectors.withColumn("kept", F.aggregate(F.reverse("weights"), start, spend)["kept"])
+        .withColumns({name: F.slice(name, 1, F.col("kept")) for name in ("terms", "weights")})
+        .drop("kept")
+    )
 
 
 @dataclass(frozen=True)
 class DistinctVectors:
     """The distinct weight vectors of a corpus, so that a text posted many times is compared once.
 
-    ``members`` maps each document's ``id`` to a ``vector_key``. ``vectors`` has one row per key:
-    the lowest ``id`` and the number of its ``copies``, its ``terms`` from rare to common, their
-    ``weights``, the ``norm`` and an ``anchor``.
+    ``members`` maps each document's ``id`` to the number of its ``vector``. ``vectors`` has one
+    row per number: the lowest ``id`` and the count of its ``copies``, the ids of its ``terms`` from
+    rare to common, their ``weights``, the ``norm`` and an ``anchor``.
+
+    The anchor is a hash of the heaviest term that other documents have too, which similar vectors
+    often agree in. A common term gets several anchors, so that none gathers many vectors.
     """
 
     members: DataFrame
@@ -47,25 +67,46 @@ class DistinctVectors:
     @classmethod
     def of(cls, corpus: WeightedCorpus) -> "DistinctVectors":
         """Pack every document, empty ones included."""
-        entry = F.when(F.col("term").isNotNull(), F.struct("df", "term", "weight"))
-        packed = corpus.per_document(F.sort_array(F.collect_list(entry)).alias("entries"))
-        terms, weights = F.col("entries.term"), F.col("entries.weight")
+        entry = F.when(F.col("term_id").isNotNull(), F.struct("df", "term_id", "weight"))
+        packed = corpus.per_document(
+            F.sort_array(F.collect_list(entry)).alias("entries"),
+            F.expr("max(struct(df > 1, weight, xxhash64(term) AS hash, df))").alias("heaviest"),
+        )
+        fingerprint = ["high_bits", "low_bits"]
         documents = materialize(
-            packed.select(
-                F.col(corpus.key).alias("id"),
-                F.substring(digest(terms, F.xxhash64(weights)), 1, 16).alias("vector_key"),
-                terms.alias("terms"),
-                weights.alias("weights"),
-                F.sqrt(F.aggregate(weights, F.lit(0.0), lambda sum_, w: sum_ + w * w)).alias("norm"),
-                _anchor(F.col("entries"), F.xxhash64("entries")).alias("anchor"),
+            packed.selectExpr(
+                f"`{corpus.key}` AS id",
+                "entries.term_id AS terms",
+                "entries.weight AS weights",
+                "heaviest",
+            ).selectExpr(
+                "*", "xxhash64(terms, weights) AS high_bits", "xxhash64(weights, terms) AS low_bits"
+            )
+        )
+        anchors = f"ceil(heaviest.df / {_VECTORS_PER_ANCHOR})"
+        vectors = materialize(
+            documents.groupBy(*fingerprint)
+            .agg(
+                F.min("id").alias("id"),
+                F.count("*").alias("copies"),
+                *[F.first(name).alias(name) for name in ("terms", "weights", "heaviest")],
+            )
+            .selectExpr(
+                "* EXCEPT (heaviest)",
+                "monotonically_increasing_id() AS vector",
+                "sqrt(aggregate(weights, 0D, (total, weight) -> total + weight * weight)) AS norm",
+                f"xxhash64(heaviest.hash, pmod(xxhash64(id), {anchors})) AS anchor",
             )
         )
-        vectors = documents.groupBy("vector_key").agg(
-            F.min("id").alias("id"),
-            F.count("*").alias("copies"),
-            *[F.first(name).alias(name) for name in ("terms", "weights", "norm", "anchor")],
+        members = join_lookup(
+            documents.select("id", *fingerprint),
+            vectors.select("vector", *fingerprint),
+            fingerprint,
+            loads=vectors,
+            load="copies",
+            spread_by=["id"],
         )
-        return cls(documents.select("id", "vector_key"), materialize(vectors))
+        return cls(materialize(members.select("id", "vector")), vectors.drop(*fingerprint))
 
     @property
     def nonzero(self) -> DataFrame:
@@ -74,19 +115,19 @@ class DistinctVectors:
 
     def first_members(self, k: int) -> DataFrame:
         """The ``k`` lowest ids of each vector, with their ``place`` from 1."""
-        return top_per_group(self.members, ["vector_key"], ["id"], k, "place")
+        return top_per_group(self.members, ["vector"], ["id"], k, "place")
 
     def to_documents(self, results: DataFrame, how: str = "inner") -> DataFrame:
-        """Give each document, as ``id``, the few rows that ``results`` has for its vector."""
+        """Give each document, as ``id``, the few rows that ``results`` has for its ``vector``."""
         salting = {"loads": self.vectors, "load": "copies", "spread_by": ["id"]}
-        joined = join_lookup(self.members, materialize(results), ["vector_key"], how, **salting)
-        return joined.drop("vector_key")
+        joined = join_lookup(self.members, materialize(results), ["vector"], how, **salting)
+        return joined.drop("vector")
 
     def to_document_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Turn pairs of ``vector_key`` and ``other_key`` into pairs of ``id`` and ``other_id``."""
+        """Turn pairs of ``vector`` and ``other_vector`` into pairs of ``id`` and ``other_id``."""
         load = F.col("copies") * _PARTNERS_PER_COPY
-        for key, id_ in (("vector_key", "id"), ("other_key", "other_id")):
-            members = self.members.toDF(id_, key)
-            loads = self.vectors.select(F.col("vector_key").alias(key), "copies")
-            pairs = salted_join(members, pairs, [key], loads=loads, load=load, spread_by=[id_])
-        return pairs.drop("vector_key", "other_key")
+        for id_, vector in (("id", "vector"), ("other_id", "other_vector")):
+            members = self.members.toDF(id_, vector)
+            loads = self.vectors.select(F.col("vector").alias(vector), "copies")
+            pairs = salted_join(members, pairs, [vector], loads=loads, load=load, spread_by=[id_])
+        return pairs.drop("vector", "other_vector")

@@ -10,8 +10,10 @@ from blogsieve.operators import kmeans_dense, kmeans_sparse
 from blogsieve.operators.kmeans import KMeansSettings, seed_points
 from blogsieve.operators.similarity import MASK_COSINE
 from blogsieve.operators.skew import broadcast_if_small
+from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.operators.topics import top_keywords
-from blogsieve.plans.similarity import post_vectors
+from blogsieve.operators.vectors import DistinctVectors
+from blogsieve.plans.text import post_documents
 from blogsieve.session import materialize, small_table
 from blogsieve.sources.sinks import Output
 from blogsieve.sources.tables import Inputs, Tables
@@ -25,6 +27,18 @@ def _points(embeddings: DataFrame, dimensions: int) -> DataFrame:
     return kmeans_dense.valid_points(embeddings, "vec_id", "embedding", dimensions)
 
 
+def _weighted_posts(tables: Tables) -> WeightedCorpus:
+    return WeightedCorpus.of(post_documents(tables), "post_id")
+
+
+def _post_topics(tables: Tables, settings: KMeansSettings) -> kmeans_sparse.Topics:
+    """The posts' topics, with each centroid coordinate named by its ``term``."""
+    corpus = _weighted_posts(tables)
+    topics = kmeans_sparse.cluster_by_terms(DistinctVectors.of(corpus), settings)
+    named = topics.centroids.join(corpus.terms, "term_id").select("cluster_id", "term", "weight")
+    return topics._replace(centroids=named)
+
+
 def _post_clusters(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("id AS post_id", "cluster_id", "distance", "iterations AS rounds")
 
@@ -131,7 +145,7 @@ def kmeans_post_topics(
     tables = Tables(spark, inputs)
     settings = KMeansSettings(k, tolerance, seed, max_iterations)
     out = Output(tables, output, "kmeans_post_topics", **vars(settings))
-    topics = kmeans_sparse.cluster_by_terms(post_vectors(tables), settings)
+    topics = _post_topics(tables, settings)
     out.write("centroids", topics.centroids)
     return out.deliver("clusters", _post_clusters(topics.documents))
 
@@ -149,7 +163,7 @@ def cluster_top_keywords(
     """Summarise each topic by its size, its strongest terms and the post nearest to its centre."""
     tables = Tables(spark, inputs)
     settings = KMeansSettings(k, tolerance, seed, max_iterations)
-    topics = kmeans_sparse.cluster_by_terms(post_vectors(tables), settings)
+    topics = _post_topics(tables, settings)
     posts = tables.read("blog_posts").selectExpr("post_id AS id", "blog_id", "title")
     members = (
         topics.documents.join(broadcast_if_small(posts), "id")
@@ -184,5 +198,5 @@ def cluster_posts_by_similarity(
 ) -> DataFrame:
     """Group posts that resemble the same other posts: k-means on rows of the similarity matrix."""
     settings = KMeansSettings(k, tolerance, seed, max_iterations)
-    vectors = post_vectors(Tables(spark, inputs))
+    vectors = DistinctVectors.of(_weighted_posts(Tables(spark, inputs)))
     return _post_clusters(kmeans_sparse.cluster_by_similarity(vectors, settings, mask))

@@ -142,7 +142,7 @@ def vocabulary_idf(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def post_tfidf(spark: SparkSession, inputs: Inputs, *, idf_mode: str = "smooth") -> DataFrame:
     """Weight the keywords of each post, title and content together."""
     corpus = WeightedCorpus.of(post_documents(Tables(spark, inputs)), "post_id", idf_mode)
-    return corpus.weights().drop("df")
+    return corpus.weights().select("post_id", "term", "tf", "weight")
 
 
 def field_tfidf(spark: SparkSession, inputs: Inputs, *, idf_mode: str = "smooth") -> DataFrame:

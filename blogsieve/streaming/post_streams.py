@@ -121,7 +121,7 @@ def stream_nearest_post(
 
     def store(documents: DataFrame, number: int) -> None:
         new = DistinctVectors.of(WeightedCorpus.against(documents, "sighting", corpus_terms))
-        nearest = new.to_documents(rank_matches(index.best(new.nonzero, 1, mask), 1), "left")
+        nearest = new.to_documents(rank_matches(index.best(new.nonzero, 1, 0.0, mask), 1), "left")
         matches.merge(nearest.selectExpr("id.*", "other_id AS post_id", "cosine"), number)
 
     terms = keywords(["title", clean_content("post_content")], tables.stop_words())
