@@ -1,6 +1,5 @@
 """What makes a single comment look like spam: links, sales words and a nameless author."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -24,7 +23,7 @@ AUTHOR_BLACKLIST = ("Anonymous",)
 def occurrences(text: ColumnOrName, term: ColumnOrName) -> Column:
     """Non-overlapping occurrences of a non-empty term: case matters, word boundaries don't."""
     removed = F.octet_length(text) - F.octet_length(F.replace(text, term))
-    return F.when(F.contains(text, term), (removed / F.octet_length(term)).cast("long")).otherwise(0)
+    return (removed / F.octet_length(term)).cast("long")
 
 
 def count_links(text: ColumnOrName) -> Column:
@@ -32,22 +31,20 @@ def count_links(text: ColumnOrName) -> Column:
     return occurrences(text, F.lit("http"))
 
 
-def term_array(terms: Sequence[str]) -> Column:
-    """The terms as a constant array."""
-    if "" in terms:
+def entries_in(text: ColumnOrName, blacklist: Sequence[str]) -> Column:
+    """The blacklist entries that occur in the text, as often as they are listed."""
+    if "" in blacklist:
         raise ValueError("A blacklist entry must not be empty.")
-    return F.expr(f"array({sql_strings(terms)})").cast("array<string>")
+    entries = F.expr(f"array({sql_strings(blacklist)})").cast("array<string>")
+    return F.filter(entries, lambda entry: F.contains(text, entry))
 
 
 def count_blacklist(text: ColumnOrName, blacklist: Sequence[str] = BLACKLIST) -> Column:
     """The sum of every entry's occurrences. Entries may overlap: ``emails`` counts four."""
-    listings = Counter(blacklist)
-    times = F.expr(f"array({', '.join(map(str, listings.values()))})").cast("array<int>")
-    entries = F.arrays_zip(term_array(list(listings)).alias("term"), times.alias("times"))
     return F.aggregate(
-        entries,
+        entries_in(text, blacklist),
         F.lit(0).cast("long"),
-        lambda total, entry: total + entry["times"] * occurrences(text, entry["term"]),
+        lambda total, entry: total + occurrences(text, entry),
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsieve.functions.spam_signals import occurrences, term_array
+from blogsieve.functions.spam_signals import entries_in, occurrences
 from blogsieve.functions.text import tokenize
 from blogsieve.operators.ranking import top_per_group, top_rows
 from blogsieve.operators.skew import broadcast_if_small
@@ -67,7 +67,7 @@ def estimate_frequent_words(
 def term_hits(comments: DataFrame, blacklist: Sequence[str]) -> DataFrame:
     """Hits, and rows with a hit, of each distinct entry in crawled comments and in known spam."""
     listings = Counter(blacklist)
-    present = F.filter(term_array(list(listings)), lambda term: F.contains("comment_content", term))
+    present = entries_in("comment_content", list(listings))
     hits = comments.select("is_known", "comment_content", F.explode(present).alias("term")).select(
         "term", "is_known", occurrences("comment_content", "term").alias("hits")
     )

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blogsieve.functions.text import tokenize
 from blogsieve.operators.linear import linear_predict
 from blogsieve.session import small_table
 
@@ -76,34 +77,38 @@ class LogisticModel:
         return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
 
 
-@dataclass(frozen=True)
-class WordModel:
-    """A penalised logistic regression on which words the array column ``words`` holds.
+def with_word_features(df: DataFrame, text: str, buckets: int = 1 << 16) -> DataFrame:
+    """Add ``features``, a unit vector that marks the text's words.
 
-    Words are hashed, so the model's size is fixed whatever the vocabulary.
+    Words are hashed, so nothing is learned here and a model's size is fixed whatever the input.
     """
+    marks = HashingTF(inputCol="_words", outputCol="_marks", numFeatures=buckets, binary=True)
+    marked = marks.transform(df.withColumn("_words", tokenize(text)))
+    scaled = Normalizer(inputCol="_marks", outputCol="features").transform(marked)
+    return scaled.drop("_words", "_marks")
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """A penalised logistic regression on the vectors of ``with_word_features``."""
 
-    stages: PipelineModel | None
+    regression: LogisticRegressionModel | None
     only_label: int = 0
 
     @classmethod
-    def fit(cls, df: DataFrame, buckets: int = 1 << 16, penalty: float = 1e-5) -> "WordModel":
+    def fit(cls, df: DataFrame, penalty: float = 1e-5) -> "WordModel":
         """Fit to the 0/1 column ``label``."""
         labels = df.agg(F.collect_set("label")).first()[0]
         if len(labels) < 2:
             return cls(None, sum(labels))
-        stages = [
-            HashingTF(inputCol="words", outputCol="present", numFeatures=buckets, binary=True),
-            Normalizer(inputCol="present", outputCol="features"),
-            LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4),
-        ]
-        return cls(Pipeline(stages=stages).fit(df.select("words", "label")))
+        regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
+        return cls(regression.fit(df.select("features", "label")))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, and ``prediction``, which is 1 where that exceeds one half."""
-        if self.stages is None:
+        if self.regression is None:
             return _with_verdict(df, F.lit(float(self.only_label)))
-        scored = self.stages.transform(df).select(*df.columns, "probability")
+        scored = self.regression.transform(df).select(*df.columns, "probability")
         return _with_verdict(scored, vector_to_array("probability")[1])
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blogsieve.operators.kmeans import KMeansSettings, distance, seed_points
-from blogsieve.operators.prefix_join import both_directions
-from blogsieve.operators.similarity import MASK_COSINE, check_mask, vector_pairs
+from blogsieve.operators.prefix_join import both_directions, find_candidates, measure_pairs
+from blogsieve.operators.similarity import MASK_COSINE, check_mask, in_range
 from blogsieve.operators.skew import broadcast_if_small
-from blogsieve.operators.sparse_matrix import FactoredMatrix, sum_by
+from blogsieve.operators.sparse_matrix import FactoredMatrix, scale, sum_by
 from blogsieve.operators.vector_search import VectorIndex
 from blogsieve.operators.vectors import COSINE_STEP, DistinctVectors, postings
 from blogsieve.session import materialize, materialize_iteration
@@ -142,17 +142,23 @@ def cluster_by_similarity(
 ) -> DataFrame:
     """Cluster the rows of the masked similarity matrix, without building that matrix.
 
-    With unit vectors as the rows of X, the matrix is M = X X' - E, where E holds the few masked
+    With unit vectors as the rows of X, the matrix is M = X X' - E, where E holds the masked
     cosines. So M = L R' for L = [X, -E] and R = [X, I], and multiplying by M takes two sparse
-    products. Only the rows' own lengths need a search, once.
+    products. A crowd of near copies would fill E, so its part is scored anew in each product.
+    The rows' own lengths need a search of the whole index, once.
     """
     check_mask(mask)
-    lengths = VectorIndex.build(corpus.nonzero).summaries(0.0, mask).select("vector", "square_sum")
-    vectors = corpus.vectors.selectExpr("vector", "copies", "0D AS square_sum")
-    points = materialize(sum_by(vectors.unionByName(lengths, allowMissingColumns=True), "vector"))
+    lengths = VectorIndex.build(corpus.nonzero).search_itself(0.0, mask).summaries()
+    points = corpus.vectors.selectExpr("vector", "copies", "0D AS square_sum").unionByName(
+        lengths.select("vector", "square_sum"), allowMissingColumns=True
+    )
+    points = materialize(sum_by(points, "vector"))
 
+    above = mask + COSINE_STEP
+    pairs, crowd = find_candidates(corpus.nonzero, above)
+    near_copies = in_range(both_directions(measure_pairs(pairs, corpus.vectors)), above, 1.0)
+    in_crowd = VectorIndex.build(crowd).search_itself(above, 1.0)
     # Term ids are never negative, which leaves the negative numbers to the columns of E and I.
-    near_copies = both_directions(vector_pairs(corpus, mask + COSINE_STEP, 1.0))
     cells = (
         _term_cells(corpus)
         .union(corpus.nonzero.selectExpr("vector", "-1 - vector", "-1D", "1D"))
@@ -163,11 +169,14 @@ def cluster_by_similarity(
 
     with FactoredMatrix(cells, points.count(), shares) as matrix:
 
+        def multiply(operand: DataFrame) -> DataFrame:
+            masked = scale(in_crowd.multiply(operand, shares), "-1", shares, "vector")
+            return matrix.multiply(operand).union(masked)
+
         def inner_products(state: DataFrame) -> DataFrame:
-            centroids = sum_by(matrix.multiply(state), "vector").join(copies, "vector")
+            centroids = sum_by(multiply(state), "vector").join(copies, "vector")
             # Every copy of a document is a coordinate of its own.
-            counted = [f"copies * {share} AS {share}" for share in shares]
-            return matrix.multiply(materialize(centroids.selectExpr("vector", *counted)))
+            return multiply(materialize(scale(centroids, "copies", shares, "vector")))
 
         fitted = _lloyd(points, inner_products, _seeds(corpus, points, settings), settings)
     return _to_documents(corpus, fitted)

@@ -21,6 +21,11 @@ def sum_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).sum(*values).toDF(*keys, *values)
 
 
+def scale(df: DataFrame, factor: str, columns: Sequence[str], *keys: str) -> DataFrame:
+    """The keys, and the columns multiplied by a SQL expression."""
+    return df.selectExpr(*keys, *[f"{factor} * {column} AS {column}" for column in columns])
+
+
 class FactoredMatrix:
     """The square matrix L R' over vectors, held as its two sparse factors and never multiplied out.
 
@@ -47,7 +52,8 @@ class FactoredMatrix:
         )
         most_rows = setting(cells, BROADCAST_BYTES) / (8 * (len(columns) + 4))
         self._few_vectors, self._few_features = n_vectors <= most_rows, shared.count() <= most_rows
-        tasks = shuffle_partitions(cells)
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        tasks = cores if self._few_vectors and self._few_features else shuffle_partitions(cells)
         self._by_vector = cells.repartition(tasks, "vector")
         self._by_feature = cells.repartition(tasks, "feature", "salt")
 
@@ -60,9 +66,6 @@ class FactoredMatrix:
         self._by_vector.unpersist()
         self._by_feature.unpersist()
 
-    def _times(self, factor: str) -> list[str]:
-        return [f"{factor} * {column} AS {column}" for column in self._columns]
-
     def multiply(self, operand: DataFrame) -> DataFrame:
         """The product with columns given per ``vector``, as summands to add up per vector."""
         operand = operand.select("vector", *self._columns)
@@ -73,12 +76,11 @@ class FactoredMatrix:
         else:
             operand = operand.hint("shuffle_hash")
             joined = self._by_vector.join(operand, "vector")
-        totals = sum_by(joined.selectExpr("feature", "salts", *self._times("r")), "feature", "salts")
+        totals = sum_by(scale(joined, "r", self._columns, "feature", "salts"), "feature", "salts")
         if self._few_features:
             joined = self._by_vector.join(F.broadcast(totals.drop("salts")), "feature")
         else:
             copied = totals.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
             joined = self._by_feature.join(copied.hint("shuffle_hash"), ["feature", "salt"])
-        summands = ["vector", *self._times("l")]
-        own = self._diagonal.join(operand, "vector").selectExpr(*summands)
-        return joined.selectExpr(*summands).union(own)
+        own = scale(self._diagonal.join(operand, "vector"), "l", self._columns, "vector")
+        return scale(joined, "l", self._columns, "vector").union(own)

@@ -8,13 +8,13 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogsieve.functions.text import tokenize
 from blogsieve.operators.classification import (
     TEST_SHARE,
     LogisticModel,
     WordModel,
     confusion_matrix,
     subset,
+    with_word_features,
 )
 from blogsieve.operators.linear import LEARNING_RATE, LeastSquares, linear_predict
 from blogsieve.operators.spam_score import (
@@ -225,10 +225,11 @@ def spam_text_classifier(
     spark: SparkSession, inputs: Inputs, *, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE
 ) -> DataFrame:
     """Learn from the words of training texts which are known spam, and score every text."""
-    texts = materialize(
+    texts = (
         all_comments(Tables(spark, inputs))
         .groupBy("comment_content")
         .agg(F.max("is_known").cast("int").alias("label"))
         .withColumn("subset", subset(["comment_content"], seed, test_share))
-    ).withColumn("words", tokenize("comment_content"))
-    return WordModel.fit(texts.where("subset = 'train'")).predict(texts).drop("words")
+    )
+    texts = materialize(with_word_features(texts, "comment_content"))
+    return WordModel.fit(texts.where("subset = 'train'")).predict(texts).drop("features")

@@ -21,7 +21,7 @@ from blogsieve.sources.tables import Inputs, Tables
 
 
 def _crawled_with_content(tables: Tables) -> DataFrame:
-    return tables.read("blog_comments").where("comment_content IS NOT NULL")
+    return tables.spread("blog_comments").where("comment_content IS NOT NULL")
 
 
 def learn_blacklist(
@@ -94,7 +94,8 @@ def author_spam_profile(
     tables = Tables(spark, inputs)
     scored = score_groups(comment_groups(tables).select("author", "is_known", *FEATURES), quantile)
     texts = scored.where("NOT is_known").select("author", "repeats", "spam", "spam_factor")
-    blogs = _crawled_with_content(tables).select("author", "blog_id").distinct()
+    comments = tables.read("blog_comments").where("comment_content IS NOT NULL")
+    blogs = comments.select("author", "blog_id").distinct()
     return (
         texts.unionByName(blogs, allowMissingColumns=True)
         .groupBy("author")

@@ -4,18 +4,18 @@
 come from a table that stores the files or from the files themselves.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from blogsieve.functions.columns import ColumnOrName, as_column
 from blogsieve.functions.strict_json import field_types, parse_array, parse_line
-from blogsieve.session import materialize
+from blogsieve.session import materialize, small_table
 
 
-def _file_name() -> Column:
-    # Spark reports the name percent-encoded, where a '+' is still a plus.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _file_name(encoded: ColumnOrName = "_metadata.file_name") -> Column:
+    # Spark reports names percent-encoded, where a '+' is still a plus.
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _has_text(text: ColumnOrName) -> Column:
@@ -26,9 +26,15 @@ def _lines_of(body: ColumnOrName) -> Column:
     return F.filter(F.split(body, r"\r?\n"), _has_text)
 
 
-def read_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file under a path as one row."""
-    return reader.text(path, wholetext=True).select(_file_name(), F.col("value").alias("body"))
+    texts = spark.read.text(path, wholetext=True)
+    # A scan has no rows for files of zero bytes, which a crashed crawler leaves behind.
+    listed = small_table(spark, [(uri,) for uri in texts.inputFiles()], "uri string")
+    filled = spark.read.format("binaryFile").load(path).select(_file_name())
+    empty = listed.select(_file_name(F.substring_index("uri", "/", -1))).exceptAll(filled)
+    files = texts.select(_file_name(), F.col("value").alias("body"))
+    return files.unionByName(empty.withColumn("body", F.lit("")))
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where a job's input tables are, and how they are read."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +84,7 @@ class Tables:
         if not is_json:
             return self.spark.read.schema(TABLES[name]).parquet(path)
         if name.endswith("_exports"):
-            return exports.read_files(self.spark.read, path)
+            return exports.read_files(self.spark, path)
         if name == "blog_posts":
             return read_json_corpus(self.spark, path)
         if name == "known_spam":
@@ -110,24 +110,31 @@ class Tables:
             raise ValueError(f"A stop list has at most {MAX_STOP_WORDS} words.")
         return sorted(row.word for row in rows)
 
-    def _stream_reader(self, path: str, files_per_batch: int) -> tuple[DataStreamReader, str]:
+    def _stream(
+        self, path: str, files_per_batch: int, load: Callable[[DataStreamReader, str], DataFrame]
+    ) -> DataFrame:
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if not Folder(self.spark, path).is_file():
+            return load(reader, path)
         # A file stream takes folders and patterns only, so a single file is named by a pattern.
-        is_file = Folder(self.spark, path).is_file()
-        return reader, f"{path[:-1]}[{path[-1]}]" if is_file else path
+        one_file = load(reader, f"{path[:-1]}[{path[-1]}]")
+        return one_file.repartition(self.spark.sparkContext.defaultParallelism)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that are, and will be, at its location."""
         path, is_json = self._locate(name)
-        reader, pattern = self._stream_reader(path, files_per_batch)
-        reader = reader.schema(TABLES[name])
-        return reader.json(pattern, mode="FAILFAST") if is_json else reader.parquet(pattern)
+
+        def load(reader: DataStreamReader, pattern: str) -> DataFrame:
+            reader = reader.schema(TABLES[name])
+            return reader.json(pattern, mode="FAILFAST") if is_json else reader.parquet(pattern)
+
+        return self._stream(path, files_per_batch, load)
 
     def stream_lines(self, name: str, files_per_batch: int) -> DataFrame:
         """The non-blank lines of a table of export files, as a stream."""
         path, is_json = self._locate(name)
         if is_json:
-            return exports.read_lines(*self._stream_reader(path, files_per_batch))
+            return self._stream(path, files_per_batch, exports.read_lines)
         return exports.split_lines(self.stream(name, files_per_batch))
 
     def version(self) -> list[tuple]:

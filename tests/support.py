@@ -1,6 +1,8 @@
 """Helpers to store small tables, query them with DuckDB and compare rows."""
 
 import datetime
+import importlib
+import importlib.util
 import json
 import math
 from contextlib import contextmanager
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blogsieve.jobs import JOBS
 from blogsieve.schemas import TABLES
 from blogsieve.session import small_table
 
@@ -65,6 +68,14 @@ def read_rows(folder, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
+def statement(name: str) -> str | None:
+    """The DuckDB statement that lies beside a job, if it has one."""
+    module = f"{JOBS[name].__module__}_sql"
+    if not importlib.util.find_spec(module):
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
 def query(folder, sql: str) -> list[dict]:
     """Run SQL in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:

@@ -1,19 +1,9 @@
 """Every job that has a DuckDB statement beside it returns that statement's rows."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from blogsieve.jobs import JOBS
-from tests.support import assert_same_rows, query
-
-
-def statement(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    if not importlib.util.find_spec(module):
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
+from tests.support import assert_same_rows, query, statement
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement(name)])
