@@ -34,8 +34,12 @@ def ngrams(words: ColumnOrName, n: int) -> Column:
         raise ValueError("An n-gram has at least one word.")
 
     def windows(items: Column) -> Column:
-        firsts = F.slice(items, 1, F.greatest(F.size(items) - (n - 1), F.lit(0)))
-        return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(items, at + 1, n)))
+        # Words are fetched one by one, since every slice would copy the whole array.
+        def phrase(first: Column, at: Column) -> Column:
+            return F.concat_ws(" ", first, *[F.get(items, at + step) for step in range(1, n)])
+
+        n_phrases = F.greatest(F.size(items) - (n - 1), F.lit(0))
+        return F.transform(F.slice(items, 1, n_phrases), phrase)
 
     return bind(words, windows)
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from blogsieve.functions.selectors import select
 from blogsieve.functions.urls import resolve_link
-from blogsieve.operators.pages import RULE_SELECTORS, is_good_fetch
-from blogsieve.operators.skew import broadcast_if_small, join_lookup
-from blogsieve.session import materialize, materialize_iteration
+from blogsieve.operators.pages import RULE_SELECTORS, is_good_fetch, latest_pages
+from blogsieve.operators.skew import broadcast_if_small, fits_broadcast, join_lookup, salted_join
+from blogsieve.session import cached, materialize, materialize_iteration
 
 # Each iteration of a walk makes the followed stretch of every chain this many times longer.
 _GROWTH = 4
@@ -38,6 +38,21 @@ def is_seed_url(url: Column, template: str, first_id: int, end_id: int) -> Colum
     return url.startswith(before) & in_range & (url == _fill_template(template, number))
 
 
+def _jump_repeatedly(positions: DataFrame, jumps: DataFrame, few_jumps: bool) -> list[DataFrame]:
+    """The rows before and after each of ``_GROWTH - 1`` jumps from their ``url``.
+
+    Very many chains may run into one page, so a shuffled join is salted.
+    """
+    stops = [positions]
+    for _ in range(_GROWTH - 1):
+        if few_jumps:
+            moved = stops[-1].join(F.broadcast(jumps), "url")
+        else:
+            moved = salted_join(materialize(stops[-1]), jumps, ["url"], spread_by=positions.columns)
+        stops.append(moved.drop("url").withColumnRenamed("next_url", "url"))
+    return stops
+
+
 def follow_chains(starts: DataFrame, links: DataFrame, chain: Sequence[str] = ()) -> DataFrame:
     """Every ``url`` that can be reached from ``starts``, with its smallest ``hop``.
 
@@ -45,24 +60,21 @@ def follow_chains(starts: DataFrame, links: DataFrame, chain: Sequence[str] = ()
     columns are walked independently. Links are composed into ever longer jumps, so a chain of n
     pages takes about log n iterations, and neither long chains nor cycles need a hop limit.
     """
-
-    def jump(positions: DataFrame, jumps: DataFrame) -> DataFrame:
-        return positions.join(jumps, "url").drop("url").withColumnRenamed("next_url", "url")
-
     reached = materialize(starts.select(*chain, "url").distinct().withColumn("hop", F.lit(0)))
     jumps = links.select("url", "next_url").where("next_url IS NOT NULL")
     for iteration in count(1):
-        stride = _GROWTH ** (iteration - 1)
-        lookup = broadcast_if_small(jumps)
-        stretches = [reached]
-        for _ in range(_GROWTH - 1):
-            stretches.append(jump(stretches[-1], lookup).withColumn("hop", F.col("hop") + stride))
+        stride, few_jumps = _GROWTH ** (iteration - 1), fits_broadcast(jumps)
+        stretches = [
+            stop.withColumn("hop", F.col("hop") + n_jumps * stride)
+            for n_jumps, stop in enumerate(_jump_repeatedly(reached, jumps, few_jumps))
+        ]
         visits = reduce(DataFrame.unionByName, stretches).groupBy(*chain, "url")
         reached = materialize_iteration(visits.agg(F.min("hop").alias("hop")), iteration)
         if (reached.agg(F.max("hop")).first()[0] or 0) < stride * _GROWTH - 1:
             return reached
-        longer = reduce(jump, [lookup] * (_GROWTH - 1), jumps.toDF("origin", "url"))
-        jumps = materialize_iteration(longer.selectExpr("origin AS url", "url AS next_url"), iteration)
+        longer = _jump_repeatedly(jumps.toDF("origin", "url"), jumps, few_jumps)[-1]
+        longer = longer.selectExpr("origin AS url", "url AS next_url")
+        jumps = materialize_iteration(longer, iteration)
 
 
 def titles_along_chains(
@@ -85,23 +97,24 @@ def _visit(visits: DataFrame, pages: DataFrame, selector: str) -> DataFrame:
     values = select("body", selector)[0].alias("values")
     found = materialize(pages.join(wanted, "url").select("url", selector, values))
     answered = join_lookup(visits, found, ["url", selector], spread_by=["site_url"])
-    return answered.select("*", F.posexplode("values").alias("pos", "value")).drop("values", selector)
+    one_each = F.posexplode("values").alias("pos", "value")
+    return answered.select("*", one_each).drop("values", selector)
 
 
-def archive_comments(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def archive_comments(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """Walk from each site's home page over its archives to its comment pages, on any host.
 
     Gives ``(site_url, url, pos, post_comment_content)``, using the starting site's selectors.
+    The pages are partitioned once, and each hop sends only addresses to them.
     """
-    pages = materialize(pages)
     *link_selectors, text_selector = RULE_SELECTORS
     visits = rules.select(F.col("url").alias("site_url"), "url", *RULE_SELECTORS)
-    for selector in link_selectors:
-        links = _visit(visits, pages, selector).withColumn("url", resolve_link("url", "value"))
-        visits = materialize(links.drop("pos", "value").distinct())
-    return _visit(visits, pages, text_selector).select(
-        "site_url", "url", "pos", F.col("value").alias("post_comment_content")
-    )
+    with cached(latest_pages(fetches)) as pages:
+        for selector in link_selectors:
+            links = _visit(visits, pages, selector).withColumn("url", resolve_link("url", "value"))
+            visits = materialize(links.drop("pos", "value").distinct())
+        comments = _visit(visits, pages, text_selector)
+    return comments.selectExpr("site_url", "url", "pos", "value AS post_comment_content")
 
 
 def frontier(links: DataFrame, rules: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -131,14 +144,18 @@ def frontier(links: DataFrame, rules: DataFrame, fetches: DataFrame) -> DataFram
 def seed_coverage(seeds: DataFrame, responses: DataFrame) -> DataFrame:
     """For each address that is a seed or was fetched: whether it is done, failed or missing."""
     fetches = responses.select("url", "status", "fetched_at")
-    state = F.when(F.bool_or(F.col("status") == 200), "done").when(F.count("fetched_at") > 0, "failed")
+    state = (
+        F.when(F.bool_or(F.col("status") == 200), "done")
+        .when(F.count("fetched_at") > 0, "failed")
+        .otherwise("missing")
+    )
     return (
         seeds.unionByName(fetches, allowMissingColumns=True)
         .groupBy("url")
         .agg(
             F.max("seed_id").alias("seed_id"),
             F.count("fetched_at").alias("n_fetches"),
-            state.otherwise("missing").alias("crawl_state"),
+            state.alias("crawl_state"),
             F.max("fetched_at").alias("last_fetched_at"),
         )
     )

@@ -1,8 +1,14 @@
-"""Titles, links and comments from stored web pages. *Pages* are rows of ``(url, body)``."""
+"""Titles, links and comments from stored page responses.
+
+An address's *page* is its latest good fetch; of simultaneous ones, that with the highest id.
+Every good fetch is parsed where it is read, and the latest is chosen among the extracted values,
+so the HTML itself is not shuffled.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blogsieve.functions.columns import ColumnOrName
 from blogsieve.functions.selectors import HREFS, LINK_TEXT, select
 from blogsieve.functions.urls import resolve_link, site_root
 from blogsieve.operators.ranking import latest_per_key
@@ -15,23 +21,34 @@ PREVIOUS_POST_SELECTOR = "div.prev-post > a"
 
 RULE_SELECTORS = ("archive_url_selector", "comment_url_selector", "comment_content_selector")
 
+_VERSION = ("fetched_at", "fetch_id")
+
 
 def is_good_fetch() -> Column:
     """Whether a stored response holds a page."""
     return F.col("status").eqNullSafe(200) & F.col("body").isNotNull()
 
 
+def _of_latest_fetch(fetches: DataFrame, value: ColumnOrName) -> DataFrame:
+    good = fetches.where(is_good_fetch()).select("url", *_VERSION, value)
+    return latest_per_key(good, ["url"], _VERSION).drop(*_VERSION)
+
+
 def latest_pages(fetches: DataFrame) -> DataFrame:
-    """Each address's latest good fetch; of simultaneous ones, that with the highest id."""
-    good = fetches.where(is_good_fetch())
-    return latest_per_key(good, ["url"], ["fetched_at", "fetch_id"]).select("url", "body")
+    """``(url, body)`` for every page, partitioned by ``url``."""
+    return _of_latest_fetch(fetches, "body")
 
 
-def attach_site_rules(pages: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the selectors of the site that each page lies on."""
+def _select_on_pages(fetches: DataFrame, *selectors: ColumnOrName) -> DataFrame:
+    """``(url, found)`` for every page, with one array of values per selector."""
+    return _of_latest_fetch(fetches, select("body", *selectors).alias("found"))
+
+
+def attach_site_rules(fetches: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the selectors of the site that each fetched address lies on."""
     by_site = rules.select(F.col("url").alias("site_url"), *RULE_SELECTORS)
-    located = pages.withColumn("site_url", site_root("url"))
-    return join_lookup(located, by_site, ["site_url"], how, spread_by=["url"])
+    located = fetches.withColumn("site_url", site_root("url"))
+    return join_lookup(located, by_site, ["site_url"], how, spread_by=["fetch_id"])
 
 
 def _previous_post(hrefs: Column) -> Column:
@@ -39,41 +56,61 @@ def _previous_post(hrefs: Column) -> Column:
     return F.array_remove(F.slice(hrefs, 1, 1), "")
 
 
-def extract_titles(pages: DataFrame, selector: str = TITLE_SELECTOR) -> DataFrame:
+def extract_titles(fetches: DataFrame, selector: str = TITLE_SELECTOR) -> DataFrame:
     """``(url, pos, title)``: the first link text in each title element, null if it has none."""
-    titles = select("body", F.lit(selector + LINK_TEXT))[0]
-    return pages.select("url", F.posexplode(titles).alias("pos", "title"))
+    pages = _select_on_pages(fetches, F.lit(selector + LINK_TEXT))
+    return pages.select("url", F.posexplode(F.col("found")[0]).alias("pos", "title"))
 
 
-def extract_listings(pages: DataFrame, selector: str = TITLE_SELECTOR) -> DataFrame:
+def extract_listings(fetches: DataFrame, selector: str = TITLE_SELECTOR) -> DataFrame:
     """``(url, titles, next_url)``: all that a walk along previous-post links needs of a page."""
-    found = select("body", F.lit(selector + LINK_TEXT), F.lit(PREVIOUS_POST_SELECTOR + HREFS))
-    next_url = resolve_link("url", F.get(_previous_post(F.col("found")[1]), 0))
-    return pages.select("url", found.alias("found")).select(
-        "url", F.col("found")[0].alias("titles"), next_url.alias("next_url")
-    )
+    previous = F.lit(PREVIOUS_POST_SELECTOR + HREFS)
+    pages = _select_on_pages(fetches, F.lit(selector + LINK_TEXT), previous)
+    found = F.col("found")
+    next_url = resolve_link("url", F.get(_previous_post(found[1]), 0))
+    return pages.select("url", found[0].alias("titles"), next_url.alias("next_url"))
 
 
-def extract_links(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def extract_links(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """``(src_url, kind, pos, dst_url)`` for archive, comment and previous-post links."""
-    previous = F.lit(PREVIOUS_POST_SELECTOR + HREFS)
-    found = select("body", "archive_url_selector", "comment_url_selector", previous)
-    lists = F.col("found")
+    pages = _select_on_pages(
+        attach_site_rules(fetches, rules, "left"),
+        "archive_url_selector",
+        "comment_url_selector",
+        F.lit(PREVIOUS_POST_SELECTOR + HREFS),
+    )
+    found = F.col("found")
     by_kind = F.map_from_arrays(
-        F.lit(["archive", "comment", "prev"]), F.array(lists[0], lists[1], _previous_post(lists[2]))
+        F.lit(["archive", "comment", "prev"]), F.array(found[0], found[1], _previous_post(found[2]))
     )
     return (
-        attach_site_rules(pages, rules, "left")
-        .select(F.col("url").alias("src_url"), found.alias("found"))
-        .select("src_url", F.explode(by_kind).alias("kind", "hrefs"))
+        pages.select(F.col("url").alias("src_url"), F.explode(by_kind).alias("kind", "hrefs"))
         .select("src_url", "kind", F.posexplode("hrefs").alias("pos", "href"))
         .select("src_url", "kind", "pos", resolve_link("src_url", "href").alias("dst_url"))
     )
 
 
-def extract_page_comments(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def extract_page_comments(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """``(url, pos, post_comment_content)``, each page read with its own site's selector."""
-    texts = select("body", "comment_content_selector")[0]
-    return attach_site_rules(pages, rules).select(
-        "url", F.posexplode(texts).alias("pos", "post_comment_content")
+    pages = _select_on_pages(attach_site_rules(fetches, rules), "comment_content_selector")
+    return pages.select("url", F.posexplode(F.col("found")[0]).alias("pos", "post_comment_content"))
+
+
+def rule_coverage(fetches: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per ``site_url``: its pages, and on how many of them each of its selectors finds something.
+
+    Sites with pages but no rule, and rules without a page, are listed too.
+    """
+    pages = _select_on_pages(attach_site_rules(fetches, rules, "left"), *RULE_SELECTORS)
+    counts = ("n_with_archive_links", "n_with_comment_links", "n_with_comments")
+    return (
+        pages.select(site_root("url").alias("site_url"), "found")
+        .unionByName(rules.select(F.col("url").alias("site_url")), allowMissingColumns=True)
+        .where("site_url IS NOT NULL")
+        .groupBy("site_url")
+        .agg(
+            F.bool_or(F.isnull("found")).alias("has_rule"),
+            F.count("found").alias("n_pages"),
+            *[F.expr(f"count_if(size(found[{at}]) > 0)").alias(n) for at, n in enumerate(counts)],
+        )
     )

@@ -12,10 +12,6 @@ from blogsieve.sources.tables import Inputs, Tables
 NEXT_BLOG_URL = "https://feeds.example/next-blog?blogID={}"
 
 
-def _pages(tables: Tables) -> DataFrame:
-    return pages.latest_pages(tables.read("site_pages"))
-
-
 def _export(df: DataFrame, out: Output, name: str) -> DataFrame:
     df = materialize(df)
     out.write(name, df, write_json_lines)
@@ -26,7 +22,7 @@ def page_titles(
     spark: SparkSession, inputs: Inputs, *, title_selector: str = pages.TITLE_SELECTOR
 ) -> DataFrame:
     """List the post titles on the latest good version of every page. Reads ``site_pages``."""
-    return pages.extract_titles(_pages(Tables(spark, inputs)), title_selector)
+    return pages.extract_titles(Tables(spark, inputs).spread("site_pages"), title_selector)
 
 
 def page_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -35,7 +31,7 @@ def page_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Reads ``site_pages`` and ``site_rules``.
     """
     tables = Tables(spark, inputs)
-    return pages.extract_links(_pages(tables), tables.read("site_rules"))
+    return pages.extract_links(tables.spread("site_pages"), tables.read("site_rules"))
 
 
 def page_comments(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -44,7 +40,17 @@ def page_comments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Reads ``site_pages`` and ``site_rules``.
     """
     tables = Tables(spark, inputs)
-    return pages.extract_page_comments(_pages(tables), tables.read("site_rules"))
+    return pages.extract_page_comments(tables.spread("site_pages"), tables.read("site_rules"))
+
+
+def site_rule_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Count the pages on which each site's selectors find something, to spot broken rules.
+
+    A site that changes its layout loses its comments without any error. Here it shows as pages
+    without matches. Reads ``site_pages`` and ``site_rules``.
+    """
+    tables = Tables(spark, inputs)
+    return pages.rule_coverage(tables.spread("site_pages"), tables.read("site_rules"))
 
 
 def archive_comment_crawl(
@@ -56,7 +62,7 @@ def archive_comment_crawl(
     Lines to ``comments``.
     """
     tables = Tables(spark, inputs)
-    comments = crawl.archive_comments(_pages(tables), tables.read("site_rules"))
+    comments = crawl.archive_comments(tables.read("site_pages"), tables.read("site_rules"))
     return _export(comments, Output(tables, output, "archive_comment_crawl"), "comments")
 
 
@@ -74,7 +80,7 @@ def paginated_title_crawl(
     tables = Tables(spark, inputs)
     out = Output(tables, output, "paginated_title_crawl", title_selector=title_selector)
     starts = tables.read("site_rules").select(F.col("url").alias("site_url"), "url")
-    listings = pages.extract_listings(_pages(tables), title_selector)
+    listings = pages.extract_listings(tables.spread("site_pages"), title_selector)
     return _export(crawl.titles_along_chains(starts, listings, ["site_url"]), out, "titles")
 
 
@@ -99,7 +105,7 @@ def next_blog_title_crawl(
         .where(crawl.is_seed_url(F.col("url"), template, *blog_ids))
         .select(F.col("redirect_url").alias("url"))
     )
-    titles = crawl.titles_along_chains(starts, pages.extract_listings(_pages(tables)))
+    titles = crawl.titles_along_chains(starts, pages.extract_listings(tables.spread("site_pages")))
     return _export(titles.select("url", "pos", "hop", "title"), out, "titles")
 
 
@@ -110,6 +116,6 @@ def crawl_frontier(spark: SparkSession, inputs: Inputs, output: str | None = Non
     """
     tables = Tables(spark, inputs)
     rules = tables.read("site_rules")
-    links = pages.extract_links(_pages(tables), rules)
+    links = pages.extract_links(tables.spread("site_pages"), rules)
     wanted = crawl.frontier(links, rules, tables.read("site_pages"))
     return _export(wanted, Output(tables, output, "crawl_frontier"), "frontier")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from blogsieve.functions.spam_signals import AUTHOR_BLACKLIST, BLACKLIST
 from blogsieve.operators.blacklist import most_frequent_words
 from blogsieve.operators.crawl import archive_comments
-from blogsieve.operators.pages import latest_pages
 from blogsieve.operators.quantiles import exact_quantiles
 from blogsieve.operators.spam_score import (
     FEATURES,
@@ -105,7 +104,7 @@ def crawled_comment_spam_scores(
     """
     tables = Tables(spark, inputs)
     in_feeds = entries(extract_comments(tables.spread("comment_feeds")))
-    on_pages = archive_comments(latest_pages(tables.read("site_pages")), tables.read("site_rules"))
+    on_pages = archive_comments(tables.read("site_pages"), tables.read("site_rules"))
     crawled = in_feeds.select("comment_content", "author").unionByName(
         on_pages.selectExpr("post_comment_content AS comment_content"), allowMissingColumns=True
     )

@@ -77,12 +77,15 @@ def blog_spam_trend(
     scored = score_groups(comment_groups(tables).select(group_key, "is_known", *FEATURES), quantile)
     flagged = scored.where("spam AND NOT is_known").select("group_key", "repeats")
     month = utc_month(parse_source_date("published_date")).alias("published_month")
-    comments = _crawled_with_content(tables).select(group_key, "comment_id", "blog_id", month)
-    salting = {"loads": flagged, "load": "repeats", "spread_by": ["comment_id"]}
+    comments = _crawled_with_content(tables).groupBy(group_key, "blog_id", month).count()
+    salting = {"loads": flagged, "load": "repeats", "spread_by": ["blog_id", "published_month"]}
     return (
         join_lookup(comments, flagged, ["group_key"], "left", **salting)
         .groupBy("blog_id", "published_month")
-        .agg(F.count("*").alias("n_comments"), F.count("repeats").alias("n_spam"))
+        .agg(
+            F.sum("count").alias("n_comments"),
+            F.expr("sum(if(repeats IS NULL, 0, count))").alias("n_spam"),
+        )
         .withColumn("spam_share", F.col("n_spam") / F.col("n_comments"))
     )
 

@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,20 @@ def materialize_iteration(df: DataFrame, iteration: int) -> DataFrame:
     return materialize(df) if iteration % 5 else materialize_as_table(df)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors during a ``with`` block. Lost parts are computed again.
+
+    Unlike a checkpoint, the cache keeps its partitioning, so joins on that key don't shuffle it.
+    """
+    df.persist()
+    try:
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Model-sized values, such as coefficients or statistics, as a DataFrame."""
     struct = StructType.fromDDL(schema)

@@ -55,10 +55,14 @@ def write_json_arrays(df: DataFrame, path: str) -> None:
     small_table(df.sparkSession, [("[]",)], "line string").union(arrays).write.text(path)
 
 
-def write_array_per_file(files: DataFrame, path: str) -> None:
-    """For each row of ``(file_name, records)``, one JSON array in ``file_name=NAME/``."""
-    arrays = files.select("file_name", F.to_json("records", _JSON_OPTIONS))
-    arrays.write.partitionBy("file_name").text(path)
+def as_array_files(files: DataFrame) -> DataFrame:
+    """Rows of ``(file_name, records)`` as files whose ``body`` is one JSON array."""
+    return files.select("file_name", F.to_json("records", _JSON_OPTIONS).alias("body"))
+
+
+def write_files(files: DataFrame, path: str) -> None:
+    """Each row of ``(file_name, body)`` as a text file in ``file_name=NAME/``."""
+    files.write.partitionBy("file_name").text(path)
 
 
 def load_model(spark: SparkSession, path: str) -> dict:

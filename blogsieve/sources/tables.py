@@ -78,6 +78,10 @@ class Tables:
         self._paths_read.add(path)
         return _Location(path, is_json=path != location)
 
+    def is_json(self, name: str) -> bool:
+        """Whether the table is given as JSON files and not as Parquet."""
+        return self._locate(name).is_json
+
     def read(self, name: str) -> DataFrame:
         """The whole table."""
         path, is_json = self._locate(name)

@@ -1,5 +1,7 @@
 """Streaming jobs over comments. None has a watermark, so a row counts however late it comes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,13 @@ from blogsieve.sources.exports import parse_lines, rejection_reason
 from blogsieve.sources.merge_table import MergeTable
 from blogsieve.sources.sinks import Output, load_model
 from blogsieve.sources.tables import Inputs, Tables
-from blogsieve.streaming.runner import FILES_PER_BATCH, catch_up, for_each_batch, keep_current
+from blogsieve.streaming.runner import (
+    FILES_PER_BATCH,
+    catch_up,
+    for_each_batch,
+    keep_current,
+    merge_changes,
+)
 
 _TEXT_AND_AUTHOR = ["comment_content", "author"]
 _MICROS_PER_HOUR = 3_600_000_000
@@ -55,6 +63,42 @@ def stream_comment_ingest(
     return stored.where("outcome = 'accepted'").drop("line", "outcome")
 
 
+def _running_repeats(comments: DataFrame) -> DataFrame:
+    """The changed totals of groups, and a row with ``n_comments`` 1 for each id new to its group.
+
+    A stream cannot count distinct values, and ``dropDuplicates`` would send all copies of a
+    comment to one task. So one aggregation, which combines rows before its shuffle, keeps a
+    counter per group and one per comment. A comment is new if no earlier batch has touched it.
+    """
+    rows = comments.where("comment_content IS NOT NULL").withColumn(
+        "group_key", digest(*_TEXT_AND_AUTHOR)
+    )
+    per_group = rows.select("group_key", *_TEXT_AND_AUTHOR, "crawled_at")
+    # In a stream the current time is that of the batch, also when the batch is replayed.
+    per_comment = rows.select("group_key", "comment_id", F.current_timestamp().alias("batch_time"))
+    return (
+        per_group.unionByName(per_comment, allowMissingColumns=True)
+        .groupBy("group_key", *_TEXT_AND_AUTHOR, "comment_id")
+        .agg(
+            F.count_if(F.isnull("batch_time")).alias("repeats"),
+            (F.min("batch_time") == F.max("batch_time")).cast("long").alias("n_comments"),
+            F.min("crawled_at").alias("first_crawled_at"),
+            F.max("crawled_at").alias("last_crawled_at"),
+        )
+        .where("repeats > 1 OR n_comments = 1")
+        .drop("comment_id")
+    )
+
+
+def _add_repeats(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("group_key").agg(
+        *[F.max(name).alias(name) for name in (*_TEXT_AND_AUTHOR, "repeats")],
+        F.sum("n_comments").alias("n_comments"),
+        F.min("first_crawled_at").alias("first_crawled_at"),
+        F.max("last_crawled_at").alias("last_crawled_at"),
+    )
+
+
 def stream_comment_repeats(
     spark: SparkSession,
     inputs: Inputs,
@@ -67,30 +111,11 @@ def stream_comment_repeats(
     ``repeats`` counts all deliveries and ``n_comments`` only those with different comment ids.
     """
     tables = Tables(spark, inputs)
-    comments = (
-        tables.stream("blog_comments", files_per_batch)
-        .where("comment_content IS NOT NULL")
-        .select(*_TEXT_AND_AUTHOR, "comment_id", "crawled_at")
-    )
-    # A stream cannot count distinct values, so each comment's first delivery is fed in again.
-    first_deliveries = (
-        comments.withColumn("identity", digest(*_TEXT_AND_AUTHOR, "comment_id"))
-        .dropDuplicates(["identity"])
-        .select(*_TEXT_AND_AUTHOR, F.lit(True).alias("is_first"))
-    )
-    counts = (
-        comments.unionByName(first_deliveries, allowMissingColumns=True)
-        .groupBy(*_TEXT_AND_AUTHOR)
-        .agg(
-            F.count_if(F.isnull("is_first")).alias("repeats"),
-            F.count("is_first").alias("n_comments"),
-            F.min("crawled_at").alias("first_crawled_at"),
-            F.max("crawled_at").alias("last_crawled_at"),
-        )
-        .where("repeats > 1")
-    )
     folder = Output(tables, output, "stream_comment_repeats").folder
-    return keep_current(counts, _TEXT_AND_AUTHOR, folder, "repeats")
+    changes = _running_repeats(tables.stream("blog_comments", files_per_batch))
+    table = MergeTable(folder / "repeats", changes.schema, _add_repeats)
+    for_each_batch(changes, folder, partial(merge_changes, table))
+    return table.read().where("repeats > 1").drop("group_key")
 
 
 def stream_spam_alerts(
@@ -115,7 +140,8 @@ def stream_spam_alerts(
     calibration = Calibration.from_dict(load_model(spark, stored.path))
 
     groups = group_features(tables.stream("blog_comments", files_per_batch), _TEXT_AND_AUTHOR)
-    alerts = calibration.score(groups).where("spam").select(*_TEXT_AND_AUTHOR, *FEATURES, "spam_factor")
+    flagged = calibration.score(groups).where("spam")
+    alerts = flagged.select(*_TEXT_AND_AUTHOR, *FEATURES, "spam_factor")
     return keep_current(alerts, _TEXT_AND_AUTHOR, out.folder, "alerts")
 
 

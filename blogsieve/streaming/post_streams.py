@@ -119,16 +119,19 @@ def stream_nearest_post(
     schema = "entry_id bigint, crawled_at timestamp, post_id bigint, cosine double"
     matches = MergeTable(folder / "matches", schema)
 
-    def store(documents: DataFrame, number: int) -> None:
+    sighting = ["entry_id", "crawled_at"]
+    terms = keywords(["title", clean_content("post_content")], tables.stop_words())
+
+    def store(batch: DataFrame, number: int) -> None:
+        if matches.has(number):
+            return
+        # Within a batch, unlike in stream state, copies are dropped before they are shuffled.
+        unseen = batch.dropDuplicates(sighting).join(matches.stored_rows(), sighting, "left_anti")
+        documents = unseen.select(F.struct(*sighting).alias("sighting"), terms.alias("keywords"))
         new = DistinctVectors.of(WeightedCorpus.against(documents, "sighting", corpus_terms))
         nearest = new.to_documents(rank_matches(index.best(new.nonzero, 1, 0.0, mask), 1), "left")
         matches.merge(nearest.selectExpr("id.*", "other_id AS post_id", "cosine"), number)
 
-    terms = keywords(["title", clean_content("post_content")], tables.stop_words())
-    documents = (
-        tables.stream("raw_posts", files_per_batch)
-        .dropDuplicates(["entry_id", "crawled_at"])
-        .select(F.struct("entry_id", "crawled_at").alias("sighting"), terms.alias("keywords"))
-    )
-    for_each_batch(documents, folder, store)
+    stream = tables.stream("raw_posts", files_per_batch).select(*sighting, *TEXT_FIELDS)
+    for_each_batch(stream, folder, store)
     return matches.read()

@@ -40,7 +40,9 @@ def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
         query.stop()
 
 
-def for_each_batch(stream: DataFrame, folder: Folder, store: Callable[[DataFrame, int], None]) -> None:
+def for_each_batch(
+    stream: DataFrame, folder: Folder, store: Callable[[DataFrame, int], None]
+) -> None:
     """Pass every batch of new or changed rows, with its number, to ``store``.
 
     After a failure the same batch comes again under the same number.
@@ -48,19 +50,24 @@ def for_each_batch(stream: DataFrame, folder: Folder, store: Callable[[DataFrame
     catch_up(stream.writeStream.outputMode("update").foreachBatch(store), folder)
 
 
+def merge_changes(table: MergeTable, changed: DataFrame, number: int) -> None:
+    """Merge one batch of a streaming aggregation into a table."""
+    if table.has(number):
+        # The rows are stored already, but only running the batch brings the state up to date.
+        changed.write.format("noop").mode("append").save()
+    table.merge(changed, number)
+
+
 def keep_current(totals: DataFrame, keys: Sequence[str], folder: Folder, name: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into the table ``name``, and read it."""
-    table = MergeTable(
-        folder / name,
-        totals.withColumn("batch", F.lit(0).cast("long")).schema,
-        lambda rows: latest_per_key(rows, keys, ["batch"]),
-    )
+
+    def numbered(rows: DataFrame, number: int) -> DataFrame:
+        return rows.withColumn("batch", F.lit(number).cast("long"))
 
     def store(changed: DataFrame, number: int) -> None:
-        if table.has(number):
-            # The rows are stored already, but only running the batch brings the state up to date.
-            changed.write.format("noop").mode("append").save()
-        table.merge(changed.withColumn("batch", F.lit(number).cast("long")), number)
+        merge_changes(table, numbered(changed, number), number)
 
+    schema = numbered(totals, 0).schema
+    table = MergeTable(folder / name, schema, lambda rows: latest_per_key(rows, keys, ["batch"]))
     for_each_batch(totals, folder, store)
     return table.read().drop("batch")

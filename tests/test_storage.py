@@ -43,15 +43,24 @@ def test_crawler_files_read_like_their_stored_copies(spark, awkward_tables, tmp_
     assert_same_rows(job(spark, files), as_dicts(job(spark, awkward_tables)))
 
 
-def test_tidy_writes_one_array_per_readable_file(spark, awkward_tables, tmp_path):
-    result = exports.tidy_post_exports(spark, awkward_tables, str(tmp_path))
-    written = [
-        (unquote(path.parent.name.removeprefix("file_name=")), json.loads(path.read_text("utf-8")))
-        for path in data_files(tmp_path / "posts")
-    ]
-    assert_same_rows(result, [post | {"file_name": name} for name, array in written for post in array])
-
-    audit = [row for row in query(awkward_tables, exports_sql.EXPORT_FILE_AUDIT) if row["kind"] == "posts"]
+@pytest.mark.parametrize("stored_as", ["files", "table"])
+def test_tidy_writes_one_array_per_readable_file(spark, awkward_tables, tmp_path, stored_as):
+    if stored_as == "files":
+        inputs = {"post_exports": as_files(tmp_path / "in", awkward.post_exports())}
+        result = exports.tidy_post_exports(spark, inputs, str(tmp_path))
+        written = [
+            (unquote(path.parent.name.removeprefix("file_name=")), path.read_text("utf-8"))
+            for path in data_files(tmp_path / "posts")
+        ]
+    else:
+        result = exports.tidy_post_exports(spark, awkward_tables, str(tmp_path))
+        written = spark.read.parquet(str(tmp_path / "posts")).collect()
+        next_step = exports.exports_to_json_lines(spark, {"post_exports": tmp_path / "posts"})
+        assert_same_rows(next_step, as_dicts(result))
+    records = [post | {"file_name": name} for name, body in written for post in json.loads(body)]
+    assert_same_rows(result, records)
+
+    audit = query(awkward_tables, f"FROM ({exports_sql.EXPORT_FILE_AUDIT}) WHERE kind = 'posts'")
     readable = sorted(row["file_name"] for row in audit if row["file_state"] == "array")
     assert sorted(name for name, _ in written) == readable
     set_aside = spark.read.parquet(str(tmp_path / "quarantine")).drop("reason")
