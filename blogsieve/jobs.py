@@ -30,6 +30,7 @@ JOBS = {
         sites.page_titles,
         sites.page_links,
         sites.page_comments,
+        sites.site_rule_coverage,
         sites.archive_comment_crawl,
         sites.paginated_title_crawl,
         sites.next_blog_title_crawl,
@@ -42,6 +43,7 @@ JOBS = {
         text.post_keywords,
         text.post_feature_table,
         text.ngram_counts,
+        text.next_word_suggestions,
         text.binary_bag_of_words,
         text.hashed_term_counts,
         text.vocabulary_idf,
@@ -66,6 +68,7 @@ JOBS = {
         spam.spam_threshold_sweep,
         spam.approx_spam_threshold,
         spam_reports.learn_blacklist,
+        spam_reports.blacklist_candidates,
         spam_reports.approx_frequent_comment_words,
         spam_reports.blacklist_term_hits,
         spam_reports.repeated_comment_texts,
@@ -82,11 +85,13 @@ JOBS = {
         spam_models.spam_logistic_model,
         spam_models.spam_logistic_scoring,
         spam_models.spam_text_classifier,
+        spam_models.spam_cutoff_report,
         similarity.nearest_post,
         similarity.approx_nearest_post,
         similarity.related_posts,
         similarity.similar_post_pairs,
         similarity.masked_near_copies,
+        similarity.reposting_blogs,
         similarity.title_cosine_matrix,
         similarity.feeds_to_nearest_post,
         clustering.kmeans_seed_centroids,
@@ -94,6 +99,7 @@ JOBS = {
         clustering.kmeans_dense_vectors,
         clustering.kmeans_choose_k,
         clustering.kmeans_post_topics,
+        clustering.new_post_topics,
         clustering.cluster_top_keywords,
         clustering.cluster_posts_by_similarity,
         comment_streams.stream_comment_ingest,

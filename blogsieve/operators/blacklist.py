@@ -3,9 +3,10 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blogsieve.functions.columns import rounded
 from blogsieve.functions.spam_signals import entries_in, occurrences
 from blogsieve.functions.text import tokenize
 from blogsieve.operators.ranking import top_per_group, top_rows
@@ -17,16 +18,45 @@ TRACKED_WORDS = 49_152
 SKETCHES_PER_MERGE = 256
 
 
+def _words(min_length: int) -> Column:
+    return tokenize("comment_content", f"[a-z0-9_]{{{max(min_length, 1)},}}")
+
+
 def comment_words(comments: DataFrame, min_length: int, *keep: str) -> DataFrame:
     """One row per occurrence of a word with at least ``min_length`` characters."""
-    words = tokenize("comment_content", f"[a-z0-9_]{{{max(min_length, 1)},}}")
-    return comments.select(*keep, F.explode(words).alias("term"))
+    return comments.select(*keep, F.explode(_words(min_length)).alias("term"))
 
 
 def most_frequent_words(comments: DataFrame, size: int = 100, min_length: int = 3) -> DataFrame:
     """The ``size`` most frequent words as ``(term, term_rank, n)``, counted exactly."""
     counts = comment_words(comments, min_length).groupBy("term").agg(F.count("*").alias("n"))
-    return top_rows(counts, [F.desc("n"), "term"], size, "term_rank").select("term", "term_rank", "n")
+    ranked = top_rows(counts, [F.desc("n"), "term"], size, "term_rank")
+    return ranked.select("term", "term_rank", "n")
+
+
+def most_telling_words(comments: DataFrame, size: int = 100, min_length: int = 3) -> DataFrame:
+    """The ``size`` words that best tell known spam from crawled comments, with ``term_rank``.
+
+    With p and q the add-one smoothed shares of distinct known and crawled texts that have a word,
+    its ``score`` is p ln(p / q): high if the word is both common in spam and rare elsewhere.
+    """
+    texts = comments.select("comment_content", "is_known").distinct()
+    # Every text adds one null word, so the same aggregation counts the texts.
+    words = F.array_append(F.array_distinct(_words(min_length)), F.lit(None))
+    counts = materialize(
+        texts.select("is_known", F.explode(words).alias("term"))
+        .groupBy("term")
+        .agg(
+            F.count_if("is_known").alias("known_texts"),
+            F.count_if(~F.col("is_known")).alias("crawled_texts"),
+        )
+    )
+    n_known, n_crawled = counts.where("term IS NULL").drop("term").first() or (0, 0)
+    in_known = (F.col("known_texts") + 1) / (n_known + 2)
+    in_crawled = (F.col("crawled_texts") + 1) / (n_crawled + 2)
+    scored = counts.withColumn("score", in_known * F.log(in_known / in_crawled))
+    telling = scored.where("term IS NOT NULL AND known_texts > 0 AND score > 0")
+    return top_rows(telling, [rounded("score").desc(), "term"], size, "term_rank")
 
 
 def estimate_frequent_words(
@@ -54,11 +84,13 @@ def estimate_frequent_words(
         )
     )
     is_full = F.size("top") == size
-    estimates = summaries.where(is_full).select(by, F.inline("top").alias("term", "n"), "total_words")
+    listed = F.inline("top").alias("term", "n")
+    estimates = summaries.where(is_full).select(by, listed, "total_words")
     short = summaries.where(~is_full).drop("top")
     if short.isEmpty():
         return estimates
-    words = comment_words(comments.join(broadcast_if_small(short), by), min_length, by, "total_words")
+    recounted = comments.join(broadcast_if_small(short), by)
+    words = comment_words(recounted, min_length, by, "total_words")
     counts = words.groupBy(by, "total_words", "term").agg(F.count("*").alias("n"))
     exact = top_per_group(counts, [by], [F.desc("n"), "term"], size, "rank")
     return estimates.unionByName(exact.drop("rank"))

@@ -125,3 +125,24 @@ def confusion_matrix(df: DataFrame, **totals: Column) -> DataFrame:
         .groupBy("label", "prediction")
         .agg(*[F.sum(name).alias(name) for name in totals])
     )
+
+
+def precision_and_recall(scored: DataFrame, cutoffs: Sequence[float]) -> DataFrame:
+    """For each cutoff: the rows whose ``probability`` exceeds it, and how right that is.
+
+    ``n_caught`` counts the flagged rows with ``label`` 1. A share of no rows is null.
+    """
+    is_positive = F.col("label") == 1
+
+    def measures(cutoff: float) -> Column:
+        is_flagged = F.col("probability") > cutoff
+        flagged, caught = F.count_if(is_flagged), F.count_if(is_flagged & is_positive)
+        return F.struct(
+            F.lit(float(cutoff)).alias("cutoff"),
+            flagged.alias("n_flagged"),
+            caught.alias("n_caught"),
+            F.try_divide(caught, flagged).alias("precision"),
+            F.try_divide(caught, F.count_if(is_positive)).alias("recall"),
+        )
+
+    return scored.agg(F.array(*map(measures, cutoffs)).alias("rows")).select(F.inline("rows"))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from blogsieve.operators.kmeans import KMeansSettings, distance, seed_points
 from blogsieve.operators.prefix_join import both_directions, find_candidates, measure_pairs
+from blogsieve.operators.row_lengths import squared_row_lengths
 from blogsieve.operators.similarity import MASK_COSINE, check_mask, in_range
-from blogsieve.operators.skew import broadcast_if_small
-from blogsieve.operators.sparse_matrix import FactoredMatrix, scale, sum_by
+from blogsieve.operators.skew import broadcast_if_small, join_lookup
+from blogsieve.operators.sparse_matrix import factored_matrix, scale, sum_by
+from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.operators.vector_search import VectorIndex
 from blogsieve.operators.vectors import COSINE_STEP, DistinctVectors, postings
 from blogsieve.session import materialize, materialize_iteration
@@ -40,7 +42,7 @@ def _of_own_cluster(values: Sequence[str]) -> str:
 
 def _squared_distances(squares: Sequence[float]) -> list[str]:
     """A point's squared distance to each centroid, given the centroids' squared lengths."""
-    return [f"square_sum - 2 * dot{cluster} + {square!r}D" for cluster, square in enumerate(squares)]
+    return [f"square_sum - 2 * dot{at} + {square!r}D" for at, square in enumerate(squares)]
 
 
 def _nearest_cluster(squares: Sequence[float]) -> str:
@@ -125,8 +127,8 @@ def cluster_by_terms(corpus: DistinctVectors, settings: KMeansSettings) -> Topic
     """Cluster the documents' unit-length weight vectors. Zero vectors are left out."""
     points = corpus.nonzero.selectExpr("vector", "copies", "1D AS square_sum")
     shares = _numbered("share", settings.k)
-    with FactoredMatrix(_term_cells(corpus), points.count(), shares) as matrix:
-        fitted = _lloyd(points, matrix.multiply, _seeds(corpus, points, settings), settings)
+    with factored_matrix(_term_cells(corpus), points.count(), shares) as multiply:
+        fitted = _lloyd(points, multiply, _seeds(corpus, points, settings), settings)
     mixtures = fitted.select("vector", F.posexplode(F.array(*shares)).alias("cluster_id", "share"))
     centroids = (
         _term_cells(corpus)
@@ -137,6 +139,29 @@ def cluster_by_terms(corpus: DistinctVectors, settings: KMeansSettings) -> Topic
     return Topics(_to_documents(corpus, fitted), centroids)
 
 
+def assign_topics(corpus: WeightedCorpus, centroids: DataFrame) -> DataFrame:
+    """Each document's nearest of the fixed ``(cluster_id, term, weight)``, and its ``distance``.
+
+    Documents with a zero vector are left out.
+    """
+    lengths = centroids.groupBy("cluster_id").agg(F.expr("sum(weight * weight)")).collect()
+    squares = [square for _, square in sorted(lengths)] or [0.0]
+    dots = _numbered("dot", len(squares))
+    by_term = centroids.groupBy("term").pivot("cluster_id", list(range(len(dots)))).sum("weight")
+    by_term = materialize(by_term.toDF("term", *dots))
+    norm = "sqrt(sum(weight * weight))"
+    points = (
+        join_lookup(corpus.weights(), by_term, ["term"], "left", spread_by=[corpus.key])
+        .where("weight > 0")
+        .groupBy(corpus.key)
+        .agg(*[F.expr(f"coalesce(sum(weight * {dot}), 0) / {norm}").alias(dot) for dot in dots])
+        .withColumn("square_sum", F.lit(1.0))
+        .withColumn("cluster_id", F.expr(_nearest_cluster(squares)))
+    )
+    squared = F.expr(_of_own_cluster(_squared_distances(squares)))
+    return points.select(corpus.key, "cluster_id", distance(squared).alias("distance"))
+
+
 def cluster_by_similarity(
     corpus: DistinctVectors, settings: KMeansSettings, mask: float = MASK_COSINE
 ) -> DataFrame:
@@ -145,19 +170,20 @@ def cluster_by_similarity(
     With unit vectors as the rows of X, the matrix is M = X X' - E, where E holds the masked
     cosines. So M = L R' for L = [X, -E] and R = [X, I], and multiplying by M takes two sparse
     products. A crowd of near copies would fill E, so its part is scored anew in each product.
-    The rows' own lengths need a search of the whole index, once.
     """
     check_mask(mask)
-    lengths = VectorIndex.build(corpus.nonzero).search_itself(0.0, mask).summaries()
-    points = corpus.vectors.selectExpr("vector", "copies", "0D AS square_sum").unionByName(
-        lengths.select("vector", "square_sum"), allowMissingColumns=True
-    )
-    points = materialize(sum_by(points, "vector"))
-
     above = mask + COSINE_STEP
     pairs, crowd = find_candidates(corpus.nonzero, above)
     near_copies = in_range(both_directions(measure_pairs(pairs, corpus.vectors)), above, 1.0)
     in_crowd = VectorIndex.build(crowd).search_itself(above, 1.0)
+
+    masked = near_copies.selectExpr("vector", "other_copies * cosine * cosine AS square_sum")
+    masked = masked.union(in_crowd.summaries().select("vector", "square_sum"))
+    points = corpus.vectors.selectExpr("vector", "copies", "0D AS square_sum").unionByName(
+        squared_row_lengths(corpus.nonzero, mask, masked), allowMissingColumns=True
+    )
+    points = materialize(sum_by(points, "vector"))
+
     # Term ids are never negative, which leaves the negative numbers to the columns of E and I.
     cells = (
         _term_cells(corpus)
@@ -167,11 +193,11 @@ def cluster_by_similarity(
     shares = _numbered("share", settings.k)
     copies = broadcast_if_small(points.select("vector", "copies"))
 
-    with FactoredMatrix(cells, points.count(), shares) as matrix:
+    with factored_matrix(cells, points.count(), shares) as multiply_by_factors:
 
         def multiply(operand: DataFrame) -> DataFrame:
-            masked = scale(in_crowd.multiply(operand, shares), "-1", shares, "vector")
-            return matrix.multiply(operand).union(masked)
+            hidden = scale(in_crowd.multiply(operand, shares), "-1", shares, "vector")
+            return multiply_by_factors(operand).union(hidden)
 
         def inner_products(state: DataFrame) -> DataFrame:
             centroids = sum_by(multiply(state), "vector").join(copies, "vector")

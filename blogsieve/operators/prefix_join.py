@@ -12,18 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blogsieve.operators.skew import (
-    broadcast_if_small,
-    join_lookup,
-    salt_count,
-    setting,
-    shuffle_partitions,
-)
+from blogsieve.operators.skew import broadcast_if_small, join_lookup, salt_count, shuffle_partitions
 from blogsieve.operators.vectors import COSINE_STEP, postings, prefixes
 from blogsieve.session import materialize
-
-# A session setting with its default: the joined rows that one vector may always cause.
-ROWS_PER_VECTOR = ("spark.blogsieve.rowsPerVector", 10_000)
+from blogsieve.settings import ROWS_PER_VECTOR
 
 # One joined row costs about as much as scoring this many pairs inside an index shard.
 _PAIRS_PER_ROW = 20
@@ -53,7 +45,7 @@ def _shared_prefix_entries(vectors: DataFrame, bound: float) -> DataFrame:
     shared = materialize(
         entries.groupBy("term").agg(F.count("*").alias("holders")).where("holders > 1")
     )
-    most_rows = max(setting(vectors, ROWS_PER_VECTOR), vectors.count() // _PAIRS_PER_ROW)
+    most_rows = max(ROWS_PER_VECTOR.of(vectors), vectors.count() // _PAIRS_PER_ROW)
     in_order = Window.partitionBy("vector").orderBy("place")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     square = F.col("weight") * F.col("weight")
@@ -106,9 +98,9 @@ def measure_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     sides = materialize(vectors.join(broadcast_if_small(involved), "vector").select(*columns))
     others = sides.toDF(*[f"other_{name}" for name in columns])
     measured = pairs
-    for key, side, partner in (("vector", sides, "other_vector"), ("other_vector", others, "vector")):
+    for key, side in (("vector", sides), ("other_vector", others)):
         loads = pairs.groupBy(key).count()
-        measured = join_lookup(measured, side, [key], loads=loads, spread_by=[partner])
+        measured = join_lookup(measured, side, [key], loads=loads, spread_by=pairs.columns)
     products = F.map_zip_with(
         F.map_from_arrays("terms", "weights"),
         F.map_from_arrays("other_terms", "other_weights"),

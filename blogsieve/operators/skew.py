@@ -7,22 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from blogsieve.functions.columns import ColumnOrName, as_column
-
-# Session settings, with their defaults: the largest table that is broadcast, and the joined
-# rows of one key that a single task may get.
-BROADCAST_BYTES = ("spark.blogsieve.broadcastBytes", 64 << 20)
-ROWS_PER_SALT = ("spark.blogsieve.rowsPerSalt", 100_000)
+from blogsieve.settings import BROADCAST_BYTES, ROWS_PER_SALT
 
 # Bounds the broadcast list of hot keys. A key that misses it has under 1/50,000 of all rows.
 MAX_HOT_KEYS = 50_000
 
 
-def setting(df: DataFrame, name_and_default: tuple[str, int]) -> int:
-    """A size setting of the session that ``df`` belongs to."""
-    name, default = name_and_default
-    return int(df.sparkSession.conf.get(name, str(default)))
-
-
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -40,9 +30,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+    kind = field.dataType
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"24L + 8L * coalesce(array_size(`{field.name}`), 0)"
-    if isinstance(field.dataType, NumericType):
+    if isinstance(kind, NumericType):
         return "8L"
     return f"16L + coalesce(octet_length(string(`{field.name}`)), 0)"
 
@@ -50,7 +41,7 @@ def _field_bytes(field: StructField) -> str:
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table, and tell whether it is small enough to send to every executor."""
     row_bytes = " + ".join(["16L", *map(_field_bytes, df.schema)])
-    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= setting(df, BROADCAST_BYTES)
+    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES.of(df)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -60,7 +51,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 def salt_count(df: DataFrame, load: ColumnOrName) -> Column:
     """Into how many parts to split a key that has ``load`` joined rows."""
-    wanted = F.ceil(as_column(load) / setting(df, ROWS_PER_SALT))
+    wanted = F.ceil(as_column(load) / ROWS_PER_SALT.of(df))
     return F.least(wanted, F.lit(4 * shuffle_partitions(df))).cast("int")
 
 

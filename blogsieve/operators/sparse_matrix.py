@@ -1,18 +1,14 @@
 """Repeated products of a large factored matrix with a few dense columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsieve.operators.skew import (
-    BROADCAST_BYTES,
-    join_lookup,
-    salt_count,
-    setting,
-    shuffle_partitions,
-)
-from blogsieve.session import materialize
+from blogsieve.operators.skew import join_lookup, salt_count, shuffle_partitions
+from blogsieve.session import cached, materialize
+from blogsieve.settings import BROADCAST_BYTES
 
 
 def sum_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -26,61 +22,54 @@ def scale(df: DataFrame, factor: str, columns: Sequence[str], *keys: str) -> Dat
     return df.selectExpr(*keys, *[f"{factor} * {column} AS {column}" for column in columns])
 
 
-class FactoredMatrix:
-    """The square matrix L R' over vectors, held as its two sparse factors and never multiplied out.
+@contextmanager
+def factored_matrix(
+    cells: DataFrame, n_vectors: int, columns: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Multiplication by the square matrix L R' over vectors, which is never multiplied out.
 
-    ``cells`` has the rows ``(vector, feature, l, r)``. Use the matrix in a ``with`` block, during
-    which they stay cached. A dense operand is broadcast while its known size allows. Beyond that
-    the cells are cached partitioned by the join key, with common features split, so a product
-    shuffles the operand and partial sums but not the factors.
-    """
-
-    def __init__(self, cells: DataFrame, n_vectors: int, columns: Sequence[str]):
-        self._columns = list(columns)
-        shared = materialize(cells.groupBy("feature").count().where("count > 1"))
-        cells = materialize(
-            join_lookup(cells, shared, ["feature"], "left", loads=shared, spread_by=["vector"])
-        )
-        # Most features belong to one vector alone. All that they do is add to its diagonal cell.
-        self._diagonal = materialize(
-            cells.where("count IS NULL").groupBy("vector").agg(F.expr("sum(l * r)").alias("l"))
-        )
-        cells = (
-            cells.where("count IS NOT NULL")
-            .withColumn("salts", salt_count(cells, "count"))
-            .selectExpr("* EXCEPT (count)", "pmod(hash(vector), salts) AS salt")
-        )
-        most_rows = setting(cells, BROADCAST_BYTES) / (8 * (len(columns) + 4))
-        self._few_vectors, self._few_features = n_vectors <= most_rows, shared.count() <= most_rows
-        cores = cells.sparkSession.sparkContext.defaultParallelism
-        tasks = cores if self._few_vectors and self._few_features else shuffle_partitions(cells)
-        self._by_vector = cells.repartition(tasks, "vector")
-        self._by_feature = cells.repartition(tasks, "feature", "salt")
-
-    def __enter__(self) -> "FactoredMatrix":
-        self._by_vector.persist().count()
-        self._by_feature.persist().count()
-        return self
+    ``cells`` has both sparse factors as rows of ``(vector, feature, l, r)``. They stay cached
+    during the ``with`` block. The function takes ``columns`` per ``vector`` and gives their
+    product with the matrix, as summands to add up per vector.
 
-    def __exit__(self, *error) -> None:
-        self._by_vector.unpersist()
-        self._by_feature.unpersist()
+    A dense operand is broadcast while its known size allows. Beyond that it is shuffled to the
+    cells, which are already partitioned by the join key, with common features split.
+    """
+    shared = materialize(cells.groupBy("feature").count().where("count > 1"))
+    most_rows = BROADCAST_BYTES.of(cells) / (8 * (len(columns) + 4))
+    few_vectors, few_features = n_vectors <= most_rows, shared.count() <= most_rows
+    cells = materialize(
+        join_lookup(cells, shared, ["feature"], "left", loads=shared, spread_by=["vector"])
+    )
+    # Most features belong to one vector alone. All that they do is add to its diagonal cell.
+    diagonal = materialize(
+        cells.where("count IS NULL").groupBy("vector").agg(F.expr("sum(l * r)").alias("l"))
+    )
+    cells = (
+        cells.where("count IS NOT NULL")
+        .withColumn("salts", F.lit(1) if few_vectors else salt_count(cells, "count"))
+        .selectExpr("* EXCEPT (count)", "pmod(hash(vector), salts) AS salt")
+    )
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    tasks = cores if few_vectors and few_features else shuffle_partitions(cells)
+    feature_key = ["feature"] if few_vectors else ["feature", "salt"]
 
-    def multiply(self, operand: DataFrame) -> DataFrame:
-        """The product with columns given per ``vector``, as summands to add up per vector."""
-        operand = operand.select("vector", *self._columns)
+    def multiply(operand: DataFrame) -> DataFrame:
+        operand = operand.select("vector", *columns)
+        operand = operand.hint("broadcast" if few_vectors else "shuffle_hash")
         # Beside a broadcast, the cells are best partitioned for the sum that follows the join.
-        if self._few_vectors:
-            operand = F.broadcast(operand)
-            joined = self._by_feature.join(operand, "vector")
-        else:
-            operand = operand.hint("shuffle_hash")
-            joined = self._by_vector.join(operand, "vector")
-        totals = sum_by(scale(joined, "r", self._columns, "feature", "salts"), "feature", "salts")
-        if self._few_features:
-            joined = self._by_vector.join(F.broadcast(totals.drop("salts")), "feature")
+        joined = (by_feature if few_vectors else by_vector).join(operand, "vector")
+        totals = sum_by(scale(joined, "r", columns, "feature", "salts"), "feature", "salts")
+        if few_features:
+            joined = by_vector.join(F.broadcast(totals.drop("salts")), "feature")
         else:
-            copied = totals.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
-            joined = self._by_feature.join(copied.hint("shuffle_hash"), ["feature", "salt"])
-        own = scale(self._diagonal.join(operand, "vector"), "l", self._columns, "vector")
-        return scale(joined, "l", self._columns, "vector").union(own)
+            copied = totals.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+            joined = by_feature.join(copied.hint("shuffle_hash"), feature_key)
+        own = scale(diagonal.join(operand, "vector"), "l", columns, "vector")
+        return scale(joined, "l", columns, "vector").union(own)
+
+    with (
+        cached(cells.repartition(tasks, "vector")) as by_vector,
+        cached(cells.repartition(tasks, *feature_key)) as by_feature,
+    ):
+        yield multiply

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from blogsieve.functions.columns import rounded
 from blogsieve.operators import kmeans_dense, kmeans_sparse
 from blogsieve.operators.kmeans import KMeansSettings, seed_points
+from blogsieve.operators.ranking import latest_per_key
 from blogsieve.operators.similarity import MASK_COSINE
 from blogsieve.operators.skew import broadcast_if_small
 from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.operators.topics import top_keywords
 from blogsieve.operators.vectors import DistinctVectors
-from blogsieve.plans.text import post_documents
-from blogsieve.session import materialize, small_table
+from blogsieve.plans.text import post_documents, raw_post_keywords
+from blogsieve.session import materialize, new_folder, small_table
 from blogsieve.sources.sinks import Output
 from blogsieve.sources.tables import Inputs, Tables
 
@@ -31,9 +32,8 @@ def _weighted_posts(tables: Tables) -> WeightedCorpus:
     return WeightedCorpus.of(post_documents(tables), "post_id")
 
 
-def _post_topics(tables: Tables, settings: KMeansSettings) -> kmeans_sparse.Topics:
+def _post_topics(corpus: WeightedCorpus, settings: KMeansSettings) -> kmeans_sparse.Topics:
     """The posts' topics, with each centroid coordinate named by its ``term``."""
-    corpus = _weighted_posts(tables)
     topics = kmeans_sparse.cluster_by_terms(DistinctVectors.of(corpus), settings)
     named = topics.centroids.join(corpus.terms, "term_id").select("cluster_id", "term", "weight")
     return topics._replace(centroids=named)
@@ -140,16 +140,36 @@ def kmeans_post_topics(
 ) -> DataFrame:
     """Cluster posts into topics by their unit-length TF-IDF vectors.
 
-    Writes the non-zero coordinates of the final centroids to ``centroids``.
+    Writes the non-zero coordinates of the final centroids to ``centroids`` and the term weights
+    to ``vocabulary``. Together they are the model that ``new_post_topics`` applies.
     """
     tables = Tables(spark, inputs)
     settings = KMeansSettings(k, tolerance, seed, max_iterations)
     out = Output(tables, output, "kmeans_post_topics", **vars(settings))
-    topics = _post_topics(tables, settings)
+    corpus = _weighted_posts(tables)
+    topics = _post_topics(corpus, settings)
+    out.write("vocabulary", corpus.terms)
     out.write("centroids", topics.centroids)
     return out.deliver("clusters", _post_clusters(topics.documents))
 
 
+def new_post_topics(spark: SparkSession, inputs: Inputs, *, model: str = "") -> DataFrame:
+    """File the latest version of each post in ``raw_posts`` under the nearest existing topic.
+
+    ``model`` is the output folder of ``kmeans_post_topics``. Without it, topics are first fitted
+    to ``blog_posts``. Posts with no keyword that the model knows get no row.
+    """
+    tables = Tables(spark, inputs)
+    if not model:
+        model = new_folder(spark, "topics")
+        kmeans_post_topics(spark, inputs, model)
+    posts = latest_per_key(tables.read("raw_posts"), ["entry_id"], ["crawled_at"])
+    documents = posts.select("entry_id", raw_post_keywords(tables))
+    vocabulary = spark.read.parquet(f"{model}/vocabulary")
+    corpus = WeightedCorpus.against(documents, "entry_id", vocabulary)
+    return kmeans_sparse.assign_topics(corpus, spark.read.parquet(f"{model}/centroids"))
+
+
 def cluster_top_keywords(
     spark: SparkSession,
     inputs: Inputs,
@@ -163,7 +183,7 @@ def cluster_top_keywords(
     """Summarise each topic by its size, its strongest terms and the post nearest to its centre."""
     tables = Tables(spark, inputs)
     settings = KMeansSettings(k, tolerance, seed, max_iterations)
-    topics = _post_topics(tables, settings)
+    topics = _post_topics(_weighted_posts(tables), settings)
     posts = tables.read("blog_posts").selectExpr("post_id AS id", "blog_id", "title")
     members = (
         topics.documents.join(broadcast_if_small(posts), "id")

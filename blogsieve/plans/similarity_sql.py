@@ -55,6 +55,16 @@ FROM {_PAIRS} WHERE post_id <> other_post_id AND round(cosine, 9) > 0.99
 GROUP BY post_id
 """
 
+REPOSTING_BLOGS = f"""
+SELECT own.blog_id, original.blog_id AS source_blog_id, count(*) AS n_reposts,
+       count(DISTINCT original.post_id) AS n_originals
+FROM ({MASKED_NEAR_COPIES})
+JOIN blog_posts own USING (post_id)
+JOIN blog_posts original ON original.post_id = first_hidden_id
+WHERE original.post_id < own.post_id AND original.blog_id <> own.blog_id
+GROUP BY ALL
+"""
+
 TITLE_COSINE_MATRIX = f"""
 SELECT post_id, other_post_id, dot_product, cosine
 FROM {_all_pairs(weights("title_keywords"))} WHERE dot_product > 0

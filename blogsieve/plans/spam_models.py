@@ -3,6 +3,7 @@
 Unless stated otherwise they read ``blog_comments`` and ``known_spam``.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from blogsieve.operators.classification import (
     LogisticModel,
     WordModel,
     confusion_matrix,
+    precision_and_recall,
     subset,
     with_word_features,
 )
@@ -41,6 +43,7 @@ KNOWN_SPAM_LIMIT = 0.006015550886152264
 KNOWN_SPAM_STEPS = 163
 
 SPLIT_SEED = 42
+CUTOFFS = (0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
 
 _LINEAR_MODEL = "c0 double, c1 double, c2 double, c3 double, cost double"
 
@@ -233,3 +236,19 @@ def spam_text_classifier(
     )
     texts = materialize(with_word_features(texts, "comment_content"))
     return WordModel.fit(texts.where("subset = 'train'")).predict(texts).drop("features")
+
+
+def spam_cutoff_report(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    cutoffs: Sequence[float] = CUTOFFS,
+    seed: int = SPLIT_SEED,
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """Show the word classifier's held-out precision and recall at several cutoffs, to pick one.
+
+    Only known spam counts as caught, so spam among the crawled comments lowers the precision.
+    """
+    scored = spam_text_classifier(spark, inputs, seed=seed, test_share=test_share)
+    return precision_and_recall(scored.where("subset = 'test'"), cutoffs)

@@ -13,7 +13,12 @@ from blogsieve.functions.dates import parse_source_date, utc_month
 from blogsieve.functions.spam_signals import BLACKLIST, flag_author
 from blogsieve.functions.text import count_terms
 from blogsieve.functions.urls import link_hosts
-from blogsieve.operators.blacklist import estimate_frequent_words, most_frequent_words, term_hits
+from blogsieve.operators.blacklist import (
+    estimate_frequent_words,
+    most_frequent_words,
+    most_telling_words,
+    term_hits,
+)
 from blogsieve.operators.skew import join_lookup
 from blogsieve.operators.spam_score import FEATURES, SPAM_QUANTILE, score_groups
 from blogsieve.plans.spam import all_comments, comment_groups
@@ -31,6 +36,23 @@ def learn_blacklist(
     return most_frequent_words(Tables(spark, inputs).spread("known_spam"), size, min_length)
 
 
+def blacklist_candidates(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    size: int = 100,
+    min_length: int = 3,
+    blacklist: Sequence[str] = BLACKLIST,
+) -> DataFrame:
+    """Rank the words that mark known spam but not ordinary comments, to improve the blacklist.
+
+    Frequency alone puts words like "the" on the list. ``is_listed`` tells which candidates the
+    ``blacklist`` has already.
+    """
+    words = most_telling_words(all_comments(Tables(spark, inputs)), size, min_length)
+    return words.withColumn("is_listed", F.col("term").isin(list(blacklist)))
+
+
 def approx_frequent_comment_words(
     spark: SparkSession, inputs: Inputs, *, size: int = 100, min_length: int = 3
 ) -> DataFrame:
@@ -63,7 +85,10 @@ def repeated_comment_texts(spark: SparkSession, inputs: Inputs) -> DataFrame:
         _crawled_with_content(tables)
         .select(digest("comment_content").alias("text_key"), "author", "blog_id")
         .groupBy("text_key")
-        .agg(F.count_distinct("author").alias("n_authors"), F.count_distinct("blog_id").alias("n_blogs"))
+        .agg(
+            F.count_distinct("author").alias("n_authors"),
+            F.count_distinct("blog_id").alias("n_blogs"),
+        )
     )
     return repeated.join(reach, "text_key", "left").drop("text_key").fillna(0)
 

@@ -1,6 +1,6 @@
 """DuckDB statements of what the spam reports return."""
 
-from blogsieve.plans.shared_sql import utc_instant
+from blogsieve.plans.shared_sql import utc_instant, words
 from blogsieve.plans.spam_sql import BUILT_IN_BLACKLIST, MOST_FREQUENT_SPAM_WORDS, hits, scored
 
 _BOTH_SOURCES = """(
@@ -15,6 +15,23 @@ _JUDGED_COMMENTS = f"""(
 
 LEARN_BLACKLIST = MOST_FREQUENT_SPAM_WORDS
 
+BLACKLIST_CANDIDATES = f"""
+WITH texts AS (
+    SELECT DISTINCT comment_content, is_known FROM {_BOTH_SOURCES} WHERE comment_content IS NOT NULL
+), shares AS (
+    SELECT term, count(*) FILTER (is_known) AS known_texts,
+           count(*) FILTER (NOT is_known) AS crawled_texts,
+           (known_texts + 1) / (SELECT count(*) + 2 FROM texts WHERE is_known) AS p,
+           (crawled_texts + 1) / (SELECT count(*) + 2 FROM texts WHERE NOT is_known) AS q
+    FROM (SELECT is_known, unnest(list_distinct({words("comment_content")})) AS term FROM texts)
+    WHERE length(term) >= 3 GROUP BY term
+)
+SELECT term, known_texts, crawled_texts, p * ln(p / q) AS score,
+       row_number() OVER (ORDER BY round(score, 9) DESC, term)::INTEGER AS term_rank,
+       list_contains({BUILT_IN_BLACKLIST}, term) AS is_listed
+FROM shares WHERE known_texts > 0 AND score > 0 QUALIFY term_rank <= 100
+"""
+
 BLACKLIST_TERM_HITS = f"""
 SELECT term, n_listed,
        coalesce(sum({hits("term")}) FILTER (NOT is_known), 0)::BIGINT AS crawled_hits,

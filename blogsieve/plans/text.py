@@ -6,12 +6,13 @@ All read ``blog_posts`` and ``stop_words``. The corpus may also be JSON Lines, g
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blogsieve.functions.markup import clean_content
 from blogsieve.functions.text import keywords, ngrams, remove_stop_words, tokenize
 from blogsieve.operators import tfidf, topics
-from blogsieve.operators.ranking import encode_by_frequency
+from blogsieve.operators.ranking import encode_by_frequency, top_per_group
 from blogsieve.operators.skew import broadcast_if_small
 from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.session import materialize
@@ -33,6 +34,12 @@ def post_documents(
     return tables.spread("blog_posts").select("post_id", *carried, terms)
 
 
+def raw_post_keywords(tables: Tables) -> Column:
+    """The ``keywords`` of a post whose content still has its markup."""
+    fields = ["title", clean_content("post_content")]
+    return keywords(fields, tables.stop_words()).alias("keywords")
+
+
 def _field_keywords(tables: Tables, posts: DataFrame) -> DataFrame:
     stop_words = tables.stop_words()
     return posts.withColumns({f"{name}_words": tokenize(name) for name in TEXT_FIELDS}).withColumns(
@@ -108,6 +115,32 @@ def ngram_counts(
     )
 
 
+def next_word_suggestions(spark: SparkSession, inputs: Inputs, *, k: int = 3) -> DataFrame:
+    """List the ``k`` words that most often follow each word in post content, to predict text.
+
+    Stop words count here. ``probability`` is the share of the word's pairs that go on this way.
+    """
+    pairs = F.explode(ngrams(tokenize("post_content"), 2)).alias("pair")
+    counts = materialize(
+        Tables(spark, inputs)
+        .spread("blog_posts")
+        .select(pairs)
+        .groupBy("pair")
+        .agg(F.count("*").alias("n"))
+        .select(
+            F.substring_index("pair", " ", 1).alias("word"),
+            F.substring_index("pair", " ", -1).alias("next_word"),
+            "n",
+        )
+    )
+    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    return (
+        top_per_group(counts, ["word"], [F.desc("n"), "next_word"], k, "suggestion_rank")
+        .join(totals, "word")
+        .selectExpr("word", "suggestion_rank", "next_word", "n", "n / total AS probability")
+    )
+
+
 def binary_bag_of_words(
     spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:

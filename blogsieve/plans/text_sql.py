@@ -124,3 +124,14 @@ SELECT grouping(blog_id) = 1 AS is_total, blog_id, count(DISTINCT post_id) AS n_
 FROM blog_posts LEFT JOIN {weights()} USING (post_id)
 GROUP BY ROLLUP (blog_id)
 """
+
+NEXT_WORD_SUGGESTIONS = f"""
+WITH pairs AS (
+    SELECT unnest(post_content_words[:-2]) AS word, unnest(post_content_words[2:]) AS next_word
+    FROM ({POST_KEYWORDS})
+)
+SELECT word, next_word, n, n / sum(n) OVER (PARTITION BY word) AS probability,
+       row_number() OVER (PARTITION BY word ORDER BY n DESC, next_word)::INTEGER AS suggestion_rank
+FROM (SELECT word, next_word, count(*) AS n FROM pairs GROUP BY ALL)
+QUALIFY suggestion_rank <= 3
+"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogsieve.functions.markup import clean_content
 from blogsieve.functions.text import keywords
 from blogsieve.operators import tfidf
 from blogsieve.operators.similarity import MASK_COSINE, rank_matches
@@ -11,7 +10,7 @@ from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.operators.vector_search import VectorIndex
 from blogsieve.operators.vectors import DistinctVectors
 from blogsieve.plans.feeds import extract_clean_posts, latest_entries
-from blogsieve.plans.text import TEXT_FIELDS, post_documents
+from blogsieve.plans.text import TEXT_FIELDS, post_documents, raw_post_keywords
 from blogsieve.schemas import POST_FIELDS
 from blogsieve.session import materialize
 from blogsieve.sources.folders import Folder
@@ -118,16 +117,14 @@ def stream_nearest_post(
     index = VectorIndex.build(spark.read.parquet((corpus / "vectors").path))
     schema = "entry_id bigint, crawled_at timestamp, post_id bigint, cosine double"
     matches = MergeTable(folder / "matches", schema)
-
-    sighting = ["entry_id", "crawled_at"]
-    terms = keywords(["title", clean_content("post_content")], tables.stop_words())
+    sighting, terms = ["entry_id", "crawled_at"], raw_post_keywords(tables)
 
     def store(batch: DataFrame, number: int) -> None:
         if matches.has(number):
             return
         # Within a batch, unlike in stream state, copies are dropped before they are shuffled.
         unseen = batch.dropDuplicates(sighting).join(matches.stored_rows(), sighting, "left_anti")
-        documents = unseen.select(F.struct(*sighting).alias("sighting"), terms.alias("keywords"))
+        documents = unseen.select(F.struct(*sighting).alias("sighting"), terms)
         new = DistinctVectors.of(WeightedCorpus.against(documents, "sighting", corpus_terms))
         nearest = new.to_documents(rank_matches(index.best(new.nonzero, 1, 0.0, mask), 1), "left")
         matches.merge(nearest.selectExpr("id.*", "other_id AS post_id", "cosine"), number)

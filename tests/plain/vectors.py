@@ -12,14 +12,21 @@ def words(text: str | None) -> list[str]:
     return re.findall("[a-z0-9_]+", (text or "").lower())
 
 
-def unit_tfidf(posts: list[dict], stop_words: list[dict]) -> tuple[np.ndarray, list[str]]:
-    """One row per post, of length 1 or 0, and the term of each column."""
+def unit_tfidf(
+    posts: list[dict], stop_words: list[dict], new_posts: list[dict] | None = None
+) -> tuple[np.ndarray, list[str]]:
+    """One row per post, of length 1 or 0, and the term of each column.
+
+    If there are ``new_posts``, the rows are theirs, weighted by the statistics of ``posts``.
+    """
     stop = {row["word"] for row in stop_words}
-    bags = [Counter(words(post["title"]) + words(post["post_content"])) for post in posts]
-    terms = sorted(set().union(*bags) - stop)
+    everything = posts + (new_posts or [])
+    bags = [Counter(words(post["title"]) + words(post["post_content"])) for post in everything]
+    terms = sorted(set().union(*bags[: len(posts)]) - stop)
     counts = np.array([[bag.get(term, 0) for term in terms] for bag in bags], float)
-    counts = counts.reshape(len(bags), len(terms))
-    weights = counts * np.log((len(posts) + 1) / ((counts > 0).sum(axis=0) + 1))
+    own, new = np.split(counts.reshape(len(bags), len(terms)), [len(posts)])
+    idf = np.log((len(posts) + 1) / ((own > 0).sum(axis=0) + 1))
+    weights = (own if new_posts is None else new) * idf
     norms = np.linalg.norm(weights, axis=1, keepdims=True)
     return weights / np.where(norms > 0, norms, 1), terms
 

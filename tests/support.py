@@ -23,6 +23,7 @@ LARGE_SCALE_PLANS = {
     "spark.blogsieve.broadcastBytes": "0",
     "spark.blogsieve.rowsPerSalt": "3",
     "spark.blogsieve.rowsPerVector": "15",
+    "spark.blogsieve.scoresPerTermPair": "0",
     "spark.blogsieve.shardEntries": "150",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",

@@ -5,10 +5,10 @@ import pytest
 
 from blogsieve.operators import kmeans_dense
 from blogsieve.operators.kmeans import KMeansSettings
-from blogsieve.plans import clustering
+from blogsieve.plans import clustering, posts_sql
 from blogsieve.session import small_table
 from tests.plain import vectors as plain
-from tests.support import as_dicts, assert_same_rows, moment, read_rows, write_tables
+from tests.support import assert_same_rows, moment, query, read_rows, session_settings, write_tables
 
 
 def dense_points(tables) -> tuple[list[int], np.ndarray]:
@@ -87,6 +87,34 @@ def test_post_topics(spark, tables, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "centroids")), expected)
 
 
+def new_post_topics(tables, **settings) -> list[dict]:
+    posts, points, _ = topic_points(tables)
+    if not posts:
+        return []
+    centroids = plain.kmeans(ids_of(posts), points, **settings).centroids
+    new_posts = query(tables, posts_sql.POST_CORPUS_UPSERT)
+    corpus, stop_words = read_rows(tables, "blog_posts"), read_rows(tables, "stop_words")
+    unit, _ = plain.unit_tfidf(corpus, stop_words, new_posts)
+    rows = []
+    for post, point, squared in zip(new_posts, unit, plain.squared_distances(unit, centroids)):
+        cluster = int(squared.round(9).argmin())
+        distance = float(np.sqrt(squared[cluster])) if squared[cluster] >= 1e-12 else 0.0
+        if point.any():
+            rows.append({"entry_id": post["entry_id"], "cluster_id": cluster, "distance": distance})
+    return rows
+
+
+def test_new_posts_get_the_nearest_topic(spark, tables):
+    assert_same_rows(clustering.new_post_topics(spark, tables), new_post_topics(tables))
+
+
+def test_saved_topics_are_applied_without_the_corpus(spark, awkward_tables, tmp_path):
+    clustering.kmeans_post_topics(spark, awkward_tables, str(tmp_path), k=3)
+    inputs = {name: f"{awkward_tables}/{name}.parquet" for name in ("raw_posts", "stop_words")}
+    result = clustering.new_post_topics(spark, inputs, model=str(tmp_path))
+    assert_same_rows(result, new_post_topics(awkward_tables, k=3))
+
+
 def test_cluster_top_keywords(spark, tables):
     posts, points, terms = topic_points(tables)
     expected = []
@@ -113,6 +141,12 @@ def test_similarity_rows(spark, tables):
     assert_same_rows(clustering.cluster_posts_by_similarity(spark, tables), similarity_clusters(tables))
 
 
+def test_row_lengths_from_term_pairs_equal_those_from_cosines(spark, sample_tables):
+    with session_settings(spark, {"spark.blogsieve.scoresPerTermPair": "0"}):
+        result = clustering.cluster_posts_by_similarity(spark, sample_tables, max_iterations=1)
+    assert_same_rows(result, similarity_clusters(sample_tables, max_iterations=1))
+
+
 def test_similarity_rows_with_other_settings(spark, awkward_tables):
     settings = {"k": 3, "tolerance": 1e-4, "seed": 7, "max_iterations": 2}
     result = clustering.cluster_posts_by_similarity(spark, awkward_tables, **settings)

@@ -52,6 +52,24 @@ def test_page_comments(spark, tables, pages, rules):
     assert_same_rows(sites.page_comments(spark, tables), expected)
 
 
+def test_site_rule_coverage(spark, tables, pages, rules):
+    counts = ["n_pages", "n_with_archive_links", "n_with_comment_links", "n_with_comments"]
+    by_site = {rule["url"]: [] for rule in rules}
+    for url, page in pages.items():
+        found = [True, [], [], []]
+        if rule := plain.rule_of(url, rules):
+            found[1:3] = [page.hrefs(rule[f"{kind}_url_selector"]) for kind in ("archive", "comment")]
+            found[3] = page.first_texts(rule["comment_content_selector"])
+        if url.count("/") >= 3:
+            by_site.setdefault("/".join(url.split("/")[:3]) + "/", []).append(found)
+    expected = [
+        {"site_url": site, "has_rule": bool(plain.rule_of(site, rules))}
+        | {name: sum(bool(found[at]) for found in results) for at, name in enumerate(counts)}
+        for site, results in by_site.items()
+    ]
+    assert_same_rows(sites.site_rule_coverage(spark, tables), expected)
+
+
 def test_archive_comment_crawl(spark, tables, pages, rules, tmp_path):
     expected = plain.archive_comments(pages, rules)
     assert_same_rows(sites.archive_comment_crawl(spark, tables, str(tmp_path)), expected)

@@ -178,3 +178,21 @@ def test_text_classifier_separates_held_out_texts(spark, sample_tables):
     ham, spam = (np.array([row.probability for row in held_out if row.label == at]) for at in (0, 1))
     area_under_curve = (np.sign(spam[:, None] - ham[None, :]).mean() + 1) / 2
     assert area_under_curve > 0.85
+
+
+def test_cutoff_report_counts_held_out_texts(spark, tables):
+    scored = spam_models.spam_text_classifier(spark, tables).collect()
+    held_out = [row for row in scored if row.subset == "test"]
+    n_known, expected = sum(row.label for row in held_out), []
+    for cutoff in spam_models.CUTOFFS:
+        flagged = [row.label for row in held_out if row.probability > cutoff]
+        expected.append(
+            {
+                "cutoff": cutoff,
+                "n_flagged": len(flagged),
+                "n_caught": sum(flagged),
+                "precision": sum(flagged) / len(flagged) if flagged else None,
+                "recall": sum(flagged) / n_known if n_known else None,
+            }
+        )
+    assert_same_rows(spam_models.spam_cutoff_report(spark, tables), expected)
