@@ -47,7 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("--data", metavar="FOLDER", help="folder with one NAME.parquet per table")
+        command.add_argument(
+            "--data", metavar="FOLDER", help="folder with one NAME.parquet per table"
+        )
         command.add_argument(
             "--input",
             action="append",
@@ -56,7 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
             metavar="TABLE=LOCATION",
             help="a table stored elsewhere: a Parquet path, or json:PATH",
         )
-        command.add_argument("--output", metavar="FOLDER", help="write results instead of showing rows")
+        command.add_argument(
+            "--output", metavar="FOLDER", help="write results instead of showing rows"
+        )
         _add_job_options(command, job)
     return parser
 

@@ -101,7 +101,9 @@ class WordModel:
         labels = df.agg(F.collect_set("label")).first()[0]
         if len(labels) < 2:
             return cls(None, sum(labels))
-        regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
+        regression = LogisticRegression(
+            regParam=penalty, standardization=False, maxIter=40, tol=1e-4
+        )
         return cls(regression.fit(df.select("features", "label")))
 
     def predict(self, df: DataFrame) -> DataFrame:

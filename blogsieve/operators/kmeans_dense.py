@@ -30,6 +30,11 @@ class DenseModel(NamedTuple):
     assigned_by: np.ndarray
     iterations: int
 
+    @property
+    def last_shift(self) -> float:
+        """The farthest that the last iteration moved a centroid."""
+        return centroid_shifts(self.assigned_by, self.centroids).max(initial=0)
+
 
 def valid_points(df: DataFrame, key: str, column: str, dimensions: int) -> DataFrame:
     """``(key, vector)`` for the rows whose array has exactly that many finite values."""
@@ -91,7 +96,9 @@ def centroid_shifts(old: np.ndarray, new: np.ndarray) -> np.ndarray:
     return np.linalg.norm(new - old, axis=1)
 
 
-def fit(points: DataFrame, starts: Sequence[np.ndarray], settings: KMeansSettings) -> list[DenseModel]:
+def fit(
+    points: DataFrame, starts: Sequence[np.ndarray], settings: KMeansSettings
+) -> list[DenseModel]:
     """One model per set of starting centroids. All sets share each pass over the points."""
     models = [DenseModel(start, start, 0) for start in starts]
     moving = list(range(len(models)))
@@ -99,8 +106,7 @@ def fit(points: DataFrame, starts: Sequence[np.ndarray], settings: KMeansSetting
         totals = cluster_totals(points, [models[at].centroids for at in moving])
         for at, total in zip(moving, totals):
             models[at] = DenseModel(total.means, models[at].centroids, iteration)
-        shifts = [centroid_shifts(model.assigned_by, model.centroids).max(initial=0) for model in models]
-        moving = [at for at in moving if shifts[at] > settings.tolerance]
+        moving = [at for at in moving if models[at].last_shift > settings.tolerance]
         if not moving:
             break
     return models

@@ -85,7 +85,8 @@ class WeightedCorpus:
     def weights(self) -> DataFrame:
         """One row per document and term, with ``tf``, ``df`` and ``weight`` = tf * idf."""
         loads = {"loads": self.terms, "load": "df"} if self.is_own_vocabulary else {}
-        joined = join_lookup(_unpack(self.bags), self.terms, ["term"], spread_by=[self.key], **loads)
+        counts = _unpack(self.bags)
+        joined = join_lookup(counts, self.terms, ["term"], spread_by=[self.key], **loads)
         carried = [name for name in self.bags.columns if name != "keywords"]
         weight = (F.col("tf") * F.col("idf")).alias("weight")
         return joined.select(*carried, "term", "term_id", "tf", "df", weight)

@@ -14,7 +14,8 @@ KMEANS_SINGLE_ROUND = f"""
 WITH seeds AS ({KMEANS_SEED_CENTROIDS}), assigned AS (
     SELECT cluster_id, vector, list_distance(vector, centroid) ** 2 AS squared
     FROM {_POINTS} points, seeds
-    QUALIFY row_number() OVER (PARTITION BY points.vec_id ORDER BY round(squared, 9), cluster_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY points.vec_id ORDER BY round(squared, 9), cluster_id) = 1
 ), means AS (
     SELECT cluster_id, list(mean ORDER BY place) AS moved
     FROM (SELECT cluster_id, place, avg(x) AS mean

@@ -49,7 +49,11 @@ def author_index(spark: SparkSession, inputs: Inputs) -> DataFrame:
     posts = Tables(spark, inputs).read("blog_posts").withColumn("author", F.lower("author"))
     authors = index_by_first_seen(posts, "author", "post_id", "first_seen_index")
     return index_by_frequency(authors, "author", "frequency_index").selectExpr(
-        "author", "n AS n_posts", "first_seen AS first_post_id", "frequency_index", "first_seen_index"
+        "author",
+        "n AS n_posts",
+        "first_seen AS first_post_id",
+        "frequency_index",
+        "first_seen_index",
     )
 
 
@@ -67,13 +71,14 @@ def _newest_versions(posts: DataFrame) -> DataFrame:
 
 def post_corpus(folder: Folder) -> MergeTable:
     """The stored table of each post's newest cleaned version and its first sighting."""
-    return MergeTable(folder, f"{TABLES['raw_posts']}, first_crawled_at timestamp", _newest_versions)
+    schema = f"{TABLES['raw_posts']}, first_crawled_at timestamp"
+    return MergeTable(folder, schema, _newest_versions)
 
 
 def upsert_posts(corpus: MergeTable, raw_posts: DataFrame) -> None:
     """Clean a crawl batch and merge it. Old, repeated and replayed rows change nothing."""
-    cleaned = {"post_content": clean_content("post_content"), "first_crawled_at": F.col("crawled_at")}
-    corpus.merge(raw_posts.withColumns(cleaned))
+    cleaned = raw_posts.withColumn("post_content", clean_content("post_content"))
+    corpus.merge(cleaned.withColumn("first_crawled_at", F.col("crawled_at")))
 
 
 def post_corpus_upsert(

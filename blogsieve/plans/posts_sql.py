@@ -9,7 +9,8 @@ SELECT * REPLACE ({cleaned("post_content")} AS post_content) FROM raw_posts
 CLEAN_POSTS_ROBUST = rf"""
 WITH without_code AS (
     SELECT *, regexp_replace({unescaped("post_content")},
-                             '(?is)<script[\s>].*?</script>|<style[\s>].*?</style>', '', 'g') AS html
+                             '(?is)<script[\s>].*?</script>|<style[\s>].*?</style>',
+                             '', 'g') AS html
     FROM raw_posts
 ), both_ways AS (
     SELECT entry_id, crawled_at, {without_tags("html")} AS robust,

@@ -57,7 +57,8 @@ def comment_spam_features(
     author_blacklist: Sequence[str] = AUTHOR_BLACKLIST,
 ) -> DataFrame:
     """Collapse repeated comments, and count their repeats, links and blacklisted words."""
-    return group_features(all_comments(Tables(spark, inputs)), GROUP_KEY, blacklist, author_blacklist)
+    comments = all_comments(Tables(spark, inputs))
+    return group_features(comments, GROUP_KEY, blacklist, author_blacklist)
 
 
 def spam_score_comments(
@@ -70,8 +71,10 @@ def spam_score_comments(
 ) -> DataFrame:
     """Score every group, and flag those at or above a quantile of all scores."""
     comments = all_comments(Tables(spark, inputs))
-    scored = score_groups(group_features(comments, GROUP_KEY, blacklist, author_blacklist), quantile)
-    return scored.select(*GROUP_KEY, "is_anonymous", *SCALED_FEATURES.values(), "spam_factor", "spam")
+    groups = group_features(comments, GROUP_KEY, blacklist, author_blacklist)
+    return score_groups(groups, quantile).select(
+        *GROUP_KEY, "is_anonymous", *SCALED_FEATURES.values(), "spam_factor", "spam"
+    )
 
 
 def top_spam_comments(
@@ -95,7 +98,11 @@ def spam_report_from_exports(
 
 
 def crawled_comment_spam_scores(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, quantile: float = SPAM_QUANTILE
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    quantile: float = SPAM_QUANTILE,
 ) -> DataFrame:
     """Score the comments of stored feeds and pages together with the known spam.
 
@@ -125,7 +132,8 @@ def spam_scores_learned_blacklist(
     tables = Tables(spark, inputs)
     learned = most_frequent_words(tables.spread("known_spam"), size, min_length).collect()
     groups = group_features(all_comments(tables), blacklist=[row.term for row in learned])
-    return score_groups(groups, quantile).select(*GROUP_KEY, "blacklist_count", "spam_factor", "spam")
+    scored = score_groups(groups, quantile)
+    return scored.select(*GROUP_KEY, "blacklist_count", "spam_factor", "spam")
 
 
 def spam_weak_labels(
@@ -144,7 +152,8 @@ def spam_feature_ranges(spark: SparkSession, inputs: Inputs) -> DataFrame:
         f"max({name}) AS max_value, avg({name}) AS mean_value)"
         for name in FEATURES
     ]
-    return comment_groups(Tables(spark, inputs)).selectExpr(f"inline(array({', '.join(statistics)}))")
+    groups = comment_groups(Tables(spark, inputs))
+    return groups.selectExpr(f"inline(array({', '.join(statistics)}))")
 
 
 def spam_features_mean_normalized(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -152,10 +161,8 @@ def spam_features_mean_normalized(spark: SparkSession, inputs: Inputs) -> DataFr
     groups = materialize(comment_groups(Tables(spark, inputs)))
     ranges = Calibration.with_limit(feature_profile(groups)).ranges
     names = ("links_normalized", "blacklist_normalized", "repeats_normalized")
-    return groups.select(
-        *GROUP_KEY,
-        *[ranges[feature].mean_normalize(feature).alias(as_) for feature, as_ in zip(FEATURES, names)],
-    )
+    normalized = [ranges[feature].mean_normalize(feature) for feature in FEATURES]
+    return groups.select(*GROUP_KEY, *normalized).toDF(*GROUP_KEY, *names)
 
 
 def spam_feature_ranking(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -203,6 +210,7 @@ def approx_spam_threshold(
     limits = F.percentile_approx(score, [pct / 100 for pct in percentiles], accuracy)
     return (
         features.agg(F.count("*").alias("n_groups"), limits.alias("threshold"))
-        .select("n_groups", F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("pct"), "threshold")))
+        .withColumn("pct", F.lit(list(percentiles)))
+        .select("n_groups", F.inline(F.arrays_zip("pct", "threshold")))
         .select("pct", "n_groups", "threshold")
     )

@@ -135,9 +135,12 @@ def spam_rule_confusion_matrix(
 ) -> DataFrame:
     """Count how the score-based flag agrees with being known spam, in groups and in rows."""
     scored, _ = _scored_profile(Tables(spark, inputs), quantile)
-    judged = scored.selectExpr("int(is_known) AS label", "int(spam) AS prediction", "n_groups", "repeats")
+    judged = scored.selectExpr(
+        "int(is_known) AS label", "int(spam) AS prediction", "n_groups", "repeats"
+    )
     cells = confusion_matrix(judged, n=F.col("n_groups"), n_rows=F.expr("n_groups * repeats"))
-    return cells.withColumn("share_of_label", F.expr("try_divide(n, sum(n) OVER (PARTITION BY label))"))
+    share = F.expr("try_divide(n, sum(n) OVER (PARTITION BY label))")
+    return cells.withColumn("share_of_label", share)
 
 
 def spam_train_test_split(
@@ -188,7 +191,11 @@ def load_classifier(spark: SparkSession, path: str) -> tuple[Calibration, Logist
 
 
 def spam_logistic_model(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, *, quantile: float = SPAM_QUANTILE
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    quantile: float = SPAM_QUANTILE,
 ) -> DataFrame:
     """Fit the logistic classifier to all groups, and report its coefficients and loss.
 
@@ -198,12 +205,13 @@ def spam_logistic_model(
     out = Output(tables, output, "spam_logistic_model", quantile=quantile)
     path, labelled = _train_and_save(tables, out, quantile)
     _, model = load_classifier(spark, path)
-    names = ("intercept", "w_links", "w_blacklist", "w_repeats")
+    weights = zip(("w_links", "w_blacklist", "w_repeats"), model.weights)
     n = F.col("n_groups")
     return labelled.agg(
         F.sum(n).alias("n_groups"),
         F.sum(n * F.col("label")).alias("n_positive"),
-        *[F.lit(value).alias(name) for name, value in zip(names, [model.intercept, *model.weights])],
+        F.lit(model.intercept).alias("intercept"),
+        *[F.lit(value).alias(name) for name, value in weights],
         (F.sum(n * model.log_loss()) / F.sum(n)).alias("log_loss"),
     ).where("n_groups > 0")
 
@@ -216,7 +224,8 @@ def spam_logistic_scoring(spark: SparkSession, inputs: Inputs, *, model: str = "
     """
     tables = Tables(spark, inputs)
     if not model:
-        model, _ = _train_and_save(tables, Output(tables, None, "spam_logistic_model"), SPAM_QUANTILE)
+        scratch = Output(tables, None, "spam_logistic_model")
+        model, _ = _train_and_save(tables, scratch, SPAM_QUANTILE)
     calibration, classifier = load_classifier(spark, model)
     keys = ["comment_content", "author"]
     groups = group_features(entries(extract_comments(tables.spread("comment_feeds"))), keys)

@@ -190,15 +190,19 @@ def field_tfidf(spark: SparkSession, inputs: Inputs, *, idf_mode: str = "smooth"
     return both.select("post_id", "field", "term", "tf", "df", "weight")
 
 
-def post_vector_norms(spark: SparkSession, inputs: Inputs, *, idf_mode: str = "smooth") -> DataFrame:
+def post_vector_norms(
+    spark: SparkSession, inputs: Inputs, *, idf_mode: str = "smooth"
+) -> DataFrame:
     """Measure each post's weight vector: its number of terms, its length and its sum."""
     return WeightedCorpus.of(post_documents(Tables(spark, inputs)), "post_id", idf_mode).norms()
 
 
-def post_top_keywords(spark: SparkSession, inputs: Inputs, *, k: int = KEYWORDS_PER_POST) -> DataFrame:
+def post_top_keywords(
+    spark: SparkSession, inputs: Inputs, *, k: int = KEYWORDS_PER_POST
+) -> DataFrame:
     """Pick the ``k`` keywords that weigh most in each post."""
-    weights = post_tfidf(spark, inputs).drop("tf")
-    return topics.top_keywords(weights, "post_id", k).select("post_id", "keyword_rank", "term", "weight")
+    ranked = topics.top_keywords(post_tfidf(spark, inputs), "post_id", k)
+    return ranked.select("post_id", "keyword_rank", "term", "weight")
 
 
 def keyword_inverted_index(
@@ -217,7 +221,8 @@ def keyword_topics(spark: SparkSession, inputs: Inputs, *, k: int = KEYWORDS_PER
 
 def blog_top_keywords(spark: SparkSession, inputs: Inputs, *, k: int = 10) -> DataFrame:
     """Describe each blog by the ``k`` keywords with the most weight over all its posts."""
-    corpus = WeightedCorpus.of(post_documents(Tables(spark, inputs), carried=["blog_id"]), "post_id")
+    documents = post_documents(Tables(spark, inputs), carried=["blog_id"])
+    corpus = WeightedCorpus.of(documents, "post_id")
     totals = (
         corpus.weights()
         .where("blog_id IS NOT NULL")
@@ -228,7 +233,9 @@ def blog_top_keywords(spark: SparkSession, inputs: Inputs, *, k: int = 10) -> Da
     return ranked.select("blog_id", "keyword_rank", "term", "total_weight", "n_posts")
 
 
-def approx_vocabulary_size(spark: SparkSession, inputs: Inputs, *, precision: int = 14) -> DataFrame:
+def approx_vocabulary_size(
+    spark: SparkSession, inputs: Inputs, *, precision: int = 14
+) -> DataFrame:
     """Estimate the distinct keywords of each blog and of the corpus, without shuffling any.
 
     A HyperLogLog sketch with 2 ** ``precision`` registers is typically off by under 1%.

@@ -44,7 +44,8 @@ def _parse_feed(body: Column, entry: str) -> Column:
     def parse(document: Column) -> Column:
         wrapper = F.concat(F.lit("w"), F.hex(F.xxhash64(document)), F.lit(">"))
         wrapped = F.concat(F.lit("<"), wrapper, document, F.lit("</"), wrapper)
-        return F.when(document.rlike(_ROOT_END), bind(F.from_xml(wrapped, schema, options), only_feed))
+        parsed = F.from_xml(wrapped, schema, options)
+        return F.when(document.rlike(_ROOT_END), bind(parsed, only_feed))
 
     def without_prefix(document: Column) -> Column:
         root = F.regexp_extract(document, _ROOT_START, 1)
@@ -92,7 +93,7 @@ def _extract(responses: DataFrame, entry: str, fields: dict[str, Column]) -> Dat
             null_if_empty(blog_id).alias("id"),
             F.col("feed.entry").alias("entries"),
         )
-        .select(*response, "reason", "body", "id", F.posexplode_outer("entries").alias("pos", "entry"))
+        .select("*", F.posexplode_outer("entries").alias("pos", "entry"))
         .where("pos IS NOT NULL OR reason IS NOT NULL")
         .select(*response, "reason", "body", "pos", *[v.alias(name) for name, v in fields.items()])
     )

@@ -25,7 +25,9 @@ DATES = [
     "",
     None,
 ]
-AUTHORS = ["Anonymous"] * 5 + ["anonymous", "Ann", "ANN", " Ann", "İlke", "ΟΔΟΣ", "😀", "ｚ", "", None]
+AUTHORS = ["Anonymous"] * 5 + [
+    "anonymous", "Ann", "ANN", " Ann", "İlke", "ΟΔΟΣ", "😀", "ｚ", "", None
+]
 URLS = ["http://hot.example/"] * 4 + [
     "HTTPS://user:secret@Mixed_Case.example:8080/a b?q#f",
     "http://plain.example?x=@y",
@@ -167,7 +169,9 @@ def _export_files(records: list[dict]) -> list[dict]:
         "blank.json": " \n",
         "nothing.json": "",
     }
-    return [{"file_name": name, "written_at": moment(), "body": body} for name, body in bodies.items()]
+    return [
+        {"file_name": name, "written_at": moment(), "body": body} for name, body in bodies.items()
+    ]
 
 
 def post_exports() -> list[dict]:
@@ -219,7 +223,9 @@ def feed_bodies() -> list[str | None]:
         '<link rel="replies" type="text/html" title="7 Comments"/>'
         '<link rel="alternate" type="text/html" href=" http://a.example/?x=1&amp;y=2 "/>',
     )
-    replies = '<link rel="replies" type="text/html" title="{}"/><link rel="alternate" type="text/html"/>'
+    replies = (
+        '<link rel="replies" type="text/html" title="{}"/><link rel="alternate" type="text/html"/>'
+    )
     sparse = [
         "<entry/>",
         _entry("", "no id here"),
@@ -235,7 +241,8 @@ def feed_bodies() -> list[str | None]:
         _feed(_entry("t1", "older version"), feed_id="blog-12.post-3"),
         "\ufeff" + _feed(_entry("t5", "compost")) + "\n<!-- end --> ",
         "<!DOCTYPE feed><feed>" + _entry("t6", "compost heap") + "</feed>",
-        "<a:feed xmlns:a='n'><a:entry><a:id>t7</a:id><a:title><![CDATA[<a:b>]]></a:title></a:entry></a:feed>",
+        "<a:feed xmlns:a='n'><a:entry><a:id>t7</a:id>"
+        "<a:title><![CDATA[<a:b>]]></a:title></a:entry></a:feed>",
         _feed(),
         "<feed/>",
         good[:-3],
@@ -255,11 +262,13 @@ def feed_bodies() -> list[str | None]:
 
 def feeds(kind: str, first_id: int) -> list[dict]:
     bodies = feed_bodies()
-    responses = [(200, body) for body in bodies] + [(404, bodies[0]), (None, bodies[1]), (503, None)]
+    responses = [(200, body) for body in bodies]
+    responses += [(404, bodies[0]), (None, bodies[1]), (503, None)]
     return [
         {
             "fetch_id": 100 - number,
-            "url": f"https://feeds.example/feeds/{first_id + number // 2 - 1}/{kind}/default?max-results=4000",
+            "url": f"https://feeds.example/feeds/{first_id + number // 2 - 1}/{kind}"
+            "/default?max-results=4000",
             "fetched_at": moment(number % 2),
             "status": status,
             "body": body,
@@ -300,8 +309,10 @@ def site_pages() -> list[dict]:
         '<h2 class="Entry-Title"><a>wrong case</a></h2>'
     )
     archives = (
-        '<ul class="archive-list"><li><a href="2023/">y</a><ul><li><a href="/nested">n</a></li></ul></li>'
-        '<li><a name="none">x</a><a href="/2023/#again">y</a></li><li><a href="dead">d</a></li></ul>'
+        '<ul class="archive-list"><li><a href="2023/">y</a>'
+        '<ul><li><a href="/nested">n</a></li></ul></li>'
+        '<li><a name="none">x</a><a href="/2023/#again">y</a></li>'
+        '<li><a href="dead">d</a></li></ul>'
     )
     comment_links = (
         '<a class="comment-link" href="../2023/./post.html?a=1&amp;b=2#c">c</a>'
@@ -313,7 +324,8 @@ def site_pages() -> list[dict]:
         '<dl id="comments-block"><dd>text<p> first &lt;3<br>more</p><p>second</p></dd>'
         '<dd><br><p>not first</p></dd><dd><!-- x --><p><img src="s.png"></p></dd>'
         "<dd><p><b><i>deep</i></b> rest</p></dd><dd><p>a<!-- splits -->b</p></dd></dl>"
-        '<div class="response"><p class="said">buy cash</p><div><p class="said">too deep</p></div></div>'
+        '<div class="response"><p class="said">buy cash</p>'
+        '<div><p class="said">too deep</p></div></div>'
     )
     from_b = '<ul id="older"><li><a href="//a.example/2023/">x</a></li></ul>'
     fetches = [
@@ -335,7 +347,9 @@ def site_pages() -> list[dict]:
         ("http://a.example", 0, 200, archives + _previous("x")),
         ("http://long.example/", 0, 200, _previous("1")),
     ]
-    fetches += [(f"http://long.example/{n}", 0, 200, _title(n) + _previous(n + 1)) for n in range(1, 70)]
+    fetches += [
+        (f"http://long.example/{n}", 0, 200, _title(n) + _previous(n + 1)) for n in range(1, 70)
+    ]
     rows = [
         {"url": url, "fetched_at": moment(hours), "status": status, "body": body}
         for url, hours, status, body in fetches

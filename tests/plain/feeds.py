@@ -90,5 +90,7 @@ def clean_posts(responses: list[dict]) -> list[dict]:
 
 
 def latest_posts(responses: list[dict]) -> list[dict]:
-    by_age = sorted(clean_posts(responses), key=lambda r: (r["fetched_at"], r["fetch_id"], r["pos"]))
+    by_age = sorted(
+        clean_posts(responses), key=lambda r: (r["fetched_at"], r["fetch_id"], r["pos"])
+    )
     return list({row["entry_tag"]: row for row in by_age if row["entry_tag"]}.values())

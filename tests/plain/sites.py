@@ -137,7 +137,9 @@ def page_links(pages: dict[str, Page], rules: list[dict]) -> list[dict]:
     for url, page in pages.items():
         links = {"prev": page.previous()}
         if rule := rule_of(url, rules):
-            links |= {kind: page.links(rule[f"{kind}_url_selector"]) for kind in ("archive", "comment")}
+            links |= {
+                kind: page.links(rule[f"{kind}_url_selector"]) for kind in ("archive", "comment")
+            }
         for kind, targets in links.items():
             rows += [
                 {"src_url": url, "kind": kind, "pos": pos, "dst_url": target}

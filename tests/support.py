@@ -93,9 +93,12 @@ def as_dicts(df: DataFrame) -> list[dict]:
 
 def evaluate(spark, expression, values, schema="value string") -> list:
     """The expression's result for each input value, or tuple of values, in order."""
-    rows = [(at, *(value if isinstance(value, tuple) else [value])) for at, value in enumerate(values)]
-    results = small_table(spark, rows, f"at int, {schema}").repartition(2).select("at", expression)
-    return [row["result"] for row in sorted(as_dicts(results.toDF("at", "result")), key=lambda r: r["at"])]
+    rows = [
+        (at, *(value if isinstance(value, tuple) else [value])) for at, value in enumerate(values)
+    ]
+    inputs = small_table(spark, rows, f"at int, {schema}").repartition(2)
+    results = as_dicts(inputs.select("at", expression).toDF("at", "result"))
+    return [row["result"] for row in sorted(results, key=lambda row: row["at"])]
 
 
 def data_files(folder) -> list[Path]:

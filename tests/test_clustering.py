@@ -122,7 +122,9 @@ def test_cluster_top_keywords(spark, tables):
         fitted = plain.kmeans(ids_of(posts), points)
         for cluster in set(fitted.clusters.tolist()):
             members = np.flatnonzero(fitted.clusters == cluster)
-            central = min(members, key=lambda at: (fitted.squared[at].round(9), posts[at]["post_id"]))
+            central = min(
+                members, key=lambda at: (fitted.squared[at].round(9), posts[at]["post_id"])
+            )
             ranked = sorted(zip(-fitted.centroids[cluster].round(9), terms))
             expected.append(
                 {
@@ -138,7 +140,9 @@ def test_cluster_top_keywords(spark, tables):
 
 
 def test_similarity_rows(spark, tables):
-    assert_same_rows(clustering.cluster_posts_by_similarity(spark, tables), similarity_clusters(tables))
+    assert_same_rows(
+        clustering.cluster_posts_by_similarity(spark, tables), similarity_clusters(tables)
+    )
 
 
 def test_row_lengths_from_term_pairs_equal_those_from_cosines(spark, sample_tables):
@@ -155,9 +159,13 @@ def test_similarity_rows_with_other_settings(spark, awkward_tables):
 
 def test_fewer_posts_than_clusters(spark, tmp_path):
     titles = ["red apples", "red pears", "plums", None]
-    posts = [{"post_id": at, "title": title, "crawled_at": moment()} for at, title in enumerate(titles)]
+    posts = [
+        {"post_id": at, "title": title, "crawled_at": moment()} for at, title in enumerate(titles)
+    ]
     tables = write_tables(tmp_path, blog_posts=posts)
-    assert_same_rows(clustering.cluster_posts_by_similarity(spark, tables), similarity_clusters(tables))
+    assert_same_rows(
+        clustering.cluster_posts_by_similarity(spark, tables), similarity_clusters(tables)
+    )
 
 
 def test_settings_are_checked():

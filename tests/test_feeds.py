@@ -75,7 +75,8 @@ def test_damaged_feeds_are_judged_like_a_strict_parser(spark, tmp_path):
     # A made-up feed, deliberately corrupted in many ways.
     body = (
         "<feed><id>blog-1</id><entry><title a='1'>x &amp; y</title><!-- c -->"
-        "<content><![CDATA[<b>]]></content></entry> <entry><author><name>n</name></author></entry></feed>"
+        "<content><![CDATA[<b>]]></content></entry> "
+        "<entry><author><name>n</name></author></entry></feed>"
     )
     rng = random.Random(5)
     bodies = [body[:end] for end in range(len(body) + 1)]
@@ -91,7 +92,9 @@ def test_damaged_feeds_are_judged_like_a_strict_parser(spark, tmp_path):
     assert_same_rows(result, pick(plain.posts(responses), *result.columns))
 
 
-def test_rerun_after_a_stop_leaves_one_complete_corpus(spark, awkward_tables, tmp_path, monkeypatch):
+def test_rerun_after_a_stop_leaves_one_complete_corpus(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
     def stop_half_way(df, path):
         sinks.write_json_lines(df.limit(2), path)
         raise InterruptedError

@@ -105,7 +105,9 @@ def test_source_dates(spark, zone):
         " 2023-01-01T00:00:00.000Z": None,
         "": None,
     }
-    months = {"2023-03-01T00:00:00.000+13:00": "2023-02", "2023-12-31T23:00:00.000-01:00": "2024-01"}
+    months = {
+        "2023-03-01T00:00:00.000+13:00": "2023-02", "2023-12-31T23:00:00.000-01:00": "2024-01"
+    }
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         check(spark, dates.source_epoch("value"), epochs)
         check(spark, dates.utc_month(dates.parse_source_date("value")), months)
@@ -190,12 +192,16 @@ def test_a_line_must_be_exactly_one_standard_object(spark):
 
 def test_a_file_must_be_exactly_one_array_of_objects(spark):
     good = {"\n[]": [], '[{"a": "]"}, {}] ': [{"a": "]"}, {"a": None}]}
-    others = ["[{}][{}]", "[{},]", "[,]", "[[{}]]", '[""]', '["x"]', "[null]", "[{}]]", "{}", "[", None]
+    others = [
+        "[{}][{}]", "[{},]", "[,]", "[[{}]]", '[""]', '["x"]', "[null]", "[{}]]", "{}", "[", None
+    ]
     check(spark, strict_json.parse_array("value", {"a": "string"}), good | dict.fromkeys(others))
 
 
 def test_field_types(spark):
     line = r'{"a": 1, "q\"": "1", "": "", "o": {"k": 1, "k": 2}, "s": "[", "e": 1e999, "a": null}'
     (fields,) = evaluate(spark, strict_json.field_types("value"), [line])
-    expected = {"a": "null", 'q"': "string", "": "string", "o": "object", "s": "string", "e": "number"}
+    expected = {
+        "a": "null", 'q"': "string", "": "string", "o": "object", "s": "string", "e": "number"
+    }
     assert sorted(tuple(field.values()) for field in fields) == sorted(expected.items())

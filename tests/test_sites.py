@@ -58,7 +58,9 @@ def test_site_rule_coverage(spark, tables, pages, rules):
     for url, page in pages.items():
         found = [True, [], [], []]
         if rule := plain.rule_of(url, rules):
-            found[1:3] = [page.hrefs(rule[f"{kind}_url_selector"]) for kind in ("archive", "comment")]
+            found[1:3] = [
+                page.hrefs(rule[f"{kind}_url_selector"]) for kind in ("archive", "comment")
+            ]
             found[3] = page.first_texts(rule["comment_content_selector"])
         if url.count("/") >= 3:
             by_site.setdefault("/".join(url.split("/")[:3]) + "/", []).append(found)
@@ -109,7 +111,12 @@ def test_crawl_frontier(spark, tables, pages, rules, tmp_path):
     attempts = Counter(fetch["url"] for fetch in read_rows(tables, "site_pages"))
     starts = {rule["url"] for rule in rules}
     expected = [
-        {"url": url, "is_start": url in starts, "n_sources": sources[url], "n_attempts": attempts[url]}
+        {
+            "url": url,
+            "is_start": url in starts,
+            "n_sources": sources[url],
+            "n_attempts": attempts[url],
+        }
         for url in (starts | sources.keys()) - pages.keys()
     ]
     assert_same_rows(sites.crawl_frontier(spark, tables, str(tmp_path)), expected)
@@ -118,9 +125,13 @@ def test_crawl_frontier(spark, tables, pages, rules, tmp_path):
 
 def test_chains_have_no_hop_limit_and_end_in_cycles(spark):
     length, cycle_start = 5000, 1234
-    links = [(str(page), str(page + 1 if page + 1 < length else cycle_start)) for page in range(length)]
+    links = [
+        (str(page), str(page + 1 if page + 1 < length else cycle_start)) for page in range(length)
+    ]
     starts = small_table(spark, [("head", "0"), ("inside", "4000")], "site string, url string")
-    reached = follow_chains(starts, small_table(spark, links, "url string, next_url string"), ["site"])
+    reached = follow_chains(
+        starts, small_table(spark, links, "url string, next_url string"), ["site"]
+    )
     walks = {"head": range(length), "inside": [*range(4000, length), *range(cycle_start, 4000)]}
     expected = [
         {"site": site, "url": str(page), "hop": hop}

@@ -67,7 +67,9 @@ def test_descent_stops_once_it_has_settled(spark):
     ids=["constant", "collinear", "one row", "tiny feature"],
 )
 def test_least_squares_takes_the_shortest_solution(spark, rows):
-    problem = LeastSquares.of(small_table(spark, rows, "a double, b double, y double"), ["a", "b"], "y")
+    problem = LeastSquares.of(
+        small_table(spark, rows, "a double, b double, y double"), ["a", "b"], "y"
+    )
     expected = np.linalg.lstsq(with_intercept(row[:2] for row in rows), [row[2] for row in rows])[0]
     assert problem.solve() == pytest.approx(expected, abs=1e-8)
 
@@ -80,7 +82,9 @@ def test_spam_least_squares(spark, tables):
         y = np.array([float(row["spam"]) for row in rows])
         best = np.linalg.lstsq(x, y)[0]
         model = {f"c{at}": value for at, value in enumerate(best.tolist())}
-        expected = [model | {"n_groups": len(rows), "cost": float(((y - x @ best) ** 2).mean() / 2)}]
+        expected = [
+            model | {"n_groups": len(rows), "cost": float(((y - x @ best) ** 2).mean() / 2)}
+        ]
     assert_same_rows(spam_models.spam_linear_least_squares(spark, tables), expected)
 
 
@@ -91,8 +95,12 @@ def test_split_is_even_and_independent_of_row_order(spark, sample_tables, tmp_pa
         tested = [row["subset"] == "test" for row in split if row["is_known"] in sources]
         assert abs(sum(tested) - 0.2 * len(tested)) <= 2 * math.sqrt(len(tested))
 
-    backwards = {name: read_rows(sample_tables, name)[::-1] for name in ("blog_comments", "known_spam")}
-    assert_same_rows(spam_models.spam_train_test_split(spark, write_tables(tmp_path, **backwards)), split)
+    backwards = {
+        name: read_rows(sample_tables, name)[::-1] for name in ("blog_comments", "known_spam")
+    }
+    assert_same_rows(
+        spam_models.spam_train_test_split(spark, write_tables(tmp_path, **backwards)), split
+    )
     with pytest.raises(AssertionError):
         assert_same_rows(spam_models.spam_train_test_split(spark, sample_tables, seed=1), split)
 
@@ -126,9 +134,14 @@ def test_scoring_uses_the_training_ranges(spark, tables, tmp_path):
     expected = pick(new, "comment_content", "author", *FEATURES)
     if expected:
         trained = query(tables, spam_sql.COMMENT_SPAM_FEATURES)
-        old, fresh = (np.array([list(row.values()) for row in pick(rows, *FEATURES)]) for rows in (trained, new))
+        old, fresh = (
+            np.array([list(row.values()) for row in pick(rows, *FEATURES)])
+            for rows in (trained, new)
+        )
         scaled = with_intercept((fresh - old.min(axis=0)) / np.ptp(old, axis=0))
-        for row, p in zip(expected, probabilities(scaled, newton_fit(*training_set(tables))).tolist()):
+        for row, p in zip(
+            expected, probabilities(scaled, newton_fit(*training_set(tables))).tolist()
+        ):
             row.update(probability=p, prediction=int(p > 0.5))
     assert_same_rows(spam_models.spam_logistic_scoring(spark, tables), expected, tolerance=1e-3)
 
@@ -148,7 +161,9 @@ def test_evaluation_fits_on_training_groups_and_counts_the_rest(spark, tables):
     cells = Counter()
     if rows:
         held_out = np.array([is_test[tuple(key.values())] for key in pick(rows, *KEY)])
-        x, y = with_intercept(row["features"] for row in rows), np.array([row["label"] for row in rows])
+        x, y = with_intercept(
+            row["features"] for row in rows
+        ), np.array([row["label"] for row in rows])
         predicted = probabilities(x[held_out], newton_fit(x[~held_out], y[~held_out])) > 0.5
         cells.update(zip(y[held_out].tolist(), predicted.tolist()))
     expected = [{"label": a, "prediction": b, "n": cells[a, b]} for a in (0, 1) for b in (0, 1)]
@@ -174,8 +189,12 @@ def test_text_classifier_scores_every_text(spark, tables):
 
 
 def test_text_classifier_separates_held_out_texts(spark, sample_tables):
-    held_out = spam_models.spam_text_classifier(spark, sample_tables).where("subset = 'test'").collect()
-    ham, spam = (np.array([row.probability for row in held_out if row.label == at]) for at in (0, 1))
+    held_out = spam_models.spam_text_classifier(
+        spark, sample_tables
+    ).where("subset = 'test'").collect()
+    ham, spam = (
+        np.array([row.probability for row in held_out if row.label == at]) for at in (0, 1)
+    )
     area_under_curve = (np.sign(spam[:, None] - ham[None, :]).mean() + 1) / 2
     assert area_under_curve > 0.85
 

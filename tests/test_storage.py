@@ -117,7 +117,9 @@ def test_a_json_corpus_keeps_its_own_ids(spark, tmp_path):
 
 
 def test_results_of_other_inputs_or_settings_are_left_alone(spark, tmp_path):
-    tables, output = write_tables(tmp_path / "in", post_exports=awkward.post_exports()), tmp_path / "out"
+    tables, output = write_tables(
+        tmp_path / "in", post_exports=awkward.post_exports()
+    ), tmp_path / "out"
     exports.tidy_post_exports(spark, tables, str(output))
     files = data_files(output)
     with pytest.raises(FileExistsError):

@@ -33,7 +33,9 @@ def final_table(tables, name: str) -> list[dict]:
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
-def test_batches_and_restarts_change_nothing(spark, awkward_tables, tmp_path, monkeypatch, name, table):
+def test_batches_and_restarts_change_nothing(
+    spark, awkward_tables, tmp_path, monkeypatch, name, table
+):
     rows = read_rows(awkward_tables, table)
     random.Random(10).shuffle(rows)
     inputs = table_locations(awkward_tables, **{table: str(tmp_path / "arrivals")})
@@ -73,11 +75,15 @@ def test_feed_stream_quarantines_what_it_cannot_use(spark, tables, tmp_path):
 
 def test_undated_comments_are_quarantined(spark, awkward_tables, tmp_path):
     comment_streams.stream_daily_comment_signals(spark, awkward_tables, str(tmp_path))
-    expected = query(awkward_tables, f"FROM blog_comments WHERE {utc_instant('published_date')} IS NULL")
+    expected = query(
+        awkward_tables, f"FROM blog_comments WHERE {utc_instant('published_date')} IS NULL"
+    )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine/batches-*"), expected)
 
 
-def test_ingest_of_crawler_files_quarantines_lines_with_their_reason(spark, awkward_tables, tmp_path):
+def test_ingest_of_crawler_files_quarantines_lines_with_their_reason(
+    spark, awkward_tables, tmp_path
+):
     (tmp_path / "files").mkdir()
     for row in awkward.comment_exports():
         (tmp_path / "files" / row["file_name"]).write_bytes(row["body"].encode())
