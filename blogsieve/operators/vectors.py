@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blogsieve.operators.ranking import top_per_group
-from blogsieve.operators.skew import join_lookup, salted_join
+from blogsieve.operators.skew import fits_broadcast, join_lookup, salted_join
 from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.session import materialize
 
@@ -124,10 +124,19 @@ class DistinctVectors:
         return joined.drop("vector")
 
     def to_document_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Turn pairs of ``vector`` and ``other_vector`` into pairs of ``id`` and ``other_id``."""
-        load = F.col("copies") * _PARTNERS_PER_COPY
+        """Turn pairs of ``vector`` and ``other_vector`` into pairs of ``id`` and ``other_id``.
+
+        The pairs are not shuffled if the members are few and no pair can multiply into many rows.
+        """
+        most_copies = self.vectors.agg(F.max("copies")).first()[0] or 0
+        in_place = most_copies <= _PARTNERS_PER_COPY and fits_broadcast(self.members)
         for id_, vector in (("id", "vector"), ("other_id", "other_vector")):
             members = self.members.toDF(id_, vector)
-            loads = self.vectors.select(F.col("vector").alias(vector), "copies")
-            pairs = salted_join(members, pairs, [vector], loads=loads, load=load, spread_by=[id_])
+            if in_place:
+                pairs = pairs.join(F.broadcast(members), vector)
+            else:
+                loads = self.vectors.selectExpr(
+                    f"vector AS {vector}", f"copies * {_PARTNERS_PER_COPY} AS count"
+                )
+                pairs = salted_join(members, pairs, [vector], loads=loads, spread_by=[id_])
         return pairs.drop("vector", "other_vector")
