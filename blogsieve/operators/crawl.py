@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from blogsieve.functions.selectors import select
 from blogsieve.functions.urls import resolve_link
 from blogsieve.operators.pages import RULE_SELECTORS, is_good_fetch, latest_pages
-from blogsieve.operators.skew import broadcast_if_small, fits_broadcast, join_lookup, salted_join
+from blogsieve.operators.skew import (
+    broadcast_if_small,
+    core_count,
+    fits_broadcast,
+    is_small_scan,
+    join_lookup,
+    salted_join,
+)
 from blogsieve.session import cached, materialize, materialize_iteration
 
 # Each iteration of a walk makes the followed stretch of every chain this many times longer.
@@ -109,7 +116,11 @@ def archive_comments(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """
     *link_selectors, text_selector = RULE_SELECTORS
     visits = rules.select(F.col("url").alias("site_url"), "url", *RULE_SELECTORS)
-    with cached(latest_pages(fetches)) as pages:
+    pages = latest_pages(fetches)
+    if is_small_scan(fetches):
+        # A cache keeps all its shuffle partitions, however little they hold.
+        pages = pages.coalesce(core_count(pages))
+    with cached(pages):
         for selector in link_selectors:
             links = _visit(visits, pages, selector).withColumn("url", resolve_link("url", "value"))
             visits = materialize(links.drop("pos", "value").distinct())

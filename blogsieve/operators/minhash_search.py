@@ -1,0 +1,107 @@
+"""Approximate nearest neighbours by weighted MinHash, in close to linear time.
+
+A *draw* picks one term of a vector, with the square of its unit weight as the chance. All vectors
+use the same random numbers, so similar ones tend to pick alike; see Moulton and Jiang, "Maximally
+Consistent Sampling and the Jaccard Index of Probability Distributions", 2018. In each of several
+*bands*, vectors whose draws agree share a bucket. Buckets are packed into index shards and
+searched whole, however large they are, so every cosine found is exact.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from blogsieve.operators.skew import join_lookup
+from blogsieve.operators.vector_search import Search, VectorIndex, entry_count, shard_count
+from blogsieve.operators.vectors import COSINE_STEP
+from blogsieve.session import materialize
+from blogsieve.settings import SHARD_ENTRIES
+
+# Two unrelated texts agree in about one of this many draws.
+_DRAWS_PER_ACCIDENT = 300
+
+# Most of a shard is other buckets than the query's, so these shards are this many times smaller.
+_SHARD_SPLIT = 4
+
+# A vector with this share of all documents as copies is too important to leave to chance.
+_HEAVY_SHARE = 0.005
+
+
+def band_count(cosine: float, recall: float, draws: int) -> int:
+    """The bands it takes for a pair with this cosine to share a bucket with chance ``recall``.
+
+    A draw is taken to agree with chance cosine squared, as when one text quotes all of the other.
+    """
+    if not (0 < cosine < 1 and 0 < recall < 1):
+        raise ValueError("The strong cosine and the recall must lie between 0 and 1.")
+    return math.ceil(math.log1p(-recall) / math.log1p(-(cosine ** (2 * draws))))
+
+
+def _draw(number: int) -> Column:
+    """The winner of a race between a vector's terms, each as fast as its squared weight."""
+    random_bits = F.shiftrightunsigned(F.xxhash64("term", "band", F.lit(number)), 11)
+    uniform = (random_bits + 1) / 2.0**53
+    return F.min_by("term", -F.log(uniform) / (F.col("weight") * F.col("weight")))
+
+
+def _bucket_members(vectors: DataFrame, n_bands: int, draws: int) -> DataFrame:
+    """One row per ``vector`` and band, with the vector's ``size`` and its ``bucket``."""
+    return (
+        postings(vectors.withColumn("size", entry_count()), "vector", "size")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("vector", "size", "band")
+        .agg(F.xxhash64("band", *map(_draw, range(draws))).alias("bucket"))
+        .drop("band")
+    )
+
+
+def search_buckets(vectors: DataFrame, n_bands: int, draws: int, max_cosine: float) -> Search:
+    """A search in which each vector meets at least all that share a bucket with it."""
+    room = math.ceil(SHARD_ENTRIES.of(vectors) / _SHARD_SPLIT)
+    members = materialize(_bucket_members(vectors, n_bands, draws))
+    buckets = materialize(
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("count"), F.sum("size").alias("entries"))
+        .where("count > 1")
+    )
+    n_shards = math.ceil((buckets.agg(F.sum("entries")).first()[0] or 1) / room)
+
+    # A large bucket runs over several shards. Each member is stored in one and visits them all.
+    first, parts = f"pmod(bucket, {n_shards})", f"ceil(entries / {room})"
+    places = (
+        join_lookup(members, buckets, ["bucket"], loads=buckets, spread_by=["vector"])
+        .selectExpr(
+            "vector",
+            f"int(({first} + pmod(xxhash64(vector), {parts})) % {n_shards}) AS home",
+            f"transform(sequence(0, {parts} - 1), at -> int(({first} + at) % {n_shards})) AS run",
+        )
+        .groupBy("vector")
+        .agg(
+            F.collect_set("home").alias("homes"),
+            F.array_distinct(F.flatten(F.collect_list("run"))).alias("shards"),
+        )
+    )
+    placed = materialize(vectors.join(places, "vector"))
+    index = VectorIndex(placed.withColumn("shard", F.explode("homes")), n_shards)
+    return Search(index, placed.withColumn("floor", F.lit(COSINE_STEP)), max_cosine)
+
+
+def likely_best(vectors: DataFrame, cosine: float, recall: float, max_cosine: float) -> DataFrame:
+    """Matches that include a vector's best with chance ``recall``, if that reaches ``cosine``.
+
+    Larger corpora get more draws per band, which keeps their buckets small. One so small that
+    hashing would save nothing is searched exactly.
+    """
+    n_shards = shard_count(vectors)
+    draws = 1 + int(math.log(max(n_shards, 1), _DRAWS_PER_ACCIDENT))
+    n_bands = band_count(cosine, recall, draws)
+    if n_shards <= n_bands:
+        return VectorIndex.build(vectors).best(vectors, 1, max_cosine)
+
+    found = search_buckets(vectors, n_bands, draws, max_cosine).best(1)
+    n_documents = vectors.agg(F.sum("copies")).first()[0]
+    heavy = vectors.where(F.col("copies") > max(1, _HEAVY_SHARE * n_documents))
+    if heavy.isEmpty():
+        return found
+    return found.unionByName(VectorIndex.build(vectors).best(heavy, 1, max_cosine))

@@ -12,21 +12,34 @@ from blogsieve.settings import BROADCAST_BYTES, ROWS_PER_SALT
 # Bounds the broadcast list of hot keys. A key that misses it has under 1/50,000 of all rows.
 MAX_HOT_KEYS = 50_000
 
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def core_count(df: DataFrame) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def is_small_scan(scan: DataFrame) -> bool:
+    """Whether the input's files are too small to hold a row group for every other core."""
+    file_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return file_bytes < _ROW_GROUP_BYTES * core_count(scan) / 2
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small input in few files to all cores ahead of heavy per-row work.
 
     An input that already splits into enough tasks is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
-        return scan
-    return scan.repartition(cores)
+    if is_small_scan(scan) and len(scan.inputFiles()) < core_count(scan):
+        return scan.repartition(core_count(scan))
+    return scan
 
 
 def _field_bytes(field: StructField) -> str:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsieve.operators.skew import join_lookup, salt_count, shuffle_partitions
+from blogsieve.operators.skew import core_count, join_lookup, salt_count, shuffle_partitions
 from blogsieve.session import cached, materialize
 from blogsieve.settings import BROADCAST_BYTES
 
@@ -50,8 +50,7 @@ def factored_matrix(
         .withColumn("salts", F.lit(1) if few_vectors else salt_count(cells, "count"))
         .selectExpr("* EXCEPT (count)", "pmod(hash(vector), salts) AS salt")
     )
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    tasks = cores if few_vectors and few_features else shuffle_partitions(cells)
+    tasks = core_count(cells) if few_vectors and few_features else shuffle_partitions(cells)
     feature_key = ["feature"] if few_vectors else ["feature", "salt"]
 
     def multiply(operand: DataFrame) -> DataFrame:
