@@ -1,28 +1,31 @@
 """K-means on documents, whose centroids are as long as the vocabulary or the corpus.
 
-Such centroids cannot be held in one place, so each is kept as a mixture of points: the table of
-distinct vectors has one column of *shares* per cluster. Distances follow from inner products, as
-|x - c|^2 = |x|^2 - 2 x.c + |c|^2, and the products x.c come from joins with the sparse term
-matrix. Only a few numbers per cluster are collected.
+Distances follow from inner products, as |x - c|^2 = |x|^2 - 2 x.c + |c|^2. Two tables describe
+the input. *Points* have each distinct ``vector`` with its ``copies`` and its ``square_sum`` |x|^2.
+*Cells* hold two sparse matrices L and R as rows of ``(vector, feature, l, r)``.
+
+While the centroids fit a broadcast, ``kmeans_broadcast`` runs the iterations, and beyond that
+``kmeans_joined`` does. Both give the same clusters.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blogsieve.operators import kmeans_joined
 from blogsieve.operators.kmeans import KMeansSettings, distance, seed_points
+from blogsieve.operators.kmeans_broadcast import PackedPoints
+from blogsieve.operators.kmeans_joined import factored_matrix, per_cluster, scale, sum_by
 from blogsieve.operators.prefix_join import both_directions, find_candidates, measure_pairs
 from blogsieve.operators.row_lengths import squared_row_lengths
 from blogsieve.operators.similarity import MASK_COSINE, check_mask, in_range
 from blogsieve.operators.skew import broadcast_if_small, join_lookup
-from blogsieve.operators.sparse_matrix import factored_matrix, scale, sum_by
 from blogsieve.operators.tfidf import WeightedCorpus
-from blogsieve.operators.vector_search import VectorIndex
+from blogsieve.operators.vector_search import Search, VectorIndex
 from blogsieve.operators.vectors import COSINE_STEP, DistinctVectors, postings
-from blogsieve.session import materialize, materialize_iteration
+from blogsieve.session import materialize, small_table
 
 
 class Topics(NamedTuple):
@@ -32,87 +35,14 @@ class Topics(NamedTuple):
     centroids: DataFrame
 
 
-def _numbered(name: str, count: int) -> list[str]:
-    return [f"{name}{cluster}" for cluster in range(count)]
-
-
-def _of_own_cluster(values: Sequence[str]) -> str:
-    return f"array({', '.join(values)})[cluster_id]"
-
-
-def _squared_distances(squares: Sequence[float]) -> list[str]:
-    """A point's squared distance to each centroid, given the centroids' squared lengths."""
-    return [f"square_sum - 2 * dot{at} + {square!r}D" for at, square in enumerate(squares)]
-
-
-def _nearest_cluster(squares: Sequence[float]) -> str:
-    options = [
-        f"struct(rint(({squared}) * 1e9) AS squared, {cluster} AS id)"
-        for cluster, squared in enumerate(_squared_distances(squares))
-    ]
-    return f"array_min(array({', '.join(options)})).id"
-
-
-def _seeds(corpus: DistinctVectors, points: DataFrame, settings: KMeansSettings) -> list[int]:
-    documents = corpus.to_documents(points.selectExpr("vector", "vector AS seed"))
-    drawn = seed_points(documents, "id", settings.k, settings.seed).collect()
+def _seeds(documents: DataFrame, settings: KMeansSettings) -> list[int]:
+    """The vectors of the documents that the clusters start at."""
+    drawn = seed_points(documents.toDF("id", "seed"), "id", settings.k, settings.seed).collect()
     return [row.seed for row in sorted(drawn)]
 
 
-def _lloyd(
-    points: DataFrame,
-    inner_products: Callable[[DataFrame], DataFrame],
-    seeds: Sequence[int],
-    settings: KMeansSettings,
-) -> DataFrame:
-    """Vectors with their final shares, ``cluster_id``, ``squared`` distance and ``iterations``.
-
-    ``points`` has each ``vector`` with its ``copies`` and its point's ``square_sum``.
-    ``inner_products`` maps shares to the summands of each point's product with each centroid.
-    """
-    shares, dots = _numbered("share", settings.k), _numbered("dot", settings.k)
-
-    def move_centroids(
-        state: DataFrame, new_shares: dict[int, str], iteration: int
-    ) -> tuple[DataFrame, list[float]]:
-        """Replace some clusters' shares; get all products with the centroids, and their squares."""
-        moved = [f"{new_shares.get(at, name)} AS {name}" for at, name in enumerate(shares)]
-        state = state.selectExpr("vector", "copies", "square_sum", "cluster_id", *moved)
-        summands = inner_products(state).toDF("vector", *dots)
-        padded = state.selectExpr("*", *[f"0D AS {dot}" for dot in dots])
-        state = sum_by(padded.unionByName(summands, allowMissingColumns=True), "vector")
-        state = materialize_iteration(state, iteration + 1)
-        squares = [f"coalesce(sum({share} * {dot}), 0D)" for share, dot in zip(shares, dots)]
-        return state, list(state.selectExpr(*squares[: max(len(seeds), 1)]).first())
-
-    unassigned = points.selectExpr("*", "0 AS cluster_id", *[f"0D AS {name}" for name in shares])
-    at_seeds = {cluster: f"double(vector = {seed})" for cluster, seed in enumerate(seeds)}
-    state, squares = move_centroids(unassigned, at_seeds, 0)
-
-    for iteration in range(1, settings.max_iterations + 1):
-        assigned = state.withColumn("cluster_id", F.expr(_nearest_cluster(squares)))
-        # The members' mean product with the old centroid is the product of old and new centroid.
-        overlap = F.expr(f"sum(copies * {_of_own_cluster(dots)}) / sum(copies)")
-        clusters = assigned.groupBy("cluster_id").agg(F.sum("copies"), overlap).collect()
-        at_means = {at: f"if(cluster_id = {at}, copies / {size}, 0D)" for at, size, _ in clusters}
-        old_squares = squares
-        state, squares = move_centroids(assigned, at_means, iteration)
-        shifts = [squares[at] - 2 * product + old_squares[at] for at, _, product in clusters]
-        if math.sqrt(max([0.0, *shifts])) <= settings.tolerance:
-            break
-
-    squared = _of_own_cluster(_squared_distances(squares))
-    return state.selectExpr(
-        "vector",
-        *shares,
-        "int(cluster_id) AS cluster_id",
-        f"if({_of_own_cluster(shares)} = 1, 0D, {squared}) AS squared",
-        f"{iteration} AS iterations",
-    )
-
-
 def _term_cells(corpus: DistinctVectors) -> DataFrame:
-    """The matrix X of unit vectors, as both factors of X X'."""
+    """The matrix X of unit vectors, as both L and R."""
     return postings(corpus.nonzero, "vector", "norm").selectExpr(
         "vector", "term AS feature", "weight / norm AS l", "weight / norm AS r"
     )
@@ -123,19 +53,32 @@ def _to_documents(corpus: DistinctVectors, fitted: DataFrame) -> DataFrame:
     return documents.withColumn("distance", distance(F.col("squared")))
 
 
-def cluster_by_terms(corpus: DistinctVectors, settings: KMeansSettings) -> Topics:
-    """Cluster the documents' unit-length weight vectors. Zero vectors are left out."""
-    points = corpus.nonzero.selectExpr("vector", "copies", "1D AS square_sum")
-    shares = _numbered("share", settings.k)
-    with factored_matrix(_term_cells(corpus), points.count(), shares) as multiply:
-        fitted = _lloyd(points, multiply, _seeds(corpus, points, settings), settings)
+def _mixed_centroids(fitted: DataFrame, cells: DataFrame, shares: Sequence[str]) -> DataFrame:
+    """The coordinates of centroids that are given as shares of points."""
     mixtures = fitted.select("vector", F.posexplode(F.array(*shares)).alias("cluster_id", "share"))
-    centroids = (
-        _term_cells(corpus)
-        .join(broadcast_if_small(mixtures.where("share > 0")), "vector")
+    return (
+        cells.join(broadcast_if_small(mixtures.where("share > 0")), "vector")
         .groupBy("cluster_id", F.col("feature").alias("term_id"))
-        .agg(F.expr("sum(share * l)").alias("weight"))
+        .agg(F.expr("sum(share * r)").alias("weight"))
     )
+
+
+def cluster_by_terms(corpus: DistinctVectors, settings: KMeansSettings) -> Topics:
+    """Cluster the documents' unit-length weight vectors. Zero vectors are left out."""
+    points = corpus.nonzero.selectExpr("vector", "copies", "1D AS square_sum")
+    cells = _term_cells(corpus)
+    seeds = _seeds(corpus.to_documents(points.selectExpr("vector", "vector AS seed")), settings)
+    if seeds and (packed := PackedPoints.if_few_features(points, cells, settings.k)):
+        fitted, means = packed.fit(seeds, settings)
+        rows = [(at, packed.features[mean > 0], mean[mean > 0]) for at, mean in enumerate(means)]
+        schema = "cluster_id int, term_id array<bigint>, weight array<double>"
+        coordinates = F.inline(F.arrays_zip("term_id", "weight"))
+        centroids = small_table(points.sparkSession, rows, schema).select("cluster_id", coordinates)
+    else:
+        shares = per_cluster("share", settings.k)
+        with factored_matrix(cells, shares) as multiply:
+            fitted = kmeans_joined.fit(points, multiply, seeds, settings)
+        centroids = _mixed_centroids(fitted, cells, shares)
     return Topics(_to_documents(corpus, fitted), centroids)
 
 
@@ -146,7 +89,7 @@ def assign_topics(corpus: WeightedCorpus, centroids: DataFrame) -> DataFrame:
     """
     lengths = centroids.groupBy("cluster_id").agg(F.expr("sum(weight * weight)")).collect()
     squares = [square for _, square in sorted(lengths)] or [0.0]
-    dots = _numbered("dot", len(squares))
+    dots = per_cluster("dot", len(squares))
     by_term = centroids.groupBy("term").pivot("cluster_id", list(range(len(dots)))).sum("weight")
     by_term = materialize(by_term.toDF("term", *dots))
     norm = "sqrt(sum(weight * weight))"
@@ -156,10 +99,32 @@ def assign_topics(corpus: WeightedCorpus, centroids: DataFrame) -> DataFrame:
         .groupBy(corpus.key)
         .agg(*[F.expr(f"coalesce(sum(weight * {dot}), 0) / {norm}").alias(dot) for dot in dots])
         .withColumn("square_sum", F.lit(1.0))
-        .withColumn("cluster_id", F.expr(_nearest_cluster(squares)))
     )
-    squared = F.expr(_of_own_cluster(_squared_distances(squares)))
-    return points.select(corpus.key, "cluster_id", distance(squared).alias("distance"))
+    assigned = kmeans_joined.with_nearest_cluster(points, squares)
+    return assigned.select(corpus.key, "cluster_id", distance(F.col("squared")).alias("distance"))
+
+
+def _fit_similarity_rows_by_joins(
+    points: DataFrame,
+    cells: DataFrame,
+    in_crowd: Search,
+    seeds: Sequence[int],
+    settings: KMeansSettings,
+) -> DataFrame:
+    shares = per_cluster("share", settings.k)
+    copies = broadcast_if_small(points.select("vector", "copies"))
+    with factored_matrix(cells, shares) as multiply_by_factors:
+
+        def multiply(operand: DataFrame) -> DataFrame:
+            hidden = scale(in_crowd.multiply(operand, shares), "vector", "-1", shares)
+            return multiply_by_factors(operand).union(hidden)
+
+        def inner_products(state: DataFrame) -> DataFrame:
+            centroids = sum_by(multiply(state), "vector").join(copies, "vector")
+            # Every copy of a document is a coordinate of its own.
+            return multiply(materialize(scale(centroids, "vector", "copies", shares)))
+
+        return kmeans_joined.fit(points, inner_products, seeds, settings)
 
 
 def cluster_by_similarity(
@@ -183,26 +148,17 @@ def cluster_by_similarity(
         squared_row_lengths(corpus.nonzero, mask, masked), allowMissingColumns=True
     )
     points = materialize(sum_by(points, "vector"))
-
     # Term ids are never negative, which leaves the negative numbers to the columns of E and I.
     cells = (
         _term_cells(corpus)
         .union(corpus.nonzero.selectExpr("vector", "-1 - vector", "-1D", "1D"))
         .union(near_copies.selectExpr("vector", "-1 - other_vector", "-cosine", "0D"))
     )
-    shares = _numbered("share", settings.k)
-    copies = broadcast_if_small(points.select("vector", "copies"))
-
-    with factored_matrix(cells, points.count(), shares) as multiply_by_factors:
-
-        def multiply(operand: DataFrame) -> DataFrame:
-            hidden = scale(in_crowd.multiply(operand, shares), "-1", shares, "vector")
-            return multiply_by_factors(operand).union(hidden)
-
-        def inner_products(state: DataFrame) -> DataFrame:
-            centroids = sum_by(multiply(state), "vector").join(copies, "vector")
-            # Every copy of a document is a coordinate of its own.
-            return multiply(materialize(scale(centroids, "copies", shares, "vector")))
 
-        fitted = _lloyd(points, inner_products, _seeds(corpus, points, settings), settings)
+    seeds = _seeds(corpus.members, settings)
+    packed = seeds and crowd.isEmpty() and PackedPoints.if_few_features(points, cells, settings.k)
+    if packed:
+        fitted, _ = packed.fit(seeds, settings, multiplied_out=True)
+    else:
+        fitted = _fit_similarity_rows_by_joins(points, cells, in_crowd, seeds, settings)
     return _to_documents(corpus, fitted)

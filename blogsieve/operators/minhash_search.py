@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blogsieve.operators.skew import join_lookup
 from blogsieve.operators.vector_search import Search, VectorIndex, entry_count, shard_count
-from blogsieve.operators.vectors import COSINE_STEP
+from blogsieve.operators.vectors import COSINE_STEP, postings
 from blogsieve.session import materialize
 from blogsieve.settings import SHARD_ENTRIES
 

@@ -145,6 +145,21 @@ def test_similarity_rows(spark, tables):
     )
 
 
+def test_broadcast_centroids_on_awkward_posts(spark, awkward_tables):
+    posts, points, _ = topic_points(awkward_tables)
+    topics = clustering.kmeans_post_topics(spark, awkward_tables)
+    assert_same_rows(topics, plain.cluster_rows("post_id", ids_of(posts), points))
+    by_similarity = clustering.cluster_posts_by_similarity(spark, awkward_tables)
+    assert_same_rows(by_similarity, similarity_clusters(awkward_tables))
+
+
+def test_joins_with_hot_and_cold_terms(spark, sample_tables):
+    posts, points, _ = topic_points(sample_tables)
+    with session_settings(spark, {"spark.blogsieve.broadcastBytes": "200000"}):
+        result = clustering.kmeans_post_topics(spark, sample_tables)
+    assert_same_rows(result, plain.cluster_rows("post_id", ids_of(posts), points))
+
+
 def test_row_lengths_from_term_pairs_equal_those_from_cosines(spark, sample_tables):
     with session_settings(spark, {"spark.blogsieve.scoresPerTermPair": "0"}):
         result = clustering.cluster_posts_by_similarity(spark, sample_tables, max_iterations=1)
