@@ -1 +1,17 @@
-"""DataFrame transformations and model fitting, independent of where the data is stored."""
+"""Operators: functions and small models that take and return DataFrames.
+
+General
+    ``skew`` for joins on hot keys, ``ranking``, ``quantiles`` and ``scaling``.
+Sites
+    ``pages`` extracts from every page, and ``crawl`` follows the links between them.
+Spam
+    ``spam_score`` and ``blacklist`` for the rules, ``linear`` and ``classification`` for models.
+Text
+    ``tfidf`` weights terms, and ``topics`` groups the heaviest.
+Similarity
+    ``similarity`` answers the questions. It works on ``vectors`` and chooses between
+    ``prefix_join``, ``vector_search`` (whose tasks are ``tile_scoring``) and ``minhash_search``.
+Clustering
+    ``kmeans_dense``, and ``kmeans_sparse`` with its plans ``kmeans_broadcast`` and
+    ``kmeans_joined``. They share ``kmeans``, and similarity rows also need ``row_lengths``.
+"""

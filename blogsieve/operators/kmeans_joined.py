@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blogsieve.operators.kmeans import KMeansSettings
-from blogsieve.operators.skew import join_lookup, shuffle_partitions
+from blogsieve.operators.skew import join_head_and_tail, shuffle_partitions
 from blogsieve.session import cached, materialize, materialize_iteration
 from blogsieve.settings import BROADCAST_BYTES
 
@@ -67,8 +67,9 @@ def factored_matrix(cells: DataFrame, columns: Sequence[str]) -> Iterator[Multip
     shared = materialize(cells.groupBy("feature").count().where("count > 1"))
     n_cells = shared.agg(F.sum("count")).first()[0] or 0
     most_hot = BROADCAST_BYTES.of(cells) // (8 * (len(columns) + 4))
+    salting = {"loads": shared, "spread_by": ["vector"]}
     cells = materialize(
-        join_lookup(cells, shared, ["feature"], "left", loads=shared, spread_by=["vector"])
+        join_head_and_tail(cells, shared, ["feature"], "count", "left", **salting)
         .withColumn("is_hot", F.col("count") * most_hot > n_cells)
         .drop("count")
     )

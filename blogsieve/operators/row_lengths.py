@@ -9,7 +9,7 @@ quicker per step, though, so a corpus gets whichever of the two exact plans cost
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsieve.operators.skew import join_lookup
+from blogsieve.operators.skew import join_head_and_tail
 from blogsieve.operators.vector_search import VectorIndex
 from blogsieve.operators.vectors import postings
 from blogsieve.session import materialize
@@ -37,8 +37,8 @@ def _unmasked_squares(vectors: DataFrame) -> DataFrame:
         .agg(F.expr("sum(copies * product)").alias("total"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    joined = join_lookup(own, shared, pair, loads=shared, load="holders", spread_by=["vector"])
-    return joined.selectExpr(
+    salting = {"loads": shared, "load": "holders", "spread_by": ["vector"]}
+    return join_head_and_tail(own, shared, pair, "holders", **salting).selectExpr(
         "vector", "if(term = other_term, 1, 2) * product * (total - copies * product) AS square_sum"
     )
 

@@ -1,6 +1,7 @@
 """Even work across tasks, for inputs in few files and for joins on hot keys."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +52,13 @@ def _field_bytes(field: StructField) -> str:
     return f"16L + coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
+def _total_bytes(df: DataFrame) -> Column:
+    return F.sum(F.expr(" + ".join(["16L", *map(_field_bytes, df.schema)])))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table, and tell whether it is small enough to send to every executor."""
-    row_bytes = " + ".join(["16L", *map(_field_bytes, df.schema)])
-    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES.of(df)
+    return (df.agg(_total_bytes(df)).first()[0] or 0) <= BROADCAST_BYTES.of(df)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -123,3 +127,30 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how=how, **salting)
+
+
+def join_head_and_tail(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    frequency: str,
+    how: str = "inner",
+    **salting,
+) -> DataFrame:
+    """Join to a lookup whose few frequent keys cover most rows, as in a vocabulary.
+
+    ``lookup`` has one row per key, with a positive ``frequency``. Its head, as far as that
+    measures small enough, is broadcast, and only the rows that it leaves over are shuffled. Both
+    tables are read more than once.
+    """
+    magnitude = F.floor(F.log2(frequency))
+    sizes = sorted(lookup.groupBy(magnitude).agg(_total_bytes(lookup)).collect(), reverse=True)
+    limit, so_far = BROADCAST_BYTES.of(lookup), accumulate(size for _, size in sizes)
+    in_tail = [level for (level, _), total in zip(sizes, so_far) if total > limit]
+    if not in_tail:
+        return rows.join(F.broadcast(lookup), list(on), how)
+
+    head, tail = lookup.where(magnitude > in_tail[0]), lookup.where(magnitude <= in_tail[0])
+    left_over = rows.join(F.broadcast(head), list(on), "left_anti")
+    shuffled = salted_join(left_over, tail, on, how=how, **salting)
+    return rows.join(F.broadcast(head), list(on)).unionByName(shuffled)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blogsieve.functions.text import count_terms
 from blogsieve.operators.ranking import number_rows
-from blogsieve.operators.skew import join_lookup
+from blogsieve.operators.skew import join_head_and_tail
 from blogsieve.session import materialize
 
 IDF_MODES = ("smooth", "floor", "collection")
@@ -85,8 +85,9 @@ class WeightedCorpus:
     def weights(self) -> DataFrame:
         """One row per document and term, with ``tf``, ``df`` and ``weight`` = tf * idf."""
         loads = {"loads": self.terms, "load": "df"} if self.is_own_vocabulary else {}
-        counts = _unpack(self.bags)
-        joined = join_lookup(counts, self.terms, ["term"], spread_by=[self.key], **loads)
+        joined = join_head_and_tail(
+            _unpack(self.bags), self.terms, ["term"], "df", spread_by=[self.key], **loads
+        )
         carried = [name for name in self.bags.columns if name != "keywords"]
         weight = (F.col("tf") * F.col("idf")).alias("weight")
         return joined.select(*carried, "term", "term_id", "tf", "df", weight)
@@ -115,7 +116,8 @@ def bag_of_words(documents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     present = sets.select(key, F.explode("terms").alias("term"))
     counts = present.groupBy("term").agg(F.count("*").alias("df"))
     numbered = number_rows(counts, ["term"], "term_index")
-    indexed = join_lookup(present, numbered, ["term"], loads=numbered, load="df", spread_by=[key])
+    salting = {"loads": numbered, "load": "df", "spread_by": [key]}
+    indexed = join_head_and_tail(present, numbered, ["term"], "df", **salting)
     vectors = (
         indexed.unionByName(sets.select(key), allowMissingColumns=True)
         .groupBy(key)

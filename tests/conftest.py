@@ -18,6 +18,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=384m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

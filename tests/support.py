@@ -3,9 +3,10 @@
 import datetime
 import importlib
 import importlib.util
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -87,6 +88,12 @@ def query(folder, sql: str) -> list[dict]:
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def as_dicts(df: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in df.collect()]
 

@@ -11,6 +11,8 @@ from blogsieve.jobs import JOBS
 from blogsieve.plans import sites, spam
 from tests.support import as_dicts, assert_same_rows, read_json_lines
 
+README = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+
 
 @pytest.mark.parametrize("name", JOBS)
 def test_default_options_fit_the_job(name):
@@ -20,8 +22,13 @@ def test_default_options_fit_the_job(name):
 
 
 def test_readme_lists_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
-    assert set(re.findall(r"^\| `(\w+)` \|", readme, re.MULTILINE)) >= JOBS.keys()
+    assert set(re.findall(r"^\| `(\w+)` \|", README, re.MULTILINE)) >= JOBS.keys()
+
+
+def test_readme_example_runs(spark, awkward_tables):
+    names = {"spark": spark, "folder": awkward_tables}
+    exec(re.search(r"```python\n(.*?)```", README, re.DOTALL)[1], names)
+    assert names["flagged"].count() and names["related"].where("rank = 3").count()
 
 
 def test_options_and_separate_inputs_reach_the_job(spark, awkward_tables, tmp_path):
