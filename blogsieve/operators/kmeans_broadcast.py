@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blogsieve.operators.kmeans import KMeansSettings
+from blogsieve.operators.skew import core_count, shuffle_partitions
 from blogsieve.session import materialize
 from blogsieve.settings import BROADCAST_BYTES
 
@@ -72,8 +73,18 @@ class PackedPoints:
         features = cells.select("feature").distinct().limit(most + 1).toArrow()["feature"]
         if len(features) > most:
             return None
-        packed = cells.groupBy("vector").agg(F.expr("collect_list((feature, l, r))").alias("cells"))
-        return cls(materialize(points.join(packed, "vector", "left")), np.sort(features))
+        as_structs = cells.select("vector", F.struct("feature", "l", "r").alias("cell"))
+        rows = (
+            points.unionByName(as_structs, allowMissingColumns=True)
+            .repartition(min(core_count(cells), shuffle_partitions(cells)), "vector")
+            .groupBy("vector")
+            .agg(
+                F.max("copies").alias("copies"),
+                F.max("square_sum").alias("square_sum"),
+                F.collect_list("cell").alias("cells"),
+            )
+        )
+        return cls(materialize(rows), np.sort(features))
 
     def _weighted_sums(
         self, factor: str, k: int, weigh: Callable[[_Block], np.ndarray]

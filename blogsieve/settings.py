@@ -1,4 +1,4 @@
-"""The sizes at which operators change plans. They affect speed and memory, never results."""
+"""The sizes at which operators change plans. Exact results are the same with any values."""
 
 from typing import NamedTuple
 
