@@ -119,7 +119,7 @@ def archive_comments(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     pages = latest_pages(fetches)
     if is_small_scan(fetches):
         # A cache keeps all its shuffle partitions, however little they hold.
-        pages = pages.coalesce(core_count(pages))
+        pages = pages.repartition(core_count(pages), "url")
     with cached(pages):
         for selector in link_selectors:
             links = _visit(visits, pages, selector).withColumn("url", resolve_link("url", "value"))
