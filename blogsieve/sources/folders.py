@@ -18,6 +18,26 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._handle.getName()
+
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self.spark, self._files.makeQualified(self._handle).getParent().toString())
+
+    @property
+    def uri(self) -> str:
+        """The absolute, percent-encoded address, which means the same on every machine."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
+    @property
+    def depth(self) -> int:
+        """The number of parts in the absolute path."""
+        return self._files.makeQualified(self._handle).depth()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._files.exists(self._handle)
@@ -35,6 +55,11 @@ class Folder:
         """Create an empty file at this path."""
         self._files.createNewFile(self._handle)
 
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder an unused name in one step."""
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            raise OSError(f"Could not create {target.path}; is another job writing there?")
+
     def publish(self, name: str, fill: Callable[["Folder"], None]) -> "Folder":
         """Create the subfolder ``name`` with ``fill``, unless it is there already.
 
@@ -46,6 +71,5 @@ class Folder:
         if not target.exists():
             pending = self / f"_pending-{name}-{uuid.uuid4().hex}"
             fill(pending)
-            if target.exists() or not self._files.rename(pending._handle, target._handle):
-                raise OSError(f"Could not publish {target.path}; is another job writing there?")
+            pending.move_to(target)
         return target
