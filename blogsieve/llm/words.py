@@ -39,10 +39,12 @@ class Words(NamedTuple):
         cls, texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = _is_not_space
     ) -> "Words":
         """Split the texts into runs of the bytes that ``in_word`` marks. Null has no words."""
-        texts = pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
+        texts = texts.cast(pa.large_string()).fill_null("")
         # The padding keeps texts apart, and lets eight bytes be read at the end of any word.
         padding, nothing = (pa.scalar(value, texts.type) for value in (" " * 8, ""))
-        _, offsets, data = pc.binary_join_element_wise(texts, padding, nothing).buffers()
+        padded = pc.binary_join_element_wise(texts, padding, nothing)
+        # This needs the fresh array: of a slice that was cast, Arrow would lower the wrong bytes.
+        _, offsets, data = pc.ascii_lower(padded).buffers()
         offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
         data = np.frombuffer(data, np.uint8, offsets[-1])
         edges = np.flatnonzero(np.diff(in_word(data), prepend=False))
