@@ -119,13 +119,15 @@ class LinearChainCrf(NamedTuple):
         n_features: int,
         penalty: float = 0.1,
         iterations: int = 40,
+        min_tagged: int = 3,
     ) -> "LinearChainCrf":
         """Maximise the likelihood of the boolean ``tags``, less an L2 ``penalty``."""
         frequency = np.bincount(features.ravel(), minlength=n_features)
         tagged = np.bincount(features[:, tags].ravel(), minlength=n_features)
-        # As is usual, a feature gets a weight only if it was seen with the tag.
-        used = np.flatnonzero(tagged)
-        kinds, tokens = np.nonzero((tagged > 0)[features])
+        # Features that are rarely seen with the tag would take weight from those that generalise.
+        is_used = tagged >= min_tagged
+        used = np.flatnonzero(is_used)
+        kinds, tokens = np.nonzero(is_used[features])
         feature = np.searchsorted(used, features[kinds, tokens])
 
         chain = np.zeros(len(tags) + len(lengths), np.int64)
