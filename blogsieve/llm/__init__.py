@@ -9,7 +9,7 @@ Filtering
     (with ``ngram_counts`` and ``hash_arrays``) for perplexity.
 Deduplication
     ``block_naming`` for equal texts, ``jaccard_join`` for near copies, and ``line_dedup`` (with
-    ``edit_distance``) for lines. The two joins share ``shared_keys``, ``tiles`` and ``components``.
+    ``edit_distance``) for lines. The two joins share ``shared_keys`` and ``tiles``.
 Assembly
     ``curriculum`` mixes sources, ``tool_calls`` formats chats, and ``byte_bpe`` tokenises.
 

@@ -5,16 +5,15 @@ the next 32 are stored, so a foreign hash is mistaken for a known one about once
 lookups. Rows of counts repeat a lot, so each hash has a short code for its row.
 """
 
-import uuid
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from blogsieve.llm.arrays import chain, list_array, run_starts
 from blogsieve.llm.shards import Shards
+from blogsieve.sources.task_files import TaskFolder
 
 
 def _smallest(values: np.ndarray) -> np.ndarray:
@@ -69,25 +68,19 @@ class HashTable(NamedTuple):
     shards: Shards
     width: int
 
-    def _locate(self, shard: int) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(f"{self.folder}/shard-{shard}.arrow")
-
     def write(self, shard: int, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
         """Store one shard. It appears whole, and a repeated task writes the same again."""
         arrays = HashArray.of(hashes, columns)._asdict()
         batch = pa.record_batch({name: list_array([len(a)], a) for name, a in arrays.items()})
-        files, path = self._locate(shard)
-        files.create_dir(path.rpartition("/")[0])
-        pending = f"{path}.{uuid.uuid4().hex}"
-        with files.open_output_stream(pending) as sink, pa.ipc.new_file(sink, batch.schema) as out:
-            out.write_batch(batch)
-        files.move(pending, path)
+        with TaskFolder(self.folder).create(f"shard-{shard}.arrow") as sink:
+            with pa.ipc.new_file(sink, batch.schema) as writer:
+                writer.write_batch(batch)
 
     def open(self, shard: int) -> HashArray:
         """Map one shard into memory. From a store that is not mounted, it is read instead."""
-        files, path = self._locate(shard)
-        opener = pa.memory_map if isinstance(files, fs.LocalFileSystem) else files.open_input_file
-        with opener(path) as source:
+        folder = TaskFolder(self.folder)
+        opener = pa.memory_map if is_mounted(self.folder) else folder.files.open_input_file
+        with opener(f"{folder.path}/shard-{shard}.arrow") as source:
             batch = pa.ipc.open_file(source).get_batch(0)
         return HashArray(*(column.values.to_numpy() for column in batch.columns))
 

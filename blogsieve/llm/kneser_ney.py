@@ -21,6 +21,7 @@ from blogsieve.llm.settings import CHUNK_BYTES, MAPPED_BYTES
 from blogsieve.llm.shards import ChunkedTexts, Records, Shards
 from blogsieve.llm.storage import store
 from blogsieve.session import new_folder
+from blogsieve.sources.folders import Folder
 
 _SCORE_TYPES = {
     "n_tokens": "bigint",
@@ -98,7 +99,7 @@ class KneserNeyModel:
         if order < 1:
             raise ValueError("The order of a model is at least 1.")
         spark, texts = docs.sparkSession, docs.select("text")
-        folder = folder or new_folder(spark, "language-model")
+        folder = Folder(spark, folder or new_folder(spark, "language-model")).uri
         words, tokens, types = count_words(texts, folder)
         grams = count_grams(texts, folder, order, words, tokens)
         statistics = _table_statistics(spark, grams)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blogsieve.llm.arrays import whole_groups
-from blogsieve.llm.components import connected_components
 from blogsieve.llm.settings import BLOCK_TEXTS
 from blogsieve.llm.storage import Store
+from blogsieve.operators.components import connected_components
 from blogsieve.operators.ranking import top_per_group
 from blogsieve.operators.skew import join_lookup, shuffle_partitions
 
