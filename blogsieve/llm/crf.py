@@ -12,9 +12,12 @@ import numpy as np
 
 from blogsieve.llm.arrays import offsets_of, ranges
 
-# Token scores are cut off here, which keeps all odds finite.
+# Scores are cut off here, which keeps all odds finite. A tag is long certain by then.
 _MAX_SCORE = 50.0
 
+# The most that one iteration changes a weight.
+_MAX_STEP = 2.0
+
 
 def minimise(
     cost: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, iterations: int
@@ -29,14 +32,14 @@ def minimise(
         if history:
             step, change = history[-1]
             direction *= step @ change / (change @ change)
-        else:
-            direction /= max(np.linalg.norm(gradient), 1)
         for (step, change), share in zip(history, reversed(shares)):
             direction += (share - change @ direction / (step @ change)) * step
+        # Likelihoods are nearly flat far from their optimum, where full steps would overshoot.
+        direction /= max(np.abs(direction).max() / _MAX_STEP, 1)
 
         while (trial := cost(point + direction))[0] > value + 1e-4 * (gradient @ direction):
             direction /= 2
-        if value - trial[0] <= 1e-6 * abs(value):
+        if value - trial[0] <= 1e-5 * abs(value):
             break
         history.append((direction, trial[1] - gradient))
         point, (value, gradient) = point + direction, trial
@@ -85,9 +88,10 @@ def _token_places(lengths: np.ndarray) -> np.ndarray:
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> Posterior:
     """Sum over all taggings of texts of these lengths, given each token's score for tag 1."""
-    places, moves = _token_places(lengths), np.exp(transitions.clip(-_MAX_SCORE, _MAX_SCORE))
+    cut_scores, cut_moves = (own.clip(-_MAX_SCORE, _MAX_SCORE) for own in (scores, transitions))
+    places, moves = _token_places(lengths), np.exp(cut_moves)
     factors = np.zeros(len(scores) + len(lengths))
-    factors[places] = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE))
+    factors[places] = np.exp(cut_scores)
     forward = _forward_odds(factors, moves)
     before = np.roll(forward, 1)
     after = np.append(_forward_odds(factors[::-1], moves.T)[-2::-1], 0)
@@ -97,7 +101,9 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     into = [moves[0, tag] + moves[1, tag] * before for tag in (0, 1)]
     from_zero = np.array([moves[0, tag] * (tags[tag] / into[tag]).sum() for tag in (0, 1)])
     expected = np.array([from_zero, [tags[0].sum(), tags[1].sum()] - from_zero])
-    return Posterior(tags[1][places], expected, float(np.log(into[0]).sum()))
+    marginals = tags[1][places]
+    cut_off = ((scores - cut_scores) * marginals).sum() + ((transitions - cut_moves) * expected).sum()
+    return Posterior(marginals, expected, float(np.log(into[0]).sum() + cut_off))
 
 
 class LinearChainCrf(NamedTuple):
@@ -122,7 +128,6 @@ class LinearChainCrf(NamedTuple):
         min_tagged: int = 3,
     ) -> "LinearChainCrf":
         """Maximise the likelihood of the boolean ``tags``, less an L2 ``penalty``."""
-        frequency = np.bincount(features.ravel(), minlength=n_features)
         tagged = np.bincount(features[:, tags].ravel(), minlength=n_features)
         # Features that are rarely seen with the tag would take weight from those that generalise.
         is_used = tagged >= min_tagged
@@ -134,11 +139,8 @@ class LinearChainCrf(NamedTuple):
         chain[_token_places(lengths)] = tags
         pairs = np.bincount(2 * np.roll(chain, 1) + chain, minlength=4)
         observed = np.concatenate([pairs, [tags.sum()], tagged[used]])
-        # Measuring frequent weights in smaller units makes the cost about equally steep in all.
-        unit = 1 / np.sqrt(np.concatenate([np.full(5, tags.sum() + 1), frequency[used]]))
 
-        def cost(point: np.ndarray) -> tuple[float, np.ndarray]:
-            values = point * unit
+        def cost(values: np.ndarray) -> tuple[float, np.ndarray]:
             scores = values[4] + np.bincount(tokens, values[5:][feature], len(tags))
             marginals, moves, log_partition = forward_backward(
                 scores, lengths, values[:4].reshape(2, 2)
@@ -146,11 +148,11 @@ class LinearChainCrf(NamedTuple):
             per_feature = np.bincount(feature, marginals[tokens], len(used))
             expected = np.concatenate([moves.ravel(), [marginals.sum()], per_feature])
             value = log_partition - values @ observed + penalty / 2 * values @ values
-            return value, (expected - observed + penalty * values) * unit
+            return value, expected - observed + penalty * values
 
         start = np.zeros(len(observed))
-        start[4] = math.log((tags.sum() + 1) / (len(tags) + 1)) / unit[4]
-        values = minimise(cost, start, iterations) * unit
+        start[4] = math.log((tags.sum() + 1) / (len(tags) + 1))
+        values = minimise(cost, start, iterations)
         weights = np.zeros(n_features, np.float32)
         weights[used] = values[5:]
         return cls(weights, float(values[4]), values[:4].reshape(2, 2))

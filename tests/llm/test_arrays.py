@@ -78,10 +78,11 @@ def test_banded_distance_equals_the_full_table(ends, middle, limit):
     assert found.tolist() == [min(plain.levenshtein(a, b), limit + 1)] * 2
 
 
-def test_forward_backward_equals_the_sum_over_all_taggings():
+@pytest.mark.parametrize("spread", [2, 40])
+def test_forward_backward_equals_the_sum_over_all_taggings(spread):
     rng = np.random.default_rng(3)
     lengths = np.array([5, 0, 1, 9, 3] * 4)
-    scores, transitions = rng.normal(0, 2, lengths.sum()), rng.normal(0, 1, (2, 2))
+    scores, transitions = rng.normal(0, spread, lengths.sum()), rng.normal(0, 1, (2, 2))
     marginals, pairs, log_partition = [], np.zeros((2, 2)), 0.0
     for own in np.split(scores, np.cumsum(lengths)[:-1]):
         chains = np.array([(0, *tags, 0) for tags in itertools.product((0, 1), repeat=len(own))])
