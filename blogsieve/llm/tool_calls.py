@@ -166,9 +166,11 @@ def _link(messages: DataFrame) -> DataFrame:
             "problems": F.concat("problems", problems),
         }
     )
-    needs = traffic.select("chat", "place", F.explode("needs").alias("call_id"))
+    needs = traffic.selectExpr("chat", "place", "call_id AS caller", "explode(needs) AS call_id")
     unmet = needs.join(ledger, key, "left").where("called_at IS NULL OR called_at > place")
-    notes = unmet.select("chat", "place", "call_id", F.lit(["unmet_dependency"]).alias("problems"))
+    notes = unmet.selectExpr(
+        "chat", "place", "caller AS call_id", "array('unmet_dependency') AS problems"
+    )
     unlinked = messages.where(F.col("kind") == _TEXT).unionByName(notes, allowMissingColumns=True)
     columns = ["chat", "anchor", "place", "kind", "json", "call_id", "problems"]
     return unlinked.withColumn("anchor", F.col("place")).select(columns).union(linked.select(columns))
