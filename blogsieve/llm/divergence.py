@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blogsieve.functions.columns import bind
 from blogsieve.llm.rows import Carried, computed, text_or_empty
-from blogsieve.llm.storage import store
+from blogsieve.llm.storage import scratch_tables, store
 from blogsieve.llm.words import split_words
 from blogsieve.operators.ranking import top_per_group
 from blogsieve.operators.skew import join_lookup
@@ -27,6 +27,9 @@ CHARACTER_CLASSES = (
 )
 _N_CLASSES = len(CHARACTER_CLASSES) + 3
 
+# Texts of this length or more all have the same weight in a reference.
+FULL_WEIGHT_WORDS, FULL_WEIGHT_CHARS = 200, 1000
+
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
@@ -74,36 +77,55 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(counts, lambda count: F.try_divide(count, total))
 
 
+def _weight(size: Column, full_size: int) -> Column:
+    """What each unit of a text counts in a reference, in thousandths so that sums stay exact."""
+    return F.ceil(1000 * full_size / F.greatest(size, F.lit(full_size))).alias("weight")
+
+
 def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
-    """The histograms of each ``lang`` over all its texts; null counts as one more language.
+    """The histograms of each ``lang`` over all its whole texts; null counts as one more language.
 
     ``word_shares`` belong to the language's ``common_words`` in lower case, then to all others.
+    All long texts weigh the same, so that a few huge ones of junk cannot bend a reference.
     """
     texts = docs.select(_language(), text_or_empty().alias("text"))
-    classes = [F.sum(F.col("char_counts")[place]) for place in range(_N_CLASSES)]
-    chars = _with_char_counts(texts).groupBy("language").agg(F.array(*classes).alias("char_counts"))
-
-    words = texts.select("language.lang", F.explode(split_words(F.lower("text"))).alias("word"))
-    counts = words.groupBy("lang", "word").count().select(_language(), "word", "count")
-    totals = counts.groupBy("language").agg(F.sum("count").alias("reference_words"))
-    common = (
-        top_per_group(counts, ["language"], [F.desc("count"), "word"], common_words, "rank")
+    classes = [F.sum(F.col("char_counts")[at] * F.col("weight")) for at in range(_N_CLASSES)]
+    chars = (
+        _with_char_counts(computed(texts, weight=_weight(F.length("text"), FULL_WEIGHT_CHARS)))
         .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
+        .agg(F.array(*classes).alias("char_counts"))
     )
-    n_words, top_counts = F.col("reference_words"), F.col("top.count")
-    word_counts = F.array_append(top_counts, n_words - _total(top_counts))
-    return store(
-        chars.join(totals, "language")
-        .join(common, "language")
-        .select(
-            "language",
-            "reference_words",
-            F.col("top.word").alias("common_words"),
-            _shares(word_counts, n_words).alias("word_shares"),
-            _shares(F.col("char_counts"), _total(F.col("char_counts"))).alias("char_shares"),
-        )
+
+    words = computed(texts, words=split_words(F.lower("text"))).select(
+        "language.lang", _weight(F.size("words"), FULL_WEIGHT_WORDS), "words"
     )
+    with scratch_tables(docs.sparkSession) as keep:
+        counts = keep(
+            words.select("lang", "weight", F.explode("words").alias("word"))
+            .groupBy("lang", "word")
+            .agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+        ).select(_language(), "word", "count", "weight")
+        totals = counts.groupBy("language").agg(
+            F.sum("count").alias("reference_words"), F.sum("weight").alias("weight")
+        )
+        common = (
+            top_per_group(counts, ["language"], [F.desc("weight"), "word"], common_words, "rank")
+            .groupBy("language")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "weight"))).alias("top"))
+        )
+        weight, top_weights = F.col("weight"), F.col("top.weight")
+        word_shares = _shares(F.array_append(top_weights, weight - _total(top_weights)), weight)
+        return store(
+            chars.join(totals, "language")
+            .join(common, "language")
+            .select(
+                "language",
+                "reference_words",
+                F.col("top.word").alias("common_words"),
+                word_shares.alias("word_shares"),
+                _shares(F.col("char_counts"), _total(F.col("char_counts"))).alias("char_shares"),
+            )
+        )
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
