@@ -1,7 +1,7 @@
 """Operators: functions and small models that take and return DataFrames.
 
 General
-    ``skew`` for joins on hot keys, ``ranking``, ``quantiles`` and ``scaling``.
+    ``skew`` for joins on hot keys, ``ranking``, ``quantiles``, ``scaling`` and ``components``.
 Sites
     ``pages`` extracts from every page, and ``crawl`` follows the links between them.
 Spam
@@ -9,8 +9,8 @@ Spam
 Text
     ``tfidf`` weights terms, and ``topics`` groups the heaviest.
 Similarity
-    ``similarity`` answers the questions. It works on ``vectors`` and chooses between
-    ``prefix_join``, ``vector_search`` (whose tasks are ``tile_scoring``) and ``minhash_search``.
+    ``similarity`` answers the questions. It works on ``vectors``, by ``prefix_join`` and by
+    ``vector_search``, whose tasks are ``tile_scoring`` and which skips pairs within ``families``.
 Clustering
     ``kmeans_dense``, and ``kmeans_sparse`` with its plans ``kmeans_broadcast`` and
     ``kmeans_joined``. They share ``kmeans``, and similarity rows also need ``row_lengths``.

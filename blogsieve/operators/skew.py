@@ -13,6 +13,9 @@ from blogsieve.settings import BROADCAST_BYTES, ROWS_PER_SALT
 # Bounds the broadcast list of hot keys. A key that misses it has under 1/50,000 of all rows.
 MAX_HOT_KEYS = 50_000
 
+# The most tasks that a stage asks for. Beyond that, a task does several pieces of work in turn.
+MAX_TASKS = 100_000
+
 # The usual size of a Parquet row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 

@@ -69,3 +69,36 @@ TITLE_COSINE_MATRIX = f"""
 SELECT post_id, other_post_id, dot_product, cosine
 FROM {_all_pairs(weights("title_keywords"))} WHERE dot_product > 0
 """
+
+
+def _agreement(field: str, other_field: str) -> str:
+    return f"""
+SELECT post_id, '{field}' AS field, other_post_id, best.cosine,
+       CASE WHEN other_post_id IS NOT NULL THEN coalesce(crossed.cosine, 0) END AS cross_cosine
+FROM blog_posts
+LEFT JOIN (
+    FROM {_all_pairs(weights(f"{field}_keywords"))}
+    WHERE round(cosine, 9) > 0 AND round(cosine, 9) <= 0.99
+    QUALIFY row_number() OVER (
+        PARTITION BY post_id ORDER BY round(cosine, 9) DESC, other_post_id) = 1
+) best USING (post_id)
+LEFT JOIN {_all_pairs(weights(f"{other_field}_keywords"))} crossed USING (post_id, other_post_id)
+"""
+
+
+TITLE_CONTENT_AGREEMENT = f"""
+{_agreement("title", "post_content")} UNION ALL {_agreement("post_content", "title")}
+"""
+
+POST_STORY_GROUPS = f"""
+WITH RECURSIVE links AS MATERIALIZED (FROM {_PAIRS} WHERE round(cosine, 9) >= 0.5), reached AS (
+    SELECT post_id, post_id AS origin FROM blog_posts
+    UNION
+    SELECT other_post_id, origin FROM reached JOIN links USING (post_id)
+)
+SELECT post_id, story_id, count(*) OVER story AS n_posts,
+       count(DISTINCT blog_id) OVER story AS n_blogs
+FROM (SELECT post_id, min(origin) AS story_id FROM reached GROUP BY post_id)
+JOIN blog_posts USING (post_id)
+WINDOW story AS (PARTITION BY story_id)
+"""
