@@ -12,12 +12,36 @@ BLOCK_PATTERNS = {
     "robust": r"(?is)<(script|style)(?=[\s>]).*?</\1>",
 }
 
+# Group 2 is all that follows the first opening without a closing tag, that opening included.
+_FROM_UNCLOSED_OPENING = (
+    rf"(?is)\A(?:[^<]++|{BLOCK_PATTERNS['robust']}|<(?!(?:script|style)[\s>]))*+(.*)"
+)
+
 
 def unescape_brackets(text: ColumnOrName) -> Column:
     """Turn ``&gt;`` and ``&lt;`` into brackets. Other entities stay as they are."""
     return F.replace(F.replace(text, F.lit("&gt;"), F.lit(">")), F.lit("&lt;"), F.lit("<"))
 
 
+def _strip_closed_blocks(text: Column) -> Column:
+    """Delete the robust blocks in linear time, however many openings are never closed.
+
+    Each such opening would search all the remaining text. But no block of its name can follow the
+    first, and no block at all can follow the first of the other name.
+    """
+
+    def only_blocks_of(name: str, rest: Column) -> Column:
+        return F.regexp_replace(rest, rf"(?is)<{name}[\s>].*?</{name}>|(<{name}[\s>].*)", "$1")
+
+    def in_two_parts(rest: Column) -> Column:
+        start = F.left(text, F.length(text) - F.length(rest))
+        end = F.when(rest.rlike(r"(?i)\A<script"), only_blocks_of("style", rest))
+        end = end.otherwise(only_blocks_of("script", rest))
+        return F.concat(F.regexp_replace(start, BLOCK_PATTERNS["robust"], ""), end)
+
+    return bind(F.regexp_extract(text, _FROM_UNCLOSED_OPENING, 2), in_two_parts)
+
+
 def strip_script_style(text: ColumnOrName, mode: str = "simple") -> Column:
     """Delete script and style blocks in one pass.
 
@@ -26,6 +50,8 @@ def strip_script_style(text: ColumnOrName, mode: str = "simple") -> Column:
     """
     if mode not in BLOCK_PATTERNS:
         raise ValueError(f"Unknown cleaning mode {mode!r}; choose from {list(BLOCK_PATTERNS)}.")
+    if mode == "robust":
+        return bind(text, _strip_closed_blocks)
     return F.regexp_replace(text, BLOCK_PATTERNS[mode], "")
 
 

@@ -1,6 +1,8 @@
 """Column expressions on hand-made cases and on generated text."""
 
+import random
 import re
+import time
 from collections import Counter
 from itertools import product
 
@@ -205,3 +207,22 @@ def test_field_types(spark):
         "a": "null", 'q"': "string", "": "string", "o": "object", "s": "string", "e": "number"
     }
     assert sorted(tuple(field.values()) for field in fields) == sorted(expected.items())
+
+
+def test_robust_blocks_are_those_of_the_plain_pattern(spark):
+    pieces = ["<script>", "<STYLE ", "</Script>", "</style>", "<script", "<", "</", "script>", "é\n"]
+    rng = random.Random(11)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(3000)]
+    expected = {text: re.sub(markup.BLOCK_PATTERNS["robust"], "", text) for text in texts}
+    check(spark, markup.strip_script_style("value", "robust"), expected | {None: None})
+
+
+def test_unclosed_blocks_are_cleaned_in_linear_time(spark):
+    hostile = {
+        "<script>x" * 120_000 + "<style>gone</style>": "x" * 120_000,
+        "<style>x<script>y" * 60_000: "xy" * 60_000,
+    }
+    start = time.perf_counter()
+    check(spark, markup.clean_content("value", "robust"), hostile)
+    # Searching the rest of the text from every opening would take half an hour.
+    assert time.perf_counter() - start < 30
