@@ -7,6 +7,7 @@ response that cannot be used. A missing element only nulls that entry's own fiel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blogsieve.functions import xml
 from blogsieve.functions.columns import bind, null_if_empty, trim_ascii
 
 # Every element is read as a list, because a feed may repeat it and the first one counts.
@@ -18,12 +19,8 @@ _POST_ENTRY = (
     "link: array<struct<_rel: string, _type: string, _href: string, _title: string>>"
 )
 
-_ASIDES = r"(?:[ \t\r\n]++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_DECLARATION = r"\A\uFEFF?(?:<\?xml\s+version\s*=[^<>]*\?>)?"
-_DOCTYPE = r"(?:<!DOCTYPE\s[^<>\[]*+(?:\[.*?\]\s*)?>)?"
-_PROLOG = rf"(?s){_DECLARATION}({_ASIDES}){_DOCTYPE}"
-_ROOT_START = rf"(?s)\A{_ASIDES}<((?:[\w.-]+:)?feed)[\s/>]"
-_ROOT_END = rf"(?s)(?:</feed\s*>|<feed(?:\s[^<]*)?/>){_ASIDES}\z"
+_NAMES = "feed entry id title published content author name link rel type href".split()
+_ROOT_END = rf"(?s)(?:</feed\s*>|<feed(?:\s[^<]*)?/>){xml.ASIDES}\z"
 
 
 def _parse_feed(body: Column, entry: str) -> Column:
@@ -47,15 +44,8 @@ def _parse_feed(body: Column, entry: str) -> Column:
         parsed = F.from_xml(wrapped, schema, options)
         return F.when(document.rlike(_ROOT_END), bind(parsed, only_feed))
 
-    def without_prefix(document: Column) -> Column:
-        root = F.regexp_extract(document, _ROOT_START, 1)
-        prefix = F.substring_index(root, ":", 1)
-        prefixed_tag = F.concat(F.lit(r"(?s)(<!\[CDATA\[.*?\]\]>)|(</?)\Q"), prefix, F.lit(r"\E:"))
-        return F.when(root == "feed", document).when(
-            root != "", F.regexp_replace(document, prefixed_tag, F.lit("$1$2"))
-        )
-
-    return bind(bind(F.regexp_replace(body, _PROLOG, "$1"), without_prefix), parse)
+    unprefixed = bind(xml.without_prolog(body), lambda own: xml.without_own_prefixes(own, "feed"))
+    return bind(bind(unprefixed, lambda own: xml.without_other_cases(own, _NAMES, "link")), parse)
 
 
 def _value(text: Column) -> Column:

@@ -92,6 +92,31 @@ def test_damaged_feeds_are_judged_like_a_strict_parser(spark, tmp_path):
     assert_same_rows(result, pick(plain.posts(responses), *result.columns))
 
 
+def test_prefixes_cases_and_entities_are_read_like_a_strict_parser(spark, tmp_path):
+    link = "<link REL='x' rel='alternate' Href='wrong' type='text/html' href='right' TITLE='t'/>"
+    # The last two are made-up attacks: an external entity, and one that expands a billionfold.
+    laughs = "".join(f"<!ENTITY e{n + 1} '{f'&e{n};' * 10}'>" for n in range(9))
+    bodies = [
+        "<feed xmlns='A' xmlns:a='A'><a:entry><a:title>x</a:title></a:entry><entry/></feed>",
+        "<a:feed xmlns:a='u:A.' xmlns:c='u:AB'><b:entry xmlns:b='u:A.'><c:title>other</c:title>"
+        "<a:title><![CDATA[<a:b><TITLE>]]></a:title></b:entry></a:feed>",
+        f"<feed><Entry/><entry><TITLE>no</TITLE><title>a HREF='b'</title>{link}</entry></feed>",
+        "<!DOCTYPE feed [<!ENTITY who '1 &co; $2'><!ENTITY co \"O'Neil\"><!ENTITY t '<title>&who;"
+        "</title>'>]><feed><entry>&t;<content><![CDATA[&co;]]>&co;&amp;co;</content>"
+        "<link rel='alternate' type='text/html' href='&co;'/></entry></feed>",
+        "<!DOCTYPE feed [<!ENTITY x SYSTEM 'file:///nowhere'>]><feed><entry>&x;</entry></feed>",
+        f"<!DOCTYPE feed [<!ENTITY e0 'ha'>{laughs}]><feed><entry>&e9;</entry></feed>",
+    ]
+    responses = [
+        {"fetch_id": number, "url": "u", "fetched_at": moment(), "status": 200, "body": text}
+        for number, text in enumerate(bodies)
+    ]
+    result = feeds.post_feed_export(spark, write_tables(tmp_path, post_feeds=responses))
+    expected = pick(plain.posts(responses), *result.columns)
+    assert [row["fetch_id"] for row in expected] == [0, 0, 1, 2, 3]
+    assert_same_rows(result, expected)
+
+
 def test_rerun_after_a_stop_leaves_one_complete_corpus(
     spark, awkward_tables, tmp_path, monkeypatch
 ):
