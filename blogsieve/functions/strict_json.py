@@ -20,6 +20,10 @@ def _without_last_character(text: Column) -> Column:
     return F.left(text, F.length(text) - 1)
 
 
+def _as_type(text: Column, kind: str) -> Column:
+    return F.from_json(text, kind) if kind.startswith("array") else text.try_cast(kind)
+
+
 def _parse_objects(listed: Column, fields: dict[str, str]) -> Column:
     """Comma-separated JSON objects as an array of structs; null if it is anything else."""
     seal = F.xxhash64(listed).cast("string")
@@ -29,7 +33,7 @@ def _parse_objects(listed: Column, fields: dict[str, str]) -> Column:
     as_text = ddl(dict.fromkeys([*fields, _SEAL], "string"))
 
     def typed(record: Column) -> Column:
-        return F.struct(*[record[name].try_cast(kind).alias(name) for name, kind in fields.items()])
+        return F.struct(*[_as_type(record[key], kind).alias(key) for key, kind in fields.items()])
 
     def unseal(records: Column) -> Column:
         sealed_by_us = F.try_element_at(records, F.lit(-1))[_SEAL] == seal

@@ -23,6 +23,16 @@ def _arrays(table: str) -> str:
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS valid FROM {table}))"""
 
 
+def salvaged(table: str) -> str:
+    """Each ``record`` with its ``pos``: an array file's elements, or any other's good lines."""
+    return rf"""(
+    SELECT file_name, generate_subscripts(found, 1)::INTEGER - 1 AS pos, unnest(found) AS record
+    FROM (SELECT file_name, coalesce(records::VARCHAR[], list_filter(
+              [regexp_replace(l, '^\s+|,?\s*$', '', 'g') FOR l IN string_split(body, chr(10))],
+              lambda bare: bare LIKE '{{%' AND json_valid(bare))) AS found
+          FROM {_arrays(table)}))"""
+
+
 _POST = """file_name, record ->> 'id' AS id, record ->> 'title' AS title,
        record ->> 'author' AS author, record ->> 'date_created' AS date_created,
        try_cast(record ->> 'comment_count' AS BIGINT) AS comment_count,

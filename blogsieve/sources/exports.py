@@ -4,18 +4,26 @@
 come from a table that stores the files or from the files themselves.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from blogsieve.functions.columns import ColumnOrName, as_column
+from blogsieve.functions.columns import ColumnOrName, as_column, bind
 from blogsieve.functions.strict_json import field_types, parse_array, parse_line
-from blogsieve.session import materialize, small_table
+from blogsieve.operators.skew import join_lookup
+from blogsieve.session import materialize, materialize_as_table
+from blogsieve.sources.folders import Folder
 
 
-def _file_name(encoded: ColumnOrName = "_metadata.file_name") -> Column:
-    # Spark reports names percent-encoded, where a '+' is still a plus.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _file_name(spark: SparkSession, path: str, uri: str = "_metadata.file_path") -> Column:
+    """A file's path below the last folder that ``path`` names without a pattern."""
+    root = Folder(spark, re.sub(r"[^/]*[*?\[{].*", "", path) or ".")
+    above = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{root.depth - root.is_file()}}}/"
+    # Spark reports paths percent-encoded, where a '+' is still a plus.
+    encoded = F.replace(F.regexp_replace(uri, above, ""), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
 
 
 def _has_text(text: ColumnOrName) -> Column:
@@ -26,21 +34,34 @@ def _lines_of(body: ColumnOrName) -> Column:
     return F.filter(F.split(body, r"\r?\n"), _has_text)
 
 
+def _is_array_bracket(line: Column) -> Column:
+    return line.rlike(r"\A[\s\[\]]*\z")
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """Spark's own listing of a scan as a table of ``value``, without passing it through Python."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    names = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = java.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under a path as one row."""
-    texts = spark.read.text(path, wholetext=True)
+    """Every file under a path as one row, named by its relative path."""
+    name = _file_name(spark, path)
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     # A scan has no rows for files of zero bytes, which a crashed crawler leaves behind.
-    listed = small_table(spark, [(uri,) for uri in texts.inputFiles()], "uri string")
-    filled = spark.read.format("binaryFile").load(path).select(_file_name())
-    empty = listed.select(_file_name(F.substring_index("uri", "/", -1))).exceptAll(filled)
-    files = texts.select(_file_name(), F.col("value").alias("body"))
+    filled = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(name)
+    empty = _listed_files(texts).select(_file_name(spark, path, "value")).exceptAll(filled)
+    files = texts.select(name, F.col("value").alias("body"))
     return files.unionByName(empty.withColumn("body", F.lit("")))
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str, *more: Column) -> DataFrame:
     """The non-blank lines of all files under a path. A large file is split between tasks."""
+    texts = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     line = F.regexp_replace("value", r"\r\z", "").alias("line")
-    return reader.text(path, lineSep="\n").select(_file_name(), line).where(_has_text("line"))
+    return texts.select(_file_name(texts.sparkSession, path), line, *more).where(_has_text("line"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -82,6 +103,80 @@ def parse_arrays(files: DataFrame, fields: dict[str, str]) -> DataFrame:
     )
 
 
+def salvage_records(files: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """The elements of each file that is one array, and the good lines of any other.
+
+    A record has its ``file_name``, its ``pos`` from 0 and its fields. Each corrupt line of the
+    other files has only ``file_name`` and ``corrupt_record``.
+    """
+
+    def entry(record: Column, line: Column) -> Column:
+        return F.struct(record.alias("record"), F.when(record.isNull(), line).alias("line"))
+
+    def good_first(entries: Column) -> Column:
+        good = F.filter(entries, lambda own: own["line"].isNull())
+        return F.concat(good, F.filter(entries, lambda own: own["line"].isNotNull()))
+
+    def of_line(line: Column) -> Column:
+        return bind(parse_line(line, fields), lambda record: entry(record, line))
+
+    elements = F.transform(parse_array("body", fields), lambda record: entry(record, F.lit("")))
+    entries = F.coalesce(elements, bind(F.transform(_lines_of("body"), of_line), good_first))
+    return files.select("file_name", F.posexplode(entries).alias("pos", "entry")).select(
+        "file_name",
+        F.when(F.isnull("entry.line"), F.col("pos")).alias("pos"),
+        "entry.record.*",
+        F.col("entry.line").alias("corrupt_record"),
+    )
+
+
+def parse_record_lines(lines: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """``parse_lines`` without the lines that only open or close the crawler's arrays."""
+    return parse_lines(lines.where(~_is_array_bracket(F.col("line"))), fields)
+
+
+def read_records(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
+    """The same records as ``salvage_records``, from files that may be too large for one task.
+
+    Files are read line by line. Only one that looks like an array, and does not have a record on
+    every line, is put together again. Rows have ``file_name``, ``written_at``, a ``place`` that
+    orders them in their file, the fields and ``corrupt_record``.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
+    written_at = F.col("_metadata.file_modification_time").alias("written_at")
+    lines = read_lines(spark.read, path, written_at, place.alias("place"))
+    lines = materialize_as_table(parse_lines(lines, fields))
+    is_content = ~_is_array_bracket(F.col("line"))
+    by_line = lines.where(is_content).drop("line")
+
+    is_corrupt = F.col("corrupt_record").isNotNull()
+    opens_array = F.min_by(F.col("corrupt_record").rlike(r"\A\s*\["), "place")
+    doubtful = lines.groupBy("file_name").agg(
+        (opens_array & F.bool_or(is_corrupt & is_content)).alias("doubtful")
+    )
+    doubtful = materialize(doubtful.where("doubtful"))
+    if doubtful.isEmpty():
+        return by_line
+    body = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    arrays = materialize_as_table(
+        join_lookup(lines, doubtful, ["file_name"], spread_by=["place"])
+        .groupBy("file_name", "written_at")
+        .agg(F.min("place").alias("first"), body.alias("body"))
+        .select("file_name", "written_at", "first", parse_array("body", fields).alias("records"))
+    ).where("records IS NOT NULL")
+    elements = arrays.select("*", F.posexplode("records").alias("pos", "record")).select(
+        "file_name",
+        "written_at",
+        F.col("first").withField("serial", F.col("pos").cast("long")).alias("place"),
+        "record.*",
+    )
+    marked = join_lookup(
+        by_line, arrays.select("file_name", "first"), ["file_name"], "left", spread_by=["place"]
+    )
+    others = marked.where("first IS NULL").drop("first")
+    return others.unionByName(elements, allowMissingColumns=True)
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """In place of each ``body``: whether it is one array, and its good and corrupt lines."""
     others = [name for name in files.columns if name != "body"]

@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogsieve.session import new_folder, small_table
 from blogsieve.sources.folders import Folder
 from blogsieve.sources.tables import Tables
+from blogsieve.sources.task_files import TaskFolder, safe_path
 
 Writer = Callable[[DataFrame, str], None]
 
@@ -29,30 +30,33 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.options(**_JSON_OPTIONS).json(path)
 
 
-def _as_array_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's JSON objects as the lines of one array. The last one waits, to get no comma."""
+def _write_in_tasks(
+    df: DataFrame, path: str, write: Callable[[TaskFolder, Iterator[pa.RecordBatch]], None]
+) -> None:
+    uri = Folder(df.sparkSession, path).uri
 
-    def lines(*parts: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch([pa.concat_arrays(parts)], ["line"])
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        write(TaskFolder(uri), filter(len, batches))
+        return iter(())
 
-    waiting = pa.array([], pa.string())
-    yield lines(pa.array(["["]))
-    for batch in batches:
-        objects = pa.concat_arrays([waiting, batch.column(0).cast(pa.string())])
-        waiting = objects[-1:]
-        yield lines(pc.binary_join_element_wise(objects[:-1], ",", ""))
-    yield lines(waiting, pa.array(["]"]))
+    df.mapInArrow(task, "nothing int").collect()
 
 
 def write_json_arrays(df: DataFrame, path: str) -> None:
     """JSON array files with one record per line, each valid alone.
 
-    Every task streams its rows into one file, so no array is shuffled or held in memory.
+    Every task with rows streams them into one file, so no array is shuffled or held in memory.
     """
-    objects = df.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("line"))
-    arrays = objects.mapInArrow(_as_array_lines, "line string")
-    # Spark's first task writes a file even without rows, and an empty file is no valid JSON.
-    small_table(df.sparkSession, [("[]",)], "line string").union(arrays).write.text(path)
+
+    def write(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> None:
+        stretches = (",\n".join(batch["json"].to_pylist()).encode() for batch in batches)
+        if first := next(stretches, None):
+            with folder.create(f"part-{TaskContext.get().partitionId():05}.json") as sink:
+                sink.write(b"[\n" + first)
+                sink.writelines(b",\n" + stretch for stretch in stretches)
+                sink.write(b"\n]\n")
+
+    _write_in_tasks(df.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("json")), path, write)
 
 
 def as_array_files(files: DataFrame) -> DataFrame:
@@ -61,8 +65,15 @@ def as_array_files(files: DataFrame) -> DataFrame:
 
 
 def write_files(files: DataFrame, path: str) -> None:
-    """Each row of ``(file_name, body)`` as a text file in ``file_name=NAME/``."""
-    files.write.partitionBy("file_name").text(path)
+    """Each row of ``(file_name, body)`` as a file at that relative path, made safe."""
+
+    def write(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> None:
+        for batch in batches:
+            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
+                with folder.create(safe_path(name or "")) as sink:
+                    sink.write(body.as_buffer())
+
+    _write_in_tasks(files, path, write)
 
 
 def load_model(spark: SparkSession, path: str) -> dict:

@@ -1,16 +1,18 @@
 """Where a job's input tables are, and how they are read."""
 
+import warnings
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from blogsieve.operators.ranking import number_rows
 from blogsieve.operators.skew import spread
-from blogsieve.schemas import COMMENT_FIELDS, POST_FIELDS, TABLES, ddl
-from blogsieve.session import materialize
+from blogsieve.schemas import POST_FIELDS, TABLES
+from blogsieve.session import new_folder
 from blogsieve.sources import exports
 from blogsieve.sources.folders import Folder
 
@@ -35,26 +37,36 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -
     return spark.read.json(path, schema=schema, mode="FAILFAST", lineSep="\n")
 
 
-def read_json_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Post records in JSON Lines as a ``blog_posts`` table.
+class CorruptLinesWarning(UserWarning):
+    """Some lines of a JSON input were unreadable. They are kept in the table at ``quarantine``."""
 
-    Unless all records bring a ``post_id``, they are numbered in the order of files and lines.
+    def __init__(self, path: str, n_lines: int, quarantine: str):
+        super().__init__(f"{n_lines} corrupt lines of {path} were set aside in {quarantine}.")
+        self.quarantine = quarantine
+
+
+def _as_corpus(records: DataFrame) -> DataFrame:
+    """Post records as a ``blog_posts`` table.
+
+    Those without a ``post_id`` are numbered in the order of files and lines, after all given ids.
     """
-    records = read_json_lines(spark, path, f"post_id bigint, {ddl(POST_FIELDS)}")
-    posts = materialize(
-        records.select(
-            "post_id",
-            F.col("id").try_cast("long").alias("blog_id"),
-            *[name for name in POST_FIELDS if name != "id"],
-            F.col("_metadata.file_modification_time").alias("crawled_at"),
-            F.struct(
-                "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-            ).alias("place"),
+    numbered, unnumbered = (records.where(f"post_id IS {how}") for how in ("NOT NULL", "NULL"))
+    if not unnumbered.isEmpty():
+        first_free = numbered.agg(F.coalesce(F.max("post_id") + 1, F.lit(0))).first()[0]
+        counted = number_rows(unnumbered, ["file_name", "place"], "number")
+        numbered = numbered.union(
+            counted.withColumn("post_id", F.col("number") + first_free).drop("number")
         )
+    return numbered.select(
+        "post_id",
+        F.col("id").try_cast("long").alias("blog_id"),
+        *[name for name in POST_FIELDS if name != "id"],
+        F.col("written_at").alias("crawled_at"),
     )
-    if not posts.where("post_id IS NULL").isEmpty():
-        posts = number_rows(posts.drop("post_id"), ["place"], "post_id").select(*posts.columns)
-    return posts.drop("place")
+
+
+def _json_fields(name: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(TABLES[name])}
 
 
 class _Location(NamedTuple):
@@ -63,12 +75,17 @@ class _Location(NamedTuple):
 
 
 class Tables:
-    """The input tables of one job, each read with its declared schema."""
+    """The input tables of one job, each read with its declared schema.
+
+    ``corrupt_lines`` gathers what could not be read of the tables that are given as JSON.
+    """
 
     def __init__(self, spark: SparkSession, inputs: Inputs):
         self.spark = spark
         self._locations = inputs if isinstance(inputs, Mapping) else table_locations(inputs)
         self._paths_read: set[str] = set()
+        self._parsed: dict[str, DataFrame] = {}
+        self.corrupt_lines: list[DataFrame] = []
 
     def _locate(self, name: str) -> _Location:
         if name not in self._locations:
@@ -78,9 +95,18 @@ class Tables:
         self._paths_read.add(path)
         return _Location(path, is_json=path != location)
 
-    def is_json(self, name: str) -> bool:
-        """Whether the table is given as JSON files and not as Parquet."""
-        return self._locate(name).is_json
+    def _read_json(self, name: str, path: str) -> DataFrame:
+        """The table's records. Corrupt lines are set aside, and never without a warning."""
+        fields = {"post_id": "bigint"} | POST_FIELDS if name == "blog_posts" else _json_fields(name)
+        records, corrupt = exports.split_corrupt(exports.read_records(self.spark, path, fields))
+        if n_lines := corrupt.count():
+            if records.isEmpty():
+                raise ValueError(f"{path} has {n_lines} corrupt lines and no JSON record.")
+            quarantine = new_folder(self.spark, f"quarantine-{name}")
+            corrupt.write.parquet(quarantine)
+            self.corrupt_lines.append(corrupt)
+            warnings.warn(CorruptLinesWarning(path, n_lines, quarantine), stacklevel=3)
+        return _as_corpus(records) if name == "blog_posts" else records.select(*fields)
 
     def read(self, name: str) -> DataFrame:
         """The whole table."""
@@ -89,12 +115,9 @@ class Tables:
             return self.spark.read.schema(TABLES[name]).parquet(path)
         if name.endswith("_exports"):
             return exports.read_files(self.spark, path)
-        if name == "blog_posts":
-            return read_json_corpus(self.spark, path)
-        if name == "known_spam":
-            good, _ = exports.split_corrupt(exports.parse_lines(self.lines(name), COMMENT_FIELDS))
-            return good.select(*COMMENT_FIELDS)
-        return read_json_lines(self.spark, path, TABLES[name])
+        if name not in self._parsed:
+            self._parsed[name] = self._read_json(name, path)
+        return self._parsed[name]
 
     def spread(self, name: str) -> DataFrame:
         """The whole table on all cores, for jobs that parse or tokenise every row."""
@@ -125,12 +148,21 @@ class Tables:
         return one_file.repartition(self.spark.sparkContext.defaultParallelism)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream of the files that are, and will be, at its location."""
+        """The table as a stream of the files that are, and will be, at its location.
+
+        JSON files need one record per line, within an array or not. A corrupt line stops the stream.
+        """
         path, is_json = self._locate(name)
 
         def load(reader: DataStreamReader, pattern: str) -> DataFrame:
-            reader = reader.schema(TABLES[name])
-            return reader.json(pattern, mode="FAILFAST") if is_json else reader.parquet(pattern)
+            if not is_json:
+                return reader.schema(TABLES[name]).parquet(pattern)
+            fields = _json_fields(name)
+            lines = exports.parse_record_lines(exports.read_lines(reader, pattern), fields)
+            failure = F.raise_error(F.concat("file_name", F.lit(" has a corrupt line.")))
+            is_good = F.isnull("corrupt_record")
+            checked = [F.when(is_good, F.col(field)).otherwise(failure) for field in fields]
+            return lines.select(*checked).toDF(*fields)
 
         return self._stream(path, files_per_batch, load)
 

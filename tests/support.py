@@ -24,7 +24,6 @@ LARGE_SCALE_PLANS = {
     "spark.blogsieve.broadcastBytes": "0",
     "spark.blogsieve.rowsPerSalt": "3",
     "spark.blogsieve.rowsPerVector": "15",
-    "spark.blogsieve.scoresPerTermPair": "0",
     "spark.blogsieve.shardEntries": "150",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
@@ -110,7 +109,7 @@ def evaluate(spark, expression, values, schema="value string") -> list:
 
 def data_files(folder) -> list[Path]:
     """The files under a result folder that readers do not skip."""
-    return sorted(path for path in Path(folder).rglob("part-*") if path.is_file())
+    return sorted(path for path in Path(folder).rglob("[!._]*") if path.is_file())
 
 
 def read_json_lines(folder) -> list[dict]:
