@@ -76,9 +76,17 @@ def post_corpus(folder: Folder) -> MergeTable:
 
 
 def upsert_posts(corpus: MergeTable, raw_posts: DataFrame) -> None:
-    """Clean a crawl batch and merge it. Old, repeated and replayed rows change nothing."""
+    """Clean a crawl batch and merge it. Old and repeated rows change nothing.
+
+    A batch is known by a fingerprint of its sightings, so replaying one does not even store it.
+    """
+    sighting = F.xxhash64("entry_id", "crawled_at").cast("decimal(38, 0)")
+    n_rows, total = raw_posts.agg(F.count("*"), F.sum(sighting)).first()
+    if not n_rows:
+        return
     cleaned = raw_posts.withColumn("post_content", clean_content("post_content"))
-    corpus.merge(cleaned.withColumn("first_crawled_at", F.col("crawled_at")))
+    fingerprint = f"{n_rows}_{int(total) % 2**64:016x}"
+    corpus.merge(cleaned.withColumn("first_crawled_at", F.col("crawled_at")), fingerprint)
 
 
 def post_corpus_upsert(
@@ -87,7 +95,7 @@ def post_corpus_upsert(
     """Merge crawled posts into the table ``posts``, which later runs can add to.
 
     Reads ``raw_posts`` in ``batches`` equal spans of crawl time and commits each on its own, so
-    the table is usable throughout a long backfill.
+    a stopped backfill goes on where it was. The table stays as it is until all are merged.
     """
     if batches < 1:
         raise ValueError("There must be at least one batch.")
@@ -101,4 +109,4 @@ def post_corpus_upsert(
         for start in range(first, first + span * batches, span):
             bounds = [F.timestamp_micros(F.lit(at)) for at in (start, start + span - 1)]
             upsert_posts(corpus, raw_posts.where(F.col("crawled_at").between(*bounds)))
-    return corpus.read()
+    return corpus.publish()

@@ -1,6 +1,11 @@
-"""A stored table that batches are merged into, made of plain Parquet folders."""
+"""Stored tables that batches are added to, and that anyone can read as plain Parquet.
+
+A batch is there entirely or not at all, and repeating it changes nothing. A table has one writer at
+a time. Whatever is not part of the table has a name that begins with ``_``, which readers skip.
+"""
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,70 +13,106 @@ from pyspark.sql.types import StructType
 
 from blogsieve.sources.folders import Folder
 
-_PART = re.compile(r"batches-(\d+)-(\d+)")
+Transformation = Callable[[DataFrame], DataFrame]
 
+_BATCH = re.compile(r"batch=(\d+)(?:-(\w+))?")
+_COMPACTED = re.compile(r"batches-(\d+)-(\d+)")
+_VERSION_MARK = "_batches-"
 
-def _part_name(first: int, last: int) -> str:
-    return f"batches-{first:09d}-{last:09d}"
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
-class MergeTable:
-    """Upserts that write only the batch, however large the table has grown.
 
-    ``combine`` reduces rows to one per key and must give the same result when it is applied in
-    stages, as "newest wins" does. Each batch is published as a folder of its own, and reading
-    combines them. Every ``fan_in`` folders are combined into one that readers take instead.
-    A batch is there entirely or not at all, and repeating its number changes nothing. A table
-    has one writer at a time.
+class BatchLog:
+    """A table that only grows, with one partition per batch.
+
+    Every ``fan_in`` batches are also copied into one hidden part, reduced by ``combine``, so that
+    ``read`` has to open few files however many batches there were.
     """
 
     def __init__(
         self,
         folder: Folder,
         schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        combine: Transformation = _unchanged,
         fan_in: int = 16,
     ):
         self.folder, self.schema, self.combine, self.fan_in = folder, schema, combine, fan_in
+        self._compacted = folder / "_compacted"
 
-    def _spans(self) -> list[tuple[int, int]]:
-        """The batch ranges of the folders that no larger folder has absorbed, in order."""
-        found = filter(None, map(_PART.fullmatch, self.folder.names()))
-        spans: list[tuple[int, int]] = []
-        for first, negated_last in sorted((int(part[1]), -int(part[2])) for part in found):
-            if not spans or first > spans[-1][1]:
-                spans.append((first, -negated_last))
-        return spans
+    def _batches(self) -> dict[int, re.Match]:
+        found = filter(None, map(_BATCH.fullmatch, self.folder.names()))
+        return {int(batch[1]): batch for batch in found}
 
     def stored_rows(self, first: int = 0, last: float = float("inf")) -> DataFrame:
-        """What a range of batches stored, not yet combined."""
-        paths = [
-            f"{self.folder.path}/{_part_name(*span)}"
-            for span in self._spans()
-            if first <= span[0] and span[1] <= last
-        ]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        """What a range of batches stored, from the fewest parts, and not yet combined."""
+        parts = [(at, at, f"{self.folder.path}/{name[0]}") for at, name in self._batches().items()]
+        for span in filter(None, map(_COMPACTED.fullmatch, self._compacted.names())):
+            parts.append((int(span[1]), int(span[2]), f"{self._compacted.path}/{span[0]}"))
+        paths = []
+        for start, end, path in sorted(parts, key=lambda part: (part[0], -part[1])):
+            if first <= start and end <= last:
+                paths.append(path)
+                first = end + 1
+        reader = self.folder.spark.read.schema(self.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
-        """The current table."""
+        """The combined rows of all batches."""
         return self.combine(self.stored_rows())
 
     def has(self, number: int) -> bool:
         """Whether the batch with this number has been merged."""
-        return any(first <= number <= last for first, last in self._spans())
-
-    def _publish(self, first: int, last: int, rows: DataFrame) -> None:
-        name = _part_name(first, last)
-        self.folder.publish(name, lambda pending: self.combine(rows).write.parquet(pending.path))
-
-    def merge(self, batch: DataFrame, number: int | None = None) -> None:
-        """Merge the batch with this number, by default the next one."""
-        if number is None:
-            number = max((last + 1 for _, last in self._spans()), default=0)
-        if not self.has(number):
-            self._publish(number, number, batch)
+        return number in self._batches()
+
+    def _store(self, folder: Folder, name: str, rows: DataFrame) -> None:
+        folder.publish(name, lambda pending: self.combine(rows).write.parquet(pending.path))
+
+    def merge(self, batch: DataFrame, identity: int | str) -> None:
+        """Add a batch, unless its identity is known: a number from 0, or a word that names it."""
+        if isinstance(identity, int):
+            number, name = identity, f"batch={identity}"
+        else:
+            batches = self._batches()
+            numbers = {found[2]: number for number, found in batches.items()}
+            number = numbers.get(identity, max(batches, default=-1) + 1)
+            name = f"batch={number}-{identity}"
+        self._store(self.folder, name, batch)
         length = self.fan_in
         while (number + 1) % length == 0:
             first = number + 1 - length
-            self._publish(first, number, self.stored_rows(first, number))
+            self._store(self._compacted, f"batches-{first}-{number}", self.stored_rows(first, number))
             length *= self.fan_in
+
+
+class MergeTable(BatchLog):
+    """A table with one row per key, whose upserts write only the batch, to a hidden log.
+
+    ``combine`` reduces rows to one per key and must give the same result when it is applied in
+    stages, as "newest wins" does. Readers see the merged batches once ``publish`` has run.
+    """
+
+    def __init__(
+        self, folder: Folder, schema: StructType | str, combine: Transformation, fan_in: int = 16
+    ):
+        super().__init__(folder.parent / "_log" / folder.name, schema, combine, fan_in)
+        self._published = folder
+
+    def publish(self, view: Transformation = _unchanged) -> DataFrame:
+        """Store the current rows, as ``view`` presents them, in the table's folder, and read them.
+
+        This rewrites the table, so do it once per run. The version before it moves into the log.
+        """
+        table, rows = self._published, view(self.read())
+        version, stored = f"{_VERSION_MARK}{len(self._batches())}", table.names()
+        if version not in stored:
+            if stored and not any(name.startswith(_VERSION_MARK) for name in stored):
+                raise FileExistsError(f"{table.path} holds other data; choose a new output folder.")
+            pending = self.folder / f"_pending-{uuid.uuid4().hex}"
+            rows.write.parquet(pending.path)
+            (pending / version).touch()
+            if table.exists():
+                table.move_to(self.folder / f"_superseded-{uuid.uuid4().hex}")
+            pending.move_to(table)
+        return table.spark.read.schema(rows.schema).parquet(table.path)

@@ -3,4 +3,5 @@
 A job takes in all files that its ``output`` folder has not seen yet, in batches of
 ``files_per_batch``, and returns the stored table. Running it again with the same output resumes
 where it stopped, whether it finished or failed, and counts every input row exactly once.
+Each table is a subfolder of the output that reads as plain Parquet.
 """

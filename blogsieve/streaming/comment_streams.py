@@ -1,8 +1,8 @@
 """Streaming jobs over comments. None has a watermark, so a row counts however late it comes."""
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogsieve.functions.columns import digest
@@ -19,16 +19,10 @@ from blogsieve.plans.exports import exported_comments
 from blogsieve.plans.spam import comment_groups
 from blogsieve.schemas import COMMENT_FIELDS
 from blogsieve.sources.exports import parse_lines, rejection_reason
-from blogsieve.sources.merge_table import MergeTable
+from blogsieve.sources.merge_table import BatchLog, MergeTable
 from blogsieve.sources.sinks import Output, load_model
 from blogsieve.sources.tables import Inputs, Tables
-from blogsieve.streaming.runner import (
-    FILES_PER_BATCH,
-    catch_up,
-    for_each_batch,
-    keep_current,
-    merge_changes,
-)
+from blogsieve.streaming.runner import FILES_PER_BATCH, catch_up, for_each_batch, keep_current
 
 _TEXT_AND_AUTHOR = ["comment_content", "author"]
 _MICROS_PER_HOUR = 3_600_000_000
@@ -63,42 +57,24 @@ def stream_comment_ingest(
     return stored.where("outcome = 'accepted'").drop("line", "outcome")
 
 
-def _running_repeats(comments: DataFrame) -> DataFrame:
-    """The changed totals of groups, and a row with ``n_comments`` 1 for each id new to its group.
-
-    A stream cannot count distinct values, and ``dropDuplicates`` would send all copies of a
-    comment to one task. So one aggregation, which combines rows before its shuffle, keeps a
-    counter per group and one per comment. A comment is new if no earlier batch has touched it.
-    """
-    rows = comments.where("comment_content IS NOT NULL").withColumn(
-        "group_key", digest(*_TEXT_AND_AUTHOR)
-    )
-    per_group = rows.select("group_key", *_TEXT_AND_AUTHOR, "crawled_at")
-    # In a stream the current time is that of the batch, also when the batch is replayed.
-    per_comment = rows.select("group_key", "comment_id", F.current_timestamp().alias("batch_time"))
-    return (
-        per_group.unionByName(per_comment, allowMissingColumns=True)
-        .groupBy("group_key", *_TEXT_AND_AUTHOR, "comment_id")
-        .agg(
-            F.count_if(F.isnull("batch_time")).alias("repeats"),
-            (F.min("batch_time") == F.max("batch_time")).cast("long").alias("n_comments"),
-            F.min("crawled_at").alias("first_crawled_at"),
-            F.max("crawled_at").alias("last_crawled_at"),
-        )
-        .where("repeats > 1 OR n_comments = 1")
-        .drop("comment_id")
-    )
-
-
-def _add_repeats(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("group_key").agg(
-        *[F.max(name).alias(name) for name in (*_TEXT_AND_AUTHOR, "repeats")],
-        F.sum("n_comments").alias("n_comments"),
+def _add_sightings(sightings: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    return sightings.groupBy(*keys).agg(
+        F.sum("repeats").alias("repeats"),
+        *more,
         F.min("first_crawled_at").alias("first_crawled_at"),
         F.max("last_crawled_at").alias("last_crawled_at"),
     )
 
 
+def _per_comment(sightings: DataFrame) -> DataFrame:
+    return _add_sightings(sightings, [*_TEXT_AND_AUTHOR, "comment_id"])
+
+
+def _repeated_texts(comments: DataFrame) -> DataFrame:
+    n_comments = F.count("comment_id").alias("n_comments")
+    return _add_sightings(comments, _TEXT_AND_AUTHOR, n_comments).where("repeats > 1")
+
+
 def stream_comment_repeats(
     spark: SparkSession,
     inputs: Inputs,
@@ -109,13 +85,21 @@ def stream_comment_repeats(
     """Keep the table ``repeats`` of the texts that an author has in ``blog_comments`` repeatedly.
 
     ``repeats`` counts all deliveries and ``n_comments`` only those with different comment ids.
+    Each batch adds its counts per comment id to the table's log, so the stream holds no state.
     """
     tables = Tables(spark, inputs)
     folder = Output(tables, output, "stream_comment_repeats").folder
-    changes = _running_repeats(tables.stream("blog_comments", files_per_batch))
-    table = MergeTable(folder / "repeats", changes.schema, _add_repeats)
-    for_each_batch(changes, folder, partial(merge_changes, table))
-    return table.read().where("repeats > 1").drop("group_key")
+    comments = tables.stream("blog_comments", files_per_batch).where("comment_content IS NOT NULL")
+    sightings = comments.selectExpr(
+        *_TEXT_AND_AUTHOR,
+        "comment_id",
+        "1L AS repeats",
+        "crawled_at AS first_crawled_at",
+        "crawled_at AS last_crawled_at",
+    )
+    table = MergeTable(folder / "repeats", sightings.schema, _per_comment)
+    for_each_batch(sightings, folder, table.merge)
+    return table.publish(_repeated_texts)
 
 
 def stream_spam_alerts(
@@ -187,11 +171,11 @@ def stream_daily_comment_signals(
         return rows.groupBy("blog_id", "published_day").agg(*sums)
 
     days = MergeTable(folder / "daily_signals", measure(stream).schema, add_up)
-    quarantine = MergeTable(folder / "quarantine", stream.schema)
+    quarantine = BatchLog(folder / "quarantine", stream.schema)
 
     def store(comments: DataFrame, number: int) -> None:
         quarantine.merge(comments.where(published.isNull()), number)
         days.merge(measure(comments), number)
 
     for_each_batch(stream, folder, store)
-    return days.read()
+    return days.publish()

@@ -14,7 +14,7 @@ from blogsieve.plans.text import TEXT_FIELDS, post_documents, raw_post_keywords
 from blogsieve.schemas import POST_FIELDS
 from blogsieve.session import materialize
 from blogsieve.sources.folders import Folder
-from blogsieve.sources.merge_table import MergeTable
+from blogsieve.sources.merge_table import BatchLog, MergeTable
 from blogsieve.sources.sinks import Output
 from blogsieve.sources.tables import Inputs, Tables
 from blogsieve.streaming.runner import FILES_PER_BATCH, for_each_batch
@@ -38,7 +38,7 @@ def stream_feeds_to_corpus(
     stream = stream.withColumn("reason", reason)
     columns = ["entry_tag", *POST_FIELDS, "fetch_id", "fetched_at", "pos"]
     posts = MergeTable(folder / "posts", stream.select(*columns).schema, latest_entries)
-    quarantine = MergeTable(folder / "quarantine", stream.schema)
+    quarantine = BatchLog(folder / "quarantine", stream.schema)
 
     def store(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
@@ -46,7 +46,7 @@ def stream_feeds_to_corpus(
         posts.merge(batch.where("reason IS NULL").select(*columns), number)
 
     for_each_batch(stream, folder, store)
-    return posts.read().drop("pos")
+    return posts.publish(lambda rows: rows.drop("pos"))
 
 
 def _add_term_counts(counts: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def stream_document_frequency(
 
     stream = tables.stream("blog_posts", files_per_batch).select("crawled_at", *TEXT_FIELDS)
     for_each_batch(stream, folder, store)
-    idf = tfidf.idf(post_count.read().first().n_posts)
-    return term_counts.read().select("term", "df", "cf", idf.alias("idf"), "first_crawled_at")
+    idf = tfidf.idf(post_count.publish().first().n_posts)
+    return term_counts.publish().select("term", "df", "cf", idf.alias("idf"), "first_crawled_at")
 
 
 def stream_nearest_post(
@@ -116,14 +116,18 @@ def stream_nearest_post(
     corpus_terms = spark.read.parquet((corpus / "terms").path)
     index = VectorIndex.build(spark.read.parquet((corpus / "vectors").path))
     schema = "entry_id bigint, crawled_at timestamp, post_id bigint, cosine double"
-    matches = MergeTable(folder / "matches", schema)
+    matches = BatchLog(folder / "matches", schema)
     sighting, terms = ["entry_id", "crawled_at"], raw_post_keywords(tables)
 
     def store(batch: DataFrame, number: int) -> None:
         if matches.has(number):
             return
+        # Only matches from the batch's own span of time can repeat, so older files are skipped.
+        span = batch.agg(*[F.unix_micros(end("crawled_at")) for end in (F.min, F.max)]).first()
+        bounds = [F.timestamp_micros(F.lit(micros).cast("long")) for micros in span]
+        known = matches.read().where(F.col("crawled_at").between(*bounds))
         # Within a batch, unlike in stream state, copies are dropped before they are shuffled.
-        unseen = batch.dropDuplicates(sighting).join(matches.stored_rows(), sighting, "left_anti")
+        unseen = batch.dropDuplicates(sighting).join(known, sighting, "left_anti")
         documents = unseen.select(F.struct(*sighting).alias("sighting"), terms)
         new = DistinctVectors.of(WeightedCorpus.against(documents, "sighting", corpus_terms))
         nearest = new.to_documents(rank_matches(index.best(new.nonzero, 1, mask), 1), "left")

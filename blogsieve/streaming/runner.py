@@ -50,24 +50,19 @@ def for_each_batch(
     catch_up(stream.writeStream.outputMode("update").foreachBatch(store), folder)
 
 
-def merge_changes(table: MergeTable, changed: DataFrame, number: int) -> None:
-    """Merge one batch of a streaming aggregation into a table."""
-    if table.has(number):
-        # The rows are stored already, but only running the batch brings the state up to date.
-        changed.write.format("noop").mode("append").save()
-    table.merge(changed, number)
-
-
 def keep_current(totals: DataFrame, keys: Sequence[str], folder: Folder, name: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into the table ``name``, and read it."""
 
     def numbered(rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn("batch", F.lit(number).cast("long"))
+        return rows.withColumn("version", F.lit(number).cast("long"))
 
     def store(changed: DataFrame, number: int) -> None:
-        merge_changes(table, numbered(changed, number), number)
+        if table.has(number):
+            # The rows are stored already, but only running the batch brings the state up to date.
+            changed.write.format("noop").mode("append").save()
+        table.merge(numbered(changed, number), number)
 
     schema = numbered(totals, 0).schema
-    table = MergeTable(folder / name, schema, lambda rows: latest_per_key(rows, keys, ["batch"]))
+    table = MergeTable(folder / name, schema, lambda rows: latest_per_key(rows, keys, ["version"]))
     for_each_batch(totals, folder, store)
-    return table.read().drop("batch")
+    return table.publish(lambda rows: rows.drop("version"))

@@ -7,7 +7,7 @@ import pytest
 from blogsieve.jobs import JOBS
 from blogsieve.plans import exports_sql
 from blogsieve.plans.shared_sql import utc_instant
-from blogsieve.sources.merge_table import MergeTable
+from blogsieve.sources.merge_table import BatchLog
 from blogsieve.sources.tables import table_locations
 from blogsieve.streaming import comment_streams, comment_streams_sql, post_streams
 from tests import awkward
@@ -24,6 +24,14 @@ STREAMED_TABLES = {
     "stream_nearest_post": "raw_posts",
 }
 
+STORED_TABLES = {
+    "stream_comment_repeats": "repeats",
+    "stream_spam_alerts": "alerts",
+    "stream_daily_comment_signals": "daily_signals",
+    "stream_feeds_to_corpus": "posts",
+    "stream_nearest_post": "matches",
+}
+
 
 def final_table(tables, name: str) -> list[dict]:
     if name != "stream_feeds_to_corpus":
@@ -45,7 +53,7 @@ def test_batches_and_restarts_change_nothing(
             write_rows(tmp_path / "arrivals" / f"{part}.parquet", table, rows[part::3])
         return JOBS[name](spark, inputs, str(tmp_path / "out"), files_per_batch=1)
 
-    def merge_then_crash(*arguments, merge=MergeTable.merge):
+    def merge_then_crash(*arguments, merge=BatchLog.merge):
         merge(*arguments)
         raise InterruptedError("crashed")
 
@@ -55,12 +63,15 @@ def test_batches_and_restarts_change_nothing(
     else:
         # The batch is in one stored table, but the stream has not recorded it as done.
         with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed"):
-            patch.setattr(MergeTable, "merge", merge_then_crash)
+            patch.setattr(BatchLog, "merge", merge_then_crash)
             deliver_and_run(1)
 
     expected = final_table(awkward_tables, name)
     assert_same_rows(deliver_and_run(2), expected)
     assert_same_rows(deliver_and_run(), expected)
+    if name in STORED_TABLES:
+        stored = spark.read.parquet(str(tmp_path / "out" / STORED_TABLES[name]))
+        assert_same_rows(stored.drop("batch"), expected)
 
 
 def test_feed_stream_quarantines_what_it_cannot_use(spark, tables, tmp_path):
@@ -69,7 +80,7 @@ def test_feed_stream_quarantines_what_it_cannot_use(spark, tables, tmp_path):
     responses = read_rows(tables, "post_feeds")
     expected = [row | {"pos": None} for row in responses if plain_feeds.parse(row) is None]
     expected += [post for post in plain_feeds.posts(responses) if not post["entry_tag"]]
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/batches-*").where("reason IS NOT NULL")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").where("reason IS NOT NULL")
     assert_same_rows(quarantine.select("fetch_id", "pos"), pick(expected, "fetch_id", "pos"))
 
 
@@ -78,7 +89,7 @@ def test_undated_comments_are_quarantined(spark, awkward_tables, tmp_path):
     expected = query(
         awkward_tables, f"FROM blog_comments WHERE {utc_instant('published_date')} IS NULL"
     )
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine/batches-*"), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("batch"), expected)
 
 
 def test_ingest_of_crawler_files_quarantines_lines_with_their_reason(
@@ -99,8 +110,18 @@ def test_ingest_of_crawler_files_quarantines_lines_with_their_reason(
     assert_same_rows(rejected.select("line", "outcome"), query(awkward_tables, expected))
 
 
+def test_a_stream_reads_crawler_arrays_and_stops_at_a_corrupt_line(spark, tmp_path):
+    inputs, record = {"blog_comments": f"json:{tmp_path}"}, '{"comment_id": 1, "comment_content": "hi"}'
+    (tmp_path / "a.json").write_text(f"[\n{record},\n{record}\n]")
+    (row,) = comment_streams.stream_comment_repeats(spark, inputs).collect()
+    assert (row.repeats, row.n_comments) == (2, 1)
+    (tmp_path / "b.json").write_text(record[:-1])
+    with pytest.raises(Exception, match="b.json has a corrupt line"):
+        comment_streams.stream_comment_repeats(spark, inputs)
+
+
 def test_streams_leave_the_session_as_they_found_it(spark, awkward_tables):
     before = spark.conf.getAll
-    comment_streams.stream_comment_repeats(spark, awkward_tables)
+    comment_streams.stream_spam_alerts(spark, awkward_tables)
     assert spark.conf.getAll == before
     assert not spark.streams.active
