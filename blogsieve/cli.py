@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import types
 import typing
 from collections.abc import Callable, Sequence
 
@@ -30,13 +31,15 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             typing.get_origin(parameter.annotation),
             typing.get_args(parameter.annotation),
         )
+        if container is types.UnionType:
+            container = None
         shown = " ".join(map(str, parameter.default)) if container else parameter.default
         parser.add_argument(
             "--" + name.replace("_", "-"),
-            type=items[0] if container else parameter.annotation,
+            type=items[0] if items else parameter.annotation,
             nargs=(len(items) if container is tuple else "*") if container else None,
             default=parameter.default,
-            help=f"default: {shown if shown != '' else 'none'}",
+            help=f"default: {'none' if shown in ('', None) else shown}",
         )
 
 

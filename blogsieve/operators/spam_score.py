@@ -43,6 +43,9 @@ FORMULAS = {
 }
 SPAM_QUANTILE = 0.98
 
+# The score limit of jobs that don't take theirs from the data.
+FIXED_SPAM_LIMIT = 0.006015550886152264
+
 
 def unite_comments(crawled: DataFrame, known_spam: DataFrame) -> DataFrame:
     """All rows of both sources that have content, with ``is_known`` telling which is which."""
@@ -82,30 +85,39 @@ def feature_profile(groups: DataFrame, *also_by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Calibration:
-    """The feature ranges and the score limit, which are all that scoring a group needs."""
+    """The feature ranges, the score limit and its formula: all that scoring a group needs."""
 
     ranges: dict[str, FeatureRange]
     limit: float | None = None
+    formula: str = "weighted"
+
+    def __post_init__(self):
+        if self.formula not in FORMULAS:
+            raise ValueError(f"Unknown formula {self.formula!r}; choose from {list(FORMULAS)}.")
 
     @classmethod
-    def with_limit(cls, profile: DataFrame, limit: float | None = None) -> "Calibration":
+    def with_limit(
+        cls, profile: DataFrame, limit: float | None = None, formula: str = "weighted"
+    ) -> "Calibration":
         """Ranges from a profile, with a limit that is fixed beforehand or not needed."""
-        return cls(feature_ranges(profile, FEATURES, "n_groups"), limit)
+        return cls(feature_ranges(profile, FEATURES, "n_groups"), limit, formula)
 
     @classmethod
-    def fit(cls, profile: DataFrame, quantile: float = SPAM_QUANTILE) -> "Calibration":
+    def fit(
+        cls, profile: DataFrame, quantile: float = SPAM_QUANTILE, formula: str = "weighted"
+    ) -> "Calibration":
         """Ranges from a profile, with the limit at an exact quantile of its scores."""
-        scales = cls.with_limit(profile)
+        scales = cls.with_limit(profile, formula=formula)
         (limit,) = exact_quantiles(profile, scales.spam_factor(), [quantile], "n_groups")
-        return cls(scales.ranges, limit)
+        return cls(scales.ranges, limit, formula)
 
     def scaled(self, feature: str) -> Column:
         """The feature's place in its range."""
         return self.ranges[feature].min_max_scale(feature)
 
-    def spam_factor(self, formula: str = "weighted") -> Column:
-        """The weighted mean of the scaled features."""
-        weights = FORMULAS[formula]
+    def spam_factor(self, formula: str | None = None) -> Column:
+        """The weighted mean of the scaled features, by default by the calibration's formula."""
+        weights = FORMULAS[formula or self.formula]
         terms = [self.scaled(feature) * weight for feature, weight in weights.items()]
         return sum(terms[1:], terms[0]) / sum(weights.values())
 
@@ -127,19 +139,27 @@ class Calibration:
     def to_dict(self) -> dict:
         """Plain values for saving as JSON."""
         ranges = {feature: stats._asdict() for feature, stats in self.ranges.items()}
-        return {"ranges": ranges, "limit": self.limit}
+        return {"ranges": ranges, "limit": self.limit, "formula": self.formula}
 
     @classmethod
     def from_dict(cls, saved: dict) -> "Calibration":
         """The inverse of ``to_dict``."""
         ranges = {feature: FeatureRange(**stats) for feature, stats in saved["ranges"].items()}
-        return cls(ranges, saved["limit"])
+        return cls(**saved | {"ranges": ranges})
 
 
-def score_groups(groups: DataFrame, quantile: float = SPAM_QUANTILE) -> DataFrame:
-    """Score groups against their own ranges and quantile, measuring every text only once."""
+def score_groups(
+    groups: DataFrame,
+    quantile: float = SPAM_QUANTILE,
+    limit: float | None = None,
+    formula: str = "weighted",
+) -> DataFrame:
+    """Score groups against their own ranges, and a fixed ``limit`` or else their own quantile."""
     groups = materialize(groups)
-    return Calibration.fit(feature_profile(groups), quantile).score(groups)
+    profile = feature_profile(groups)
+    if limit is None:
+        return Calibration.fit(profile, quantile, formula).score(groups)
+    return Calibration.with_limit(profile, limit, formula).score(groups)
 
 
 def top_spam(scored: DataFrame, n: int = 20) -> DataFrame:

@@ -5,16 +5,20 @@ Unless stated otherwise they read ``blog_comments`` and ``known_spam``, and give
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blogsieve.functions.columns import digest
 from blogsieve.functions.spam_signals import AUTHOR_BLACKLIST, BLACKLIST
 from blogsieve.operators.blacklist import most_frequent_words
 from blogsieve.operators.crawl import archive_comments
 from blogsieve.operators.quantiles import exact_quantiles
+from blogsieve.operators.skew import join_lookup
 from blogsieve.operators.spam_score import (
     FEATURES,
+    FIXED_SPAM_LIMIT,
     FORMULAS,
     GROUP_KEY,
     SCALED_FEATURES,
@@ -28,9 +32,11 @@ from blogsieve.operators.spam_score import (
     unite_comments,
 )
 from blogsieve.plans.exports import exported_comments
+from blogsieve.schemas import COMMENT_FIELDS
 from blogsieve.session import materialize, small_table
+from blogsieve.sources.exports import rejection_reason, salvage_records
 from blogsieve.sources.feeds import entries, extract_comments
-from blogsieve.sources.sinks import Output
+from blogsieve.sources.sinks import Output, write_json_lines
 from blogsieve.sources.tables import Inputs, Tables
 
 PERCENTILES = (50, 75, 90, 95, 98, 99)
@@ -68,11 +74,17 @@ def spam_score_comments(
     blacklist: Sequence[str] = BLACKLIST,
     author_blacklist: Sequence[str] = AUTHOR_BLACKLIST,
     quantile: float = SPAM_QUANTILE,
+    limit: float | None = None,
+    formula: str = "weighted",
 ) -> DataFrame:
-    """Score every group, and flag those at or above a quantile of all scores."""
+    """Score every group, and flag those at or above a quantile of all scores.
+
+    A fixed ``limit`` takes the place of the quantile. The ``weighted`` formula counts blacklisted
+    words double, and ``mean`` counts all three features alike.
+    """
     comments = all_comments(Tables(spark, inputs))
     groups = group_features(comments, GROUP_KEY, blacklist, author_blacklist)
-    return score_groups(groups, quantile).select(
+    return score_groups(groups, quantile, limit, formula).select(
         *GROUP_KEY, "is_anonymous", *SCALED_FEATURES.values(), "spam_factor", "spam"
     )
 
@@ -97,6 +109,47 @@ def spam_report_from_exports(
     return top_spam(scored.select(*_VERDICT), n)
 
 
+def filter_comment_exports(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    limit: float = FIXED_SPAM_LIMIT,
+    formula: str = "weighted",
+) -> DataFrame:
+    """Hold back the comments in the crawler's files that reach a fixed score by ``formula``.
+
+    Reads ``comment_exports``, salvaging damaged files, and ``known_spam``, which only widens the
+    ranges. Writes JSON Lines to ``kept`` and ``held_back``, and corrupt lines and records without
+    content to ``quarantine``. Returns all records; those without content have no scores.
+    """
+    tables = Tables(spark, inputs)
+    out = Output(tables, output, "filter_comment_exports", limit=limit, formula=formula)
+    rows = salvage_records(tables.spread("comment_exports"), COMMENT_FIELDS)
+    rows = materialize(rows.withColumn("reason", rejection_reason(required="comment_content")))
+    records = rows.where("corrupt_record IS NULL").drop("corrupt_record", "reason")
+
+    group_key = digest("comment_content", "author").alias("group_key")
+    groups = materialize(comment_groups(tables, records).select(group_key, "is_known", *FEATURES))
+    calibration = Calibration.with_limit(feature_profile(groups), limit, formula)
+    scores = groups.where("NOT is_known").select(
+        "group_key",
+        calibration.spam_factor("weighted").alias("spam_factor"),
+        calibration.spam_factor("mean").alias("mean_factor"),
+        (calibration.spam_factor() >= limit).alias("spam"),
+    )
+    keyed, place = records.select("*", group_key), ["file_name", "pos"]
+    scored = join_lookup(keyed, scores, ["group_key"], "left", spread_by=place)
+    scored = materialize(scored.drop("group_key"))
+
+    unread = [lines.withColumn("reason", F.lit("corrupt_spam_line")) for lines in tables.corrupt_lines]
+    rejected = rows.where("reason IS NOT NULL")
+    out.write("quarantine", reduce(lambda a, b: a.unionByName(b, True), unread, rejected))
+    out.write("kept", scored.where("NOT spam"), write_json_lines)
+    out.write("held_back", scored.where("spam"), write_json_lines)
+    return scored
+
+
 def crawled_comment_spam_scores(
     spark: SparkSession,
     inputs: Inputs,
@@ -111,7 +164,7 @@ def crawled_comment_spam_scores(
     """
     tables = Tables(spark, inputs)
     in_feeds = entries(extract_comments(tables.spread("comment_feeds")))
-    on_pages = archive_comments(tables.read("site_pages"), tables.read("site_rules"))
+    on_pages = archive_comments(tables.spread("site_pages"), tables.read("site_rules"))
     crawled = in_feeds.select("comment_content", "author").unionByName(
         on_pages.selectExpr("post_comment_content AS comment_content"), allowMissingColumns=True
     )

@@ -21,6 +21,7 @@ from blogsieve.operators.classification import (
 from blogsieve.operators.linear import LEARNING_RATE, LeastSquares, linear_predict
 from blogsieve.operators.spam_score import (
     FEATURES,
+    FIXED_SPAM_LIMIT,
     GROUP_KEY,
     SCALED_FEATURES,
     SPAM_QUANTILE,
@@ -38,8 +39,7 @@ from blogsieve.sources.tables import Inputs, Tables
 LINEAR_FEATURES = ("repeats_scaled", "blacklist_scaled", "links_scaled")
 LOGISTIC_FEATURES = tuple(SCALED_FEATURES.values())
 
-# The fixed score limit and step count for fitting known spam on its own.
-KNOWN_SPAM_LIMIT = 0.006015550886152264
+# The step count for fitting known spam on its own.
 KNOWN_SPAM_STEPS = 163
 
 SPLIT_SEED = 42
@@ -114,7 +114,7 @@ def known_spam_linear_descent(
     spark: SparkSession,
     inputs: Inputs,
     *,
-    limit: float = KNOWN_SPAM_LIMIT,
+    limit: float = FIXED_SPAM_LIMIT,
     learning_rate: float = LEARNING_RATE,
     steps: int = KNOWN_SPAM_STEPS,
 ) -> DataFrame:

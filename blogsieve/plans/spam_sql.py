@@ -1,7 +1,8 @@
 """DuckDB statements of what the spam scoring jobs return."""
 
 from blogsieve.functions.spam_signals import BLACKLIST
-from blogsieve.plans.exports_sql import LOAD_COMMENT_LINES
+from blogsieve.operators.spam_score import FIXED_SPAM_LIMIT
+from blogsieve.plans.exports_sql import LOAD_COMMENT_LINES, salvaged
 from blogsieve.plans.shared_sql import words
 
 BUILT_IN_BLACKLIST = str(list(BLACKLIST))
@@ -72,6 +73,21 @@ TOP_SPAM_COMMENTS = _top_twenty(features())
 
 SPAM_REPORT_FROM_EXPORTS = _top_twenty(features(f"({LOAD_COMMENT_LINES})"))
 
+FILTER_COMMENT_EXPORTS = f"""
+WITH comments AS (
+    SELECT file_name, pos, record ->> 'comment_content' AS comment_content,
+           record ->> 'published_date' AS published_date, record ->> 'author' AS author
+    FROM {salvaged("comment_exports")}
+)
+SELECT comments.*, spam_factor,
+       (links_scaled + repeats_scaled + blacklist_scaled) / 3 AS mean_factor,
+       spam_factor >= {FIXED_SPAM_LIMIT} AS spam
+FROM comments
+LEFT JOIN (FROM {scored(features("comments"))} WHERE NOT is_known) scores
+    ON scores.comment_content = comments.comment_content
+   AND scores.author IS NOT DISTINCT FROM comments.author
+"""
+
 MOST_FREQUENT_SPAM_WORDS = f"""
 SELECT term, row_number() OVER (ORDER BY count(*) DESC, term)::INTEGER AS term_rank, count(*) AS n
 FROM (SELECT unnest({words("comment_content")}) AS term FROM known_spam)

@@ -10,8 +10,8 @@ from blogsieve.operators.ranking import latest_per_key
 from blogsieve.plans import exports, exports_sql, feeds, posts, posts_sql, similarity, spam, text
 from blogsieve.session import materialize, shared_folder, small_table
 from blogsieve.sources.folders import Folder
-from blogsieve.sources.merge_table import MergeTable
-from blogsieve.sources.tables import Tables, read_json_lines, table_locations
+from blogsieve.sources.merge_table import BatchLog, MergeTable
+from blogsieve.sources.tables import CorruptLinesWarning, Tables, read_json_lines, table_locations
 from tests import awkward, support
 from tests.support import as_dicts, assert_same_rows, data_files, pick, query, write_tables
 
@@ -45,18 +45,13 @@ def test_crawler_files_read_like_their_stored_copies(spark, awkward_tables, tmp_
 
 @pytest.mark.parametrize("stored_as", ["files", "table"])
 def test_tidy_writes_one_array_per_readable_file(spark, awkward_tables, tmp_path, stored_as):
+    inputs = awkward_tables
     if stored_as == "files":
         inputs = {"post_exports": as_files(tmp_path / "in", awkward.post_exports())}
-        result = exports.tidy_post_exports(spark, inputs, str(tmp_path))
-        written = [
-            (unquote(path.parent.name.removeprefix("file_name=")), path.read_text("utf-8"))
-            for path in data_files(tmp_path / "posts")
-        ]
-    else:
-        result = exports.tidy_post_exports(spark, awkward_tables, str(tmp_path))
-        written = spark.read.parquet(str(tmp_path / "posts")).collect()
-        next_step = exports.exports_to_json_lines(spark, {"post_exports": tmp_path / "posts"})
-        assert_same_rows(next_step, as_dicts(result))
+    result = exports.tidy_post_exports(spark, inputs, str(tmp_path))
+    written = [(unquote(path.name), path.read_text("utf-8")) for path in data_files(tmp_path / "posts")]
+    next_step = exports.exports_to_json_lines(spark, {"post_exports": f"json:{tmp_path}/posts"})
+    assert_same_rows(next_step.drop("file_name"), as_dicts(result.drop("file_name")))
     records = [post | {"file_name": name} for name, body in written for post in json.loads(body)]
     assert_same_rows(result, records)
 
@@ -68,6 +63,83 @@ def test_tidy_writes_one_array_per_readable_file(spark, awkward_tables, tmp_path
     assert_same_rows(set_aside, pick(others, "file_name", "body"))
 
 
+@pytest.mark.parametrize("pattern", ["", "/*/*.json"])
+def test_files_with_equal_base_names_stay_apart(spark, tmp_path, pattern):
+    for blog in "ab":
+        (tmp_path / "in" / blog).mkdir(parents=True)
+        (tmp_path / "in" / blog / "results.json").write_text(json.dumps([{"id": blog}]))
+    exports.tidy_post_exports(spark, {"post_exports": f"json:{tmp_path}/in{pattern}"}, str(tmp_path))
+    for blog in "ab":
+        (post,) = json.loads((tmp_path / "posts" / blog / "results.json").read_text())
+        assert post["id"] == blog
+
+
+def test_file_names_cannot_leave_the_output_folder(spark, tmp_path):
+    names = ["../up.json", "/root.json", "_hidden.json", "%5Fhidden.json"]
+    tables = write_tables(tmp_path / "in", post_exports=[{"file_name": n, "body": "[]"} for n in names])
+    exports.tidy_post_exports(spark, tables, str(tmp_path / "out"))
+    assert [path.read_text() for path in data_files(tmp_path / "out" / "posts")] == ["[]"] * 4
+
+
+def test_crawler_arrays_serve_as_comments_and_known_spam(spark, awkward_tables, tmp_path):
+    comments = pick(awkward.blog_comments(), "comment_content", "published_date", "author")
+    one_per_line = "[\n" + ",\n".join(map(json.dumps, comments[3:])) + "\n]"
+    bodies = {"a.json": one_per_line, "b.json": json.dumps(comments[:3]), "c.json": "[]"}
+    indented = [{"file_name": "spam.json", "body": json.dumps(awkward.known_spam(), indent=2)}]
+    files = {
+        "blog_comments": as_files(
+            tmp_path / "comments", [{"file_name": name, "body": bodies[name]} for name in bodies]
+        ),
+        "known_spam": as_files(tmp_path / "spam", indented) + "/spam.json",
+    }
+    expected = as_dicts(spam.spam_score_comments(spark, awkward_tables))
+    assert_same_rows(spam.spam_score_comments(spark, files), expected)
+
+
+def test_a_torn_corpus_line_is_set_aside_and_given_ids_stay(spark, tmp_path):
+    # The third line is deliberately cut off.
+    lines = ['{"post_id": 700}', '{"title": "a"}', '{"title": "to', '{"post_id": 900}', '{"title": "b"}']
+    (tmp_path / "posts.json").write_text("\n".join(lines))
+    with pytest.warns(CorruptLinesWarning, match="1 corrupt lines") as caught:
+        corpus = Tables(spark, {"blog_posts": f"json:{tmp_path}"}).read("blog_posts")
+    found = sorted(corpus.select("post_id", "title").collect())
+    assert found == [(700, None), (900, None), (901, "a"), (902, "b")]
+    quarantine = caught.pop(CorruptLinesWarning).message.quarantine
+    assert spark.read.parquet(quarantine).collect() == [("posts.json", lines[2])]
+
+
+def test_json_without_any_record_is_refused(spark, tmp_path):
+    (tmp_path / "spam.json").write_text(json.dumps(awkward.known_spam(), indent=2)[:-1])
+    with pytest.raises(ValueError, match="no JSON record"):
+        Tables(spark, {"known_spam": f"json:{tmp_path}"}).read("known_spam")
+
+
+def test_filtered_comments_are_each_written_once(spark, tmp_path):
+    # The second file is deliberately cut off.
+    bodies = {
+        "a": json.dumps([{"comment_content": "http x"}, {"author": "Ann"}], indent=1),
+        "b": '[\n{"comment_content": "hello"},\n{"comment_content": "cash"},\n{"comm',
+    }
+    rows = [{"file_name": name, "body": body} for name, body in bodies.items()]
+    tables = write_tables(tmp_path / "in", comment_exports=rows)
+    for formula, held_back in [("weighted", ["cash"]), ("mean", ["cash", "http x"])]:
+        out = tmp_path / formula
+        result = spam.filter_comment_exports(spark, tables, str(out), limit=0.3, formula=formula)
+        held, kept = (
+            sorted(row["comment_content"] for row in support.read_json_lines(out / name))
+            for name in ("held_back", "kept")
+        )
+        assert held == held_back and sorted(held + kept) == ["cash", "hello", "http x"]
+    assert sorted(result.select("file_name", "pos", "spam_factor").collect()) == [
+        ("a", 0, 0.25),
+        ("a", 1, None),
+        ("b", 0, 0.0),
+        ("b", 1, 0.5),
+    ]
+    reasons = sorted(row.reason for row in spark.read.parquet(str(out / "quarantine")).collect())
+    assert reasons == ["corrupt_line", "corrupt_line", "missing_comment_content"]
+
+
 def test_json_lines_hold_the_returned_rows(spark, awkward_tables, tmp_path):
     result = as_dicts(exports.exports_to_json_lines(spark, awkward_tables, str(tmp_path)))
     assert_same_rows(support.read_json_lines(tmp_path / "posts"), result)
@@ -152,7 +224,35 @@ def test_merge_table_compacts_and_ignores_replays(spark, tmp_path):
         table.merge(small_table(spark, [(0, 99)], schema), number)
     assert sorted(table.read().collect()) == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)]
     folders = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert folders == {"batches-000000000-000000003", "batches-000000004-000000004"}
+    assert folders == {"batches-0-3", "batch=4"}
+
+
+def test_plain_readers_find_each_row_once_after_many_batches(spark, tmp_path):
+    schema, folder = "key bigint, n bigint", Folder(spark, tmp_path)
+    log = BatchLog(folder / "log", schema)
+    sums = MergeTable(folder / "sums", schema, lambda df: df.groupBy("key").sum("n").toDF("key", "n"))
+    for number in range(18):
+        for table in (log, sums):
+            table.merge(small_table(spark, [(number % 2, number)], schema), number)
+        if number in (3, 17):
+            sums.publish()
+    assert sorted(row.n for row in spark.read.parquet(f"{tmp_path}/log").collect()) == [*range(18)]
+    assert sorted(spark.read.parquet(f"{tmp_path}/sums").collect()) == [(0, 72), (1, 81)]
+
+
+def test_a_table_never_takes_the_place_of_other_data(spark, tmp_path):
+    (tmp_path / "sums").mkdir()
+    (tmp_path / "sums" / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        MergeTable(Folder(spark, tmp_path / "sums"), "key int", lambda rows: rows).publish()
+
+
+def test_a_repeated_upsert_stores_nothing(spark, awkward_tables, tmp_path):
+    first = as_dicts(posts.post_corpus_upsert(spark, awkward_tables, str(tmp_path)))
+    files = data_files(tmp_path)
+    posts.post_corpus_upsert(spark, awkward_tables, str(tmp_path))
+    assert data_files(tmp_path) == files
+    assert_same_rows(spark.read.parquet(str(tmp_path / "posts")), first)
 
 
 def test_upserts_survive_disorder_replays_and_stops(spark, awkward_tables, tmp_path):
