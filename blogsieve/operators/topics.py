@@ -29,14 +29,13 @@ def inverted_index(postings: DataFrame, key: str, *carried: str) -> DataFrame:
 
 
 def merge_keywords(postings: DataFrame, key: str) -> DataFrame:
-    """Topics: the ``terms`` that describe exactly the same documents, with ``n`` and ``ids``.
+    """Topics: the ``terms`` that describe exactly the same ``size`` documents.
 
     Document sets are compared by their size and a 128-bit fingerprint, which tasks can sum up
-    independently. Only one list of ids is ever built per topic.
+    independently. ``term`` is the first of the terms.
     """
-    postings = materialize(postings.select("term", key))
     halves = [F.xxhash64(F.substring("hashed", start, 16)) for start in (1, 17)]
-    topics = materialize(
+    return materialize(
         postings.withColumn("hashed", digest(key))
         .groupBy("term")
         .agg(F.count("*").alias("size"), F.array(*map(F.bit_xor, halves)).alias("fingerprint"))
@@ -45,5 +44,9 @@ def merge_keywords(postings: DataFrame, key: str) -> DataFrame:
         .agg(F.min("term").alias("term"), F.sort_array(F.collect_list("term")).alias("terms"))
         .drop("fingerprint")
     )
+
+
+def with_documents(topics: DataFrame, postings: DataFrame, key: str) -> DataFrame:
+    """Topics with their ``n`` and ``ids``. Only one list of ids is built per topic."""
     members = join_lookup(postings, topics, ["term"], loads=topics, load="size", spread_by=[key])
     return inverted_index(members, key, "terms")

@@ -205,17 +205,41 @@ def post_top_keywords(
     return ranked.select("post_id", "keyword_rank", "term", "weight")
 
 
+def _keyword_postings(tables: Tables, output: str | None, job: str, k: int) -> DataFrame:
+    """Store and return one row per top keyword and post, which stays usable for any hot term."""
+    weights = WeightedCorpus.of(post_documents(tables), "post_id").weights()
+    postings = topics.top_keywords(weights, "post_id", k).select("term", "post_id")
+    path = Output(tables, output, job, k=k).write("postings", postings)
+    return tables.spark.read.schema(postings.schema).parquet(path)
+
+
 def keyword_inverted_index(
-    spark: SparkSession, inputs: Inputs, *, k: int = KEYWORDS_PER_POST
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, k: int = KEYWORDS_PER_POST
 ) -> DataFrame:
-    """List for each term the posts that have it among their ``k`` top keywords."""
-    index = topics.inverted_index(post_top_keywords(spark, inputs, k=k), "post_id")
+    """List for each term the posts that have it among their ``k`` top keywords.
+
+    Writes the index as rows of ``(term, post_id)`` to ``postings``. The returned lists are only
+    built when they are read, and each has to fit in one row.
+    """
+    postings = _keyword_postings(Tables(spark, inputs), output, "keyword_inverted_index", k)
+    index = topics.inverted_index(postings, "post_id")
     return index.selectExpr("term", "n AS n_posts", "ids AS post_ids")
 
 
-def keyword_topics(spark: SparkSession, inputs: Inputs, *, k: int = KEYWORDS_PER_POST) -> DataFrame:
-    """Merge the top keywords that describe exactly the same posts into topics."""
-    merged = topics.merge_keywords(post_top_keywords(spark, inputs, k=k), "post_id")
+def keyword_topics(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, *, k: int = KEYWORDS_PER_POST
+) -> DataFrame:
+    """Merge the top keywords that describe exactly the same posts into topics.
+
+    Writes them to ``topics``, and each term's posts as rows to ``postings``. The returned lists of
+    posts are only built when they are read, and each has to fit in one row.
+    """
+    tables = Tables(spark, inputs)
+    postings = _keyword_postings(tables, output, "keyword_topics", k)
+    found = topics.merge_keywords(postings, "post_id")
+    summary = found.selectExpr("term AS first_term", "terms", "size AS n_posts")
+    Output(tables, output, "keyword_topics", k=k).write("topics", summary)
+    merged = topics.with_documents(found, postings, "post_id")
     return merged.selectExpr("term AS first_term", "terms", "n AS n_posts", "ids AS post_ids")
 
 
