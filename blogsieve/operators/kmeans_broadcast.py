@@ -4,6 +4,7 @@ The rows of the matrix never move. In each pass a k x features array goes to the
 of the same shape come back.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blogsieve.operators.kmeans import KMeansSettings
-from blogsieve.operators.skew import core_count, shuffle_partitions
+from blogsieve.operators.skew import MAX_TASKS
 from blogsieve.session import materialize
 from blogsieve.settings import BROADCAST_BYTES
 
+_CELLS_PER_TASK = 250_000
+
 
 class _Block:
     """A batch of points, with the row, column and values of each of their cells."""
@@ -65,18 +68,22 @@ class PackedPoints:
 
     rows: DataFrame
     features: np.ndarray
+    n_tasks: int
 
     @classmethod
     def if_few_features(cls, points: DataFrame, cells: DataFrame, k: int) -> "PackedPoints | None":
         """Pack the points, unless ``k`` centroids would be too large to broadcast."""
         most = BROADCAST_BYTES.of(cells) // (8 * k)
-        features = cells.select("feature").distinct().limit(most + 1).toArrow()["feature"]
+        features, counts = cells.groupBy("feature").count().limit(most + 1).toArrow().columns
         if len(features) > most:
             return None
+        # A task returns k sums per feature, so it should have at least as many cells to add up.
+        share = max(_CELLS_PER_TASK, k * len(features))
+        n_tasks = min(math.ceil(counts.to_numpy().sum() / share) or 1, MAX_TASKS)
         as_structs = cells.select("vector", F.struct("feature", "l", "r").alias("cell"))
         rows = (
             points.unionByName(as_structs, allowMissingColumns=True)
-            .repartition(min(core_count(cells), shuffle_partitions(cells)), "vector")
+            .repartition(n_tasks, "vector")
             .groupBy("vector")
             .agg(
                 F.max("copies").alias("copies"),
@@ -84,7 +91,7 @@ class PackedPoints:
                 F.collect_list("cell").alias("cells"),
             )
         )
-        return cls(materialize(rows), np.sort(features))
+        return cls(materialize(rows), np.sort(features), n_tasks)
 
     def _weighted_sums(
         self, factor: str, k: int, weigh: Callable[[_Block], np.ndarray]
@@ -102,9 +109,11 @@ class PackedPoints:
             yield pa.record_batch([touched, *sums[:, touched]], ["place", *names])
 
         schema = ", ".join(["place bigint", *[f"{name} double" for name in names]])
-        totals = self.rows.mapInArrow(sum_partition, schema).groupBy("place").sum(*names).toArrow()
-        sums = np.zeros((k, len(features) + 1))
-        sums[:, totals["place"].to_numpy()] = [column.to_numpy() for column in totals.columns[1:]]
+        totals = self.rows.mapInArrow(sum_partition, schema)
+        if self.n_tasks * 8 * k * len(features) > BROADCAST_BYTES.of(totals):
+            totals = totals.groupBy("place").sum(*names)
+        places, *columns = (column.to_numpy() for column in totals.toArrow().columns)
+        sums = np.array([np.bincount(places, own, len(features) + 1) for own in columns], float)
         return sums[:, :-1], sums[:, -1:]
 
     def _centroids(self, means: np.ndarray, multiplied_out: bool) -> _Centroids:

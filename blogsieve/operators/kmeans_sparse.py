@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blogsieve.functions.columns import rounded
 from blogsieve.operators import kmeans_joined
-from blogsieve.operators.kmeans import KMeansSettings, distance, seed_points
+from blogsieve.operators.kmeans import ZERO_DISTANCE, KMeansSettings, distance, seed_points
 from blogsieve.operators.kmeans_broadcast import PackedPoints
 from blogsieve.operators.kmeans_joined import factored_matrix, per_cluster, scale, sum_by
 from blogsieve.operators.prefix_join import both_directions, find_candidates, measure_pairs
@@ -82,28 +83,64 @@ def cluster_by_terms(corpus: DistinctVectors, settings: KMeansSettings) -> Topic
     return Topics(_to_documents(corpus, fitted), centroids)
 
 
-def assign_topics(corpus: WeightedCorpus, centroids: DataFrame) -> DataFrame:
-    """Each document's nearest of the fixed ``(cluster_id, term, weight)``, and its ``distance``.
-
-    Documents with a zero vector are left out.
-    """
-    lengths = centroids.groupBy("cluster_id").agg(F.expr("sum(weight * weight)")).collect()
-    squares = [square for _, square in sorted(lengths)] or [0.0]
-    dots = per_cluster("dot", len(squares))
-    by_term = centroids.groupBy("term").pivot("cluster_id", list(range(len(dots)))).sum("weight")
+def _centroid_products(corpus: WeightedCorpus, centroids: DataFrame, k: int) -> DataFrame:
+    """The products ``dot0`` and so on of each non-zero unit vector with the centroids."""
+    dots = per_cluster("dot", k)
+    by_term = centroids.groupBy("term").pivot("cluster_id", list(range(k))).sum("weight")
     by_term = materialize(by_term.toDF("term", *dots))
     norm = "sqrt(sum(weight * weight))"
-    points = (
+    return (
         join_lookup(corpus.weights(), by_term, ["term"], "left", spread_by=[corpus.key])
         .where("weight > 0")
         .groupBy(corpus.key)
         .agg(*[F.expr(f"coalesce(sum(weight * {dot}), 0) / {norm}").alias(dot) for dot in dots])
-        .withColumn("square_sum", F.lit(1.0))
     )
-    assigned = kmeans_joined.with_nearest_cluster(points, squares)
+
+
+def assign_topics(corpus: WeightedCorpus, centroids: DataFrame) -> DataFrame:
+    """Each document's nearest of the fixed ``(cluster_id, term, weight)``, and its ``distance``.
+
+    Documents with a zero vector are left out.
+    """
+    lengths = centroids.groupBy("cluster_id").agg(F.expr("sum(weight * weight)")).collect()
+    squares = [square for _, square in sorted(lengths)] or [0.0]
+    points = _centroid_products(corpus, centroids, len(squares))
+    assigned = kmeans_joined.with_nearest_cluster(points.withColumn("square_sum", F.lit(1.0)), squares)
     return assigned.select(corpus.key, "cluster_id", distance(F.col("squared")).alias("distance"))
 
 
+def silhouettes(corpus: WeightedCorpus, topics: Topics) -> DataFrame:
+    """Each clustered document's ``other_cluster_id`` and ``silhouette``, by squared distances.
+
+    A unit vector's mean squared distance to a cluster's members is 2 - 2 x.c for their mean c, so
+    no two documents are compared. The centroids must name their coordinates by ``term``.
+    """
+    documents = topics.documents.select(F.col("id").alias(corpus.key), "cluster_id")
+    sizes = dict(documents.groupBy("cluster_id").count().collect())
+    k, own = max(sizes, default=0) + 1, F.col("cluster_id")
+    means = [F.greatest(2 - 2 * F.col(dot), F.lit(0.0)) for dot in per_cluster("dot", k)]
+    options = [
+        F.when(
+            (own != cluster) & F.lit(cluster in sizes),
+            F.struct(rounded(mean).alias("steps"), F.lit(cluster).alias("id"), mean.alias("mean")),
+        )
+        for cluster, mean in enumerate(means)
+    ]
+    size = F.lit([sizes.get(cluster, 0) for cluster in range(k)])[own]
+    inside, outside = F.try_divide(F.array(*means)[own] * size, size - 1), F.col("other.mean")
+    is_neutral = (size == 1) | (F.abs(outside - inside) < ZERO_DISTANCE)
+    value = F.when(is_neutral, 0.0).otherwise((outside - inside) / F.greatest(inside, outside))
+    return (
+        documents.join(_centroid_products(corpus, topics.centroids, k), corpus.key)
+        .withColumn("other", F.array_min(F.array(*options)))
+        .select(
+            *documents.columns,
+            F.col("other.id").alias("other_cluster_id"),
+            F.when(outside.isNotNull(), value).alias("silhouette"),
+        )
+    )
+
+
 def _fit_similarity_rows_by_joins(
     points: DataFrame,
     cells: DataFrame,
@@ -144,10 +181,9 @@ def cluster_by_similarity(
 
     masked = near_copies.selectExpr("vector", "other_copies * cosine * cosine AS square_sum")
     masked = masked.union(in_crowd.summaries().select("vector", "square_sum"))
-    points = corpus.vectors.selectExpr("vector", "copies", "0D AS square_sum").unionByName(
-        squared_row_lengths(corpus.nonzero, mask, masked), allowMissingColumns=True
-    )
-    points = materialize(sum_by(points, "vector"))
+    squares = squared_row_lengths(corpus.nonzero).union(masked.selectExpr("vector", "-square_sum"))
+    points = corpus.vectors.selectExpr("vector", "copies", "0D AS square_sum")
+    points = materialize(sum_by(points.unionByName(squares, allowMissingColumns=True), "vector"))
     # Term ids are never negative, which leaves the negative numbers to the columns of E and I.
     cells = (
         _term_cells(corpus)

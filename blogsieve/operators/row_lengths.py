@@ -1,37 +1,43 @@
-"""The squared length of every row of the masked similarity matrix, without that matrix.
+"""The squared length of every row of the similarity matrix, in time linear in the documents.
 
 For unit vectors, the sum of x's squared cosines with all others is x' G x, where G sums over the
-corpus the products of the weights of any two terms in one document. G takes work in proportion
-to the number of documents, while scoring them against each other takes its square. Scoring is far
-quicker per step, though, so a corpus gets whichever of the two exact plans costs it less.
+corpus the products of the weights of any two terms in one document. A term's row of G, from the
+diagonal on, comes from the *suffixes* of its holders: their terms from it to the most common.
+
+A task sums that row and applies it on the spot, so it is never stored. Only the rows of *hot*
+terms, whose suffixes are too many for one task, are summed by a shuffle and joined back.
 """
 
+import math
+from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsieve.operators.skew import join_head_and_tail
-from blogsieve.operators.vector_search import VectorIndex
+from blogsieve.operators.skew import MAX_HOT_KEYS, MAX_TASKS, core_count, join_head_and_tail
 from blogsieve.operators.vectors import postings
-from blogsieve.session import materialize
-from blogsieve.settings import SCORES_PER_TERM_PAIR
+from blogsieve.session import materialize, small_table
+from blogsieve.settings import SHARD_ENTRIES
 
+# Term ids are counted up from multiples of a large power of two. This prime evens them out.
+_ID_MODULUS = 1_000_000_007
 
-def _term_pairs(vectors: DataFrame) -> DataFrame:
-    """The ``product`` of each ``term``'s unit weight with its own and with every later one."""
+
+def _hot_term_squares(vectors: DataFrame, hot_terms: list[int]) -> DataFrame:
+    hot = small_table(vectors.sparkSession, zip(hot_terms), "term bigint")
     from_here = "slice({}, place + 1, size(terms))"
     later = F.arrays_zip(F.expr(from_here.format("terms")), F.expr(from_here.format("weights")))
-    return (
+    pair = ["term", "other_term"]
+    own = (
         postings(vectors, "vector", "copies", "norm", "terms", "weights")
+        .join(F.broadcast(hot), "term")
         .select("*", F.inline(later).alias("other_term", "other_weight"))
-        .withColumn("product", F.expr("weight * other_weight / (norm * norm)"))
-        .select("vector", "copies", "term", "other_term", "product")
+        .selectExpr("vector", "copies", *pair, "weight * other_weight / (norm * norm) AS product")
     )
-
-
-def _unmasked_squares(vectors: DataFrame) -> DataFrame:
-    """Each vector's squared cosines with all documents but its own copies, as summands."""
-    pair = ["term", "other_term"]
-    own = _term_pairs(vectors)
     shared = materialize(
         own.groupBy(*pair)
         .agg(F.expr("sum(copies * product)").alias("total"), F.count("*").alias("holders"))
@@ -43,15 +49,63 @@ def _unmasked_squares(vectors: DataFrame) -> DataFrame:
     )
 
 
-def squared_row_lengths(vectors: DataFrame, mask: float, masked: DataFrame) -> DataFrame:
-    """``(vector, square_sum)`` for non-zero distinct vectors, as summands to add up per vector.
+def _tile_squares(n_tiles: int, hot_terms: list[int]) -> Callable[[pa.Table], pa.Table]:
+    def squares(vectors):
+        lengths = pc.list_value_length(vectors["terms"]).to_numpy()
+        rows, ends = np.arange(len(vectors)).repeat(lengths), lengths.cumsum().repeat(lengths)
+        weights = pc.list_flatten(vectors["weights"]).to_numpy() / vectors["norm"].to_numpy()[rows]
+        copies = vectors["copies"].to_numpy()
+        terms, columns, holders = np.unique(
+            pc.list_flatten(vectors["terms"]).to_numpy(), return_inverse=True, return_counts=True
+        )
+        is_own = terms % _ID_MODULUS % n_tiles == vectors["tile"][0].as_py()
+        is_own &= (holders > 1) & ~np.isin(terms, hot_terms)
+        heads = np.flatnonzero(is_own[columns])
+        heads = heads[np.argsort(columns[heads])]
 
-    ``masked`` has the same columns for the cosines above ``mask`` between different vectors.
+        sums, gram_row = np.zeros(len(vectors)), np.zeros(len(terms))
+        for first, last in pairwise([0, *holders[is_own].cumsum()]):
+            starts = heads[first:last]
+            sizes = ends[starts] - starts
+            offsets = sizes.cumsum() - sizes
+            entries = np.arange(sizes.sum()) + (starts - offsets).repeat(sizes)
+            later, values = columns[entries], weights[entries]
+            own = (weights[starts] * copies[rows[starts]]).repeat(sizes) * values
+            np.add.at(gram_row, later, own)
+            products = (gram_row[later] - own) * values
+            gram_row[later] = 0
+            both_halves = 2 * np.add.reduceat(products, offsets) - products[offsets]
+            sums[rows[starts]] += weights[starts] * both_halves
+        return pa.table({"vector": vectors["vector"], "square_sum": sums}).filter(sums != 0)
+
+    return squares
+
+
+def squared_row_lengths(vectors: DataFrame) -> DataFrame:
+    """Each non-zero ``vector``'s squared cosines with all documents but its own copies.
+
+    They come as summands ``square_sum``, to be added up per vector.
     """
-    n_vectors, n_term_pairs = vectors.selectExpr(
-        "count(*)", "coalesce(sum(pow(size(terms), 2) / 2), 0)"
-    ).first()
-    if n_vectors**2 <= n_term_pairs * SCORES_PER_TERM_PAIR.of(vectors):
-        summaries = VectorIndex.build(vectors).search_itself(0.0, mask).summaries()
-        return summaries.select("vector", "square_sum")
-    return _unmasked_squares(vectors).union(masked.selectExpr("vector", "-square_sum"))
+    room = SHARD_ENTRIES.of(vectors)
+    suffixes = vectors.select(F.size("terms").alias("size"), F.posexplode("terms").alias("at", "term"))
+    loads = suffixes.rollup("term").agg(
+        F.expr("sum(size - at)").alias("load"), F.count("*").alias("entries")
+    )
+    heaviest = loads.where(F.isnull("term") | (F.col("load") > room)).orderBy(F.desc("load"), "term")
+    (_, load, entries), *hot = heaviest.take(MAX_HOT_KEYS) or [(None, 0, 0)]
+    hot_terms = [row.term for row in hot]
+
+    # A tile gets a vector once at most, and no more than the suffixes of its terms.
+    cold_load = load - sum(row.load for row in hot)
+    n_tiles = max(core_count(vectors), math.ceil(cold_load / room) if entries > room else 1)
+    tiles = F.transform("terms", lambda term: (term % _ID_MODULUS % n_tiles).cast("int"))
+    suffix = "slice({0}, int(array_position(tiles, tile)), size({0})) AS {0}".format
+    in_tiles = (
+        vectors.withColumn("tiles", tiles)
+        .withColumn("tile", F.explode(F.array_distinct("tiles")))
+        .selectExpr("tile", "vector", "copies", "norm", suffix("terms"), suffix("weights"))
+        .repartitionById(min(n_tiles, MAX_TASKS), "tile")
+        .groupBy("tile")
+        .applyInArrow(_tile_squares(n_tiles, hot_terms), "vector bigint, square_sum double")
+    )
+    return in_tiles.union(_hot_term_squares(vectors, hot_terms)) if hot_terms else in_tiles

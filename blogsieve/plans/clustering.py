@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogsieve.functions.columns import rounded
+from blogsieve.functions.markup import clean_content
+from blogsieve.functions.text import keywords
 from blogsieve.operators import kmeans_dense, kmeans_sparse
 from blogsieve.operators.kmeans import KMeansSettings, seed_points
-from blogsieve.operators.ranking import latest_per_key
-from blogsieve.operators.similarity import MASK_COSINE
-from blogsieve.operators.skew import broadcast_if_small
+from blogsieve.operators.ranking import latest_per_key, weight_before
+from blogsieve.operators.similarity import MASK_COSINE, nearest_neighbours
+from blogsieve.operators.skew import broadcast_if_small, join_lookup
 from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.operators.topics import top_keywords
 from blogsieve.operators.vectors import DistinctVectors
-from blogsieve.plans.text import post_documents, raw_post_keywords
+from blogsieve.plans.similarity import post_vectors
+from blogsieve.plans.text import TEXT_FIELDS, post_documents, raw_post_keywords
+from blogsieve.schemas import POST_FIELDS
 from blogsieve.session import materialize, new_folder, small_table
+from blogsieve.sources.exports import salvage_records, split_corrupt
 from blogsieve.sources.sinks import Output
 from blogsieve.sources.tables import Inputs, Tables
 
@@ -215,8 +220,70 @@ def cluster_posts_by_similarity(
     seed: int = _DEFAULT.seed,
     max_iterations: int = _DEFAULT.max_iterations,
     mask: float = MASK_COSINE,
+    fields: Sequence[str] = TEXT_FIELDS,
+    idf_mode: str = "smooth",
 ) -> DataFrame:
     """Group posts that resemble the same other posts: k-means on rows of the similarity matrix."""
     settings = KMeansSettings(k, tolerance, seed, max_iterations)
-    vectors = DistinctVectors.of(_weighted_posts(Tables(spark, inputs)))
+    vectors = post_vectors(Tables(spark, inputs), fields, idf_mode)
     return _post_clusters(kmeans_sparse.cluster_by_similarity(vectors, settings, mask))
+
+
+def post_topic_silhouette(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    k: int = _DEFAULT.k,
+    tolerance: float = _DEFAULT.tolerance,
+    seed: int = _DEFAULT.seed,
+    max_iterations: int = _DEFAULT.max_iterations,
+) -> DataFrame:
+    """Measure from -1 to 1 how much better each post fits its topic than the closest other one.
+
+    A negative ``silhouette`` points to a misfiled post. It is null if there is only one topic.
+    """
+    corpus = _weighted_posts(Tables(spark, inputs))
+    topics = _post_topics(corpus, KMeansSettings(k, tolerance, seed, max_iterations))
+    return kmeans_sparse.silhouettes(corpus, topics)
+
+
+def exports_to_post_clusters(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    *,
+    idf_mode: str = "floor",
+    k: int = _DEFAULT.k,
+    tolerance: float = _DEFAULT.tolerance,
+    seed: int = _DEFAULT.seed,
+    max_iterations: int = _DEFAULT.max_iterations,
+    mask: float = MASK_COSINE,
+) -> DataFrame:
+    """Go from the crawler's post files, damaged or not, to each post's neighbour and cluster.
+
+    Reads ``post_exports`` and ``stop_words``, and numbers the posts by file name and position.
+    Writes the cleaned posts with their results to ``posts``, and corrupt lines to ``quarantine``.
+    """
+    tables = Tables(spark, inputs)
+    settings, stop_words = KMeansSettings(k, tolerance, seed, max_iterations), tables.stop_words()
+    options = {"idf_mode": idf_mode, "mask": mask, **vars(settings)}
+    out = Output(tables, output, "exports_to_post_clusters", **options)
+    salvaged = salvage_records(tables.spread("post_exports"), POST_FIELDS)
+    records, corrupt = split_corrupt(
+        materialize(salvaged.withColumn("post_content", clean_content("post_content")))
+    )
+    out.write("quarantine", corrupt)
+
+    # Only the files are sorted. A post's number is its position after all posts of earlier files.
+    starts = weight_before(records.groupBy("file_name").count(), ["file_name"], "count", "start")
+    posts = join_lookup(records, starts, ["file_name"], loads=starts, spread_by=["pos"]).select(
+        (F.col("start") + F.col("pos")).alias("post_id"), "file_name", *POST_FIELDS
+    )
+    documents = posts.select("post_id", keywords(TEXT_FIELDS, stop_words).alias("keywords"))
+    vectors = DistinctVectors.of(WeightedCorpus.of(documents, "post_id", idf_mode))
+    nearest = nearest_neighbours(vectors, 1, mask).drop("rank")
+    clusters = _post_clusters(kmeans_sparse.cluster_by_similarity(vectors, settings, mask))
+    found = materialize(nearest.toDF("post_id", "other_post_id", "cosine").join(clusters, "post_id"))
+    analysed = posts.join(broadcast_if_small(found), "post_id")
+    stored = spark.read.schema(analysed.schema).parquet(out.write("posts", analysed))
+    return stored.select("post_id", "file_name", "post_url", *found.columns[1:])

@@ -27,6 +27,3 @@ ROWS_PER_VECTOR = Setting("spark.blogsieve.rowsPerVector", 10_000)
 
 # The term entries in one shard of a vector index, and in one batch of queries.
 SHARD_ENTRIES = Setting("spark.blogsieve.shardEntries", 2_000_000)
-
-# The cosines that an index shard scores in the time it takes to count one pair of terms.
-SCORES_PER_TERM_PAIR = Setting("spark.blogsieve.scoresPerTermPair", 1000)

@@ -13,7 +13,10 @@ def words(text: str | None) -> list[str]:
 
 
 def unit_tfidf(
-    posts: list[dict], stop_words: list[dict], new_posts: list[dict] | None = None
+    posts: list[dict],
+    stop_words: list[dict],
+    new_posts: list[dict] | None = None,
+    idf_mode: str = "smooth",
 ) -> tuple[np.ndarray, list[str]]:
     """One row per post, of length 1 or 0, and the term of each column.
 
@@ -26,6 +29,8 @@ def unit_tfidf(
     counts = np.array([[bag.get(term, 0) for term in terms] for bag in bags], float)
     own, new = np.split(counts.reshape(len(bags), len(terms)), [len(posts)])
     idf = np.log((len(posts) + 1) / ((own > 0).sum(axis=0) + 1))
+    if idf_mode == "floor":
+        idf = np.log((len(posts) // ((own > 0).sum(axis=0) + 1)).clip(min=1))
     weights = (own if new_posts is None else new) * idf
     norms = np.linalg.norm(weights, axis=1, keepdims=True)
     return weights / np.where(norms > 0, norms, 1), terms

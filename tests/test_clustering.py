@@ -5,10 +5,19 @@ import pytest
 
 from blogsieve.operators import kmeans_dense
 from blogsieve.operators.kmeans import KMeansSettings
-from blogsieve.plans import clustering, posts_sql
+from blogsieve.plans import clustering, exports_sql, posts_sql
+from blogsieve.plans.shared_sql import cleaned
 from blogsieve.session import small_table
 from tests.plain import vectors as plain
-from tests.support import assert_same_rows, moment, query, read_rows, session_settings, write_tables
+from tests.support import (
+    assert_same_rows,
+    moment,
+    pick,
+    query,
+    read_rows,
+    session_settings,
+    write_tables,
+)
 
 
 def dense_points(tables) -> tuple[list[int], np.ndarray]:
@@ -160,8 +169,8 @@ def test_joins_with_hot_and_cold_terms(spark, sample_tables):
     assert_same_rows(result, plain.cluster_rows("post_id", ids_of(posts), points))
 
 
-def test_row_lengths_from_term_pairs_equal_those_from_cosines(spark, sample_tables):
-    with session_settings(spark, {"spark.blogsieve.scoresPerTermPair": "0"}):
+def test_row_lengths_from_many_tiles_and_some_hot_terms(spark, sample_tables):
+    with session_settings(spark, {"spark.blogsieve.shardEntries": "5000"}):
         result = clustering.cluster_posts_by_similarity(spark, sample_tables, max_iterations=1)
     assert_same_rows(result, similarity_clusters(sample_tables, max_iterations=1))
 
@@ -183,6 +192,54 @@ def test_fewer_posts_than_clusters(spark, tmp_path):
     )
 
 
+def test_silhouettes(spark, tables):
+    posts, points, _ = topic_points(tables)
+    clusters = plain.kmeans(ids_of(posts), points).clusters if posts else []
+    expected = []
+    for post, point, own in zip(posts, points, clusters):
+        squared, size = ((points - point) ** 2).sum(axis=1), (clusters == own).sum()
+        means = {other: squared[clusters == other].mean() for other in set(clusters) - {own}}
+        other = min(means, key=lambda cluster: (means[cluster].round(9), cluster))
+        a, b = squared[clusters == own].sum() / max(size - 1, 1), means[other]
+        expected.append(
+            {
+                "post_id": post["post_id"],
+                "cluster_id": int(own),
+                "other_cluster_id": int(other),
+                "silhouette": float((b - a) / max(a, b)) if size > 1 and abs(b - a) >= 1e-6 else 0.0,
+            }
+        )
+    assert_same_rows(clustering.post_topic_silhouette(spark, tables), expected)
+
+
+def test_a_single_topic_has_no_silhouette(spark, awkward_tables):
+    result = clustering.post_topic_silhouette(spark, awkward_tables, k=1)
+    assert {row[1:] for row in result.collect()} == {(0, None, None)}
+
+
+@pytest.mark.parametrize("which", ["sample", "awkward", "empty"])
+def test_exports_to_post_clusters(spark, request, tmp_path, which):
+    tables = request.getfixturevalue(f"{which}_tables")
+    posts = query(
+        tables,
+        f"""SELECT file_name, record ->> 'post_url' AS post_url, record ->> 'title' AS title,
+                   {cleaned("(record ->> 'post_content')")} AS post_content
+            FROM {exports_sql.salvaged("post_exports")} ORDER BY file_name, pos""",
+    )
+    unit, _ = plain.unit_tfidf(posts, read_rows(tables, "stop_words"), idf_mode="floor")
+    cosines = plain.masked_cosines(unit)
+    expected = plain.cluster_rows("post_id", list(range(len(posts))), cosines)
+    for row, post, own in zip(expected, posts, cosines):
+        best = int(own.round(9).argmax())
+        other_id, cosine = (best, float(own[best])) if own[best] else (None, None)
+        row |= post | {"other_post_id": other_id, "cosine": cosine}
+
+    result = clustering.exports_to_post_clusters(spark, tables, str(tmp_path))
+    assert_same_rows(result, pick(expected, *result.columns))
+    written = spark.read.parquet(str(tmp_path / "posts")).select("post_id", "post_content")
+    assert_same_rows(written, pick(expected, "post_id", "post_content"))
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="at least one"):
         KMeansSettings(k=0)
