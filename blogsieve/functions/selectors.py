@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blogsieve.functions.columns import ColumnOrName
+from blogsieve.functions.columns import ColumnOrName, as_column
 
 # A selector's ending says what to take from the elements that it matches.
 HREFS = " ::attr(href)"
@@ -146,4 +146,5 @@ def select(page: ColumnOrName, *selectors: ColumnOrName) -> Column:
     that ends in ``LINK_TEXT`` gives, per matched element, the first text inside its links.
     Without an ending it gives each element's first text. Missing texts are null.
     """
-    return F.arrow_udf(_select_batches, "array<array<string>>")(page, F.array(*selectors))
+    if_needed = F.when(F.coalesce(*selectors).isNotNull(), as_column(page))
+    return F.arrow_udf(_select_batches, "array<array<string>>")(if_needed, F.array(*selectors))

@@ -7,18 +7,18 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogsieve.functions.selectors import select
 from blogsieve.functions.urls import resolve_link
-from blogsieve.operators.pages import RULE_SELECTORS, is_good_fetch, latest_pages
-from blogsieve.operators.skew import (
-    broadcast_if_small,
-    core_count,
-    fits_broadcast,
-    is_small_scan,
-    join_lookup,
-    salted_join,
+from blogsieve.operators.pages import (
+    RULE_SELECTORS,
+    is_good_fetch,
+    select_as_asked,
+    select_everywhere,
 )
-from blogsieve.session import cached, materialize, materialize_iteration
+from blogsieve.operators.skew import fits_broadcast, join_lookup, salted_join
+from blogsieve.session import materialize, materialize_iteration
+
+# Up to this many different selectors are all tried on every page, in a single scan.
+MAX_SHARED_SELECTORS = 60
 
 # Each iteration of a walk makes the followed stretch of every chain this many times longer.
 _GROWTH = 4
@@ -95,36 +95,32 @@ def titles_along_chains(
     return titles.select(*chain, "hop", "pos", "url", "title")
 
 
-def _visit(visits: DataFrame, pages: DataFrame, selector: str) -> DataFrame:
-    """One row per visit and ``value`` that its selector finds on the page at its ``url``.
-
-    A page is parsed once per selector, however many sites link to it.
-    """
-    wanted = broadcast_if_small(visits.select("url", selector).distinct())
-    values = select("body", selector)[0].alias("values")
-    found = materialize(pages.join(wanted, "url").select("url", selector, values))
-    answered = join_lookup(visits, found, ["url", selector], spread_by=["site_url"])
-    one_each = F.posexplode("values").alias("pos", "value")
-    return answered.select("*", one_each).drop("values", selector)
-
-
 def archive_comments(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """Walk from each site's home page over its archives to its comment pages, on any host.
 
     Gives ``(site_url, url, pos, post_comment_content)``, using the starting site's selectors.
-    The pages are partitioned once, and each hop sends only addresses to them.
+    Sites share a few layouts, so pages are parsed once, where they are read, and the hops join only
+    links and texts. With too many layouts for that, each hop parses the pages that it reaches.
     """
-    *link_selectors, text_selector = RULE_SELECTORS
+    distinct = rules.select(F.explode(F.array(*RULE_SELECTORS))).dropna().distinct()
+    selectors = [selector for (selector,) in distinct.take(MAX_SHARED_SELECTORS + 1)]
+    shared = None
+    if 0 < len(selectors) <= MAX_SHARED_SELECTORS:
+        shared = materialize(select_everywhere(fetches, selectors))
+
+    def visit(visits: DataFrame, rule: str) -> DataFrame:
+        visits, key = visits.withColumnRenamed(rule, "selector"), ["url", "selector"]
+        found = shared or materialize(select_as_asked(fetches, visits.select(*key).distinct()))
+        answered = join_lookup(visits, found, key, spread_by=["site_url"])
+        one_each = F.posexplode("values").alias("pos", "value")
+        return answered.select("*", one_each).drop("values", "selector")
+
+    *link_rules, text_rule = RULE_SELECTORS
     visits = rules.select(F.col("url").alias("site_url"), "url", *RULE_SELECTORS)
-    pages = latest_pages(fetches)
-    if is_small_scan(fetches):
-        # A cache keeps all its shuffle partitions, however little they hold.
-        pages = pages.repartition(core_count(pages), "url")
-    with cached(pages):
-        for selector in link_selectors:
-            links = _visit(visits, pages, selector).withColumn("url", resolve_link("url", "value"))
-            visits = materialize(links.drop("pos", "value").distinct())
-        comments = _visit(visits, pages, text_selector)
+    for rule in link_rules:
+        links = visit(visits, rule).withColumn("url", resolve_link("url", "value"))
+        visits = materialize(links.drop("pos", "value").distinct())
+    comments = visit(visits, text_rule)
     return comments.selectExpr("site_url", "url", "pos", "value AS post_comment_content")
 
 

@@ -5,14 +5,16 @@ Every good fetch is parsed where it is read, and the latest is chosen among the
 so the HTML itself is not shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blogsieve.functions.columns import ColumnOrName
+from blogsieve.functions.columns import ColumnOrName, digest
 from blogsieve.functions.selectors import HREFS, LINK_TEXT, select
 from blogsieve.functions.urls import resolve_link, site_root
 from blogsieve.operators.ranking import latest_per_key
-from blogsieve.operators.skew import join_lookup
+from blogsieve.operators.skew import fits_broadcast, join_lookup
 
 # The selectors that hold for every blog layout.
 TITLE_SELECTOR = ".entry-title"
@@ -34,21 +36,36 @@ def _of_latest_fetch(fetches: DataFrame, value: ColumnOrName) -> DataFrame:
     return latest_per_key(good, ["url"], _VERSION).drop(*_VERSION)
 
 
-def latest_pages(fetches: DataFrame) -> DataFrame:
-    """``(url, body)`` for every page, partitioned by ``url``."""
-    return _of_latest_fetch(fetches, "body")
-
-
 def _select_on_pages(fetches: DataFrame, *selectors: ColumnOrName) -> DataFrame:
     """``(url, found)`` for every page, with one array of values per selector."""
     return _of_latest_fetch(fetches, select("body", *selectors).alias("found"))
 
 
+def select_everywhere(fetches: DataFrame, selectors: Sequence[str]) -> DataFrame:
+    """``(url, selector, values)`` wherever one of a few selectors finds something on a page."""
+    pages = _select_on_pages(fetches, *map(F.lit, selectors))
+    by_selector = F.explode(F.map_from_arrays(F.lit(list(selectors)), "found"))
+    return pages.select("url", by_selector.alias("selector", "values")).where("size(values) > 0")
+
+
+def select_as_asked(fetches: DataFrame, asked: DataFrame) -> DataFrame:
+    """Add the ``values`` to distinct rows of ``(url, selector)``, if the address has a page."""
+    good = join_lookup(fetches.where(is_good_fetch()), asked, ["url"], spread_by=["fetch_id"])
+    found = good.select("url", "selector", *_VERSION, select("body", "selector")[0].alias("values"))
+    return latest_per_key(found, ["url", "selector"], _VERSION).drop(*_VERSION)
+
+
 def attach_site_rules(fetches: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Add the selectors of the site that each fetched address lies on."""
     by_site = rules.select(F.col("url").alias("site_url"), *RULE_SELECTORS)
     located = fetches.withColumn("site_url", site_root("url"))
-    return join_lookup(located, by_site, ["site_url"], how, spread_by=["fetch_id"])
+    if fits_broadcast(by_site):
+        return located.join(F.broadcast(by_site), "site_url", how)
+    # Sites share few layouts, so many more fit a broadcast once the selectors are kept apart.
+    by_site = by_site.withColumn("layout", F.xxhash64(digest(*RULE_SELECTORS)))
+    sites, layouts = by_site.select("site_url", "layout"), by_site.drop("site_url").distinct()
+    located = join_lookup(located, sites, ["site_url"], how, spread_by=["fetch_id"])
+    return join_lookup(located, layouts, ["layout"], how, spread_by=["fetch_id"]).drop("layout")
 
 
 def _previous_post(hrefs: Column) -> Column:

@@ -62,7 +62,7 @@ def archive_comment_crawl(
     Lines to ``comments``.
     """
     tables = Tables(spark, inputs)
-    comments = crawl.archive_comments(tables.read("site_pages"), tables.read("site_rules"))
+    comments = crawl.archive_comments(tables.spread("site_pages"), tables.read("site_rules"))
     return _export(comments, Output(tables, output, "archive_comment_crawl"), "comments")
 
 

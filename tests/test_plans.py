@@ -84,6 +84,15 @@ def test_page_bodies_are_parsed_where_they_are_read(spark, awkward_tables, tmp_p
     assert "EqualNullSafe(status,200)" in plan
 
 
+def test_the_archive_crawl_parses_once_and_moves_no_html(
+    spark, awkward_tables, large_scale_plans, planned_steps, tmp_path
+):
+    JOBS["archive_comment_crawl"](spark, in_many_files(spark, awkward_tables, tmp_path, "site_pages"))
+    plans = "\n".join(planned_steps)
+    assert len(re.findall(r"\) ArrowEvalPython", plans)) == 1
+    assert "InMemoryRelation" not in plans and "body" not in " ".join(shuffled_columns(plans))
+
+
 def test_comments_are_pruned_and_combined_before_their_only_shuffle(spark, awkward_tables):
     plan = physical_plan(JOBS["comment_spam_features"](spark, awkward_tables))
     assert set(re.findall("ReadSchema: (.*)", plan)) == {

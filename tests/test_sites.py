@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blogsieve.functions.selectors import HREFS, LINK_TEXT, select
+from blogsieve.operators import crawl
 from blogsieve.operators.crawl import follow_chains
 from blogsieve.plans import sites
 from blogsieve.session import small_table
@@ -78,6 +79,13 @@ def test_archive_comment_crawl(spark, tables, pages, rules, tmp_path):
     assert_same_rows(read_json_lines(tmp_path / "comments"), expected)
 
 
+def test_archive_comment_crawl_with_too_many_layouts_for_one_scan(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(crawl, "MAX_SHARED_SELECTORS", 1)
+    pages = plain.latest_pages(read_rows(awkward_tables, "site_pages"))
+    expected = plain.archive_comments(pages, read_rows(awkward_tables, "site_rules"))
+    assert_same_rows(sites.archive_comment_crawl(spark, awkward_tables), expected)
+
+
 def test_paginated_title_crawl(spark, tables, pages, rules, tmp_path):
     expected = [
         {"site_url": rule["url"], "hop": hop, "pos": pos, "url": url, "title": title}
