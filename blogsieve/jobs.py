@@ -59,6 +59,7 @@ JOBS = {
         spam.spam_score_comments,
         spam.top_spam_comments,
         spam.spam_report_from_exports,
+        spam.filter_comment_exports,
         spam.crawled_comment_spam_scores,
         spam.spam_scores_learned_blacklist,
         spam.spam_weak_labels,
@@ -89,6 +90,8 @@ JOBS = {
         similarity.nearest_post,
         similarity.approx_nearest_post,
         similarity.related_posts,
+        similarity.title_content_agreement,
+        similarity.post_story_groups,
         similarity.similar_post_pairs,
         similarity.masked_near_copies,
         similarity.reposting_blogs,
@@ -101,7 +104,9 @@ JOBS = {
         clustering.kmeans_post_topics,
         clustering.new_post_topics,
         clustering.cluster_top_keywords,
+        clustering.post_topic_silhouette,
         clustering.cluster_posts_by_similarity,
+        clustering.exports_to_post_clusters,
         comment_streams.stream_comment_ingest,
         comment_streams.stream_comment_repeats,
         comment_streams.stream_spam_alerts,
