@@ -61,7 +61,8 @@ def _forward_odds(factors: np.ndarray, moves: np.ndarray) -> np.ndarray:
         ends /= ends.sum(axis=(0, 1))
 
     handed_on = [0.0]
-    for zero_from_zero, zero_from_one, one_from_zero, one_from_one in ends.reshape(4, -1).T.tolist():
+    for piece in ends.reshape(4, -1).T.tolist():
+        zero_from_zero, zero_from_one, one_from_zero, one_from_one = piece
         odds = handed_on[-1]
         handed_on.append(
             (one_from_zero + one_from_one * odds) / (zero_from_zero + zero_from_one * odds)
@@ -102,7 +103,8 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     from_zero = np.array([moves[0, tag] * (tags[tag] / into[tag]).sum() for tag in (0, 1)])
     expected = np.array([from_zero, [tags[0].sum(), tags[1].sum()] - from_zero])
     marginals = tags[1][places]
-    cut_off = ((scores - cut_scores) * marginals).sum() + ((transitions - cut_moves) * expected).sum()
+    cut_off = ((scores - cut_scores) * marginals).sum()
+    cut_off += ((transitions - cut_moves) * expected).sum()
     return Posterior(marginals, expected, float(np.log(into[0]).sum() + cut_off))
 
 

@@ -73,7 +73,7 @@ def _position(share: Column) -> Column:
 
 
 def _target(sources: DataFrame, volume: float, max_epochs: int) -> Column:
-    """Share the words by weight, and share anew what exceeds a source's limit until nothing does."""
+    """Share the words by weight, and share anew whatever exceeds a source's limit."""
     limit, weight = max_epochs * F.col("source_size").cast("double"), F.col("weight")
     words_per_weight, full_before = 0.0, None
     while True:
@@ -95,7 +95,7 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often and where training sees each document, for ``volume`` times all words.
 
-    Returns every row without its text, and with ``row_key``, its ``size`` in words, ``source_size``,
+    Returns every row without text, and with ``row_key``, its ``size`` in words, ``source_size``,
     its source's ``target``, the ``positions`` at which it is used and the words ``taken`` from it.
     A source gives its documents in a seeded random order, at most ``max_epochs`` times over. They
     stay whole, so it misses its target by at most half a document. Reruns agree.
@@ -140,15 +140,16 @@ def plan_mix(
 
 
 def training_steps(plan: DataFrame) -> DataFrame:
-    """A row for each use of a document, with its ``position`` and its ``step`` in training from 0."""
-    uses = plan.withColumn("position", F.explode("positions")).drop("positions")
-    return number_rows(uses, ["position", "row_key"], "step")
+    """A row for each use of a document, with its ``position`` and its training ``step`` from 0."""
+    carried = Carried(plan, without=["positions"])
+    uses = plan.select(*carried.hidden, "row_key", F.explode("positions").alias("position"))
+    return carried.restore(number_rows(uses, ["position", "row_key"], "step"), "position", "step")
 
 
 def mix(
     docs: DataFrame, schedules: Schedules, volume: float = 1.0, max_epochs: int = 2, seed: int = 0
 ) -> DataFrame:
-    """The rows of ``docs`` as often as ``plan_mix`` uses them, range-sorted by their ``position``."""
+    """The rows of ``docs`` as often as ``plan_mix`` uses them, range-sorted by ``position``."""
     plan = plan_mix(docs.select("doc_id", "text", "source"), schedules, volume, max_epochs, seed)
     uses = plan.select("row_key", F.explode("positions").alias("position"))
     return fetch_rows(docs, row_key("source"), uses).orderBy("position", "doc_id", "source")

@@ -182,12 +182,13 @@ def _word_counts(text: Column, common: Column, n_words: Column) -> Column:
         counts = F.transform(common, lambda w: F.size(found) - F.size(F.array_remove(found, w)))
         return F.concat(counts, F.array(n_words - F.size(found)))
 
-    return bind(F.filter(split_words(F.lower(text)), lambda w: F.array_contains(common, w)), histogram)
+    words = split_words(F.lower(text))
+    return bind(F.filter(words, lambda word: F.array_contains(common, word)), histogram)
 
 
 def _is_far(distance: str, limit: float, reference: str, sample_size: Column) -> Column:
     """Whether a distance exceeds the limit by more than a sample of this size does by chance."""
-    # A sample of n over k classes has a divergence of about 0.18 k / n bits; this allows twice that.
+    # A sample of n over k classes diverges by about 0.18 k / n bits; this allows twice that.
     chance = F.try_divide(0.36 * F.size(reference), sample_size)
     return F.coalesce(F.col(distance) ** 2 > limit**2 + chance, F.lit(False))
 
@@ -204,13 +205,15 @@ def judge_quality(
 
     A distance is null, and rejects nothing, if the text or its reference is too short or missing.
     A null or empty text has no words and fails. Texts with a null ``lang`` are compared with each
-    other. A repeated row counts again in the references and gets the same verdict. No rows give none.
+    other. A repeated row counts again in the references and gets the same verdict. No rows give
+    none.
     """
     references = language_references(docs) if references is None else references
     usable = references.where(F.col("reference_words") >= rules.min_reference_words)
     carried = Carried(docs)
     texts = docs.select(*carried.hidden, "doc_id", _language(), text_or_empty().alias("text"))
-    texts = _with_char_counts(join_lookup(texts, usable, ["language"], "left", spread_by=["doc_id"]))
+    texts = join_lookup(texts, usable, ["language"], "left", spread_by=["doc_id"])
+    texts = _with_char_counts(texts)
 
     text, words, n_words = F.col("text"), F.col("words"), F.size("words").cast("long")
     has_reference = F.col("reference_words").isNotNull()

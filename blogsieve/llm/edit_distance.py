@@ -1,4 +1,4 @@
-"""Banded bit-parallel edit distance (Myers, 1999; Hyyrö, 2003) for many pairs of strings at once."""
+"""Banded bit-parallel edit distance (Myers, 1999; Hyyrö, 2003) for many pairs at once."""
 
 from typing import NamedTuple
 
@@ -72,7 +72,7 @@ def _banded(strings: Strings, longer: np.ndarray, shorter: np.ndarray, limit: in
 
 
 def edit_distances(strings: Strings, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
-    """The Levenshtein distance of each pair of strings, or ``limit + 1`` if it is above the limit."""
+    """The Levenshtein distance of each pair of strings, or ``limit + 1`` for any above that."""
     swap = strings.lengths[left] < strings.lengths[right]
     longer, shorter = np.where(swap, right, left), np.where(swap, left, right)
     distances = np.empty(len(left), np.int64)

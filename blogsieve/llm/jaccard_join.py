@@ -37,7 +37,7 @@ from blogsieve.llm.storage import scratch_tables, store
 from blogsieve.llm.words import Words
 from blogsieve.operators.skew import join_lookup
 
-# ``shingles`` are the shared ones from rare to frequent, and the first ``prefix`` are in the prefix.
+# ``shingles`` are the shared ones from rare to frequent. The first ``prefix`` are in the prefix.
 _PREFIXES = (
     "item bigint, size bigint, prefix bigint, group bigint, "
     "shingles array<bigint>, cells array<bigint>"
@@ -172,7 +172,7 @@ def _match(threshold: Fraction, batch: pa.Table, offsets: np.ndarray) -> Iterato
 
 
 def _classify_texts(docs: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
-    """Per ``digest`` of a text: ``n_shingles``, its component's ``first`` row key and ``n_links``."""
+    """Per text ``digest``: ``n_shingles``, its component's ``first`` row key and ``n_links``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle has at least one word, and the threshold lies in (0, 1].")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -197,7 +197,9 @@ def _classify_texts(docs: DataFrame, width: int, threshold: float, count_links:
             .join(distinct.drop("text"), "item")
         )
         members = sets.drop("first", "digest").select(
-            "*", F.explode("cells").alias("cell"), tiles.load_of(8 * F.size("shingles").cast("long"))
+            "*",
+            F.explode("cells").alias("cell"),
+            tiles.load_of(8 * F.size("shingles").cast("long")),
         )
         link = tiles.count_links if count_links else tiles.link_components
         linked = keep(
@@ -233,8 +235,9 @@ def find_near_duplicates(
     carried = Carried(docs)
     rows = docs.select(*carried.hidden, "doc_id", text_digest(text_or_empty()).alias("digest"))
     component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    classified = join_lookup(rows, classes, ["digest"], spread_by=["doc_id"])
     return carried.restore(
-        join_lookup(rows, classes, ["digest"], spread_by=["doc_id"]).withColumn("component_id", component),
+        classified.withColumn("component_id", component),
         *["n_shingles", "component_id", "n_links"][: 2 + count_links],
     )
 

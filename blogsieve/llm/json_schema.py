@@ -43,7 +43,7 @@ def canonical(value: Any) -> str:
 
 
 def parse_object(text: str) -> dict | None:
-    """The JSON object in the text, with ``2.0`` read as ``2``, or None if it holds anything else."""
+    """The JSON object in the text, with ``2.0`` read as ``2``, or None for anything else."""
     try:
         value = json.loads(text, parse_float=_number, parse_constant=_number)
         # An escape may name half of a surrogate pair, which UTF-8 cannot hold.
@@ -71,7 +71,8 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
             yield f"{path}: not allowed"
         return
     names = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([names] if isinstance(names, str) else names)):
+    names = [names] if isinstance(names, str) else names
+    if not any(type(value) in _TYPES[name] for name in names):
         yield f"{path}: type"
         return
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
@@ -87,7 +88,8 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
+        missing = [key for key in schema.get("required", ()) if key not in value]
+        yield from (f"{path}.{key}: required" for key in missing)
         for key in sorted(value):
             own = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(value[key], own, f"{path}.{key}")

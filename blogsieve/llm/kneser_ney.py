@@ -118,7 +118,8 @@ class KneserNeyModel:
         """Interpolate upwards from an even share for each known token and one for all others."""
         probability = np.full(len(tokens.ids), 1 / (self.vocabulary_size + 1))
         contexts = np.array([self.empty_context])
-        for look_up, hashes, discounts in zip(grams, tokens.gram_hashes(len(grams)), self.discounts):
+        orders = zip(grams, tokens.gram_hashes(len(grams)), self.discounts)
+        for look_up, hashes, discounts in orders:
             total = np.roll(contexts[:, 1], 1)
             freed = np.roll(sum(contexts[:, 2 + k] * discounts[k] for k in range(3)), 1)
             contexts = look_up(hashes)
@@ -168,9 +169,7 @@ class KneserNeyModel:
 
     def _score_by_shard(self, docs: DataFrame) -> DataFrame:
         carried = Carried(docs)
-        stored = store(
-            docs.select(*carried.hidden, F.monotonically_increasing_id().alias("item"))
-        )
+        stored = store(docs.select(*carried.hidden, F.monotonically_increasing_id().alias("item")))
         texts = ChunkedTexts.of(carried.restore(stored, "item").select("item", "text"))
         order, words = len(self.grams), MappedTable(self.words)
         # A route is one shard of one table, or a part of its questions if they outnumber its keys.

@@ -120,7 +120,7 @@ def _line_classes(lines: DataFrame, max_edits: int, keep: Store) -> DataFrame:
 def find_repeated_lines(docs: DataFrame, max_edits: int = 3, min_length: int = 20) -> DataFrame:
     """The lines that ``drop_repeated_lines`` removes, and where the line that stays for each is.
 
-    The columns are ``row_key``, ``line_number`` (from 0), ``first_doc_id`` and ``first_line_number``.
+    Each has ``row_key``, ``line_number`` (from 0), ``first_doc_id`` and ``first_line_number``.
     """
     if not 0 <= max_edits <= MAX_LIMIT or min_length <= max_edits:
         raise ValueError(f"Allow 0 to {MAX_LIMIT} edits, and fewer than min_length.")

@@ -157,7 +157,8 @@ def count_grams(
     tables = [
         HashTable(
             f"{folder}/grams-{length}",
-            Shards.for_keys(texts, tokens if length == order else 2 * tokens // (1 + (length == 1))),
+            # Between single words and the longest, n-grams arrive as suffixes and as contexts.
+            Shards.for_keys(texts, 2 * tokens if 1 < length < order else tokens),
             1 if length == order else len(GRAM_COUNTS),
         )
         for length in range(1, order + 1)

@@ -116,13 +116,13 @@ class RandomnessModel(NamedTuple):
 
 def _running_sums(numbers: Column) -> Column:
     """Sum by doubling strides. Appending sums one by one would copy the array for each."""
-    rounds = F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers))).cast("int"))
+    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers))).cast("int"))
 
-    def add_earlier(sums: Column, round_number: Column) -> Column:
-        stride = F.call_function("shiftleft", F.lit(1), round_number)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+    def add_earlier(sums: Column, doubling: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), doubling)
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - stride), own))
 
-    return F.aggregate(rounds, numbers, add_earlier)
+    return F.aggregate(doublings, numbers, add_earlier)
 
 
 class _Rule(NamedTuple):

@@ -70,7 +70,8 @@ def map_with_shared_keys(
         order, starts, totals = _totals(questions)
         key = owners_of(np.diff(starts, append=len(order)))
         shared = np.flatnonzero(((totals["count"] > 1) & (totals["indexed"] > 0))[key])
-        return order[shared], {name: totals[name][key[shared]] for name in ("key", "owner", "count")}
+        answers = {name: totals[name][key[shared]] for name in ("key", "owner", "count")}
+        return order[shared], answers
 
     def receive(chunk: pa.Table, answers: Records) -> pa.Table:
         answers = answers or dict.fromkeys(["key", "owner", "count"], np.empty(0, np.int64))

@@ -43,7 +43,7 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _compare(blocked: DataFrame, partners: Column, match: Matcher) -> DataFrame:
-    """Compare each ``block`` with its partners. ``links`` sums the ``copies`` of an item's matches."""
+    """Compare each ``block`` with its partners. ``links`` sums the ``copies`` of the matches."""
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, offsets in whole_groups(batches, _TILE):
@@ -102,7 +102,8 @@ def _link_strays(members: DataFrame, found: DataFrame, match: Matcher, keep: Sto
         _block_count(members, F.col("total") - F.col("main_load")).alias("stray_blocks"),
         _block_count(members, F.col("main_load")).alias("main_blocks"),
     )
-    unsettled = join_lookup(placed, keep(cells.where("stray_blocks > 0")), ["cell"], spread_by=["item"])
+    with_strays = keep(cells.where("stray_blocks > 0"))
+    unsettled = join_lookup(placed, with_strays, ["cell"], spread_by=["item"])
     is_stray = F.col("component") != F.col("main")
     strays, mains = F.col("stray_blocks"), F.col("main_blocks")
     block = F.when(is_stray, _random_block(strays)).otherwise(strays + _random_block(mains))

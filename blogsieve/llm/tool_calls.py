@@ -36,7 +36,7 @@ _MESSAGES = (
 
 
 def _cut_blocks(text: str, tag: str) -> tuple[str, list[dict], list[str]]:
-    """The text without its well-formed blocks, their objects, and a problem for each other block."""
+    """The text without its well-formed blocks, their objects, and a problem for each other one."""
     rest, *opened = text.split(f"<{tag}>")
     prose, blocks, problems = [rest], [], []
     for part in opened:
@@ -84,7 +84,8 @@ def _call_messages(calls: list[dict], tools: Mapping[str, Mapping]) -> Iterator[
         if isinstance(arguments, str) and (parsed := parse_object(arguments)) is not None:
             arguments = parsed
         if isinstance(name, str) and name in tools:
-            problems += [f"invalid_argument {found}" for found in violations(arguments, tools[name])]
+            broken = violations(arguments, tools[name])
+            problems += [f"invalid_argument {violation}" for violation in broken]
         else:
             problems.append("unknown_tool")
         depends_on = _dependencies(call)
@@ -105,7 +106,8 @@ def _turn_messages(role: str, text: str, tools: Mapping[str, Mapping]) -> Iterat
     if not tag and role != "system":
         problems.append("unknown_role")
     if prose or not blocks:
-        yield {"kind": _TEXT, "json": canonical({"role": role, "content": prose}), "problems": problems}
+        body = canonical({"role": role, "content": prose})
+        yield {"kind": _TEXT, "json": body, "problems": problems}
     if tag == _CALL:
         yield from _call_messages(blocks, tools)
         return
@@ -123,14 +125,15 @@ def _parse(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
             messages = [
                 {**turn, **message, "slot": slot}
                 for turn in batch.to_pylist()
-                for slot, message in enumerate(_turn_messages(turn["role"], turn["text"] or "", tools))
+                for slot, message in enumerate(_turn_messages(turn["role"], turn["text"], tools))
             ]
             yield pa.RecordBatch.from_pylist(messages, schema)
 
     rows = turns.select("conv_id", "turn", "role", "text", F.xxhash64("role", "text").alias("tie"))
     place = F.struct(F.col("turn").isNull().alias("last"), "turn", "tie", "slot")
     return (
-        rows.mapInArrow(parse, _MESSAGES)
+        rows.fillna({"text": ""})
+        .mapInArrow(parse, _MESSAGES)
         .withColumns({"chat": F.struct("conv_id"), "place": place})
         .drop("conv_id", "turn", "tie", "slot")
     )
@@ -173,7 +176,8 @@ def _link(messages: DataFrame) -> DataFrame:
     )
     unlinked = messages.where(F.col("kind") == _TEXT).unionByName(notes, allowMissingColumns=True)
     columns = ["chat", "anchor", "place", "kind", "json", "call_id", "problems"]
-    return unlinked.withColumn("anchor", F.col("place")).select(columns).union(linked.select(columns))
+    in_place = unlinked.withColumn("anchor", F.col("place"))
+    return in_place.select(columns).union(linked.select(columns))
 
 
 def _in_parts(messages: DataFrame, order: Column, max_bytes: int) -> DataFrame:
@@ -186,7 +190,7 @@ def _in_parts(messages: DataFrame, order: Column, max_bytes: int) -> DataFrame:
     starts = store(weight_before(long_chats, ["chat"], "total", "chat_start"))
     marked = join_lookup(sized, starts, ["chat"], "left", spread_by=["place"])
     offsets = weight_before(marked.where("total IS NOT NULL"), ["chat", order], "bytes", "offset")
-    parts = offsets.select(*messages.columns, F.expr(f"(offset - chat_start) div {max_bytes} AS part"))
+    parts = offsets.selectExpr(*messages.columns, f"(offset - chat_start) div {max_bytes} AS part")
     return parts.union(marked.where("total IS NULL").select(*messages.columns, F.lit(0)))
 
 
@@ -195,11 +199,11 @@ def format_chats(
 ) -> DataFrame:
     """Serialise every conversation, and check its calls against the schemas in ``tools``.
 
-    Returns ``conv_id``, ``part``, ``json``, ``n_messages``, ``n_calls``, ``problems`` (each with its
-    turn and call id) and ``valid``. A conversation is one row, unless it exceeds ``max_part_bytes``;
+    Returns ``conv_id``, ``part``, ``json``, ``n_messages``, ``n_calls``, ``problems`` (with their
+    turn and call id) and ``valid``. A conversation is one row unless it exceeds ``max_part_bytes``;
     it is then cut between messages into parts with rising numbers.
 
-    Nothing is dropped. A malformed block stays in the prose, a result without exactly one call stays
+    Nothing is dropped. A malformed block stays in the prose, a result without a single call stays
     where it was, and calls in a cycle come last in their turn; each is listed as a problem, as is a
     dependency on a later turn. A null text is empty and a null role unknown. Null ``conv_id``s form
     one conversation, null turns come last, tied turns go by a hash of their content, and repeated

@@ -32,7 +32,7 @@ from blogsieve.operators.ranking import top_per_group
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _FEATURE_BITS = 22
 
-# A marker is in this many toxic texts at least, and so many times likelier there than in clean ones.
+# A marker is in at least so many toxic texts, and so many times likelier there than in clean ones.
 _MIN_MARKED_TEXTS, _MIN_LIFT = 3, 6
 _MAX_MARKERS = 2000
 
@@ -56,7 +56,8 @@ def _feature_hashes(words: Words) -> Iterator[np.ndarray]:
 
 
 def _features(words: Words) -> np.ndarray:
-    return np.array([(kind >> 64 - _FEATURE_BITS).astype(np.int32) for kind in _feature_hashes(words)])
+    slots = (kind >> (64 - _FEATURE_BITS) for kind in _feature_hashes(words))
+    return np.array([kind.astype(np.int32) for kind in slots])
 
 
 def _suspects(hashes: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> list[np.ndarray]:
@@ -90,7 +91,8 @@ def label_tokens(words: Words, toxic: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_MARKERS):
         labelled = np.bincount(text[labels], minlength=len(toxic))[mentioned]
         further = np.add.reduceat(~labels[tokens], mentions, dtype=np.int64) * toxic[mentioned]
-        gains = precision**2 * np.bincount(suspect, 1 / (1 + labelled) - 1 / (1 + labelled + further))
+        explained = 1 / (1 + labelled) - 1 / (1 + labelled + further)
+        gains = precision**2 * np.bincount(suspect, explained)
         if gains.max() < 0.03 * np.sqrt(toxic.sum()):
             break
         marker = suspects[gains.argmax()]
@@ -131,7 +133,9 @@ def _spans(words: Words, flagged: np.ndarray) -> pa.ListArray:
     firsts = run_starts(tokens - np.arange(len(tokens)), text)
     lasts = tokens[np.append(firsts, len(tokens))[1:] - 1]
     origins = words.text_offsets[text[firsts]]
-    edges = np.array([origins, words.starts[tokens[firsts]], words.starts[lasts] + words.lengths[lasts]])
+    ends = words.starts[lasts] + words.lengths[lasts]
+    edges = np.array([origins, words.starts[tokens[firsts]], ends])
+    # Every byte but those that continue a character begins a code point.
     edges -= np.searchsorted(np.flatnonzero(words.data >> 6 == 2), edges)
     spans = pa.StructArray.from_arrays(list(edges[1:] - edges[0]), ["start", "end"])
     return list_array(np.bincount(text[firsts], minlength=len(words.counts)), spans)
@@ -163,7 +167,11 @@ class ToxicityModel(NamedTuple):
 
     @classmethod
     def train(
-        cls, docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, sample_bytes: int = 3 << 20
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        sample_rows: int = 2000,
+        sample_bytes: int = 3 << 20,
     ) -> "ToxicityModel":
         """Learn from the texts of the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
@@ -190,9 +198,10 @@ class ToxicityModel(NamedTuple):
         """The values that ``score`` adds, for one batch of texts."""
         words = Words.of(texts, _is_word_byte)
         marginals = self.tagger.marginals(_features(words), words.counts)
+        expected = np.bincount(owners_of(words.counts), marginals, len(texts))
         columns = {
             "score": _sigmoid(_evidence(marginals, words.counts) @ self.calibration),
-            "toxic_words": np.bincount(owners_of(words.counts), marginals, len(texts)).astype(float),
+            "toxic_words": expected.astype(float),
             "spans": _spans(words, marginals >= 0.5),
         }
         return pa.record_batch(columns).to_struct_array()
@@ -205,9 +214,7 @@ class ToxicityModel(NamedTuple):
         empty text has no spans and gets the score of a text without evidence. Only the text is
         read, so ids and repeats don't matter, and no rows give none.
         """
-        model = docs.sparkSession.sparkContext.broadcast(
-            (tuple(self.tagger), self.calibration)
-        )
+        model = docs.sparkSession.sparkContext.broadcast((tuple(self.tagger), self.calibration))
 
         @F.arrow_udf(_SCORES)
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -24,7 +24,8 @@ def check_groups(spark, rows: list[tuple], **options) -> None:
         for group in groups
         for place, row in enumerate(group)
     ]
-    found = results(find_exact_duplicates(documents(spark, rows), **options), "identity", *expected[0])
+    grouped = find_exact_duplicates(documents(spark, rows), **options)
+    found = results(grouped, "identity", *expected[0])
     assert len({row.pop("identity") for row in found}) == len(groups)
     assert_same_rows(found, expected)
 

@@ -51,7 +51,9 @@ def test_round_trip(spark, encode, packed):
         ids = encode(text or "")
         stored = struct.pack(f"<{len(ids)}I", *ids) if packed else ids
         decoded = (text or "").encode()
-        expected.append({"doc_id": doc_id, "token_ids": stored, "n_tokens": len(ids), "decoded": decoded})
+        expected.append(
+            {"doc_id": doc_id, "token_ids": stored, "n_tokens": len(ids), "decoded": decoded}
+        )
     encoded = byte_bpe.encode(documents(spark, rows), packed=packed, chunk_chars=100)
     assert_same_rows(results(byte_bpe.decode(encoded), *expected[0]), expected)
     assert encode("Hello world") == [15496, 995]

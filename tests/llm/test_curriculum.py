@@ -59,7 +59,7 @@ def test_a_mix_is_sorted_and_does_not_depend_on_the_order_of_rows(spark):
     schedules = named_schedules({"early": (1, 0, 0), "late": (0, 0, 1)})
     mixed = results(curriculum.mix(documents(spark, rows), schedules), "doc_id", "source")
     assert [row["source"] for row in mixed] == ["early"] * 15 + ["late"] * 15
-    steps = curriculum.training_steps(curriculum.plan_mix(documents(spark, rows[::-1]).drop("a.b"), schedules))
+    steps = curriculum.training_steps(curriculum.plan_mix(documents(spark, rows[::-1]), schedules))
     assert sorted(steps.select("step", "doc_id").collect()) == [
         (step, row["doc_id"]) for step, row in enumerate(mixed)
     ]

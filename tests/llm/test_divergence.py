@@ -95,7 +95,7 @@ def test_measures_and_verdicts(spark, task_sizes):
         *(" ".join(rng.choices("ab", k=length)) for length in range(6, 40, 3)),
     ]
     rows = odd_rows(good + junk + repeats) + [(900, junk[0] + " RARE", "xx", "a")]
-    references = {lang: [row[1] or "" for row in rows if row[2] == lang] for lang in ("en", None, "xx")}
+    references = {lang: [row[1] or "" for row in rows if row[2] == lang] for _, _, lang, _ in rows}
     expected = [
         {"text": text, **plain_measures(text or "", references[lang])} for _, text, lang, _ in rows
     ]

@@ -24,7 +24,8 @@ class PlainModel:
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             frequencies = Counter(counts.values())
-            self.discounts[length] = (0, *estimate_discounts([frequencies[n] for n in (1, 2, 3, 4)]))
+            discounts = estimate_discounts([frequencies[n] for n in (1, 2, 3, 4)])
+            self.discounts[length] = (0, *discounts)
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text: str | None) -> list[tuple]:
@@ -73,7 +74,8 @@ def check_scores(spark, training: list[tuple], scored: list[tuple], order: int)
 
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([60, 20, 10, 6]) == pytest.approx((0.6, 1.1, 1.56))
-    assert estimate_discounts([9, 0, 1, 1]) == estimate_discounts([9, 1, 9, 1]) == FALLBACK_DISCOUNTS
+    for unusable in ([9, 0, 1, 1], [9, 1, 9, 1]):
+        assert estimate_discounts(unusable) == FALLBACK_DISCOUNTS
 
 
 def test_the_formulas_give_a_distribution_in_every_context():

@@ -21,7 +21,9 @@ def known_forms(text: str) -> list[dict]:
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
     spans = [
-        {"kind": kind, "start": m.start(), "end": m.end()} for kind in matches for m in matches[kind]
+        {"kind": kind, "start": match.start(), "end": match.end()}
+        for kind in matches
+        for match in matches[kind]
     ]
     return sorted(spans, key=lambda span: span["start"])
 

@@ -66,7 +66,10 @@ def test_only_sound_objects_and_schemas_are_accepted():
 
 def test_random_dependencies_are_respected():
     rng = random.Random(9)
-    calls = [{"id": str(n), "depends_on": [str(m) for m in range(n) if rng.random() < 0.1]} for n in range(60)]
+    names = [str(number) for number in range(60)]
+    calls = [
+        {"id": name, "depends_on": rng.sample(names[:at], at // 8)} for at, name in enumerate(names)
+    ]
     rng.shuffle(calls)
     done = set()
     for place in topological_order(calls):
@@ -112,12 +115,13 @@ def test_conversations_with_every_kind_of_problem(spark):
         6: ["<tool_call>{cut", "a?", "a!", "a!"],
         None: ["hi", "hi", "", "last"],
     }
-    assert {conv: set(map(tuple, row.problems)) for conv, row in found.items() if not row.valid} == {
-        3: {(0, name, problem) for name in "ab" for problem in ("dependency_cycle", "missing_result")},
+    problems = {conv: set(map(tuple, row.problems)) for conv, row in found.items() if not row.valid}
+    assert problems == {
+        3: {(0, name, kind) for name in "ab" for kind in ("dependency_cycle", "missing_result")},
         4: {(0, "a", "repeated_call_id"), (1, "z", "orphan_result")},
         5: {
-            *((0, "a", problem) for problem in ("unknown_tool", "unmet_dependency", "missing_result")),
-            *((1, "b", problem) for problem in ("invalid_argument $.q: required", "missing_result")),
+            *((0, "a", kind) for kind in ("unknown_tool", "unmet_dependency", "missing_result")),
+            *((1, "b", kind) for kind in ("invalid_argument $.q: required", "missing_result")),
         },
         6: {(0, None, "malformed_tool_call"), (2, "a", "repeated_result")},
         None: {(7, None, "unknown_role")},
@@ -126,8 +130,10 @@ def test_conversations_with_every_kind_of_problem(spark):
 
 def test_long_conversations_are_cut_into_bounded_parts(spark, tiny_tasks):
     rows = [(conv, turn // 2, "user", f"{turn // 2:03}") for conv in (1, 2) for turn in range(200)]
-    found = sorted(formatted(spark, [*rows, (0, 0, "user", "short"), (3, 0, "user", "x" * 50_000)], max_part_bytes=500))
-    for conv, expected in {0: ["short"], 1: [row[3] for row in rows[:200]], 3: ["x" * 50_000]}.items():
+    rows += [(0, 0, "user", "short"), (3, 0, "user", "x" * 50_000)]
+    found = sorted(formatted(spark, rows, max_part_bytes=500))
+    for conv in range(4):
+        expected = [row[3] for row in rows if row[0] == conv]
         assert [text for row in found if row.conv_id == conv for text in outline(row)] == expected
     assert [row.part for row in found if row.conv_id == 2] == list(range(13))
     assert max(len(row.json) for row in found if row.conv_id < 3) < 560

@@ -57,4 +57,5 @@ def test_training_without_toxic_texts(spark, labels, low, high):
 
 def test_empty_table(spark):
     docs = documents(spark, [])
-    assert ToxicityModel.train(docs, small_table(spark, [(1, 1)], LABELS)).score(docs).collect() == []
+    model = ToxicityModel.train(docs, small_table(spark, [(1, 1)], LABELS))
+    assert model.score(docs).collect() == []
