@@ -1,7 +1,7 @@
 """From raw documents to tokens in training order.
 
-Each stage takes all that the one before has kept, and its result is stored as Parquet. ``sf_dir`` is
-the folder with the tables ``documents`` and ``labels``.
+Each stage takes all that the one before has kept, and its result is stored as Parquet.
+``sf_dir`` is the folder with the tables ``documents`` and ``labels``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
