@@ -21,14 +21,15 @@ _LITERAL = r"<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)"
 _PREDEFINED = "#|(?:amp|lt|gt|quot|apos);"
 _FIRST_ENTITY = rf"(?s)\A(?:[^<&]++|{_LITERAL}|<|&(?={_PREDEFINED}))*+&([\w.:-]++);"
 
-# How often an entity is expanded, and the characters that this may add. More is taken for an attack.
+# How many entities are expanded, and how many characters they may add. More counts as an attack.
 MAX_EXPANSIONS, MAX_GROWTH = 100, 8 << 20
 
 
 def _expand(document: Column, name: Column, declarations: Column, longest: Column) -> Column:
     """Put an entity's value in place of all its references; null if it has none or is too long."""
     declaration = F.format_string(rf"<!ENTITY\s++\Q%s\E\s++({_QUOTED})", name)
-    value = F.regexp_replace(F.get(F.regexp_extract_all(declarations, declaration), 0), r"\A.|.\z", "")
+    quoted = F.get(F.regexp_extract_all(declarations, declaration), 0)
+    value = F.regexp_replace(quoted, r"\A.|.\z", "")
     for_attributes = F.regexp_replace(F.regexp_replace(value, '"', "&quot;"), "'", "&apos;")
     value = F.when(value.contains("<"), value).otherwise(for_attributes)
 
@@ -51,10 +52,12 @@ def without_prolog(body: Column) -> Column:
             expanded = bind(name, lambda own: _expand(document, own, declarations, longest))
             return F.when(name == "", document).otherwise(expanded)
 
-        steps = F.array_repeat(F.lit(0), declarations.contains("<!ENTITY").cast("int") * MAX_EXPANSIONS)
+        n_steps = F.when(declarations.contains("<!ENTITY"), MAX_EXPANSIONS).otherwise(0)
+        steps = F.array_repeat(F.lit(0), n_steps)
         return F.aggregate(steps, F.regexp_replace(body, _PROLOG, "$1"), expand_first)
 
-    return bind(F.regexp_replace(F.regexp_extract(body, _PROLOG, 2), r"(?s)<!--.*?(?:-->|\z)", ""), expand_all)
+    subset = F.regexp_extract(body, _PROLOG, 2)
+    return bind(F.regexp_replace(subset, r"(?s)<!--.*?(?:-->|\z)", ""), expand_all)
 
 
 def without_own_prefixes(document: Column, root: str) -> Column:
@@ -82,6 +85,8 @@ def without_other_cases(document: Column, names: Sequence[str], tag_with_attribu
     look_alike = rf"(?!(?:{listed})[\s/>=])(?i:{listed})(?=[\s/>=])"
     attribute = rf"\s++(?!{look_alike})[^\s=<>]++{_VALUE}"
     in_tag = rf"(?:<{tag_with_attributes}|\G(?<=[A-Za-z]){_VALUE})(?:{attribute})*+\s++"
-    renamed = F.regexp_replace(document, rf"(?s)({_LITERAL})|(</?|{in_tag})({look_alike})", "$1$2$3$3")
-    has_capitals = document.rlike(rf"<(?:[a-z]*+[A-Z]|{tag_with_attributes}(?:{attribute})*+\s++\w)")
+    pattern = rf"(?s)({_LITERAL})|(</?|{in_tag})({look_alike})"
+    renamed = F.regexp_replace(document, pattern, "$1$2$3$3")
+    odd_attribute = rf"{tag_with_attributes}(?:{attribute})*+\s++\w"
+    has_capitals = document.rlike(rf"<(?:[a-z]*+[A-Z]|{odd_attribute})")
     return F.when(has_capitals, renamed).otherwise(document)

@@ -105,7 +105,8 @@ def assign_topics(corpus: WeightedCorpus, centroids: DataFrame) -> DataFrame:
     lengths = centroids.groupBy("cluster_id").agg(F.expr("sum(weight * weight)")).collect()
     squares = [square for _, square in sorted(lengths)] or [0.0]
     points = _centroid_products(corpus, centroids, len(squares))
-    assigned = kmeans_joined.with_nearest_cluster(points.withColumn("square_sum", F.lit(1.0)), squares)
+    points = points.withColumn("square_sum", F.lit(1.0))
+    assigned = kmeans_joined.with_nearest_cluster(points, squares)
     return assigned.select(corpus.key, "cluster_id", distance(F.col("squared")).alias("distance"))
 
 

@@ -87,11 +87,12 @@ def squared_row_lengths(vectors: DataFrame) -> DataFrame:
     They come as summands ``square_sum``, to be added up per vector.
     """
     room = SHARD_ENTRIES.of(vectors)
-    suffixes = vectors.select(F.size("terms").alias("size"), F.posexplode("terms").alias("at", "term"))
+    suffixes = vectors.selectExpr("size(terms) AS size", "posexplode(terms) AS (at, term)")
     loads = suffixes.rollup("term").agg(
         F.expr("sum(size - at)").alias("load"), F.count("*").alias("entries")
     )
-    heaviest = loads.where(F.isnull("term") | (F.col("load") > room)).orderBy(F.desc("load"), "term")
+    # The first row is the grand total.
+    heaviest = loads.where(f"term IS NULL OR load > {room}").orderBy(F.desc("load"), "term")
     (_, load, entries), *hot = heaviest.take(MAX_HOT_KEYS) or [(None, 0, 0)]
     hot_terms = [row.term for row in hot]
 

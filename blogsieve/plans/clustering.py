@@ -283,7 +283,8 @@ def exports_to_post_clusters(
     vectors = DistinctVectors.of(WeightedCorpus.of(documents, "post_id", idf_mode))
     nearest = nearest_neighbours(vectors, 1, mask).drop("rank")
     clusters = _post_clusters(kmeans_sparse.cluster_by_similarity(vectors, settings, mask))
-    found = materialize(nearest.toDF("post_id", "other_post_id", "cosine").join(clusters, "post_id"))
+    nearest = nearest.toDF("post_id", "other_post_id", "cosine")
+    found = materialize(nearest.join(clusters, "post_id"))
     analysed = posts.join(broadcast_if_small(found), "post_id")
     stored = spark.read.schema(analysed.schema).parquet(out.write("posts", analysed))
     return stored.select("post_id", "file_name", "post_url", *found.columns[1:])

@@ -142,7 +142,7 @@ def filter_comment_exports(
     scored = join_lookup(keyed, scores, ["group_key"], "left", spread_by=place)
     scored = materialize(scored.drop("group_key"))
 
-    unread = [lines.withColumn("reason", F.lit("corrupt_spam_line")) for lines in tables.corrupt_lines]
+    unread = [rest.withColumn("reason", F.lit("corrupt_spam")) for rest in tables.corrupt_lines]
     rejected = rows.where("reason IS NOT NULL")
     out.write("quarantine", reduce(lambda a, b: a.unionByName(b, True), unread, rejected))
     out.write("kept", scored.where("NOT spam"), write_json_lines)

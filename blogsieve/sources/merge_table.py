@@ -82,7 +82,8 @@ class BatchLog:
         length = self.fan_in
         while (number + 1) % length == 0:
             first = number + 1 - length
-            self._store(self._compacted, f"batches-{first}-{number}", self.stored_rows(first, number))
+            rows = self.stored_rows(first, number)
+            self._store(self._compacted, f"batches-{first}-{number}", rows)
             length *= self.fan_in
 
 

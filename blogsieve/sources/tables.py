@@ -150,7 +150,7 @@ class Tables:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that are, and will be, at its location.
 
-        JSON files need one record per line, within an array or not. A corrupt line stops the stream.
+        JSON files need one record per line, in an array or not. A corrupt line stops the stream.
         """
         path, is_json = self._locate(name)
 

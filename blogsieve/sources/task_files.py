@@ -11,7 +11,7 @@ from pyarrow import fs
 
 
 def safe_path(name: str) -> str:
-    """A relative path that stays in its folder and is not hidden. Different names stay different."""
+    """A relative path that stays in its folder and is not hidden. Different names stay apart."""
     unsafe = re.compile(r"^[._]|[%:\\\x00-\x1f]")
     parts = (unsafe.sub(lambda found: f"%{ord(found[0]):02X}", part) for part in name.split("/"))
     return "/".join(part or "%" for part in parts)

@@ -206,7 +206,7 @@ def test_silhouettes(spark, tables):
                 "post_id": post["post_id"],
                 "cluster_id": int(own),
                 "other_cluster_id": int(other),
-                "silhouette": float((b - a) / max(a, b)) if size > 1 and abs(b - a) >= 1e-6 else 0.0,
+                "silhouette": (b - a) / max(a, b) if size > 1 and abs(b - a) >= 1e-6 else 0.0,
             }
         )
     assert_same_rows(clustering.post_topic_silhouette(spark, tables), expected)

@@ -210,7 +210,7 @@ def test_field_types(spark):
 
 
 def test_robust_blocks_are_those_of_the_plain_pattern(spark):
-    pieces = ["<script>", "<STYLE ", "</Script>", "</style>", "<script", "<", "</", "script>", "é\n"]
+    pieces = "<script>|<STYLE |</Script>|</style>|<script|<|</|script>|é\n".split("|")
     rng = random.Random(11)
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(3000)]
     expected = {text: re.sub(markup.BLOCK_PATTERNS["robust"], "", text) for text in texts}

@@ -87,7 +87,8 @@ def test_page_bodies_are_parsed_where_they_are_read(spark, awkward_tables, tmp_p
 def test_the_archive_crawl_parses_once_and_moves_no_html(
     spark, awkward_tables, large_scale_plans, planned_steps, tmp_path
 ):
-    JOBS["archive_comment_crawl"](spark, in_many_files(spark, awkward_tables, tmp_path, "site_pages"))
+    inputs = in_many_files(spark, awkward_tables, tmp_path, "site_pages")
+    JOBS["archive_comment_crawl"](spark, inputs)
     plans = "\n".join(planned_steps)
     assert len(re.findall(r"\) ArrowEvalPython", plans)) == 1
     assert "InMemoryRelation" not in plans and "body" not in " ".join(shuffled_columns(plans))

@@ -79,7 +79,7 @@ def test_archive_comment_crawl(spark, tables, pages, rules, tmp_path):
     assert_same_rows(read_json_lines(tmp_path / "comments"), expected)
 
 
-def test_archive_comment_crawl_with_too_many_layouts_for_one_scan(spark, awkward_tables, monkeypatch):
+def test_archive_crawl_with_too_many_layouts_for_one_scan(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(crawl, "MAX_SHARED_SELECTORS", 1)
     pages = plain.latest_pages(read_rows(awkward_tables, "site_pages"))
     expected = plain.archive_comments(pages, read_rows(awkward_tables, "site_rules"))

@@ -5,6 +5,7 @@ import random
 from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import functions as F
 
 from blogsieve.operators.ranking import latest_per_key
 from blogsieve.plans import exports, exports_sql, feeds, posts, posts_sql, similarity, spam, text
@@ -49,7 +50,8 @@ def test_tidy_writes_one_array_per_readable_file(spark, awkward_tables, tmp_path
     if stored_as == "files":
         inputs = {"post_exports": as_files(tmp_path / "in", awkward.post_exports())}
     result = exports.tidy_post_exports(spark, inputs, str(tmp_path))
-    written = [(unquote(path.name), path.read_text("utf-8")) for path in data_files(tmp_path / "posts")]
+    files = data_files(tmp_path / "posts")
+    written = [(unquote(path.name), path.read_text("utf-8")) for path in files]
     next_step = exports.exports_to_json_lines(spark, {"post_exports": f"json:{tmp_path}/posts"})
     assert_same_rows(next_step.drop("file_name"), as_dicts(result.drop("file_name")))
     records = [post | {"file_name": name} for name, body in written for post in json.loads(body)]
@@ -68,7 +70,8 @@ def test_files_with_equal_base_names_stay_apart(spark, tmp_path, pattern):
     for blog in "ab":
         (tmp_path / "in" / blog).mkdir(parents=True)
         (tmp_path / "in" / blog / "results.json").write_text(json.dumps([{"id": blog}]))
-    exports.tidy_post_exports(spark, {"post_exports": f"json:{tmp_path}/in{pattern}"}, str(tmp_path))
+    inputs = {"post_exports": f"json:{tmp_path}/in{pattern}"}
+    exports.tidy_post_exports(spark, inputs, str(tmp_path))
     for blog in "ab":
         (post,) = json.loads((tmp_path / "posts" / blog / "results.json").read_text())
         assert post["id"] == blog
@@ -76,7 +79,8 @@ def test_files_with_equal_base_names_stay_apart(spark, tmp_path, pattern):
 
 def test_file_names_cannot_leave_the_output_folder(spark, tmp_path):
     names = ["../up.json", "/root.json", "_hidden.json", "%5Fhidden.json"]
-    tables = write_tables(tmp_path / "in", post_exports=[{"file_name": n, "body": "[]"} for n in names])
+    files = [{"file_name": name, "body": "[]"} for name in names]
+    tables = write_tables(tmp_path / "in", post_exports=files)
     exports.tidy_post_exports(spark, tables, str(tmp_path / "out"))
     assert [path.read_text() for path in data_files(tmp_path / "out" / "posts")] == ["[]"] * 4
 
@@ -98,7 +102,7 @@ def test_crawler_arrays_serve_as_comments_and_known_spam(spark, awkward_tables,
 
 def test_a_torn_corpus_line_is_set_aside_and_given_ids_stay(spark, tmp_path):
     # The third line is deliberately cut off.
-    lines = ['{"post_id": 700}', '{"title": "a"}', '{"title": "to', '{"post_id": 900}', '{"title": "b"}']
+    lines = '{"post_id":700} {"title":"a"} {"title":"to {"post_id":900} {"title":"b"}'.split()
     (tmp_path / "posts.json").write_text("\n".join(lines))
     with pytest.warns(CorruptLinesWarning, match="1 corrupt lines") as caught:
         corpus = Tables(spark, {"blog_posts": f"json:{tmp_path}"}).read("blog_posts")
@@ -230,7 +234,7 @@ def test_merge_table_compacts_and_ignores_replays(spark, tmp_path):
 def test_plain_readers_find_each_row_once_after_many_batches(spark, tmp_path):
     schema, folder = "key bigint, n bigint", Folder(spark, tmp_path)
     log = BatchLog(folder / "log", schema)
-    sums = MergeTable(folder / "sums", schema, lambda df: df.groupBy("key").sum("n").toDF("key", "n"))
+    sums = MergeTable(folder / "sums", schema, lambda df: df.groupBy("key").agg(F.expr("sum(n) n")))
     for number in range(18):
         for table in (log, sums):
             table.merge(small_table(spark, [(number % 2, number)], schema), number)

@@ -111,7 +111,8 @@ def test_ingest_of_crawler_files_quarantines_lines_with_their_reason(
 
 
 def test_a_stream_reads_crawler_arrays_and_stops_at_a_corrupt_line(spark, tmp_path):
-    inputs, record = {"blog_comments": f"json:{tmp_path}"}, '{"comment_id": 1, "comment_content": "hi"}'
+    inputs = {"blog_comments": f"json:{tmp_path}"}
+    record = '{"comment_id": 1, "comment_content": "hi"}'
     (tmp_path / "a.json").write_text(f"[\n{record},\n{record}\n]")
     (row,) = comment_streams.stream_comment_repeats(spark, inputs).collect()
     assert (row.repeats, row.n_comments) == (2, 1)
