@@ -7,6 +7,7 @@ term, and the common terms that would pair everything with everything are never
 Anastasiu and Karypis, "L2AP: Fast Cosine Similarity Search With Prefix L-2 Norm Bounds", 2014.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,9 @@ _PAIRS_PER_ROW = 20
 # Joining a little further than needed lets the partial sums rule out nearly all candidates.
 _JOINED_SHARE = 0.85
 
+# Tails are graded into so many levels. Pairs of levels that are too short together never meet.
+_LEVELS = 4
+
 # Keeps rounding errors in a squared tail from making a bound too small.
 _SLACK = 1e-12
 
@@ -69,15 +73,27 @@ def find_candidates(vectors: DataFrame, min_cosine: float) -> Candidates:
     bound = min_cosine * _JOINED_SHARE
     entries = materialize(_shared_prefix_entries(vectors, bound))
     salts = salt_count(vectors, F.pow("holders", 2))
-    probes = entries.where("NOT in_crowd").withColumn("salt", F.pmod(F.hash("vector"), salts))
-    holders = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Two tails multiply to the bound or more only if their levels add up to less than _LEVELS.
+    shortness = F.log("tail") / math.log(max(bound, COSINE_STEP) * (1 - COSINE_STEP))
+    level = F.least(F.greatest(F.floor(_LEVELS * shortness), F.lit(0)), F.lit(_LEVELS - 1))
+    # Outside the crowd both vectors probe, so it is enough that the one with the lower level does.
+    last_level = F.least(_LEVELS - 1 - level, F.when(~F.col("in_crowd"), level))
+    probes = entries.where("NOT in_crowd").withColumns(
+        {"level": level, "salt": F.pmod(F.hash("vector"), salts)}
+    )
+    holders = (
+        entries.withColumn("own_level", level)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), last_level)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    )
+    key, sides = ["term", "level", "salt"], ["a.vector", "b.vector"]
     pairs = (
-        probes.repartition(shuffle_partitions(vectors), "term", "salt")
+        probes.repartition(shuffle_partitions(vectors), *key)
         .alias("a")
-        .join(holders.hint("merge").alias("b"), ["term", "salt"])
-        .where("a.vector < b.vector OR b.in_crowd")
+        .join(holders.hint("merge").alias("b"), key)
+        .where("a.vector < b.vector OR level < own_level OR b.in_crowd")
         .where(F.expr("a.tail * b.tail") >= bound)
-        .groupBy(F.col("a.vector").alias("vector"), F.col("b.vector").alias("other_vector"))
+        .groupBy(F.least(*sides).alias("vector"), F.greatest(*sides).alias("other_vector"))
         .agg(
             F.expr("sum(a.weight * b.weight)").alias("joined"),
             F.least(F.expr("min(a.rest * b.rest)"), F.lit(bound)).alias("not_joined"),
