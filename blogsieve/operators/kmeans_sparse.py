@@ -42,9 +42,9 @@ def _seeds(documents: DataFrame, settings: KMeansSettings) -> list[int]:
     return [row.seed for row in sorted(drawn)]
 
 
-def _term_cells(corpus: DistinctVectors) -> DataFrame:
+def _term_cells(vectors: DataFrame) -> DataFrame:
     """The matrix X of unit vectors, as both L and R."""
-    return postings(corpus.nonzero, "vector", "norm").selectExpr(
+    return postings(vectors, "vector", "norm").selectExpr(
         "vector", "term AS feature", "weight / norm AS l", "weight / norm AS r"
     )
 
@@ -67,7 +67,7 @@ def _mixed_centroids(fitted: DataFrame, cells: DataFrame, shares: Sequence[str])
 def cluster_by_terms(corpus: DistinctVectors, settings: KMeansSettings) -> Topics:
     """Cluster the documents' unit-length weight vectors. Zero vectors are left out."""
     points = corpus.nonzero.selectExpr("vector", "copies", "1D AS square_sum")
-    cells = _term_cells(corpus)
+    cells = _term_cells(corpus.nonzero)
     seeds = _seeds(corpus.to_documents(points.selectExpr("vector", "vector AS seed")), settings)
     if seeds and (packed := PackedPoints.if_few_features(points, cells, settings.k)):
         fitted, means = packed.fit(seeds, settings)
@@ -172,28 +172,40 @@ def cluster_by_similarity(
 
     With unit vectors as the rows of X, the matrix is M = X X' - E, where E holds the masked
     cosines. So M = L R' for L = [X, -E] and R = [X, I], and multiplying by M takes two sparse
-    products. A crowd of near copies would fill E, so its part is scored anew in each product.
+    products. Near copies in large numbers would fill E. For a family F whose pairs are all masked,
+    that part is X_F X_F', so L and R get the family's terms once more as columns of its own. What
+    remains of a crowd is scored anew in each product.
     """
     check_mask(mask)
     above = mask + COSINE_STEP
     pairs, crowd = find_candidates(corpus.nonzero, above)
     near_copies = in_range(both_directions(measure_pairs(pairs, corpus.vectors)), above, 1.0)
-    in_crowd = VectorIndex.build(crowd).search_itself(above, 1.0)
+    index = VectorIndex.build(crowd, settle_from=above)
+    in_crowd = index.search_itself(above, 1.0)
+    unsettled = in_crowd.summaries().select("vector", "square_sum")
+    own_terms = F.transform("terms", lambda term: F.abs(F.xxhash64(term, "settled") % 2**62))
+    families = index.family_members.withColumn("terms", own_terms)
 
     masked = near_copies.selectExpr("vector", "other_copies * cosine * cosine AS square_sum")
-    masked = masked.union(in_crowd.summaries().select("vector", "square_sum"))
+    if index.n_shards:
+        unsettled = materialize(unsettled)
+        masked = masked.union(unsettled).union(squared_row_lengths(families))
     squares = squared_row_lengths(corpus.nonzero).union(masked.selectExpr("vector", "-square_sum"))
     points = corpus.vectors.selectExpr("vector", "copies", "0D AS square_sum")
     points = materialize(sum_by(points.unionByName(squares, allowMissingColumns=True), "vector"))
     # Term ids are never negative, which leaves the negative numbers to the columns of E and I.
+    # A family's columns already mask its members' own cells, so those of E are cancelled.
     cells = (
-        _term_cells(corpus)
+        _term_cells(corpus.nonzero)
         .union(corpus.nonzero.selectExpr("vector", "-1 - vector", "-1D", "1D"))
         .union(near_copies.selectExpr("vector", "-1 - other_vector", "-cosine", "0D"))
+        .union(_term_cells(families).withColumn("l", -F.col("l")))
+        .union(families.selectExpr("vector", "-1 - vector", "1D", "0D"))
     )
 
     seeds = _seeds(corpus.members, settings)
-    packed = seeds and crowd.isEmpty() and PackedPoints.if_few_features(points, cells, settings.k)
+    is_factored = seeds and unsettled.isEmpty()
+    packed = is_factored and PackedPoints.if_few_features(points, cells, settings.k)
     if packed:
         fitted, _ = packed.fit(seeds, settings, multiplied_out=True)
     else:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogsieve.functions.columns import digest
 from blogsieve.functions.dates import parse_source_date, utc_day
 from blogsieve.functions.spam_signals import count_blacklist, count_links, flag_author
 from blogsieve.operators.spam_score import (

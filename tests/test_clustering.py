@@ -175,6 +175,19 @@ def test_row_lengths_from_many_tiles_and_some_hot_terms(spark, sample_tables):
     assert_same_rows(result, similarity_clusters(sample_tables, max_iterations=1))
 
 
+def test_a_family_of_near_copies_is_masked_by_its_factors(spark, tmp_path, monkeypatch):
+    template = " ".join(f"word{number}" for number in range(40)) + " "
+    contents = [template * 30 + f"visitor{number % 140}" for number in range(150)]
+    contents += [f"word{number % 5} visitor{number % 9} other{number}" for number in range(300)]
+    posts = [{"post_id": at, "post_content": content} for at, content in enumerate(contents)]
+    tables = write_tables(tmp_path, blog_posts=posts)
+    monkeypatch.delattr("blogsieve.operators.vector_search.Search.multiply")
+    settings = {"spark.blogsieve.shardEntries": "1000", "spark.blogsieve.rowsPerVector": "200"}
+    with session_settings(spark, settings):
+        result = clustering.cluster_posts_by_similarity(spark, tables)
+    assert_same_rows(result, similarity_clusters(tables), tolerance=1e-6)
+
+
 def test_similarity_rows_with_other_settings(spark, awkward_tables):
     settings = {"k": 3, "tolerance": 1e-4, "seed": 7, "max_iterations": 2}
     result = clustering.cluster_posts_by_similarity(spark, awkward_tables, **settings)
