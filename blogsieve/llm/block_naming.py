@@ -14,7 +14,7 @@ from blogsieve.functions.columns import ASCII_SPACE
 from blogsieve.llm.rows import Carried, computed, fetch_rows, id_order, row_key, text_or_empty
 from blogsieve.llm.storage import Store, scratch_tables, store
 from blogsieve.operators.ranking import top_rows
-from blogsieve.operators.skew import join_lookup
+from blogsieve.operators.skew import join_lookup, shuffle_partitions
 from blogsieve.settings import ROWS_PER_SALT
 
 # Values are sorted within so many buckets, and a name is the bucket with the rank in it.
@@ -24,7 +24,7 @@ _BUCKETS = 1 << 20
 _HOT_BYTES = 32 << 20
 
 # How often a hot value is expected to appear among the documents that are read to find it.
-_HOT_SIGHTINGS = 100
+_HOT_SIGHTINGS = 30
 
 # No text has more than 2**63 blocks.
 _MAX_LEVELS = 64
@@ -48,20 +48,20 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _hot_values(values: DataFrame, most: int) -> DataFrame:
-    """Number the values that would overload a task. Missing one costs time, never correctness."""
-    limit = ROWS_PER_SALT.of(values)
+def _hot_values(values: DataFrame, n_rows: int, most: int) -> DataFrame:
+    """Number the values that outweigh a task's share. Missing one costs time, never correctness."""
+    limit = min(max(n_rows // shuffle_partitions(values), _HOT_SIGHTINGS), ROWS_PER_SALT.of(values))
     step = max(limit // _HOT_SIGHTINGS, 1)
     sighted = values.where(F.pmod(F.xxhash64("row_key"), F.lit(step)) == 0)
     counts = sighted.groupBy("value").count().where(F.col("count") * step > limit)
     return top_rows(counts, [F.desc("count"), "value"], most, "hot_rank").drop("count")
 
 
-def _named(values: DataFrame, most_hot: int) -> DataFrame:
+def _named(values: DataFrame, hot: DataFrame) -> DataFrame:
     """Replace ``value`` by ``name``. Hot values get negative names ahead of the sort."""
     is_cold = F.col("hot_rank").isNull()
     scatter = F.when(is_cold, F.xxhash64("value")).otherwise(F.xxhash64("row_key", "place"))
-    bucketed = values.join(F.broadcast(_hot_values(values, most_hot)), "value", "left").withColumns(
+    bucketed = values.join(F.broadcast(hot), "value", "left").withColumns(
         {"bucket": F.pmod(scatter, F.lit(_BUCKETS)), "value": F.when(is_cold, F.col("value"))}
     )
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy(F.asc_nulls_last("value")))
@@ -80,13 +80,14 @@ def _paired(names: DataFrame) -> DataFrame:
 
 def _identities(docs: DataFrame, block_bytes: int, keep: Store) -> DataFrame:
     """Each ``row_key`` with its ``identity``: its last name and the level at which it got it."""
-    values, finished = _blocks(docs, block_bytes), []
+    values, n_rows, finished = _blocks(docs, block_bytes), docs.count(), []
+    most_hot = _HOT_BYTES // max(block_bytes, 1024) + 1
     for level in range(_MAX_LEVELS):
-        pairs = keep(_paired(_named(values, _HOT_BYTES // max(block_bytes, 1024) + 1)))
+        pairs = keep(_paired(_named(values, _hot_values(values, n_rows, most_hot))))
         identity = F.col("value.left") * _MAX_LEVELS + level
         finished.append(pairs.where("width = 1").select("row_key", identity.alias("identity")))
         values = pairs.where("width > 1").withColumn("width", F.shiftright(F.col("width") + 1, 1))
-        if values.isEmpty():
+        if not (n_rows := values.count()):
             break
     return reduce(DataFrame.unionByName, finished)
 
