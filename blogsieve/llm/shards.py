@@ -105,8 +105,9 @@ class Shards(NamedTuple):
         range of shards, and are merged and cut into narrower ranges.
         """
         for wide, narrow in pairwise(self._spans()):
-            salt = F.pmod(F.xxhash64("payload"), F.lit(wide))
-            packets = packets.groupBy("route", salt).applyInArrow(_repacker(narrow), PACKETS)
+            # A repeated task may cut its packets differently, so the salt must not depend on them.
+            salted = packets.withColumn("salt", F.spark_partition_id() % wide)
+            packets = salted.groupBy("route", "salt").applyInArrow(_repacker(narrow), PACKETS)
         return packets
 
     def reduce(
