@@ -172,7 +172,7 @@ def _match(threshold: Fraction, batch: pa.Table, offsets: np.ndarray) -> Iterato
 
 
 def _classify_texts(docs: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
-    """Per text ``digest``: ``n_shingles``, its component's ``first`` row key and ``n_links``."""
+    """Each text's ``digest``, ``copies`` and results, with its component's ``first`` row key."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle has at least one word, and the threshold lies in (0, 1].")
     exact = Fraction(threshold).limit_denominator(1_000_000)
@@ -196,11 +196,8 @@ def _classify_texts(docs: DataFrame, width: int, threshold: float, count_links:
             .withColumn("cells", F.array_distinct("cells"))
             .join(distinct.drop("text"), "item")
         )
-        members = sets.drop("first", "digest").select(
-            "*",
-            F.explode("cells").alias("cell"),
-            tiles.load_of(8 * F.size("shingles").cast("long")),
-        )
+        members = sets.drop("first", "digest").withColumn("cell", F.explode("cells"))
+        members = tiles.with_load(members, 8 * F.size("shingles").cast("long"))
         link = tiles.count_links if count_links else tiles.link_components
         linked = keep(
             link(members, partial(_match, exact), keep).join(sets.select("item", "first"), "item")
@@ -208,7 +205,7 @@ def _classify_texts(docs: DataFrame, width: int, threshold: float, count_links:
         firsts = keep(linked.groupBy("component").agg(F.min("first").alias("first_linked")))
         linked = join_lookup(linked.drop("first"), firsts, ["component"], spread_by=["item"])
 
-        columns = ["digest", F.col("size").alias("n_shingles")]
+        columns = ["digest", "copies", F.col("size").alias("n_shingles")]
         columns.append(F.coalesce("first_linked", "first")["row_key"].alias("first"))
         if count_links:
             to_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
@@ -235,7 +232,8 @@ def find_near_duplicates(
     carried = Carried(docs)
     rows = docs.select(*carried.hidden, "doc_id", text_digest(text_or_empty()).alias("digest"))
     component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
-    classified = join_lookup(rows, classes, ["digest"], spread_by=["doc_id"])
+    salting = {"loads": classes, "load": "copies", "spread_by": ["doc_id"]}
+    classified = join_lookup(rows, classes, ["digest"], **salting)
     return carried.restore(
         classified.withColumn("component_id", component),
         *["n_shingles", "component_id", "n_links"][: 2 + count_links],

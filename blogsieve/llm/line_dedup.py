@@ -109,9 +109,8 @@ def _line_classes(lines: DataFrame, max_edits: int, keep: Store) -> DataFrame:
         _candidate_lines,
         "item bigint, text string, cell bigint",
     )
-    members = keep(
-        candidates.select("*", F.lit(1).alias("copies"), tiles.load_of(F.octet_length("text")))
-    )
+    loaded = tiles.with_load(candidates, F.octet_length("text"))
+    members = keep(loaded.withColumn("copies", F.lit(1)))
     digests = members.select("item", text_digest("text").alias("digest")).distinct()
     linked = tiles.link_components(members, partial(_match, max_edits), keep)
     return keep(linked.join(digests, "item").drop("item"))

@@ -28,9 +28,10 @@ _TILE = ["cell", "low", "high"]
 _BYTES_PER_TEXT = 4096
 
 
-def load_of(item_bytes: Column) -> Column:
-    """The ``load`` column of items of this size."""
-    return (1 + item_bytes / _BYTES_PER_TEXT).cast("long").alias("load")
+def with_load(members: DataFrame, item_bytes: Column) -> DataFrame:
+    """Add each item's ``load``. A huge one fills a block, but cannot fill more."""
+    load = (1 + item_bytes / _BYTES_PER_TEXT).cast("long")
+    return members.withColumn("load", F.least(load, F.lit(BLOCK_TEXTS.of(members))))
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
