@@ -73,12 +73,21 @@ def _suspects(hashes: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> list[n
     return [order[tokens[a:b]] for a, b in pairwise([*run_starts(suspect), len(tokens)])]
 
 
+def _originality(words: Words) -> np.ndarray:
+    """For each text, 1 over the texts with the same MinHash of word pairs: mostly near copies."""
+    hashes, text = words.hashes(), owners_of(words.counts)
+    in_one_text, signatures = text[1:] == text[:-1], np.full(len(words.counts), ~np.uint64(0))
+    np.minimum.at(signatures, text[1:][in_one_text], chain(hashes[:-1], hashes[1:])[in_one_text])
+    _, family, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
+    return 1 / sizes[family]
+
+
 def label_tokens(words: Words, toxic: np.ndarray) -> np.ndarray:
     """Label the tokens of toxic texts that carry a marker, choosing the markers greedily.
 
     A text with k labelled tokens has 1 / (1 + k) left to explain. The next marker is the one that
-    explains most, weighted by the toxic share of its texts. Words that toxic texts merely have in
-    common, as near copies do, explain next to nothing once the real markers are chosen.
+    explains most, weighted by the toxic share of its texts. Near copies count as one text, so the
+    words that they merely have in common explain next to nothing once the real markers are chosen.
     """
     text, labels = owners_of(words.counts), np.zeros(len(words.starts), bool)
     suspects = [own for kind in _feature_hashes(words) for own in _suspects(kind, text, toxic)]
@@ -88,11 +97,12 @@ def label_tokens(words: Words, toxic: np.ndarray) -> np.ndarray:
     mentions = run_starts(suspect, text[tokens])
     suspect, mentioned = suspect[mentions], text[tokens[mentions]]
     precision = np.bincount(suspect, toxic[mentioned]) / (np.bincount(suspect) + 1)
+    originality = _originality(words)[mentioned]
     for _ in range(_MAX_MARKERS):
         labelled = np.bincount(text[labels], minlength=len(toxic))[mentioned]
         further = np.add.reduceat(~labels[tokens], mentions, dtype=np.int64) * toxic[mentioned]
         explained = 1 / (1 + labelled) - 1 / (1 + labelled + further)
-        gains = precision**2 * np.bincount(suspect, explained)
+        gains = precision**2 * np.bincount(suspect, explained * originality)
         if gains.max() < 0.03 * np.sqrt(toxic.sum()):
             break
         marker = suspects[gains.argmax()]

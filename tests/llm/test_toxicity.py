@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from blogsieve.llm.toxicity import ToxicityModel
@@ -55,6 +57,11 @@ def test_training_without_toxic_texts(spark, labels, low, high):
     assert all(low <= row.score <= high and not row.spans for row in model.score(docs).collect())
 
 
+def test_training_texts_without_words():
+    model = ToxicityModel.fit(pa.array(["", "?!"]), np.array([False, True]))
+    assert model.assess(pa.array([""]))[0]["score"].as_py() == pytest.approx(0.5)
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     model = ToxicityModel.train(docs, small_table(spark, [(1, 1)], LABELS))
