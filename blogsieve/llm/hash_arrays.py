@@ -2,7 +2,7 @@
 
 Each shard is one Arrow file. Its hashes are sorted; a directory stands for their first 16 bits and
 the next 32 are stored, so a foreign hash is mistaken for a known one about once in 250 million
-lookups. Rows of counts repeat a lot, so each hash has a short code for its row.
+lookups. Rows of counts repeat a lot, so a hash has one byte to name its row.
 """
 
 from itertools import pairwise
@@ -15,17 +15,21 @@ from blogsieve.llm.arrays import chain, list_array, run_starts
 from blogsieve.llm.shards import Shards
 from blogsieve.sources.task_files import TaskFolder
 
+# The code of a hash whose row is not among the frequent ones, and is stored for it alone.
+_OWN_ROW = 255
+
 
 def _smallest(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 class HashArray(NamedTuple):
-    """One shard. ``rows`` holds the distinct rows of counts, laid end to end."""
+    """One shard. ``rows`` has the frequent rows end to end, then those of the ``rare`` places."""
 
     directory: np.ndarray
     tails: np.ndarray
     codes: np.ndarray
+    rare: np.ndarray
     rows: np.ndarray
 
     @classmethod
@@ -34,14 +38,24 @@ class HashArray(NamedTuple):
         row_hashes = np.zeros(len(hashes), np.uint64)
         for column in columns:
             row_hashes = chain(row_hashes + 1, column)
-        encoded = pa.array(row_hashes).dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        examples = np.empty(len(encoded.dictionary), np.int64)
-        examples[codes] = np.arange(len(codes))
-        rows = np.column_stack([column[examples] for column in columns])
+        kinds = pa.array(row_hashes).dictionary_encode().indices.to_numpy()
+        frequencies = np.bincount(kinds)
+        frequent = np.argsort(-frequencies, kind="stable")[:_OWN_ROW]
+        code_of, example_of = np.full(len(frequencies), _OWN_ROW), np.zeros_like(frequencies)
+        code_of[frequent], example_of[kinds] = np.arange(len(frequent)), np.arange(len(kinds))
+        codes = code_of.astype(np.uint8)[kinds]
+        rare = np.flatnonzero(codes == _OWN_ROW)
+        stored = np.concatenate([example_of[frequent], rare])
+        rows = np.column_stack([column[stored] for column in columns])
         directory = np.searchsorted(hashes >> 48, np.arange((1 << 16) + 1, dtype=np.uint64))
         tails = (hashes >> 16).astype(np.uint32)
-        return cls(_smallest(directory), tails, _smallest(codes), _smallest(rows.ravel()))
+        return cls(_smallest(directory), tails, codes, _smallest(rare), _smallest(rows.ravel()))
+
+    def _rows_at(self, places: np.ndarray, width: int) -> np.ndarray:
+        numbers = self.codes[places].astype(np.int64)
+        own = np.flatnonzero(numbers == _OWN_ROW)
+        numbers[own] += np.searchsorted(self.rare, places[own].astype(self.rare.dtype))
+        return self.rows.reshape(-1, width).take(numbers, axis=0)
 
     def look_up(self, hashes: np.ndarray, width: int) -> np.ndarray:
         """The row of each hash, or zeros."""
@@ -53,12 +67,11 @@ class HashArray(NamedTuple):
             probe = place + ((1 << power) - 1)
             place += ((probe < end) & (self.tails.take(probe, mode="clip") < tails)) << power
         found = (place < end) & (self.tails.take(place, mode="clip") == tails)
-        codes = self.codes.take(place, mode="clip")
-        return self.rows.reshape(-1, width).take(codes, axis=0) * found[:, None]
+        return self._rows_at(np.where(found, place, 0), width) * found[:, None]
 
     def first_column(self, width: int) -> np.ndarray:
         """The first count of every hash."""
-        return self.rows[::width][self.codes]
+        return self._rows_at(np.arange(len(self.codes)), width)[:, 0]
 
 
 class HashTable(NamedTuple):

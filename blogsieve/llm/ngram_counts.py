@@ -76,12 +76,9 @@ class _Grams(NamedTuple):
     def summed(cls, words: Sequence[np.ndarray], counts: Records) -> "_Grams":
         hashes = reduce(chain, words, np.zeros(len(words[0]), np.uint64))
         order = np.argsort(hashes)
-        starts = run_starts(hashes[order])
-        sums = {
-            name: np.add.reduceat(values[order], starts, dtype=np.int64)
-            for name, values in counts.items()
-        }
-        firsts = order[starts]
+        edges = np.append(run_starts(hashes[order]), len(order))
+        sums = {name: np.diff(offsets_of(own[order])[edges]) for name, own in counts.items()}
+        firsts = order[edges[:-1]]
         return cls(hashes[firsts], [word[firsts] for word in words], sums)
 
     def packed(self, shards: Shards) -> pa.Table:
@@ -132,7 +129,7 @@ def count_words(texts: DataFrame, folder: str) -> tuple[HashTable, int, int]:
 
 def _store_and_shorten(tables: Sequence[HashTable], shard: int, records: Records) -> pa.Table:
     """Write a shard of the last table, and return what it adds to the table before it."""
-    table, nothing = tables[-1], np.empty(0, np.int64)
+    table, nothing = tables[-1], np.zeros(len(records.get("word0", ())), np.int64)
     grams = _Grams.summed(
         [records.pop(f"word{place}", nothing) for place in range(len(tables))],
         {name: records.pop(name, nothing) for name in GRAM_COUNTS[: table.width]},
@@ -142,10 +139,9 @@ def _store_and_shorten(tables: Sequence[HashTable], shard: int, records: Records
     del grams
     if len(tables) == 1:
         return no_packets()
-    zeros = dict.fromkeys(GRAM_COUNTS, np.zeros(len(count), bool))
     followers = {"total": count, "once": count == 1, "twice": count == 2, "more": count > 2}
     return pa.concat_tables(
-        _Grams.summed(shorter, zeros | counts).packed(tables[-2].shards)
+        _Grams.summed(shorter, counts).packed(tables[-2].shards)
         for shorter, counts in [(words[1:], {"count": count > 0}), (words[:-1], followers)]
     )
 
@@ -157,8 +153,7 @@ def count_grams(
     tables = [
         HashTable(
             f"{folder}/grams-{length}",
-            # Between single words and the longest, n-grams arrive as suffixes and as contexts.
-            Shards.for_keys(texts, 2 * tokens if 1 < length < order else tokens),
+            Shards.for_keys(texts, tokens) if length > 1 else words.shards,
             1 if length == order else len(GRAM_COUNTS),
         )
         for length in range(1, order + 1)

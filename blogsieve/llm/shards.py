@@ -5,6 +5,7 @@ them first, and sends all that it has for a shard as one row: a packet of compre
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsieve.llm.arrays import run_starts, text_slices, whole_groups
+from blogsieve.llm.arrays import offsets_of, run_starts, text_slices, whole_groups
 from blogsieve.llm.settings import CHUNK_BYTES, FAN_OUT, SHARD_KEYS
 from blogsieve.operators.skew import core_count
 
@@ -42,16 +43,17 @@ def _compress(table: pa.Table) -> bytes:
 
 
 def unpack(packets: pa.Table) -> dict[str, np.ndarray]:
-    """The records in these packets by column; no columns if there are no records."""
+    """The records in these packets by column. A column that a packet lacks is 0 there."""
     tables = [
         pq.ParquetFile(pa.BufferReader(payload.as_buffer())).read(use_threads=False)
         for payload in packets["payload"].drop_null()
     ]
-    names = tables[0].column_names if tables else []
-    return {
-        name: np.concatenate([table[name].to_numpy() for table in tables], dtype=np.int64)
-        for name in names
-    }
+    offsets = offsets_of([len(table) for table in tables])
+    records = defaultdict(lambda: np.zeros(offsets[-1], np.int64))
+    for table, (start, end) in zip(tables, pairwise(offsets)):
+        for name, column in zip(table.column_names, table.columns):
+            records[name][start:end] = column.to_numpy()
+    return dict(records)
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
