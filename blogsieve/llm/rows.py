@@ -46,7 +46,9 @@ def row_key(*others: str) -> Column:
 
     Unlike a serial number, it is the same whenever and wherever the input is read again.
     """
-    return F.struct("doc_id", F.xxhash64("text", *others).alias("content"))
+    # This is the key's type in a stored table too, so joins with one keep their partitioning.
+    stored_type = "struct<doc_id: bigint, content: bigint>"
+    return F.struct("doc_id", F.xxhash64("text", *others)).cast(stored_type)
 
 
 def id_order(key: str = "row_key") -> Column:

@@ -1,12 +1,13 @@
 """Identities from block naming against the texts themselves."""
 
 import random
+import re
 from collections import defaultdict
 
 from blogsieve.llm.block_naming import drop_exact_duplicates, find_exact_duplicates
 from tests.llm import plain
 from tests.llm.samples import documents, odd_rows, results
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def plain_groups(rows: list[tuple]) -> list[list[tuple]]:
@@ -42,10 +43,12 @@ def test_texts_that_share_most_blocks_and_hot_ones(spark, tiny_tasks):
     check_groups(spark, rows, block_bytes=2)
 
 
-def test_dropping_returns_the_kept_rows_unchanged(spark):
+def test_dropping_returns_the_kept_rows_unchanged(spark, tiny_tasks):
     rows = odd_rows(["a b", "ab", "a  b", "c"])
     expected = [{"doc_id": group[0][0], "text": group[0][1]} for group in plain_groups(rows)]
     found = drop_exact_duplicates(documents(spark, rows), block_bytes=8000)
+    # One shuffle is of the texts, and one of the keys that stay.
+    assert len(re.findall(r"hashpartitioning\(.*row_key", physical_plan(found))) == 2
     assert_same_rows(results(found, "doc_id", "text"), expected)
 
 
