@@ -4,13 +4,14 @@ The field learns from labelled tokens. Where only whole documents are labelled,
 labels from markers: the few words and stems that explain why documents were called toxic.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blogsieve.llm.arrays import (
@@ -24,8 +25,8 @@ from blogsieve.llm.arrays import (
 )
 from blogsieve.llm.crf import LinearChainCrf, minimise
 from blogsieve.llm.rows import text_or_empty, with_fields
+from blogsieve.llm.storage import scratch_tables
 from blogsieve.llm.words import BYTE_MASKS, Words
-from blogsieve.operators.ranking import top_per_group
 
 # A word's features are itself and its stems of so many bytes. They are hashed into a table of fixed
 # size, which bounds the broadcast model at 16 MB.
@@ -153,20 +154,30 @@ def _spans(words: Words, flagged: np.ndarray) -> pa.ListArray:
 
 def _training_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: int) -> pa.Table:
     """Distinct labelled texts in a random but repeatable order, within both bounds per label."""
+
+    def first_of_each_label(df: DataFrame, order: Column | str) -> DataFrame:
+        clean, toxic = (df.where(own).orderBy(order).limit(rows) for own in ("NOT toxic", "toxic"))
+        return clean.union(toxic)
+
+    draw = F.xxhash64("doc_id")
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = top_per_group(verdicts.dropna(), ["toxic"], [F.xxhash64("doc_id")], rows, "draw")
-    texts = (
-        docs.select("doc_id", text_or_empty().alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
-        # One huge text would otherwise use up the sample.
-        .where(F.octet_length("text") <= text_bytes // 16)
-        .groupBy("toxic", "text")
-        .agg(F.min("draw").alias("draw"))
-    )
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("rank"))
-    ranked = top_per_group(texts, ["toxic"], ["draw", "text"], rows, "rank")
-    sample = ranked.withColumn("so_far", so_far).where(F.col("so_far") <= text_bytes).toArrow()
-    return sample.sort_by([("toxic", "ascending"), ("rank", "ascending")])
+    with scratch_tables(docs.sparkSession) as keep:
+        texts = keep(
+            docs.select("doc_id", text_or_empty().alias("text"))
+            .join(F.broadcast(first_of_each_label(verdicts.dropna(), draw)), "doc_id")
+            # One huge text would otherwise use up the sample.
+            .where(F.octet_length("text") <= text_bytes // 16)
+            .groupBy("toxic", "text")
+            .agg(F.xxhash64(F.min(draw), "text").alias("draw"))
+        )
+        sizes = texts.select("draw", "toxic", F.octet_length("text"))
+        used, last_draw = Counter(), {}
+        for own_draw, toxic, size in sorted(first_of_each_label(sizes, "draw").collect()):
+            used[toxic] += size
+            if used[toxic] <= text_bytes:
+                last_draw[toxic] = own_draw
+        limit = F.when(F.col("toxic"), last_draw.get(True)).otherwise(last_draw.get(False))
+        return texts.where(F.col("draw") <= limit).toArrow().sort_by("draw")
 
 
 class ToxicityModel(NamedTuple):
@@ -186,8 +197,9 @@ class ToxicityModel(NamedTuple):
         """Learn from the texts of the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
         The model is fitted to at most ``sample_rows`` distinct texts and ``sample_bytes`` of text
-        for each label. Null ids and labels are ignored, and an id with both labels is toxic. With
-        no labelled text, every score is 0.5; with texts of one label, scores lean to that one.
+        for each label, and to no text above a sixteenth of those bytes. Null ids and labels are
+        ignored, and an id with both labels is toxic. With no labelled text, every score is 0.5;
+        with texts of one label, scores lean to that one.
         """
         sample = _training_sample(docs, labels, sample_rows, sample_bytes)
         return cls.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool))
