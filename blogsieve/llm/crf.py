@@ -1,6 +1,6 @@
 """A linear-chain conditional random field with two tags (Lafferty et al., 2001).
 
-All texts of a batch form one chain. A boundary, which always has the tag 0, follows each text.
+Many texts form one chain. A boundary, which always has the tag 0, follows each text.
 """
 
 import math
@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from blogsieve.llm.arrays import offsets_of, ranges
+from blogsieve.llm.arrays import bounded_slices, offsets_of, ranges
 
 # Scores are cut off here, which keeps all odds finite. A tag is long certain by then.
 _MAX_SCORE = 50.0
@@ -18,6 +18,9 @@ _MAX_SCORE = 50.0
 # The most that one iteration changes a weight.
 _MAX_STEP = 2.0
 
+# The arrays for so many tokens stay in the processor's cache.
+_TOKENS_PER_CHAIN = 1 << 16
+
 
 def minimise(
     cost: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, iterations: int
@@ -87,8 +90,7 @@ def _token_places(lengths: np.ndarray) -> np.ndarray:
     return ranges(offsets_of(lengths + 1)[:-1], lengths)
 
 
-def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> Posterior:
-    """Sum over all taggings of texts of these lengths, given each token's score for tag 1."""
+def _one_chain(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> Posterior:
     cut_scores, cut_moves = (own.clip(-_MAX_SCORE, _MAX_SCORE) for own in (scores, transitions))
     places, moves = _token_places(lengths), np.exp(cut_moves)
     factors = np.zeros(len(scores) + len(lengths))
@@ -108,6 +110,17 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     return Posterior(marginals, expected, float(np.log(into[0]).sum() + cut_off))
 
 
+def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> Posterior:
+    """Sum over all taggings of one or more texts, given each token's score for tag 1."""
+    offsets = offsets_of(lengths)
+    chains = [
+        _one_chain(scores[offsets[part.start] : offsets[part.stop]], lengths[part], transitions)
+        for part in bounded_slices(lengths + 1, _TOKENS_PER_CHAIN)
+    ]
+    marginals, pairs, log_partitions = zip(*chains)
+    return Posterior(np.concatenate(marginals), sum(pairs), sum(log_partitions))
+
+
 class LinearChainCrf(NamedTuple):
     """The weight that each feature gives to tag 1, and the weight of each pair of adjacent tags.
 
