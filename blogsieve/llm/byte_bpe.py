@@ -91,30 +91,44 @@ def _broadcast_ranks(df: DataFrame, rank_file: str | None) -> Broadcast:
 
 
 def encode(
-    docs: DataFrame, rank_file: str | None = None, packed: bool = False, chunk_chars: int = 50_000
+    docs: DataFrame,
+    rank_file: str | None = None,
+    packed: bool = False,
+    verify: bool = False,
+    chunk_chars: int = 50_000,
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole text and their number ``n_tokens``.
 
     ``rank_file`` is read where the job is submitted, by default in the folder that the environment
     variable ``TOKENIZER_DIR`` names. With ``packed``, the ids are one binary value of little-endian
-    32-bit integers, as training loaders read them, and not an array. Long texts are encoded in
-    chunks of about ``chunk_chars``, with the same result. A null or empty text has no tokens.
-    Rows are encoded on their own, so ids and repeats don't matter, and no rows give none.
+    32-bit integers, as training loaders read them, and not an array. With ``verify``, the ids are
+    decoded on the spot, and ``round_trip`` tells whether that gives the text's bytes.
+
+    Long texts are encoded in chunks of about ``chunk_chars``, with the same result. A null or empty
+    text has no tokens. Rows are encoded on their own, so ids and repeats don't matter, and no rows
+    give none.
     """
     ranks = _broadcast_ranks(docs, rank_file)
-
-    @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint")
+    fields = [f"token_ids {'binary' if packed else 'array<int>'}", "n_tokens bigint"]
+
+    def encoded(tokenizer: ByteTokenizer, texts: list[str]) -> pa.StructArray:
+        ids = [tokenizer.encode(text) for text in texts]
+        counts = np.array([len(own) for own in ids])
+        if packed:
+            columns = {"token_ids": [own.tobytes() for own in ids]}
+        else:
+            columns = {"token_ids": list_array(counts, np.concatenate(ids).astype(np.int32))}
+        columns["n_tokens"] = counts
+        if verify:
+            columns["round_trip"] = [tokenizer.decode(a) == b.encode() for a, b in zip(ids, texts)]
+        return pa.record_batch(columns).to_struct_array()
+
+    @F.arrow_udf(", ".join(fields + ["round_trip boolean"] * verify))
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = ByteTokenizer(ranks.value, chunk_chars)
         for texts in batches:
             for part in text_slices(texts, _BATCH_BYTES):
-                ids = [tokenizer.encode(text or "") for text in texts[part].to_pylist()]
-                counts = np.array([len(own) for own in ids])
-                if packed:
-                    column = pa.array([own.tobytes() for own in ids])
-                else:
-                    column = list_array(counts, np.concatenate(ids).astype(np.int32))
-                yield pa.StructArray.from_arrays([column, counts], ["token_ids", "n_tokens"])
+                yield encoded(tokenizer, texts[part].fill_null("").to_pylist())
 
     return with_fields(docs, tokens("text"))
 
