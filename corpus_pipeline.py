@@ -4,6 +4,8 @@ Each stage takes all that the one before has kept, and its result is stored as P
 ``sf_dir`` is the folder with the tables ``documents`` and ``labels``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from blogsieve.llm.curriculum import mix
 from blogsieve.llm.jaccard_join import drop_near_duplicates
 from blogsieve.llm.rows import Carried
 from blogsieve.operators.skew import spread
-from blogsieve.session import new_folder
+from blogsieve.session import build_session, new_folder
 from blogsieve.sources.folders import Folder
 
 
@@ -47,12 +49,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and tell in ``round_trip`` if they decode to it."""
-    carried = Carried(docs, without=["text"])
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.select(*carried.hidden, "text")))
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    checked = decoded.withColumn("round_trip", F.col("decoded") == original)
-    return carried.restore(checked, "token_ids", "n_tokens", "round_trip")
+    """Replace each text by its ``token_ids``, and tell in ``round_trip`` if they decode to it.
+
+    Spark reads files in any order, so ``training_order`` records each row's place in the mix.
+    """
+    place = F.struct(
+        F.substring_index(F.input_file_name(), "/", -1).alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return byte_bpe.encode(docs.withColumn("training_order", place), verify=True).drop("text")
 
 
 STAGES = [
@@ -76,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stored = folder.publish(name, lambda to: stage(spark, docs, sf_dir).write.parquet(to.path))
         docs = spark.read.parquet(stored.path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the input tables")
+    parser.add_argument("--output", required=True, help="folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
