@@ -1,13 +1,20 @@
 """The jobs on the sample tables, and the pipeline on made-up documents."""
 
+import hashlib
 import random
+import re
+import struct
 from collections import Counter
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
-from blogsieve.llm import jobs, jobs_sql, storage
+from blogsieve.llm import jobs, jobs_sql
+from blogsieve.llm.__main__ import main
 from blogsieve.session import small_table
 from tests.llm.samples import documents, odd_rows, prose, results, vocabulary
 from tests.support import assert_same_rows, physical_plan
@@ -41,6 +48,37 @@ def test_quality_rules_keep_the_good_documents(spark, sample_tables):
     assert "Python" not in physical_plan(judged)
 
 
+def test_digests_from_the_command_line(spark, tmp_path):
+    def sha256(data: bytes) -> str:
+        return hashlib.sha256(data).hexdigest()
+
+    def run(job: str) -> list:
+        main([job, "--data", str(tmp_path), "--output", str(tmp_path / job)])
+        return sorted(spark.read.parquet(str(tmp_path / job)).collect())
+
+    # The credential is made up for the test.
+    texts = ["Hello world", None, "é token=" + "1" * 24]
+    rows = [(doc_id, text, "en", "a") for doc_id, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    nothing, spans = sha256(b""), "assign:2:32,hex:8:32"
+    assert run("token_round_trip")[:2] == [
+        (0, 2, sha256(struct.pack("<2I", 15496, 995)), sha256(b"Hello world")),
+        (1, 0, nothing, nothing),
+    ]
+    assert run("document_secrets")[1:] == [
+        (1, 0, 0, 0, nothing, ""),
+        (2, 1, 0, 1, sha256(spans.encode()), spans),
+    ]
+
+
+def test_readme_example_runs(spark, sample_tables):
+    readme = (Path(__file__).parents[2] / "README.md").read_text("utf-8")
+    names = {"spark": spark, "folder": sample_tables}
+    exec(re.search(r"```python\n(from blogsieve.llm.*?)```", readme, re.DOTALL)[1], names)
+    positions = [row.position for row in names["ordered"].select("position").collect()]
+    assert len(positions) > 100 and positions == sorted(positions)
+
+
 def run_pipeline(spark, folder, rows: list[tuple], labels: list[tuple]):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -48,12 +86,11 @@ def run_pipeline(spark, folder, rows: list[tuple], labels: list[tuple]):
 
 
 def test_every_stage_takes_effect_although_executors_are_lost(spark, tmp_path, monkeypatch):
-    def write_then_lose(df, path, write=storage._write):
-        stored = write(df, path)
+    def write_then_lose(writer, path, write=DataFrameWriter.parquet, **options):
+        write(writer, path, **options)
         lose_executor_data(spark)
-        return stored
 
-    monkeypatch.setattr(storage, "_write", write_then_lose)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
     rng = random.Random(10)
     words = vocabulary(rng, 500)
     clean = [prose(rng, words, 100) for _ in range(60)]
@@ -69,13 +106,16 @@ def test_every_stage_takes_effect_although_executors_are_lost(spark, tmp_path, m
         Counter(row["text"] for row in results(table, "text")) for table in tables[:-1]
     )
     assert harmless == Counter(row[1] for row in rows if row[1] not in toxic)
-    assert set(harmless) - set(distinct) == {exact_copy, None, "", "one two three"}
-    assert distinct - dissimilar == Counter([near_copy, "ONE"])
+    assert set(harmless) - set(distinct) == {exact_copy, None, ""}
+    assert distinct - dissimilar == Counter([near_copy, "ONE", "one two three"])
     assert set(dissimilar.values()) == {1} and set(mixed) <= set(dissimilar)
     assert set(mixed.values()) == {1, 2}
     assert results(tokens, "round_trip") == [{"round_trip": True}] * mixed.total()
+    files = sorted((tmp_path / "out" / "mixing").glob("part-*"))
+    in_order = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert [row.doc_id for row in tokens.orderBy("training_order").collect()] == in_order
 
-    monkeypatch.setattr(storage, "_write", None)
+    monkeypatch.setattr(DataFrameWriter, "parquet", None)
     resumed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     assert sorted(resumed.inputFiles()) == sorted(tokens.inputFiles())
 
