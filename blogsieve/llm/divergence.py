@@ -199,6 +199,8 @@ def judge_quality(
     """Measure every whole text, and tell in ``kept`` whether it reads like prose of its ``lang``.
 
     ``references`` come from ``language_references`` of trusted texts, or by default of ``docs``.
+    The default suits a corpus that is mostly prose; a third of junk bends it too far.
+
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` (words in
     five-word windows that occur twice), ``base_failed`` (too few or too many repeated words),
     ``kept``, ``char_distance`` and ``word_distance``.

@@ -2,12 +2,14 @@
 
 import math
 import random
+import time
 from collections import Counter
 from functools import cache
 
+import pytest
 import regex
 
-from blogsieve.llm.divergence import CHARACTER_CLASSES, judge_quality
+from blogsieve.llm.divergence import CHARACTER_CLASSES, judge_quality, language_references
 from tests.llm import plain
 from tests.llm.samples import documents, odd_rows, prose, results, vocabulary
 from tests.support import assert_same_rows
@@ -76,7 +78,8 @@ def plain_measures(text: str, same_language: list[str]) -> dict:
     }
 
 
-def test_measures_and_verdicts(spark, task_sizes):
+def sample() -> tuple[list[tuple], list[str], list[str]]:
+    """Rows, the texts among them that must stay, and those that must go."""
     rng = random.Random(3)
     words = vocabulary(rng, 500)
     good = [prose(rng, words, length) + "." for length in [12, 30, 60, 200, 900] * 6]
@@ -95,16 +98,40 @@ def test_measures_and_verdicts(spark, task_sizes):
         *(" ".join(rng.choices("ab", k=length)) for length in range(6, 40, 3)),
     ]
     rows = odd_rows(good + junk + repeats) + [(900, junk[0] + " RARE", "xx", "a")]
+    return rows, [*good, junk[0] + " RARE"], junk
+
+
+def test_measures(spark, task_sizes):
+    rows, _, _ = sample()
     references = {lang: [row[1] or "" for row in rows if row[2] == lang] for _, _, lang, _ in rows}
     expected = [
         {"text": text, **plain_measures(text or "", references[lang])} for _, text, lang, _ in rows
     ]
-
-    found = results(judge_quality(documents(spark, rows)), "kept", *expected[0])
-    kept = {row["text"] for row in found if row.pop("kept")}
-    assert_same_rows(found, expected)
-    assert kept >= {*good, junk[0] + " RARE"}
-    assert kept.isdisjoint(junk + [row["text"] for row in expected if row["base_failed"]])
+    assert_same_rows(results(judge_quality(documents(spark, rows)), *expected[0]), expected)
+
+
+@pytest.mark.parametrize("compared_with", ["trusted texts", "the corpus"])
+def test_verdicts(spark, compared_with):
+    rows, good, junk = sample()
+    prose_rows = [row for row in rows if row[1] in good]
+    if compared_with == "trusted texts":
+        references = language_references(documents(spark, prose_rows))
+    else:
+        rows, references = rows + 2 * prose_rows, None
+    judged = judge_quality(documents(spark, rows), references)
+    found = results(judged, "text", "base_failed", "kept")
+    kept = {row["text"] for row in found if row["kept"]}
+    assert kept >= set(good)
+    assert kept.isdisjoint(junk + [row["text"] for row in found if row["base_failed"]])
+
+
+def test_a_huge_text_takes_linear_time(spark):
+    words = [f"w{number}" for number in range(300_000)]
+    text = " ".join(words + words[:7])
+    start = time.perf_counter()
+    (row,) = judge_quality(documents(spark, [(1, text, "en", "a")])).drop("text").collect()
+    assert (row.n_words, row.n_repeat_words) == (300_007, 14)
+    assert time.perf_counter() - start < 90
 
 
 def test_empty_table(spark):
