@@ -77,7 +77,8 @@ class _Location(NamedTuple):
 class Tables:
     """The input tables of one job, each read with its declared schema.
 
-    ``corrupt_lines`` gathers what could not be read of the tables that are given as JSON.
+    ``corrupt_lines`` gathers what could not be read of the tables that are given as JSON, and
+    ``corrupt_streams`` does so by name for those that are streamed.
     """
 
     def __init__(self, spark: SparkSession, inputs: Inputs):
@@ -86,6 +87,7 @@ class Tables:
         self._paths_read: set[str] = set()
         self._parsed: dict[str, DataFrame] = {}
         self.corrupt_lines: list[DataFrame] = []
+        self.corrupt_streams: dict[str, DataFrame] = {}
 
     def _locate(self, name: str) -> _Location:
         if name not in self._locations:
@@ -150,21 +152,18 @@ class Tables:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that are, and will be, at its location.
 
-        JSON files need one record per line, in an array or not. A corrupt line stops the stream.
+        JSON files need one record per line, in an array or not. Their other lines are left out,
+        and make a stream of their own in ``corrupt_streams``.
         """
         path, is_json = self._locate(name)
-
-        def load(reader: DataStreamReader, pattern: str) -> DataFrame:
-            if not is_json:
-                return reader.schema(TABLES[name]).parquet(pattern)
-            fields = _json_fields(name)
-            lines = exports.parse_record_lines(exports.read_lines(reader, pattern), fields)
-            failure = F.raise_error(F.concat("file_name", F.lit(" has a corrupt line.")))
-            is_good = F.isnull("corrupt_record")
-            checked = [F.when(is_good, F.col(field)).otherwise(failure) for field in fields]
-            return lines.select(*checked).toDF(*fields)
-
-        return self._stream(path, files_per_batch, load)
+        if not is_json:
+            return self._stream(
+                path, files_per_batch, lambda reader, at: reader.schema(TABLES[name]).parquet(at)
+            )
+        fields = _json_fields(name)
+        lines = exports.parse_record_lines(self.stream_lines(name, files_per_batch), fields)
+        records, self.corrupt_streams[name] = exports.split_corrupt(lines)
+        return records.select(*fields)
 
     def stream_lines(self, name: str, files_per_batch: int) -> DataFrame:
         """The non-blank lines of a table of export files, as a stream."""

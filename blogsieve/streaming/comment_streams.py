@@ -21,7 +21,13 @@ from blogsieve.sources.exports import parse_lines, rejection_reason
 from blogsieve.sources.merge_table import BatchLog, MergeTable
 from blogsieve.sources.sinks import Output, load_model
 from blogsieve.sources.tables import Inputs, Tables
-from blogsieve.streaming.runner import FILES_PER_BATCH, catch_up, for_each_batch, keep_current
+from blogsieve.streaming.runner import (
+    FILES_PER_BATCH,
+    catch_up,
+    for_each_batch,
+    keep_corrupt_lines,
+    keep_current,
+)
 
 _TEXT_AND_AUTHOR = ["comment_content", "author"]
 _MICROS_PER_HOUR = 3_600_000_000
@@ -98,6 +104,7 @@ def stream_comment_repeats(
     )
     table = MergeTable(folder / "repeats", sightings.schema, _per_comment)
     for_each_batch(sightings, folder, table.merge)
+    keep_corrupt_lines(tables, folder)
     return table.publish(_repeated_texts)
 
 
@@ -125,7 +132,9 @@ def stream_spam_alerts(
     groups = group_features(tables.stream("blog_comments", files_per_batch), _TEXT_AND_AUTHOR)
     flagged = calibration.score(groups).where("spam")
     alerts = flagged.select(*_TEXT_AND_AUTHOR, *FEATURES, "spam_factor")
-    return keep_current(alerts, _TEXT_AND_AUTHOR, out.folder, "alerts")
+    current = keep_current(alerts, _TEXT_AND_AUTHOR, out.folder, "alerts")
+    keep_corrupt_lines(tables, out.folder)
+    return current
 
 
 def stream_daily_comment_signals(
@@ -177,4 +186,5 @@ def stream_daily_comment_signals(
         days.merge(measure(comments), number)
 
     for_each_batch(stream, folder, store)
+    keep_corrupt_lines(tables, folder)
     return days.publish()

@@ -17,7 +17,7 @@ from blogsieve.sources.folders import Folder
 from blogsieve.sources.merge_table import BatchLog, MergeTable
 from blogsieve.sources.sinks import Output
 from blogsieve.sources.tables import Inputs, Tables
-from blogsieve.streaming.runner import FILES_PER_BATCH, for_each_batch
+from blogsieve.streaming.runner import FILES_PER_BATCH, for_each_batch, keep_corrupt_lines
 
 
 def stream_feeds_to_corpus(
@@ -46,6 +46,7 @@ def stream_feeds_to_corpus(
         posts.merge(batch.where("reason IS NULL").select(*columns), number)
 
     for_each_batch(stream, folder, store)
+    keep_corrupt_lines(tables, folder)
     return posts.publish(lambda rows: rows.drop("pos"))
 
 
@@ -88,6 +89,7 @@ def stream_document_frequency(
 
     stream = tables.stream("blog_posts", files_per_batch).select("crawled_at", *TEXT_FIELDS)
     for_each_batch(stream, folder, store)
+    keep_corrupt_lines(tables, folder)
     idf = tfidf.idf(post_count.publish().first().n_posts)
     return term_counts.publish().select("term", "df", "cf", idf.alias("idf"), "first_crawled_at")
 
@@ -135,4 +137,5 @@ def stream_nearest_post(
 
     stream = tables.stream("raw_posts", files_per_batch).select(*sighting, *TEXT_FIELDS)
     for_each_batch(stream, folder, store)
+    keep_corrupt_lines(tables, folder)
     return matches.read()

@@ -1,5 +1,6 @@
 """Running a stream until it has caught up, with its results going into merge tables."""
 
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blogsieve.operators.ranking import latest_per_key
 from blogsieve.sources.folders import Folder
-from blogsieve.sources.merge_table import MergeTable
+from blogsieve.sources.merge_table import BatchLog, MergeTable
+from blogsieve.sources.tables import CorruptLinesWarning, Tables
 
 FILES_PER_BATCH = 1000
 
@@ -50,6 +52,19 @@ def for_each_batch(
     catch_up(stream.writeStream.outputMode("update").foreachBatch(store), folder)
 
 
+def keep_corrupt_lines(tables: Tables, folder: Folder) -> None:
+    """Append the unreadable lines of each streamed JSON table to the table ``corrupt_NAME``.
+
+    This reads the new files once more. Call it after the job's own stream, so that it sees every
+    file that the job has seen. Each line is stored once, and every run warns while there are any.
+    """
+    for name, lines in tables.corrupt_streams.items():
+        stored = BatchLog(folder / f"corrupt_{name}", lines.schema)
+        for_each_batch(lines, folder / "_log" / stored.folder.name, stored.merge)
+        if n_lines := stored.read().count():
+            warnings.warn(CorruptLinesWarning(name, n_lines, stored.folder.path), stacklevel=3)
+
+
 def keep_current(totals: DataFrame, keys: Sequence[str], folder: Folder, name: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into the table ``name``, and read it."""
 

@@ -8,7 +8,7 @@ from blogsieve.jobs import JOBS
 from blogsieve.plans import exports_sql
 from blogsieve.plans.shared_sql import utc_instant
 from blogsieve.sources.merge_table import BatchLog
-from blogsieve.sources.tables import table_locations
+from blogsieve.sources.tables import CorruptLinesWarning, table_locations
 from blogsieve.streaming import comment_streams, comment_streams_sql, post_streams
 from tests import awkward
 from tests.plain import feeds as plain_feeds
@@ -110,15 +110,36 @@ def test_ingest_of_crawler_files_quarantines_lines_with_their_reason(
     assert_same_rows(rejected.select("line", "outcome"), query(awkward_tables, expected))
 
 
-def test_a_stream_reads_crawler_arrays_and_stops_at_a_corrupt_line(spark, tmp_path):
-    inputs = {"blog_comments": f"json:{tmp_path}"}
+def test_a_stream_reads_crawler_arrays_and_goes_on_after_a_corrupt_line(spark, tmp_path):
+    files, output = tmp_path / "files", str(tmp_path / "out")
+    files.mkdir()
+    inputs = {"blog_comments": f"json:{files}"}
     record = '{"comment_id": 1, "comment_content": "hi"}'
-    (tmp_path / "a.json").write_text(f"[\n{record},\n{record}\n]")
-    (row,) = comment_streams.stream_comment_repeats(spark, inputs).collect()
+    (files / "a.json").write_text(f"[\n{record},\n{record}\n]")
+    (row,) = comment_streams.stream_comment_repeats(spark, inputs, output).collect()
     assert (row.repeats, row.n_comments) == (2, 1)
-    (tmp_path / "b.json").write_text(record[:-1])
-    with pytest.raises(Exception, match="b.json has a corrupt line"):
-        comment_streams.stream_comment_repeats(spark, inputs)
+
+    # The first line is deliberately cut off.
+    (files / "b.json").write_text(f"{record[:-1]}\n{record}")
+    for _ in range(2):
+        with pytest.warns(CorruptLinesWarning, match="1 corrupt lines of blog_comments"):
+            (row,) = comment_streams.stream_comment_repeats(spark, inputs, output).collect()
+        assert (row.repeats, row.n_comments) == (3, 1)
+        corrupt = spark.read.parquet(f"{output}/corrupt_blog_comments").drop("batch")
+        assert corrupt.collect() == [("b.json", record[:-1])]
+
+
+@pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - {"stream_comment_ingest"}))
+def test_every_stream_keeps_its_corrupt_lines(spark, empty_tables, tmp_path, name):
+    files, table = tmp_path / "files", STREAMED_TABLES[name]
+    files.mkdir()
+    # The line is deliberately cut off.
+    (files / "a.json").write_text('{"auth')
+    inputs = table_locations(empty_tables, **{table: f"json:{files}"})
+    with pytest.warns(CorruptLinesWarning):
+        assert JOBS[name](spark, inputs, str(tmp_path / "out")).isEmpty()
+    corrupt = spark.read.parquet(f"{tmp_path}/out/corrupt_{table}").drop("batch")
+    assert corrupt.collect() == [("a.json", '{"auth')]
 
 
 def test_streams_leave_the_session_as_they_found_it(spark, awkward_tables):
