@@ -4,6 +4,7 @@ Prose in one language uses character classes and common words in steady proporti
 shouting and keyword lists don't, which the Jensen-Shannon distance measures from 0 to 1.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ FULL_WEIGHT_WORDS, FULL_WEIGHT_CHARS = 200, 1000
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+_PLACE_BITS = (1 << 32) - 1
 
 
 class QualityRules(NamedTuple):
@@ -138,36 +140,50 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
-def _covered_words(windows: Column) -> Column:
-    """The words in windows that occur more than once. Sorting brings equal windows together."""
+def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array whose ``key`` is also that of a neighbour."""
 
-    def repeated_places(ordered: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + side)["window"] for side in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    def has_twin(entry: Column, rank: Column) -> Column:
+        return key(entry).isin(*(key(F.get(ordered, rank + side)) for side in (-1, 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["place"])
+    return F.filter(ordered, has_twin)
 
-    def new_words(places: Column) -> Column:
-        def since_previous(place: Column, rank: Column) -> Column:
-            return F.least(place - F.get(places, rank - 1), F.lit(REPEAT_WINDOW))
 
-        return _total(F.transform(places, since_previous))
+def _with_suspects(texts: DataFrame) -> DataFrame:
+    """Add ``suspects``: where in ``words``, from 0, the windows with a repeated hash begin.
+
+    A window's hash and place share one number, since numbers sort far faster than strings.
+    """
+
+    def window_key(first: Column, place: Column) -> Column:
+        following = (F.get("words", place + shift) for shift in range(1, REPEAT_WINDOW))
+        return F.xxhash64(first, *following).bitwiseAND(~_PLACE_BITS).bitwiseOR(place)
+
+    firsts = F.slice("words", 1, F.greatest(F.size("words") - REPEAT_WINDOW + 1, F.lit(0)))
+    texts = computed(texts, window_keys=F.transform(firsts, window_key))
+    texts = computed(texts, ordered_keys=F.sort_array("window_keys"))
+    twins = _with_twins(F.col("ordered_keys"), lambda key: key.bitwiseAND(~_PLACE_BITS))
+    places = F.transform(twins, lambda key: key.bitwiseAND(_PLACE_BITS).cast("int"))
+    return computed(texts, suspects=places)
 
-    numbered = F.arrays_zip(windows, F.sequence(F.lit(1), F.size(windows)))
-    ordered = F.sort_array(numbered).cast("array<struct<window: string, place: int>>")
-    return bind(bind(ordered, repeated_places), new_words)
 
+def _repeated_words(words: Column, suspects: Column) -> Column:
+    """The words in windows that occur more than once. Suspects are compared word for word."""
 
-def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    def spelled(place: Column) -> Column:
+        window = F.concat_ws(" ", *(F.get(words, place + shift) for shift in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), place.alias("place"))
 
-    def covered(found: Column) -> Column:
-        any_repeat = F.size(F.array_distinct(found)) < F.size(found)
-        return F.when(any_repeat, _covered_words(found)).otherwise(0)
+    def repeated_places(ordered: Column) -> Column:
+        return F.sort_array(_with_twins(ordered, lambda entry: entry["window"])["place"])
 
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, covered)).otherwise(0)
+    def new_words(places: Column) -> Column:
+        def since_previous(place: Column, rank: Column) -> Column:
+            return F.least(place - F.get(places, rank - 1), F.lit(REPEAT_WINDOW))
+
+        return _total(F.transform(places, since_previous))
+
+    return bind(bind(F.sort_array(F.transform(suspects, spelled)), repeated_places), new_words)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -175,15 +191,24 @@ def _repeated_lines(text: Column) -> Column:
     return bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long")
 
 
-def _word_counts(text: Column, common: Column, n_words: Column) -> Column:
-    """How often the text has each common word, and how many other words."""
+def _with_word_counts(texts: DataFrame) -> DataFrame:
+    """Add ``word_counts``: how often ``words`` has each of ``common_words``, then all others."""
+
+    def without_commas(word: Column) -> Column:
+        # Commas separate the list that ``find_in_set`` searches, and no word has a space.
+        return F.replace(word, F.lit(","), F.lit(" "))
+
+    def rank(word: Column) -> Column:
+        return F.find_in_set(without_commas(F.lower(word)), F.col("common_list"))
 
-    def histogram(found: Column) -> Column:
-        counts = F.transform(common, lambda w: F.size(found) - F.size(F.array_remove(found, w)))
-        return F.concat(counts, F.array(n_words - F.size(found)))
+    def count(_: Column, place: Column) -> Column:
+        return F.size("ranks") - F.size(F.array_remove("ranks", place + 1))
 
-    words = split_words(F.lower(text))
-    return bind(F.filter(words, lambda word: F.array_contains(common, word)), histogram)
+    listed = F.array_join(F.transform("common_words", without_commas), ",")
+    texts = computed(texts, common_list=listed)
+    texts = computed(texts, ranks=F.array_remove(F.transform("words", rank), 0))
+    others = F.size("words") - F.size("ranks")
+    return computed(texts, word_counts=F.array_append(F.transform("common_words", count), others))
 
 
 def _is_far(distance: str, limit: float, reference: str, sample_size: Column) -> Column:
@@ -215,18 +240,19 @@ def judge_quality(
     carried = Carried(docs)
     texts = docs.select(*carried.hidden, "doc_id", _language(), text_or_empty().alias("text"))
     texts = join_lookup(texts, usable, ["language"], "left", spread_by=["doc_id"])
-    texts = _with_char_counts(texts)
+    texts = computed(_with_char_counts(texts), words=split_words("text"), length=F.length("text"))
+    texts = _with_suspects(_with_word_counts(texts))
 
     text, words, n_words = F.col("text"), F.col("words"), F.size("words").cast("long")
     has_reference = F.col("reference_words").isNotNull()
     char_shares = _shares(F.col("char_counts"), F.col("length"))
-    word_shares = _shares(_word_counts(text, F.col("common_words"), n_words), n_words)
+    word_shares = _shares(F.col("word_counts"), n_words)
     measures = {
         "n_words": n_words,
         "word_chars": F.length(F.concat_ws("", words)).cast("long"),
         "n_symbols": _count(F.col("rare_chars"), SYMBOLS),
         "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("suspects")),
     }
     distances = {
         "char_distance": F.when(
@@ -238,7 +264,6 @@ def judge_quality(
             jensen_shannon_distance(word_shares, F.col("word_shares")),
         ),
     }
-    texts = computed(texts, words=split_words(text), length=F.length(text))
     measured = computed(texts, **measures, **distances)
 
     base_failed = (F.col("n_words") < rules.min_words) | (

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blogsieve.functions.columns import ColumnOrName
+from blogsieve.functions.columns import ASCII_SPACE, ColumnOrName
 from blogsieve.llm.arrays import chain, offsets_of, ranges
 
 # Keeps the first 0 to 8 bytes of a little-endian 64-bit value.
@@ -17,8 +17,10 @@ BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
 def split_words(text: ColumnOrName) -> Column:
-    """The words of a text. Splitting at one fixed character is far faster than at a pattern."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    """The words of a text. Looking for fixed characters is far faster than for a pattern."""
+    for space in ASCII_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _is_not_space(data: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from functools import cache
 import pytest
 import regex
 
+from blogsieve.llm import divergence
 from blogsieve.llm.divergence import CHARACTER_CLASSES, judge_quality, language_references
 from tests.llm import plain
 from tests.llm.samples import documents, odd_rows, prose, results, vocabulary
@@ -125,6 +126,24 @@ def test_verdicts(spark, compared_with):
     assert kept.isdisjoint(junk + [row["text"] for row in found if row["base_failed"]])
 
 
+def test_common_words_may_hold_commas_and_capitals(spark):
+    rng = random.Random(4)
+    words = [",", "a,", "a", "a,b", "b", ",a", "É,", "é,", *vocabulary(rng, 100)]
+    texts = [prose(rng, words, 300) for _ in range(8)]
+    rows = [(number, text, "en", "a") for number, text in enumerate(texts)]
+    expected = [{"text": text, **plain_measures(text, texts)} for text in texts]
+    assert all(row["word_distance"] for row in expected)
+    assert_same_rows(results(judge_quality(documents(spark, rows)), *expected[0]), expected)
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "_PLACE_BITS", (1 << 62) - 1)
+    texts = ["a b c d e f g h i j k l", "a b c d e x a b c d e y z", "ab c d e f a bc d e f"]
+    rows = [(number, text, "en", "a") for number, text in enumerate(texts)]
+    found = judge_quality(documents(spark, rows)).select("doc_id", "n_repeat_words").collect()
+    assert sorted(found) == [(0, 0), (1, 10), (2, 0)]
+
+
 def test_a_huge_text_takes_linear_time(spark):
     words = [f"w{number}" for number in range(300_000)]
     text = " ".join(words + words[:7])
