@@ -58,15 +58,16 @@ def _count(text: Column, characters: str) -> Column:
 
 
 def _with_char_counts(texts: DataFrame) -> DataFrame:
-    """Add the histogram ``char_counts``. Most classes are counted in the few ``rare_chars``."""
+    """Add ``length`` and ``char_counts``. Most classes are counted in the few ``rare_chars``."""
     text, rare = F.col("text"), F.col("rare_chars")
     texts = computed(
         texts,
+        length=F.length(text),
         rare_chars=F.regexp_replace(text, "[a-z ]+", ""),
         spaces=F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
     )
     texts = computed(texts, classes=F.array(*(_count(rare, own) for own in CHARACTER_CLASSES)))
-    plain = F.array(F.length(text) - F.length(rare) - F.col("spaces"), "spaces")
+    plain = F.array(F.col("length") - F.length(rare) - F.col("spaces"), "spaces")
     others = F.array(F.length(rare) - _total(F.col("classes")))
     return computed(texts, char_counts=F.concat(plain, "classes", others))
 
@@ -93,7 +94,7 @@ def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     texts = docs.select(_language(), text_or_empty().alias("text"))
     classes = [F.sum(F.col("char_counts")[at] * F.col("weight")) for at in range(_N_CLASSES)]
     chars = (
-        _with_char_counts(computed(texts, weight=_weight(F.length("text"), FULL_WEIGHT_CHARS)))
+        computed(_with_char_counts(texts), weight=_weight(F.col("length"), FULL_WEIGHT_CHARS))
         .groupBy("language")
         .agg(F.array(*classes).alias("char_counts"))
     )
@@ -149,20 +150,30 @@ def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
     return F.filter(ordered, has_twin)
 
 
+def _window_hashes(hashes: Column) -> Column:
+    def of_window(first: Column, place: Column) -> Column:
+        return F.xxhash64(first, *(hashes[place + shift] for shift in range(1, REPEAT_WINDOW)))
+
+    n_windows = F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))
+    return F.transform(F.slice(hashes, 1, n_windows), of_window)
+
+
 def _with_suspects(texts: DataFrame) -> DataFrame:
-    """Add ``suspects``: where in ``words``, from 0, the windows with a repeated hash begin.
+    """Add ``suspects``: the places, from 0, of the windows of ``hashes`` that may be repeated.
 
-    A window's hash and place share one number, since numbers sort far faster than strings.
+    Most texts have no window hash twice. In the others, half of each hash shares one number with
+    its place, since numbers sort far faster than structs.
     """
 
-    def window_key(first: Column, place: Column) -> Column:
-        following = (F.get("words", place + shift) for shift in range(1, REPEAT_WINDOW))
-        return F.xxhash64(first, *following).bitwiseAND(~_PLACE_BITS).bitwiseOR(place)
+    def hash_half(number: Column) -> Column:
+        return number.bitwiseAND(~_PLACE_BITS)
 
-    firsts = F.slice("words", 1, F.greatest(F.size("words") - REPEAT_WINDOW + 1, F.lit(0)))
-    texts = computed(texts, window_keys=F.transform(firsts, window_key))
-    texts = computed(texts, ordered_keys=F.sort_array("window_keys"))
-    twins = _with_twins(F.col("ordered_keys"), lambda key: key.bitwiseAND(~_PLACE_BITS))
+    texts = computed(texts, windows=bind("hashes", _window_hashes))
+    texts = computed(texts, any_twins=F.size(F.array_distinct("windows")) < F.size("windows"))
+    keys = F.transform("windows", lambda window, place: hash_half(window).bitwiseOR(place))
+    texts = computed(texts, keys=F.when(F.col("any_twins"), keys).otherwise(F.array()))
+    texts = computed(texts, ordered_keys=F.sort_array("keys"))
+    twins = _with_twins(F.col("ordered_keys"), hash_half)
     places = F.transform(twins, lambda key: key.bitwiseAND(_PLACE_BITS).cast("int"))
     return computed(texts, suspects=places)
 
@@ -191,24 +202,15 @@ def _repeated_lines(text: Column) -> Column:
     return bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long")
 
 
-def _with_word_counts(texts: DataFrame) -> DataFrame:
-    """Add ``word_counts``: how often ``words`` has each of ``common_words``, then all others."""
-
-    def without_commas(word: Column) -> Column:
-        # Commas separate the list that ``find_in_set`` searches, and no word has a space.
-        return F.replace(word, F.lit(","), F.lit(" "))
-
-    def rank(word: Column) -> Column:
-        return F.find_in_set(without_commas(F.lower(word)), F.col("common_list"))
-
-    def count(_: Column, place: Column) -> Column:
-        return F.size("ranks") - F.size(F.array_remove("ranks", place + 1))
-
-    listed = F.array_join(F.transform("common_words", without_commas), ",")
-    texts = computed(texts, common_list=listed)
-    texts = computed(texts, ranks=F.array_remove(F.transform("words", rank), 0))
-    others = F.size("words") - F.size("ranks")
-    return computed(texts, word_counts=F.array_append(F.transform("common_words", count), others))
+def _with_word_counts(texts: DataFrame, most_common: int) -> DataFrame:
+    """Add ``word_counts``: how often ``hashes`` has each of ``common_words``, then all others."""
+    # Each count is a compiled loop of its own. The lambda keeps their projection out of whole-stage
+    # code generation, which would put them all in one method too long for the JVM to optimise.
+    wanted = F.transform("common_words", lambda word: F.xxhash64(word))
+    rests = (F.array_remove("hashes", F.get(wanted, place)) for place in range(most_common))
+    texts = texts.withColumn("found", F.array(*(F.size("hashes") - F.size(own) for own in rests)))
+    found = F.slice("found", 1, F.array_size("common_words"))
+    return computed(texts, word_counts=F.concat(found, F.array(F.size("hashes") - _total(found))))
 
 
 def _is_far(distance: str, limit: float, reference: str, sample_size: Column) -> Column:
@@ -228,7 +230,7 @@ def judge_quality(
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` (words in
     five-word windows that occur twice), ``base_failed`` (too few or too many repeated words),
-    ``kept``, ``char_distance`` and ``word_distance``.
+    ``kept``, ``char_distance`` and ``word_distance``. Common words are recognised by 64-bit hashes.
 
     A distance is null, and rejects nothing, if the text or its reference is too short or missing.
     A null or empty text has no words and fails. Texts with a null ``lang`` are compared with each
@@ -240,16 +242,19 @@ def judge_quality(
     carried = Carried(docs)
     texts = docs.select(*carried.hidden, "doc_id", _language(), text_or_empty().alias("text"))
     texts = join_lookup(texts, usable, ["language"], "left", spread_by=["doc_id"])
-    texts = computed(_with_char_counts(texts), words=split_words("text"), length=F.length("text"))
-    texts = _with_suspects(_with_word_counts(texts))
+    texts = computed(_with_char_counts(texts), words=split_words("text"))
+    texts = computed(texts, hashes=F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+    most_common = usable.agg(F.max(F.size("common_words"))).first()[0] or 1
+    texts = _with_suspects(_with_word_counts(texts, most_common))
 
     text, words, n_words = F.col("text"), F.col("words"), F.size("words").cast("long")
     has_reference = F.col("reference_words").isNotNull()
     char_shares = _shares(F.col("char_counts"), F.col("length"))
     word_shares = _shares(F.col("word_counts"), n_words)
+    white_space = F.col("spaces") + _count(F.col("rare_chars"), r"\x09-\x0D")
     measures = {
         "n_words": n_words,
-        "word_chars": F.length(F.concat_ws("", words)).cast("long"),
+        "word_chars": F.col("length") - white_space,
         "n_symbols": _count(F.col("rare_chars"), SYMBOLS),
         "n_dup_lines": _repeated_lines(text),
         "n_repeat_words": _repeated_words(words, F.col("suspects")),

@@ -144,6 +144,14 @@ def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
     assert sorted(found) == [(0, 0), (1, 10), (2, 0)]
 
 
+def test_word_counts_stay_out_of_whole_stage_code(spark):
+    judged = judge_quality(documents(spark, sample()[0]))
+    judged.collect()
+    plan = judged._jdf.queryExecution().executedPlan().toString().splitlines()
+    counting = [step for step in plan if " AS found#" in step]
+    assert counting and not any(regex.search(r"\*\(\d+\) Project", step) for step in counting)
+
+
 def test_a_huge_text_takes_linear_time(spark):
     words = [f"w{number}" for number in range(300_000)]
     text = " ".join(words + words[:7])
