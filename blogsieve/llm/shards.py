@@ -25,6 +25,9 @@ _PACKETS = pa.schema([("route", pa.int64()), ("payload", pa.binary())])
 
 Records = Mapping[str, np.ndarray]
 
+# The shards whose packets one task may hold, compressed, to spare them another shuffle.
+_SHARDS_PER_TASK = 8
+
 
 def _compress(table: pa.Table) -> bytes:
     encodings = dict.fromkeys(table.column_names, "BYTE_STREAM_SPLIT")
@@ -74,24 +77,45 @@ def _pack(shard: np.ndarray, records: Records, span: int) -> pa.Table:
     return pa.table([route[order[starts]], payloads], schema=_PACKETS)
 
 
+def _repack(batches: Iterable[pa.RecordBatch], span: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Merge packets and cut them into ranges of ``span`` shards, about ``limit`` records a time."""
+
+    def cut(payloads: list[bytes]) -> list[pa.RecordBatch]:
+        records = unpack(pa.table({"payload": payloads}))
+        return _pack(records.pop("shard"), records, span).to_batches()
+
+    waiting, n_waiting = [], 0
+    for payload in (payload for batch in batches for payload in batch["payload"].drop_null()):
+        waiting.append(payload.as_py())
+        n_waiting += pq.read_metadata(pa.BufferReader(payload.as_buffer())).num_rows
+        if n_waiting >= limit:
+            yield from cut(waiting)
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield from cut(waiting)
+
+
 class Shards(NamedTuple):
     """A number of shards, and the way of packets to them."""
 
     count: int
     fan_out: int
+    # The records that a task unpacks at once on that way.
+    room: int = SHARD_KEYS.default
 
     @classmethod
     def for_keys(cls, df: DataFrame, keys: int) -> "Shards":
         """Enough shards for so many keys. A modest input is still spread over the cores."""
         needed = keys / SHARD_KEYS.of(df)
-        return cls(math.ceil(max(needed, min(16 * needed, core_count(df)), 1)), FAN_OUT.of(df))
+        count = math.ceil(max(needed, min(16 * needed, core_count(df)), 1))
+        return cls(count, FAN_OUT.of(df), SHARD_KEYS.of(df))
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The shard of each 64-bit hash."""
         return (hashes - hashes // self.count * self.count).astype(np.int64)
 
     def _spans(self) -> list[int]:
-        spans = [1]
+        spans = [1] if self.count <= self.fan_out else [min(_SHARDS_PER_TASK, self.fan_out), 1]
         while spans[0] * self.fan_out < self.count:
             spans.insert(0, spans[0] * self.fan_out)
         return spans
@@ -100,35 +124,57 @@ class Shards(NamedTuple):
         """Packets that take each record to its shard; smallest if the first column is sorted."""
         return _pack(shard, records, self._spans()[0])
 
+    def _narrow(self, packets: DataFrame, spans: list[int]) -> DataFrame:
+        for wide, narrow in pairwise(spans):
+            # A repeated task may cut its packets differently, so the salt must not depend on them.
+            salted = packets.withColumn("salt", F.spark_partition_id() % wide)
+            repack = _repacker(narrow, self.room)
+            packets = salted.groupBy("route", "salt").applyInArrow(repack, PACKETS)
+        return packets
+
     def deliver(self, packets: DataFrame) -> DataFrame:
         """The packets with a single shard as their ``route``.
 
         With very many shards, a packet for each would be nearly empty. Packets then begin with a
         range of shards, and are merged and cut into narrower ranges.
         """
-        for wide, narrow in pairwise(self._spans()):
-            # A repeated task may cut its packets differently, so the salt must not depend on them.
-            salted = packets.withColumn("salt", F.spark_partition_id() % wide)
-            packets = salted.groupBy("route", "salt").applyInArrow(_repacker(narrow), PACKETS)
-        return packets
+        return self._narrow(packets, self._spans())
 
     def reduce(
         self, packets: DataFrame, work: Callable[[int, Records], pa.Table], schema: str = PACKETS
     ) -> DataFrame:
-        """Call ``work`` with the number and the records of every shard, empty ones too."""
-        every_shard = packets.sparkSession.range(self.count, numPartitions=1).toDF("route")
+        """Call ``work`` with the number and the records of every shard, empty ones too.
+
+        The narrowest ranges are not shuffled again: a task takes their few shards in turn.
+        """
+        spans = self._spans()[:-1] or [1]
+        span = spans[-1]
+
+        def each_shard(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            held = list(_repack(batches, 1, self.room) if span > 1 else batches)
+            first = key[0].as_py() * span
+            own = pa.Table.from_batches(held) if held else no_packets()
+            for shard in range(first, min(first + span, self.count)):
+                yield from work(shard, unpack(_of_route(own, shard))).to_batches()
+
+        routes = packets.sparkSession.range(math.ceil(self.count / span), numPartitions=1)
         return (
-            self.deliver(packets)
-            .unionByName(every_shard, allowMissingColumns=True)
+            self._narrow(packets, spans)
+            .unionByName(routes.toDF("route"), allowMissingColumns=True)
             .groupBy("route")
-            .applyInArrow(lambda key, group: work(key[0].as_py(), unpack(group)), schema)
+            .applyInArrow(each_shard, schema)
         )
 
 
-def _repacker(span: int) -> Callable[[pa.Table], pa.Table]:
-    def repack(packets):
-        records = unpack(packets)
-        return _pack(records.pop("shard"), records, span)
+def _of_route(packets: pa.Table, route: int) -> pa.Table:
+    return packets.filter(packets["route"].to_numpy() == route)
+
+
+def _repacker(span: int, limit: int) -> Callable:
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repack(batches, span, limit)
 
     return repack
 
