@@ -2,6 +2,7 @@
 
 General
     ``skew`` for joins on hot keys, ``ranking``, ``quantiles``, ``scaling`` and ``components``.
+    ``blocks`` stores arrays that many tasks read.
 Sites
     ``pages`` extracts from every page, and ``crawl`` follows the links between them.
 Spam

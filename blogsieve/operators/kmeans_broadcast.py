@@ -1,157 +1,247 @@
-"""Sparse k-means with broadcast centroids, for matrices with few enough features.
+"""Sparse k-means with centroids that reach all tasks through the shared folder.
 
-The rows of the matrix never move. In each pass a k x features array goes to the tasks, and sums
-of the same shape come back.
+The matrix is dealt into bounded blocks twice, by point and by feature, and then never moves. In a
+pass, each task multiplies one block by the result of the pass before, and stores its own part of
+the next. Nothing is shuffled, and only a few numbers per block and cluster are collected.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blogsieve.operators.blocks import (
+    Arrays,
+    Block,
+    Blocks,
+    Scratch,
+    map_numbers,
+    run_starts,
+    scratch_blocks,
+)
 from blogsieve.operators.kmeans import KMeansSettings
-from blogsieve.operators.skew import MAX_TASKS
+from blogsieve.operators.skew import core_count
 from blogsieve.session import materialize
-from blogsieve.settings import BROADCAST_BYTES
+from blogsieve.settings import BROADCAST_BYTES, SHARD_ENTRIES
 
 _CELLS_PER_TASK = 250_000
 
+# Every task opens every block of the pass before. With more blocks than this, joins cost less.
+_MAX_BLOCKS = 1024
+
+# Keys are counted up from multiples of a large power of two. This prime evens them out.
+_KEY_MODULUS = 1_000_000_007
+
+
+def _pack(own: str, other: str, n_blocks: int, rows: pa.Table) -> Arrays:
+    """A block's sorted ``keys``, and its cells in the order of the other side's blocks and keys."""
+    is_cell = rows[other].is_valid().to_numpy()
+    encoded = rows[own].combine_chunks().dictionary_encode()
+    keys, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    places = places.astype(np.int32)[encoded.indices.to_numpy()]
+    others = rows[other].drop_null().to_numpy()
+    blocks = (others % _KEY_MODULUS % n_blocks).astype(np.uint16)
+    order = np.lexsort([others, blocks])
+    starts = run_starts(others[order])
+    arrays = {
+        "keys": keys,
+        "places": places[is_cell][order],
+        "others": others[order[starts]],
+        "offsets": np.append(starts, len(order)),
+        "edges": blocks[order[starts]].searchsorted(np.arange(n_blocks + 1)),
+        **{factor: rows[factor].drop_null().to_numpy()[order] for factor in ("l", "r")},
+    }
+    if own == "vector":
+        points = rows.filter(~is_cell).sort_by("vector")
+        arrays |= {name: points[name].to_numpy() for name in ("copies", "square_sum")}
+    return arrays
+
+
+def _matrix(part: Block) -> np.ndarray:
+    return part.values.reshape(-1, len(part.keys))
+
+
+def _product(block: Block, factor: str, operand: Blocks, k: int) -> np.ndarray:
+    """A block's cells of one factor times ``k`` numbers per key of the other side, as k x keys."""
+    sums = np.zeros((k, len(block.keys)))
+    for number in operand.numbers:
+        first, end = block.edges[number : number + 2]
+        part, cells = operand.read(number), slice(block.offsets[first], block.offsets[end])
+        columns = part.keys.searchsorted(block.others[first:end])
+        columns = columns.repeat(np.diff(block.offsets[first : end + 1]))
+        places, values = block.places[cells].astype(np.intp), getattr(block, factor)[cells]
+        for own, row in zip(sums, _matrix(part)):
+            np.add.at(own, places, row[columns] * values)
+    return sums
+
+
+class _Centroids(NamedTuple):
+    """The clusters' mean rows of R. A point's row of R times ``pulls`` is its product with them."""
 
-class _Block:
-    """A batch of points, with the row, column and values of each of their cells."""
+    means: Blocks
+    pulls: Blocks
+    squares: np.ndarray
+    shift: float
+
+    def squared_distances(self, points: Block) -> np.ndarray:
+        products = _product(points, "r", self.pulls, len(self.squares))
+        return points.square_sum - 2 * products + self.squares[:, None]
+
+
+class _Passes(NamedTuple):
+    """The steps of an iteration over the stored matrix."""
+
+    spark: SparkSession
+    scratch: Scratch
+    by_point: Blocks
+    by_feature: Blocks
 
-    def __init__(self, batch: pa.RecordBatch, features: np.ndarray):
-        self.vectors, self.copies, self.square_sums = (
-            batch[name].to_numpy() for name in ("vector", "copies", "square_sum")
-        )
-        cells = batch["cells"].flatten()
-        self.rows = np.arange(len(batch)).repeat(batch["cells"].value_lengths().fill_null(0))
-        self.columns = features.searchsorted(cells.field("feature").to_numpy())
-        self.values = {factor: cells.field(factor).to_numpy() for factor in ("l", "r")}
+    def run(
+        self, side: Blocks, work: Callable[[int, Block], tuple[np.ndarray, Sequence]]
+    ) -> tuple[Blocks, np.ndarray]:
+        """Store the k x keys matrix that ``work`` gives for each block, and add up its totals."""
+        result = self.scratch.new(side.numbers)
 
-    def products(self, factor: str, matrix: np.ndarray) -> np.ndarray:
-        """Each row of the matrix times each point's row of a factor, as k x points."""
-        terms = (row[self.columns] * self.values[factor] for row in matrix)
-        return np.array([np.bincount(self.rows, term, len(self.vectors)) for term in terms], float)
+        def store(number: int) -> Iterator[pa.RecordBatch]:
+            block = side.read(number)
+            values, totals = work(number, block)
+            result.write(number, {"keys": block.keys, "values": values.ravel()})
+            yield pa.record_batch({"totals": [np.ravel(totals).astype(float)]})
 
+        rows = map_numbers(self.spark, side.numbers, store, "totals array<double>").collect()
+        return result, np.sum([row.totals for row in rows], axis=0)
 
-@dataclass(frozen=True)
-class _Centroids:
-    """The clusters' mean rows of R. A point's row of R times ``pulls`` is its product with them."""
+    def start(self, seeds: Sequence[int]) -> tuple[Blocks, np.ndarray]:
+        """Clusters that have their seed as the only member, and their sizes."""
+
+        def members(_: int, points: Block) -> tuple[np.ndarray, np.ndarray]:
+            weights = np.equal.outer(seeds, points.keys).astype(np.uint8)
+            return weights, weights.sum(axis=1)
+
+        return self.run(self.by_point, members)
+
+    def assign(self, centroids: _Centroids) -> tuple[Blocks, np.ndarray]:
+        """Each point's copies in the row of its nearest cluster, and the clusters' sizes."""
+
+        def members(_: int, points: Block) -> tuple[np.ndarray, np.ndarray]:
+            squared = centroids.squared_distances(points).round(9)
+            weights = points.copies * np.equal.outer(range(len(squared)), squared.argmin(axis=0))
+            return weights.astype(np.min_scalar_type(weights.max())), weights.sum(axis=1)
+
+        return self.run(self.by_point, members)
+
+    def move(
+        self, members: Blocks, sizes: np.ndarray, old: _Centroids | None, multiplied_out: bool
+    ) -> _Centroids:
+        """The centroids at their members' means. Those without members stay."""
+        k, sizes = len(sizes), sizes[:, None]
+
+        def measure(number: int, means: np.ndarray, pulls: np.ndarray) -> list[np.ndarray]:
+            squares = (means * pulls).sum(axis=1)
+            if old:
+                means = means - _matrix(old.means.read(number))
+                pulls = pulls - _matrix(old.pulls.read(number))
+            return [squares, (means * pulls).sum(axis=1)]
+
+        def average(number: int, features: Block) -> tuple[np.ndarray, Sequence]:
+            sums = _product(features, "r", members, k)
+            own = _matrix(old.means.read(number)).copy() if old else sums
+            np.divide(sums, sizes, out=own, where=sizes > 0)
+            return own, () if multiplied_out else measure(number, own, own)
 
-    means: np.ndarray
-    pulls: np.ndarray
+        means, totals = self.run(self.by_feature, average)
+        pulls = means
+        if multiplied_out:
+            # The coordinates of a centroid are L times its mean, once for every copy of a document.
+            def expand(_: int, points: Block) -> tuple[np.ndarray, Sequence]:
+                return points.copies * _product(points, "l", means, k), ()
 
-    def distance_function(self) -> Callable[[_Block], np.ndarray]:
-        pulls, squares = self.pulls, (self.means * self.pulls).sum(axis=1, keepdims=True)
-        return lambda block: block.square_sums - 2 * block.products("r", pulls) + squares
+            def pull(number: int, features: Block) -> tuple[np.ndarray, Sequence]:
+                own = _product(features, "l", coordinates, k)
+                return own, measure(number, _matrix(means.read(number)), own)
 
-    def shift_from(self, old: "_Centroids") -> float:
-        squared = ((self.means - old.means) * (self.pulls - old.pulls)).sum(axis=1)
-        return np.sqrt(squared.max(initial=0))
+            coordinates, _ = self.run(self.by_point, expand)
+            pulls, totals = self.run(self.by_feature, pull)
+        return _Centroids(means, pulls, totals[:k], math.sqrt(totals[k:].max(initial=0)))
 
+    def placed_points(self, members: Blocks, sizes: np.ndarray, final: _Centroids) -> DataFrame:
+        """Each ``vector`` with its ``cluster_id`` and its ``squared`` distance to that centroid."""
+        by_point = self.by_point
 
-def _memberships(squared_distances: Callable[[_Block], np.ndarray], block: _Block) -> np.ndarray:
-    """Each point's copies in the row of its nearest cluster, and 0 in the others."""
-    squared = squared_distances(block).round(9)
-    return block.copies * np.equal.outer(range(len(squared)), squared.argmin(axis=0))
+        def place(number: int) -> Iterator[pa.RecordBatch]:
+            points, clusters = by_point.read(number), _matrix(members.read(number)).argmax(axis=0)
+            squared = final.squared_distances(points)[clusters, np.arange(len(clusters))]
+            squared[sizes[clusters] == points.copies] = 0
+            columns = [points.keys, clusters.astype(np.int32), squared]
+            yield pa.record_batch(columns, ["vector", "cluster_id", "squared"])
 
+        schema = "vector bigint, cluster_id int, squared double"
+        return materialize(map_numbers(self.spark, by_point.numbers, place, schema))
 
-@dataclass(frozen=True)
-class PackedPoints:
-    """Points with their ``cells`` in an array, and all the ``features`` in order."""
+    def coordinates(self, means: Blocks) -> DataFrame:
+        """The positive cells of the mean rows as ``(cluster_id, feature, weight)``."""
 
-    rows: DataFrame
-    features: np.ndarray
-    n_tasks: int
+        def unpack(number: int) -> Iterator[pa.RecordBatch]:
+            part = means.read(number)
+            clusters, places = np.nonzero(_matrix(part) > 0)
+            weights = _matrix(part)[clusters, places]
+            columns = [clusters.astype(np.int32), part.keys[places], weights]
+            yield pa.record_batch(columns, ["cluster_id", "feature", "weight"])
+
+        schema = "cluster_id int, feature bigint, weight double"
+        return materialize(map_numbers(self.spark, means.numbers, unpack, schema))
+
+
+class PackedPoints(NamedTuple):
+    """Points and their cells, with the number of blocks that each side is packed into."""
+
+    points: DataFrame
+    cells: DataFrame
+    n_blocks: int
 
     @classmethod
-    def if_few_features(cls, points: DataFrame, cells: DataFrame, k: int) -> "PackedPoints | None":
-        """Pack the points, unless ``k`` centroids would be too large to broadcast."""
-        most = BROADCAST_BYTES.of(cells) // (8 * k)
-        features, counts = cells.groupBy("feature").count().limit(most + 1).toArrow().columns
-        if len(features) > most:
-            return None
-        # A task returns k sums per feature, so it should have at least as many cells to add up.
-        share = max(_CELLS_PER_TASK, k * len(features))
-        n_tasks = min(math.ceil(counts.to_numpy().sum() / share) or 1, MAX_TASKS)
-        as_structs = cells.select("vector", F.struct("feature", "l", "r").alias("cell"))
-        rows = (
-            points.unionByName(as_structs, allowMissingColumns=True)
-            .repartition(n_tasks, "vector")
-            .groupBy("vector")
-            .agg(
-                F.max("copies").alias("copies"),
-                F.max("square_sum").alias("square_sum"),
-                F.collect_list("cell").alias("cells"),
-            )
-        )
-        return cls(materialize(rows), np.sort(features), n_tasks)
-
-    def _weighted_sums(
-        self, factor: str, k: int, weigh: Callable[[_Block], np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """``k`` weighted sums of a factor's rows, and a column with the total weight of each."""
-        features, names = self.features, [f"sum{cluster}" for cluster in range(k)]
-
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((k, len(features) + 1))
-            for block in (_Block(batch, features) for batch in batches):
-                for own, weights in zip(sums, weigh(block)):
-                    np.add.at(own, block.columns, weights[block.rows] * block.values[factor])
-                    own[-1] += weights.sum()
-            touched = np.flatnonzero(sums.any(axis=0))
-            yield pa.record_batch([touched, *sums[:, touched]], ["place", *names])
-
-        schema = ", ".join(["place bigint", *[f"{name} double" for name in names]])
-        totals = self.rows.mapInArrow(sum_partition, schema)
-        if self.n_tasks * 8 * k * len(features) > BROADCAST_BYTES.of(totals):
-            totals = totals.groupBy("place").sum(*names)
-        places, *columns = (column.to_numpy() for column in totals.toArrow().columns)
-        sums = np.array([np.bincount(places, own, len(features) + 1) for own in columns], float)
-        return sums[:, :-1], sums[:, -1:]
-
-    def _centroids(self, means: np.ndarray, multiplied_out: bool) -> _Centroids:
-        if not multiplied_out:
-            return _Centroids(means, means)
-        # The coordinates of a centroid are L times its mean, once for every copy of a document.
-        pulls, _ = self._weighted_sums(
-            "l", len(means), lambda block: block.copies * block.products("l", means)
-        )
-        return _Centroids(means, pulls)
+    def if_blocks_fit(cls, points: DataFrame, cells: DataFrame, k: int) -> "PackedPoints | None":
+        """Plan the blocks, unless they would be too many, or one too large for a task."""
+        counts = cells.groupBy("feature").count()
+        measures = counts.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        n_features, n_cells, most_holders = (value or 0 for value in measures)
+        room = SHARD_ENTRIES.of(cells)
+        for_cores = min(core_count(cells), n_cells / _CELLS_PER_TASK)
+        n_blocks = math.ceil(max((n_cells + points.count()) / room, for_cores, 1))
+        fits = most_holders <= room and 8 * k * n_features <= n_blocks * BROADCAST_BYTES.of(cells)
+        return cls(points, cells, n_blocks) if fits and n_blocks <= _MAX_BLOCKS else None
+
+    def _store(self, scratch: Scratch, rows: DataFrame, own: str, other: str) -> Blocks:
+        block = F.pmod(own, F.lit(_KEY_MODULUS)) % self.n_blocks
+        pack = partial(_pack, own, other, self.n_blocks)
+        return scratch.new().fill(rows.withColumn("block", block.cast("int")), self.n_blocks, pack)
 
     def fit(
         self, seeds: Sequence[int], settings: KMeansSettings, multiplied_out: bool = False
-    ) -> tuple[DataFrame, np.ndarray]:
+    ) -> tuple[DataFrame, DataFrame | None]:
         """Cluster the rows of R or, if ``multiplied_out``, those of the symmetric matrix L R'.
 
         Gives each ``vector`` with its ``cluster_id``, ``squared`` distance and ``iterations``, and
-        the clusters' mean rows of R.
+        for the rows of R also the centroids as ``(cluster_id, feature, weight)``.
         """
-        k = len(seeds)
-        means, _ = self._weighted_sums("r", k, lambda block: np.equal.outer(seeds, block.vectors))
-        current = self._centroids(means, multiplied_out)
-        for iteration in range(1, settings.max_iterations + 1):
-            old, assign = current, partial(_memberships, current.distance_function())
-            sums, sizes = self._weighted_sums("r", k, assign)
-            means = np.divide(sums, sizes, out=old.means.copy(), where=sizes > 0)
-            current = self._centroids(means, multiplied_out)
-            if current.shift_from(old) <= settings.tolerance:
-                break
-        features, final_distances = self.features, current.distance_function()
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (_Block(batch, features) for batch in batches):
-                clusters = assign(block).argmax(axis=0)
-                squared = final_distances(block)[clusters, np.arange(len(clusters))]
-                squared[sizes[clusters, 0] == block.copies] = 0
-                columns = [block.vectors, clusters.astype(np.int32), squared]
-                yield pa.record_batch(columns, ["vector", "cluster_id", "squared"])
-
-        placed = self.rows.mapInArrow(place, "vector bigint, cluster_id int, squared double")
-        return placed.withColumn("iterations", F.lit(iteration)), means
+        spark = self.points.sparkSession
+        with scratch_blocks(spark) as scratch:
+            both = self.points.unionByName(self.cells, allowMissingColumns=True)
+            by_point = self._store(scratch, both, "vector", "feature")
+            by_feature = self._store(scratch, self.cells, "feature", "vector")
+            passes = _Passes(spark, scratch, by_point, by_feature)
+            current = passes.move(*passes.start(seeds), None, multiplied_out)
+            for iteration in range(1, settings.max_iterations + 1):
+                scratch.keep_only(by_point, by_feature, current.means, current.pulls)
+                members, sizes = passes.assign(current)
+                current = passes.move(members, sizes, current, multiplied_out)
+                if current.shift <= settings.tolerance:
+                    break
+            placed = passes.placed_points(members, sizes, current)
+            centroids = None if multiplied_out else passes.coordinates(current.means)
+        return placed.withColumn("iterations", F.lit(iteration)), centroids

@@ -4,8 +4,8 @@ Distances follow from inner products, as |x - c|^2 = |x|^2 - 2 x.c + |c|^2. Two
 the input. *Points* have each distinct ``vector`` with its ``copies`` and its ``square_sum`` |x|^2.
 *Cells* hold two sparse matrices L and R as rows of ``(vector, feature, l, r)``.
 
-While the centroids fit a broadcast, ``kmeans_broadcast`` runs the iterations, and beyond that
-``kmeans_joined`` does. Both give the same clusters.
+While the cells fit a bounded number of blocks, ``kmeans_broadcast`` runs the iterations, and beyond
+that ``kmeans_joined`` does. Both give the same clusters.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ from blogsieve.operators.skew import broadcast_if_small, join_lookup
 from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.operators.vector_search import Search, VectorIndex
 from blogsieve.operators.vectors import COSINE_STEP, DistinctVectors, postings
-from blogsieve.session import materialize, small_table
+from blogsieve.session import materialize
 
 
 class Topics(NamedTuple):
@@ -69,12 +69,9 @@ def cluster_by_terms(corpus: DistinctVectors, settings: KMeansSettings) -> Topic
     points = corpus.nonzero.selectExpr("vector", "copies", "1D AS square_sum")
     cells = _term_cells(corpus.nonzero)
     seeds = _seeds(corpus.to_documents(points.selectExpr("vector", "vector AS seed")), settings)
-    if seeds and (packed := PackedPoints.if_few_features(points, cells, settings.k)):
-        fitted, means = packed.fit(seeds, settings)
-        rows = [(at, packed.features[mean > 0], mean[mean > 0]) for at, mean in enumerate(means)]
-        schema = "cluster_id int, term_id array<bigint>, weight array<double>"
-        coordinates = F.inline(F.arrays_zip("term_id", "weight"))
-        centroids = small_table(points.sparkSession, rows, schema).select("cluster_id", coordinates)
+    if seeds and (packed := PackedPoints.if_blocks_fit(points, cells, settings.k)):
+        fitted, centroids = packed.fit(seeds, settings)
+        centroids = centroids.withColumnRenamed("feature", "term_id")
     else:
         shares = per_cluster("share", settings.k)
         with factored_matrix(cells, shares) as multiply:
@@ -205,7 +202,7 @@ def cluster_by_similarity(
 
     seeds = _seeds(corpus.members, settings)
     is_factored = seeds and unsettled.isEmpty()
-    packed = is_factored and PackedPoints.if_few_features(points, cells, settings.k)
+    packed = is_factored and PackedPoints.if_blocks_fit(points, cells, settings.k)
     if packed:
         fitted, _ = packed.fit(seeds, settings, multiplied_out=True)
     else:
