@@ -1,15 +1,18 @@
 """What similarity jobs shuffle, collect and hold must not grow with the pairs of posts."""
 
 import random
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
 from blogsieve.jobs import JOBS
 from blogsieve.session import shared_folder
-from tests.support import moment, write_tables
+from tests.support import assert_same_rows, moment, query, session_settings, statement, write_tables
 
 N_POSTS, N_WORDS = 1000, 40
+BYTES_PER_WORD = 150
+MANY_SHARDS = {"spark.blogsieve.shardEntries": "2000"}
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +43,28 @@ def test_centroids_are_neither_collected_nor_left_behind(spark, posts, monkeypat
     assert JOBS[name](spark, posts, max_iterations=2).count() == N_POSTS
     assert max(sizes) <= 10
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*"))
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {path for own in folders for path in Path(own.getPath()).glob("*/shuffle_*.data")}
+
+
+def rows_with_bounded_shuffle(spark, tables, name, settings=MANY_SHARDS, **options) -> list[dict]:
+    before, shuffled = shuffle_files(spark), 0
+    with session_settings(spark, settings):
+        rows = JOBS[name](spark, tables, **options).toArrow().to_pylist()
+    for path in shuffle_files(spark) - before:
+        with suppress(FileNotFoundError):
+            shuffled += path.stat().st_size
+    assert shuffled < BYTES_PER_WORD * N_POSTS * N_WORDS
+    return rows
+
+
+def check_shuffle_and_rows(spark, tables, name, settings=MANY_SHARDS):
+    rows = rows_with_bounded_shuffle(spark, tables, name, settings)
+    assert_same_rows(rows, query(tables, statement(name)))
+
+
+def test_a_post_is_not_shuffled_once_per_shard(spark, posts):
+    check_shuffle_and_rows(spark, posts, "nearest_post")
