@@ -28,6 +28,9 @@ from blogsieve.operators.vector_search import Search, VectorIndex
 from blogsieve.operators.vectors import COSINE_STEP, DistinctVectors, postings
 from blogsieve.session import materialize
 
+# A crowd's near copies are listed in pairs, up to so many per vector of the whole corpus.
+_LISTED_PAIRS_PER_VECTOR = 16
+
 
 class Topics(NamedTuple):
     """Clustered documents, and the final centroids as ``(cluster_id, term_id, weight)``."""
@@ -171,7 +174,7 @@ def cluster_by_similarity(
     cosines. So M = L R' for L = [X, -E] and R = [X, I], and multiplying by M takes two sparse
     products. Near copies in large numbers would fill E. For a family F whose pairs are all masked,
     that part is X_F X_F', so L and R get the family's terms once more as columns of its own. What
-    remains of a crowd is scored anew in each product.
+    remains of a crowd is listed in E if it is little, and otherwise scored anew in each product.
     """
     check_mask(mask)
     above = mask + COSINE_STEP
@@ -179,14 +182,20 @@ def cluster_by_similarity(
     near_copies = in_range(both_directions(measure_pairs(pairs, corpus.vectors)), above, 1.0)
     index = VectorIndex.build(crowd, settle_from=above)
     in_crowd = index.search_itself(above, 1.0)
-    unsettled = in_crowd.summaries().select("vector", "square_sum")
     own_terms = F.transform("terms", lambda term: F.abs(F.xxhash64(term, "settled") % 2**62))
     families = index.family_members.withColumn("terms", own_terms)
 
     masked = near_copies.selectExpr("vector", "other_copies * cosine * cosine AS square_sum")
+    near_copies, is_factored = near_copies.select("vector", "other_vector", "cosine"), True
     if index.n_shards:
-        unsettled = materialize(unsettled)
-        masked = masked.union(unsettled).union(squared_row_lengths(families))
+        unsettled = materialize(in_crowd.summaries())
+        masked = masked.union(unsettled.select(*masked.columns))
+        masked = masked.union(squared_row_lengths(families))
+        n_pairs = unsettled.agg(F.sum("n_vectors")).first()[0] or 0
+        is_factored = n_pairs <= _LISTED_PAIRS_PER_VECTOR * corpus.vectors.count()
+        if n_pairs and is_factored:
+            listed = materialize(in_crowd.pairs().select(*near_copies.columns))
+            near_copies = near_copies.union(listed)
     squares = squared_row_lengths(corpus.nonzero).union(masked.selectExpr("vector", "-square_sum"))
     points = corpus.vectors.selectExpr("vector", "copies", "0D AS square_sum")
     points = materialize(sum_by(points.unionByName(squares, allowMissingColumns=True), "vector"))
@@ -201,8 +210,7 @@ def cluster_by_similarity(
     )
 
     seeds = _seeds(corpus.members, settings)
-    is_factored = seeds and unsettled.isEmpty()
-    packed = is_factored and PackedPoints.if_blocks_fit(points, cells, settings.k)
+    packed = seeds and is_factored and PackedPoints.if_blocks_fit(points, cells, settings.k)
     if packed:
         fitted, _ = packed.fit(seeds, settings, multiplied_out=True)
     else:

@@ -4,13 +4,19 @@ For unit vectors, the sum of x's squared cosines with all others is x' G x, wher
 corpus the products of the weights of any two terms in one document. A term's row of G, from the
 diagonal on, comes from the *suffixes* of its holders: their terms from it to the most common.
 
-A task sums that row and applies it on the spot, so it is never stored. Only the rows of *hot*
-terms, whose suffixes are too many for one task, are summed by a shuffle and joined back.
+A task sums that row and applies it on the spot, so it is never stored. The suffixes of a vector are
+quadratic in its length, so tasks cut them from blocks that are stored once and mapped. Those of a
+*hot* term are too many to hold, and are read twice, block by block.
+
+If the shared folder is not mounted, the suffixes are shuffled to the tasks instead, and the rows of
+hot terms are summed by a shuffle and joined back.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blogsieve.operators.blocks import (
+    Arrays,
+    Block,
+    Blocks,
+    map_numbers,
+    ranges,
+    run_starts,
+    scratch_blocks,
+)
 from blogsieve.operators.skew import MAX_HOT_KEYS, MAX_TASKS, core_count, join_head_and_tail
 from blogsieve.operators.vectors import postings
 from blogsieve.session import materialize, small_table
@@ -26,6 +41,55 @@ from blogsieve.settings import SHARD_ENTRIES
 # Term ids are counted up from multiples of a large power of two. This prime evens them out.
 _ID_MODULUS = 1_000_000_007
 
+# Every task maps every block. With more blocks than this, the suffixes are shuffled.
+_MAX_BLOCKS = 1024
+
+_SQUARES = "vector bigint, square_sum double"
+
+
+class _Suffixes(NamedTuple):
+    """One suffix each of some vectors, with their terms and unit weights laid end to end."""
+
+    vectors: np.ndarray
+    copies: np.ndarray
+    lengths: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of_rows(cls, rows: pa.Table) -> "_Suffixes":
+        lengths = pc.list_value_length(rows["terms"]).to_numpy()
+        terms, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "weights"))
+        weights = weights / rows["norm"].to_numpy().repeat(lengths)
+        return cls(rows["vector"].to_numpy(), rows["copies"].to_numpy(), lengths, terms, weights)
+
+    @classmethod
+    def of_block(cls, block: Block, tile: int) -> "_Suffixes":
+        own = slice(*block.tiles.searchsorted(np.array([tile, tile + 1], block.tiles.dtype)))
+        rows, starts = block.rows[own], block.starts[own]
+        lengths = block.ends[rows] - starts
+        entries = ranges(starts, lengths)
+        terms, weights = block.terms[entries], block.weights[entries]
+        return cls(block.vectors[rows], block.copies[rows], lengths, terms, weights)
+
+
+class _Tiling(NamedTuple):
+    """Deals terms to ``n_tiles`` tiles, and then each of the sorted ``hot_terms`` to its own."""
+
+    n_tiles: int
+    hot_terms: np.ndarray
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        tiles, is_hot = terms % _ID_MODULUS % self.n_tiles, np.isin(terms, self.hot_terms)
+        tiles[is_hot] = self.n_tiles + self.hot_terms.searchsorted(terms[is_hot])
+        return tiles.astype(np.int32)
+
+
+def _numbered(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms, and the place of each given one among them."""
+    encoded = pa.array(terms).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
 
 def _hot_term_squares(vectors: DataFrame, hot_terms: list[int]) -> DataFrame:
     hot = small_table(vectors.sparkSession, zip(hot_terms), "term bigint")
@@ -49,36 +113,96 @@ def _hot_term_squares(vectors: DataFrame, hot_terms: list[int]) -> DataFrame:
     )
 
 
-def _tile_squares(n_tiles: int, hot_terms: list[int]) -> Callable[[pa.Table], pa.Table]:
-    def squares(vectors):
-        lengths = pc.list_value_length(vectors["terms"]).to_numpy()
-        rows, ends = np.arange(len(vectors)).repeat(lengths), lengths.cumsum().repeat(lengths)
-        weights = pc.list_flatten(vectors["weights"]).to_numpy() / vectors["norm"].to_numpy()[rows]
-        copies = vectors["copies"].to_numpy()
-        terms, columns, holders = np.unique(
-            pc.list_flatten(vectors["terms"]).to_numpy(), return_inverse=True, return_counts=True
-        )
-        is_own = terms % _ID_MODULUS % n_tiles == vectors["tile"][0].as_py()
-        is_own &= (holders > 1) & ~np.isin(terms, hot_terms)
-        heads = np.flatnonzero(is_own[columns])
-        heads = heads[np.argsort(columns[heads])]
-
-        sums, gram_row = np.zeros(len(vectors)), np.zeros(len(terms))
-        for first, last in pairwise([0, *holders[is_own].cumsum()]):
-            starts = heads[first:last]
-            sizes = ends[starts] - starts
-            offsets = sizes.cumsum() - sizes
-            entries = np.arange(sizes.sum()) + (starts - offsets).repeat(sizes)
-            later, values = columns[entries], weights[entries]
-            own = (weights[starts] * copies[rows[starts]]).repeat(sizes) * values
-            np.add.at(gram_row, later, own)
-            products = (gram_row[later] - own) * values
-            gram_row[later] = 0
-            both_halves = 2 * np.add.reduceat(products, offsets) - products[offsets]
-            sums[rows[starts]] += weights[starts] * both_halves
-        return pa.table({"vector": vectors["vector"], "square_sum": sums}).filter(sums != 0)
-
-    return squares
+def _tile_squares(suffixes: _Suffixes, tiling: _Tiling, tile: int) -> pa.RecordBatch:
+    weights, ends = suffixes.weights, suffixes.lengths.cumsum()
+    terms, columns = _numbered(suffixes.terms)
+    holders = np.bincount(columns)
+    is_own = (tiling.of(terms) == tile) & (holders > 1)
+    heads = np.flatnonzero(is_own[columns])
+    heads = heads[np.argsort(columns[heads])]
+    owners = ends.searchsorted(heads, "right")
+
+    sums, gram_row = np.zeros(len(ends)), np.zeros(len(terms))
+    for first, last in pairwise([0, *holders[is_own].cumsum()]):
+        starts, rows = heads[first:last], owners[first:last]
+        sizes = ends[rows] - starts
+        offsets, entries = sizes.cumsum() - sizes, ranges(starts, sizes)
+        later, values = columns[entries], weights[entries]
+        own = (weights[starts] * suffixes.copies[rows]).repeat(sizes) * values
+        np.add.at(gram_row, later, own)
+        products = (gram_row[later] - own) * values
+        gram_row[later] = 0
+        both_halves = 2 * np.add.reduceat(products, offsets) - products[offsets]
+        sums[rows] += weights[starts] * both_halves
+    return pa.record_batch({"vector": suffixes.vectors[sums != 0], "square_sum": sums[sums != 0]})
+
+
+def _hot_tile_squares(blocks: Sequence[Block], tile: int) -> Iterator[pa.RecordBatch]:
+    def parts() -> Iterator[tuple[_Suffixes, np.ndarray, np.ndarray]]:
+        for part in (_Suffixes.of_block(block, tile) for block in blocks):
+            offsets = part.lengths.cumsum() - part.lengths
+            heads = (part.weights[offsets] * part.copies).repeat(part.lengths)
+            yield part, offsets, heads * part.weights
+
+    # The row is short, since it has only terms that are at least as common as the hot one.
+    terms, gram_row = np.empty(0, np.int64), np.empty(0)
+    for part, _, own in parts():
+        terms, columns = _numbered(np.concatenate([terms, part.terms]))
+        gram_row = np.bincount(columns, np.concatenate([gram_row, own]))
+    for part, offsets, own in parts():
+        columns = pc.index_in(part.terms, pa.array(terms)).to_numpy()
+        products = (gram_row[columns] - own) * part.weights
+        sums = part.weights[offsets] * (2 * np.add.reduceat(products, offsets) - products[offsets])
+        yield pa.record_batch({"vector": part.vectors, "square_sum": sums})
+
+
+def _pack(tiling: _Tiling, vectors: pa.Table) -> Arrays:
+    """Whole vectors and, in the order of ``tiles``, where each ``starts`` for a tile."""
+    whole = _Suffixes.of_rows(vectors)
+    terms, columns = _numbered(whole.terms)
+    tiles = tiling.of(terms)[columns]
+    rows = np.arange(len(vectors), dtype=np.int32).repeat(whole.lengths)
+    order = tiles.argsort(kind="stable").astype(np.int32)
+    starts = order[run_starts(tiles[order] * np.int64(len(vectors)) + rows[order])]
+    index = {"tiles": tiles[starts], "rows": rows[starts], "starts": starts}
+    return {**whole._asdict(), "ends": whole.lengths.cumsum(), **index}
+
+
+def _mapped_squares(vectors: DataFrame, tiling: _Tiling, place: Blocks, n_blocks: int) -> DataFrame:
+    block = F.pmod(F.xxhash64("vector"), F.lit(n_blocks)).cast("int").alias("block")
+    rows = vectors.select("vector", "copies", "norm", "terms", "weights", block)
+    stored = place.fill(rows, n_blocks, partial(_pack, tiling))
+    n_tasks = core_count(vectors) * math.ceil(n_blocks / core_count(vectors))
+
+    def squares(task: int) -> Iterator[pa.RecordBatch]:
+        blocks = [stored.read(number) for number in stored.numbers]
+        for tile in range(task, tiling.n_tiles + len(tiling.hot_terms), n_tasks):
+            if tile < tiling.n_tiles:
+                parts = (_Suffixes.of_block(block, tile) for block in blocks)
+                yield _tile_squares(_Suffixes(*map(np.concatenate, zip(*parts))), tiling, tile)
+            else:
+                yield from _hot_tile_squares(blocks, tile)
+
+    summands = map_numbers(vectors.sparkSession, range(n_tasks), squares, _SQUARES)
+    return materialize(summands.groupBy("vector").agg(F.sum("square_sum").alias("square_sum")))
+
+
+def _shuffled_squares(vectors: DataFrame, tiling: _Tiling) -> DataFrame:
+    def squares(key, rows):
+        return pa.table(_tile_squares(_Suffixes.of_rows(rows), tiling, key[0].as_py()))
+
+    n_tiles, hot_terms = tiling.n_tiles, tiling.hot_terms.tolist()
+    tiles = F.transform("terms", lambda term: (term % _ID_MODULUS % n_tiles).cast("int"))
+    suffix = "slice({0}, int(array_position(tiles, tile)), size({0})) AS {0}".format
+    in_tiles = (
+        vectors.withColumn("tiles", tiles)
+        .withColumn("tile", F.explode(F.array_distinct("tiles")))
+        .selectExpr("tile", "vector", "copies", "norm", suffix("terms"), suffix("weights"))
+        .repartitionById(min(n_tiles, MAX_TASKS), "tile")
+        .groupBy("tile")
+        .applyInArrow(squares, _SQUARES)
+    )
+    return in_tiles.union(_hot_term_squares(vectors, hot_terms)) if hot_terms else in_tiles
 
 
 def squared_row_lengths(vectors: DataFrame) -> DataFrame:
@@ -94,19 +218,15 @@ def squared_row_lengths(vectors: DataFrame) -> DataFrame:
     # The first row is the grand total.
     heaviest = loads.where(f"term IS NULL OR load > {room}").orderBy(F.desc("load"), "term")
     (_, load, entries), *hot = heaviest.take(MAX_HOT_KEYS) or [(None, 0, 0)]
-    hot_terms = [row.term for row in hot]
+    if not entries:
+        return small_table(vectors.sparkSession, [], _SQUARES)
 
     # A tile gets a vector once at most, and no more than the suffixes of its terms.
     cold_load = load - sum(row.load for row in hot)
     n_tiles = max(core_count(vectors), math.ceil(cold_load / room) if entries > room else 1)
-    tiles = F.transform("terms", lambda term: (term % _ID_MODULUS % n_tiles).cast("int"))
-    suffix = "slice({0}, int(array_position(tiles, tile)), size({0})) AS {0}".format
-    in_tiles = (
-        vectors.withColumn("tiles", tiles)
-        .withColumn("tile", F.explode(F.array_distinct("tiles")))
-        .selectExpr("tile", "vector", "copies", "norm", suffix("terms"), suffix("weights"))
-        .repartitionById(min(n_tiles, MAX_TASKS), "tile")
-        .groupBy("tile")
-        .applyInArrow(_tile_squares(n_tiles, hot_terms), "vector bigint, square_sum double")
-    )
-    return in_tiles.union(_hot_term_squares(vectors, hot_terms)) if hot_terms else in_tiles
+    tiling = _Tiling(n_tiles, np.array(sorted(row.term for row in hot), np.int64))
+    with scratch_blocks(vectors.sparkSession) as scratch:
+        place, n_blocks = scratch.new(), math.ceil(entries / room)
+        if place.is_mounted and n_blocks <= _MAX_BLOCKS:
+            return _mapped_squares(vectors, tiling, place, n_blocks)
+    return _shuffled_squares(vectors, tiling)

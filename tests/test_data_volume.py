@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from blogsieve.jobs import JOBS
+from blogsieve.operators.blocks import Blocks
 from blogsieve.session import shared_folder
 from tests.support import assert_same_rows, moment, query, session_settings, statement, write_tables
+from tests.test_clustering import similarity_clusters
 
 N_POSTS, N_WORDS = 1000, 40
 BYTES_PER_WORD = 150
@@ -68,3 +70,20 @@ def check_shuffle_and_rows(spark, tables, name, settings=MANY_SHARDS):
 
 def test_a_post_is_not_shuffled_once_per_shard(spark, posts):
     check_shuffle_and_rows(spark, posts, "nearest_post")
+
+
+def test_row_lengths_do_not_shuffle_a_post_once_per_term(spark, posts):
+    rows = rows_with_bounded_shuffle(spark, posts, "cluster_posts_by_similarity", max_iterations=1)
+    assert_same_rows(rows, similarity_clusters(posts, max_iterations=1))
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_few_near_copies_in_a_crowd_are_scored_once(spark, tmp_path, monkeypatch, is_mounted):
+    contents = [f"a{at // 2} b{at // 4} " * 30 + f"own{at} side{at % 2}" for at in range(40)]
+    rows = [{"post_id": at, "post_content": content} for at, content in enumerate(contents)]
+    tables, options = write_tables(tmp_path, blog_posts=rows), {"k": 3, "max_iterations": 1}
+    monkeypatch.delattr("blogsieve.operators.vector_search.Search.multiply")
+    monkeypatch.setattr(Blocks, "is_mounted", is_mounted)
+    with session_settings(spark, {"spark.blogsieve.rowsPerVector": "1"}):
+        result = JOBS["cluster_posts_by_similarity"](spark, tables, **options)
+    assert_same_rows(result, similarity_clusters(tables, **options))
