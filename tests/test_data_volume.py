@@ -87,3 +87,8 @@ def test_a_few_near_copies_in_a_crowd_are_scored_once(spark, tmp_path, monkeypat
     with session_settings(spark, {"spark.blogsieve.rowsPerVector": "1"}):
         result = JOBS["cluster_posts_by_similarity"](spark, tables, **options)
     assert_same_rows(result, similarity_clusters(tables, **options))
+
+
+def test_cells_of_the_title_matrix_are_never_shuffled(spark, posts):
+    settings = MANY_SHARDS | {"spark.blogsieve.broadcastBytes": "0"}
+    check_shuffle_and_rows(spark, posts, "title_cosine_matrix", settings)
