@@ -92,3 +92,7 @@ def test_a_few_near_copies_in_a_crowd_are_scored_once(spark, tmp_path, monkeypat
 def test_cells_of_the_title_matrix_are_never_shuffled(spark, posts):
     settings = MANY_SHARDS | {"spark.blogsieve.broadcastBytes": "0"}
     check_shuffle_and_rows(spark, posts, "title_cosine_matrix", settings)
+
+
+def test_only_the_best_matches_of_all_shards_leave_a_task(spark, posts):
+    check_shuffle_and_rows(spark, posts, "related_posts")
