@@ -96,3 +96,7 @@ def test_cells_of_the_title_matrix_are_never_shuffled(spark, posts):
 
 def test_only_the_best_matches_of_all_shards_leave_a_task(spark, posts):
     check_shuffle_and_rows(spark, posts, "related_posts")
+
+
+def test_titles_and_contents_are_both_searched_in_stored_shards(spark, posts):
+    check_shuffle_and_rows(spark, posts, "title_content_agreement")
