@@ -1,13 +1,17 @@
 """What similarity jobs shuffle, collect and hold must not grow with the pairs of posts."""
 
 import random
+import tracemalloc
 from contextlib import suppress
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from blogsieve.jobs import JOBS
 from blogsieve.operators.blocks import Blocks
+from blogsieve.operators.tile_scoring import QueryBatch, pack_shard
 from blogsieve.session import shared_folder
 from tests.support import assert_same_rows, moment, query, session_settings, statement, write_tables
 from tests.test_clustering import similarity_clusters
@@ -100,3 +104,25 @@ def test_only_the_best_matches_of_all_shards_leave_a_task(spark, posts):
 
 def test_titles_and_contents_are_both_searched_in_stored_shards(spark, posts):
     check_shuffle_and_rows(spark, posts, "title_content_agreement")
+
+
+def test_a_search_task_does_not_copy_its_shard_into_memory(tmp_path):
+    rng, ids = np.random.default_rng(3), np.arange(5000)
+    terms = rng.integers(0, 100, (len(ids), 100)) + 100 * np.arange(100)
+    constants = {"norm": 10.0, "floor": 1e-9, "copies": 1, "home": 0}
+    vectors = pa.table(
+        {"vector": ids, "id": ids, "terms": list(terms), "weights": list(np.ones(terms.shape))}
+        | {name: np.full(len(ids), value) for name, value in constants.items()}
+        | {"settled": pa.nulls(len(ids), pa.int32())}
+    )
+    shards = Blocks(tmp_path.as_uri(), [0])
+    shards.write(0, pack_shard(vectors))
+    tracemalloc.start()
+    try:
+        (best,) = QueryBatch(vectors[:20], shards, 0.99).best(1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    shared = [(terms == own).sum(axis=1) * (ids != at) for at, own in enumerate(terms[:20])]
+    assert best["other_id"].to_pylist() == np.argmax(shared, axis=1).tolist()
+    assert peak < 8 * terms.size
