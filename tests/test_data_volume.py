@@ -126,3 +126,7 @@ def test_a_search_task_does_not_copy_its_shard_into_memory(tmp_path):
     shared = [(terms == own).sum(axis=1) * (ids != at) for at, own in enumerate(terms[:20])]
     assert best["other_id"].to_pylist() == np.argmax(shared, axis=1).tolist()
     assert peak < 8 * terms.size
+
+
+def test_a_prefix_join_that_would_outgrow_the_corpus_is_left_to_the_index(spark, posts):
+    check_shuffle_and_rows(spark, posts, "similar_post_pairs")
