@@ -130,3 +130,12 @@ def test_a_search_task_does_not_copy_its_shard_into_memory(tmp_path):
 
 def test_a_prefix_join_that_would_outgrow_the_corpus_is_left_to_the_index(spark, posts):
     check_shuffle_and_rows(spark, posts, "similar_post_pairs")
+
+
+def test_strong_neighbours_are_found_without_shuffling_candidates(spark, posts):
+    strong = f"""
+        SELECT post_id, if(cosine >= 0.5, other_post_id, NULL) AS other_post_id,
+               if(cosine >= 0.5, cosine, NULL) AS cosine
+        FROM ({statement("nearest_post")})"""
+    rows = rows_with_bounded_shuffle(spark, posts, "approx_nearest_post")
+    assert_same_rows(rows, query(posts, strong))
