@@ -139,3 +139,7 @@ def test_strong_neighbours_are_found_without_shuffling_candidates(spark, posts):
         FROM ({statement("nearest_post")})"""
     rows = rows_with_bounded_shuffle(spark, posts, "approx_nearest_post")
     assert_same_rows(rows, query(posts, strong))
+
+
+def test_stories_are_linked_without_shuffling_candidates(spark, posts):
+    check_shuffle_and_rows(spark, posts, "post_story_groups")
