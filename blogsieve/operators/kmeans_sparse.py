@@ -145,7 +145,7 @@ def silhouettes(corpus: WeightedCorpus, topics: Topics) -> DataFrame:
 def _fit_similarity_rows_by_joins(
     points: DataFrame,
     cells: DataFrame,
-    in_crowd: Search,
+    in_crowd: Search | None,
     seeds: Sequence[int],
     settings: KMeansSettings,
 ) -> DataFrame:
@@ -154,6 +154,8 @@ def _fit_similarity_rows_by_joins(
     with factored_matrix(cells, shares) as multiply_by_factors:
 
         def multiply(operand: DataFrame) -> DataFrame:
+            if in_crowd is None:
+                return multiply_by_factors(operand)
             hidden = scale(in_crowd.multiply(operand, shares), "vector", "-1", shares)
             return multiply_by_factors(operand).union(hidden)
 
@@ -214,5 +216,6 @@ def cluster_by_similarity(
     if packed:
         fitted, _ = packed.fit(seeds, settings, multiplied_out=True)
     else:
-        fitted = _fit_similarity_rows_by_joins(points, cells, in_crowd, seeds, settings)
+        unlisted = None if is_factored else in_crowd
+        fitted = _fit_similarity_rows_by_joins(points, cells, unlisted, seeds, settings)
     return _to_documents(corpus, fitted)
