@@ -10,18 +10,18 @@ from tests.support import physical_plan, session_settings
 SMALL_SHARDS = {"spark.blogsieve.llm.shardKeys": "500", "spark.blogsieve.llm.fanOut": "4"}
 
 
-def packets_of_one_task(spark, n_shards: int):
+def packets_of_chunks(spark, n_shards: int):
     """50 chunks, each with the values 0 to 39 for all shards but the last."""
     with session_settings(spark, SMALL_SHARDS):
-        shards = Shards.for_keys(spark.range(0), 500 * n_shards)
+        shards = Shards.for_keys(spark.range(0), 500 * n_shards)._replace(count=n_shards)
     shard, values = np.divmod(np.arange(40 * (n_shards - 1)), 40)
     packets = pa.concat_tables([shards.pack(shard, {"value": values})] * 50)
-    return shards, spark.createDataFrame(packets, PACKETS).coalesce(1)
+    return shards, spark.createDataFrame(packets, PACKETS)
 
 
 def test_a_hop_merges_a_bounded_number_of_records_at_once(spark):
-    shards, packets = packets_of_one_task(spark, 6)
-    delivered = shards.deliver(packets).toArrow()
+    shards, packets = packets_of_chunks(spark, 6)
+    delivered = shards.deliver(packets.coalesce(1)).toArrow()
     sizes = [len(unpack(delivered[at : at + 1])["value"]) for at in range(len(delivered))]
     assert sum(sizes) == 50 * 40 * 5
     assert max(sizes) < 500 + 40
@@ -32,7 +32,7 @@ def test_the_narrowest_ranges_are_reduced_without_another_shuffle(spark, n_shard
     def add_up(shard, records):
         return pa.table({"shard": [shard], "total": [int(sum(records.get("value", ())))]})
 
-    shards, packets = packets_of_one_task(spark, n_shards)
+    shards, packets = packets_of_chunks(spark, n_shards)
     totals = shards.reduce(packets, add_up, "shard bigint, total bigint")
     assert physical_plan(totals).count(") Exchange") == n_shuffles
     assert sorted(totals.collect()) == list(enumerate([50 * 780] * (n_shards - 1) + [0]))
