@@ -143,3 +143,7 @@ def test_strong_neighbours_are_found_without_shuffling_candidates(spark, posts):
 
 def test_stories_are_linked_without_shuffling_candidates(spark, posts):
     check_shuffle_and_rows(spark, posts, "post_story_groups")
+
+
+def test_a_stream_batch_does_not_shuffle_the_corpus_again(spark, posts):
+    check_shuffle_and_rows(spark, posts, "stream_nearest_post")
