@@ -1,19 +1,35 @@
 """What similarity jobs shuffle, collect and hold must not grow with the pairs of posts."""
 
 import random
+import re
 import tracemalloc
-from contextlib import suppress
+import uuid
+from collections import Counter
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from blogsieve.jobs import JOBS
+from blogsieve.operators import similarity, tfidf
 from blogsieve.operators.blocks import Blocks
 from blogsieve.operators.tile_scoring import QueryBatch, pack_shard
+from blogsieve.operators.vector_search import VectorIndex
+from blogsieve.plans.similarity import post_vectors
 from blogsieve.session import shared_folder
-from tests.support import assert_same_rows, moment, query, session_settings, statement, write_tables
+from blogsieve.sources.tables import Tables
+from tests.support import (
+    assert_same_rows,
+    moment,
+    physical_plan,
+    query,
+    session_settings,
+    statement,
+    write_tables,
+)
 from tests.test_clustering import similarity_clusters
 
 N_POSTS, N_WORDS = 1000, 40
@@ -147,3 +163,41 @@ def test_stories_are_linked_without_shuffling_candidates(spark, posts):
 
 def test_a_stream_batch_does_not_shuffle_the_corpus_again(spark, posts):
     check_shuffle_and_rows(spark, posts, "stream_nearest_post")
+
+
+@contextmanager
+def shuffle_totals(spark):
+    """The ``bytes`` and ``rows`` that the jobs of a ``with`` block shuffle, known after it."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = scala.statusTracker().getStageInfo(number)
+        if stage.isDefined() and stage.get().numCompletedTasks():
+            attempt = scala.statusStore().lastStageAttempt(number)
+            totals.update(bytes=attempt.shuffleWriteBytes(), rows=attempt.shuffleWriteRecords())
+
+
+def test_documents_are_dealt_to_tasks_before_their_weights_are_sorted(spark):
+    words = "transform(sequence(1, 200), at -> string(at)) AS keywords"
+    corpus = tfidf.WeightedCorpus.of(spark.range(0, 300, 1, 1).selectExpr("id", words), "id")
+    packed = corpus.per_document(F.collect_list("weight").alias("weights"))
+    assert [row.n for row in packed.selectExpr("size(weights) AS n").collect()] == [200] * 300
+    # The plan is printed from its result down: one shuffle, before the documents are unpacked.
+    steps = re.findall(r"Aggregate|Generate|- Exchange", physical_plan(packed).split("\n\n")[0])
+    assert steps == ["Aggregate", "Aggregate", "Generate", "- Exchange"]
+
+
+def test_vectors_are_shuffled_into_the_index_but_not_again_as_queries(spark, posts):
+    vectors = post_vectors(Tables(spark, posts))
+    with shuffle_totals(spark) as indexing:
+        VectorIndex.build(vectors.nonzero)
+    with shuffle_totals(spark) as searching:
+        assert similarity.nearest_neighbours(vectors).count() == N_POSTS
+    assert searching["bytes"] < 1.5 * indexing["bytes"]
