@@ -201,3 +201,18 @@ def test_vectors_are_shuffled_into_the_index_but_not_again_as_queries(spark, pos
     with shuffle_totals(spark) as searching:
         assert similarity.nearest_neighbours(vectors).count() == N_POSTS
     assert searching["bytes"] < 1.5 * indexing["bytes"]
+
+
+def test_a_long_post_is_not_shuffled_with_each_pair_that_is_measured(spark, tmp_path):
+    # Made-up posts: 200 copies of a long text, each paired with another one of its words.
+    texts = [" ".join(f"w{at}" for at in range(2000))] * 200 + [f"w{at}" for at in range(200)]
+    rows = [{"post_id": at, "post_content": text} for at, text in enumerate(texts)]
+    vectors = post_vectors(Tables(spark, write_tables(tmp_path, blog_posts=rows)))
+    pairs = spark.range(200).selectExpr("id", "id + 200 AS other_id")
+    with session_settings(spark, {"spark.blogsieve.broadcastBytes": "20000"}):
+        with shuffle_totals(spark) as shuffled:
+            found = similarity.pair_cosines(vectors, pairs).toArrow().to_pylist()
+    weights = np.log(401 / np.repeat([202, 201], [200, 1800]))
+    cosine = float(weights[0] / np.linalg.norm(weights))
+    assert_same_rows(found, [{"id": at, "cosine": cosine} for at in range(200)])
+    assert 0 < shuffled["bytes"] < 200 * 2000
