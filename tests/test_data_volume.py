@@ -216,3 +216,19 @@ def test_a_long_post_is_not_shuffled_with_each_pair_that_is_measured(spark, tmp_
     cosine = float(weights[0] / np.linalg.norm(weights))
     assert_same_rows(found, [{"id": at, "cosine": cosine} for at in range(200)])
     assert 0 < shuffled["bytes"] < 200 * 2000
+
+
+def test_strong_neighbours_store_the_vectors_only_as_their_index(spark, posts, monkeypatch):
+    vectors, stored = post_vectors(Tables(spark, posts)), []
+    frame_class = type(vectors.vectors)
+
+    def recorded(df, original=frame_class.checkpoint):
+        stored.append(original(df))
+        return stored[-1]
+
+    monkeypatch.setattr(frame_class, "checkpoint", recorded)
+    with session_settings(spark, MANY_SHARDS):
+        found = similarity.close_neighbours(vectors, 0.5).dropna().collect()
+    twins = {at: at ^ 1 for at in range(N_POSTS) if at % 20 < 2}
+    assert {row.id: row.other_id for row in found} == twins
+    assert stored and sum(df.count() for df in stored if "weights" in df.columns) == 0
