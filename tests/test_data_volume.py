@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blogsieve.jobs import JOBS
 from blogsieve.operators import similarity, tfidf
 from blogsieve.operators.blocks import Blocks
+from blogsieve.operators.components import connected_components
 from blogsieve.operators.tile_scoring import QueryBatch, pack_shard
 from blogsieve.operators.vector_search import VectorIndex
 from blogsieve.plans.similarity import post_vectors
@@ -232,3 +233,12 @@ def test_strong_neighbours_store_the_vectors_only_as_their_index(spark, posts, m
     twins = {at: at ^ 1 for at in range(N_POSTS) if at % 20 < 2}
     assert {row.id: row.other_id for row in found} == twins
     assert stored and sum(df.count() for df in stored if "weights" in df.columns) == 0
+
+
+def test_a_large_story_is_not_listed_once_per_shard(spark, posts):
+    vectors = post_vectors(Tables(spark, posts))
+    with session_settings(spark, MANY_SHARDS):
+        sets = VectorIndex.build(vectors.nonzero).search_itself(0.1, 1.0).linked_sets()
+    assert sets.count() < 2 * N_POSTS
+    stories = connected_components(sets).groupBy("component").count().collect()
+    assert [row["count"] for row in stories] == [N_POSTS]
