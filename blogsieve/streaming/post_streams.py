@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blogsieve.functions.text import keywords
 from blogsieve.operators import tfidf
 from blogsieve.operators.similarity import MASK_COSINE, rank_matches
+from blogsieve.operators.skew import broadcast_if_small
 from blogsieve.operators.tfidf import WeightedCorpus
 from blogsieve.operators.vector_search import VectorIndex
 from blogsieve.operators.vectors import DistinctVectors
@@ -128,6 +129,7 @@ def stream_nearest_post(
         span = batch.agg(*[F.unix_micros(end("crawled_at")) for end in (F.min, F.max)]).first()
         bounds = [F.timestamp_micros(F.lit(micros).cast("long")) for micros in span]
         known = matches.read().where(F.col("crawled_at").between(*bounds))
+        known = known.join(broadcast_if_small(batch.select(*sighting)), sighting, "left_semi")
         # Within a batch, unlike in stream state, copies are dropped before they are shuffled.
         unseen = batch.dropDuplicates(sighting).join(known, sighting, "left_anti")
         documents = unseen.select(F.struct(*sighting).alias("sighting"), terms)

@@ -242,3 +242,16 @@ def test_a_large_story_is_not_listed_once_per_shard(spark, posts):
     assert sets.count() < 2 * N_POSTS
     stories = connected_components(sets).groupBy("component").count().collect()
     assert [row["count"] for row in stories] == [N_POSTS]
+
+
+def test_a_few_new_posts_do_not_shuffle_a_large_vocabulary(spark):
+    terms = spark.range(20_000).selectExpr("string(id) term", "1L df", "2D idf", "id term_id")
+    new = spark.range(10).selectExpr("id", "array(string(id), 'unknown') AS keywords")
+    settings = {
+        "spark.blogsieve.broadcastBytes": "10000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings), shuffle_totals(spark) as shuffled:
+        norms = tfidf.WeightedCorpus.against(new, "id", terms).norms().collect()
+    assert sorted(norms) == [(at, 1, 2.0, 2.0) for at in range(10)]
+    assert 0 < shuffled["rows"] < 2000
