@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from blogsieve.functions.columns import bind
 from blogsieve.llm.rows import Carried, computed, text_or_empty
-from blogsieve.llm.storage import scratch_tables, store
+from blogsieve.llm.storage import Store, scratch_tables, store
 from blogsieve.llm.words import split_words
 from blogsieve.operators.ranking import top_per_group
-from blogsieve.operators.skew import join_lookup
+from blogsieve.operators.skew import fits_broadcast, join_lookup
 
 # After a-z and the space: other small or caseless letters, capitals, digits, other white space and
 # the punctuation of sentences. All remaining characters form a last class.
@@ -31,6 +31,10 @@ _N_CLASSES = len(CHARACTER_CLASSES) + 3
 # Texts of this length or more all have the same weight in a reference.
 FULL_WEIGHT_WORDS, FULL_WEIGHT_CHARS = 200, 1000
 
+# A language's words are hashed into so many buckets. For each common word that is wanted, the words
+# of a few of the heaviest buckets are counted first. Neither number changes the result.
+_WORD_BUCKETS, _BUCKETS_PER_WORD = 4096, 3
+
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 _PLACE_BITS = (1 << 32) - 1
@@ -85,6 +89,50 @@ def _weight(size: Column, full_size: int) -> Column:
     return F.ceil(1000 * full_size / F.greatest(size, F.lit(full_size))).alias("weight")
 
 
+def _weighted_words(texts: DataFrame) -> DataFrame:
+    """Every ``word`` of the texts in lower case, with its ``lang``, ``weight`` and ``bucket``."""
+    words = computed(texts, words=split_words(F.lower("text"))).select(
+        "language.lang", _weight(F.size("words"), FULL_WEIGHT_WORDS), "words"
+    )
+    words = words.select("lang", "weight", F.explode("words").alias("word"))
+    return words.withColumn("bucket", F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS)))
+
+
+def _heaviest(weights: DataFrame, item: str, k: int) -> DataFrame:
+    return top_per_group(weights, ["language"], [F.desc("weight"), item], k, "rank")
+
+
+def _top_words(texts: DataFrame, buckets: DataFrame, k: int) -> DataFrame:
+    """Each language's ``k`` heaviest words, counting at least those of the given buckets."""
+    words = _weighted_words(texts)
+    wanted = buckets.select("language", F.xxhash64("language.lang", "bucket").alias("wanted"))
+    if fits_broadcast(wanted):
+        texts = texts.join(F.broadcast(wanted), "language", "left_semi")
+        is_wanted = F.xxhash64("lang", "bucket") == F.col("wanted")
+        words = _weighted_words(texts).join(F.broadcast(wanted), is_wanted, "left_semi")
+    weights = words.groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
+    return _heaviest(weights.select(_language(), "word", "weight"), "word", k)
+
+
+def _common_words(texts: DataFrame, buckets: DataFrame, k: int, keep: Store) -> DataFrame:
+    """Exactly each language's ``k`` heaviest words, without shuffling its whole vocabulary.
+
+    No word outweighs its bucket. So once the words of the heaviest buckets are counted, another
+    bucket matters only if it weighs as much as the last of their ``k`` best, which is rare.
+    """
+    counted = keep(_heaviest(buckets, "bucket", _BUCKETS_PER_WORD * k))
+    top = keep(_top_words(texts, counted, k))
+    last = top.where(F.col("rank") == k).selectExpr("language", "weight AS needed")
+    contenders = keep(
+        buckets.join(last, "language", "left")
+        .where(F.col("weight") >= F.zeroifnull("needed"))
+        .join(counted, ["language", "bucket"], "left_anti")
+    )
+    if contenders.isEmpty():
+        return top
+    return _heaviest(top.union(_top_words(texts, contenders, k)).drop("rank").distinct(), "word", k)
+
+
 def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     """The histograms of each ``lang`` over all its whole texts; null counts as one more language.
 
@@ -99,20 +147,17 @@ def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
         .agg(F.array(*classes).alias("char_counts"))
     )
 
-    words = computed(texts, words=split_words(F.lower("text"))).select(
-        "language.lang", _weight(F.size("words"), FULL_WEIGHT_WORDS), "words"
-    )
     with scratch_tables(docs.sparkSession) as keep:
-        counts = keep(
-            words.select("lang", "weight", F.explode("words").alias("word"))
-            .groupBy("lang", "word")
+        buckets = keep(
+            _weighted_words(texts)
+            .groupBy("lang", "bucket")
             .agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
-        ).select(_language(), "word", "count", "weight")
-        totals = counts.groupBy("language").agg(
+        ).select(_language(), "bucket", "count", "weight")
+        totals = buckets.groupBy("language").agg(
             F.sum("count").alias("reference_words"), F.sum("weight").alias("weight")
         )
         common = (
-            top_per_group(counts, ["language"], [F.desc("weight"), "word"], common_words, "rank")
+            _common_words(texts, buckets, common_words, keep)
             .groupBy("language")
             .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "weight"))).alias("top"))
         )

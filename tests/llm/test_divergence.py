@@ -13,7 +13,8 @@ from blogsieve.llm import divergence
 from blogsieve.llm.divergence import CHARACTER_CLASSES, judge_quality, language_references
 from tests.llm import plain
 from tests.llm.samples import documents, odd_rows, prose, results, vocabulary
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
+from tests.test_data_volume import shuffle_totals
 
 CLASSES = [regex.compile(f"[{own}]") for own in ("a-z", " ", *CHARACTER_CLASSES, r"\s\S")]
 
@@ -136,6 +137,34 @@ def test_common_words_may_hold_commas_and_capitals(spark):
     assert_same_rows(results(judge_quality(documents(spark, rows)), *expected[0]), expected)
 
 
+def test_rare_words_are_not_shuffled_to_find_the_common_ones(spark):
+    # Made-up texts, each with the same 24 words and 500 of its own.
+    words = "transform(sequence(1, 524), at -> if(at <= 24, string(at), concat(id, '-', at)))"
+    ids = spark.range(200, numPartitions=2)
+    docs = ids.selectExpr("'en' AS lang", f"array_join({words}, ' ') AS text")
+    with shuffle_totals(spark) as shuffled:
+        (reference,) = language_references(docs).collect()
+    assert reference.common_words == sorted(map(str, range(1, 25)))
+    assert reference.word_shares == pytest.approx([1 / 524] * 24 + [500 / 524])
+    assert 0 < shuffled["rows"] < reference.reference_words / 4
+
+
+@pytest.mark.parametrize(("n_buckets", "broadcast_bytes"), [(4096, 10**6), (16, 10**6), (16, 0)])
+def test_common_words_are_exact_in_light_buckets(spark, monkeypatch, n_buckets, broadcast_bytes):
+    monkeypatch.setattr(divergence, "_WORD_BUCKETS", n_buckets)
+    tied = " ".join(f"w{number}" for number in range(1000))
+    rows = [(1, tied, "en", "a"), (2, f"{tied} w77 W901", None, "a"), (3, None, "de", "a")]
+    rows += [(4, "Seul", "fr", "a")] * 2 + [(None, "b a b", "", "a"), (5, " ", "en", "a")]
+    with session_settings(spark, {"spark.blogsieve.broadcastBytes": broadcast_bytes}):
+        references = language_references(documents(spark, rows), common_words=2).collect()
+    assert {row.language.lang: row[1:4] for row in references} == {
+        "en": (1000, ["w0", "w1"], [1 / 1000, 1 / 1000, 998 / 1000]),
+        None: (1002, ["w77", "w901"], [2 / 1002, 2 / 1002, 998 / 1002]),
+        "fr": (2, ["seul"], [1, 0]),
+        "": (3, ["b", "a"], [2 / 3, 1 / 3, 0]),
+    }
+
+
 def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
     monkeypatch.setattr(divergence, "_PLACE_BITS", (1 << 62) - 1)
     texts = ["a b c d e f g h i j k l", "a b c d e x a b c d e y z", "ab c d e f a bc d e f"]
