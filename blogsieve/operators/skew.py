Move each post once, compactly, while building its vector

Symptom: similar_post_pairs shuffled 99 MB for 18 MB of posts.
Evidence: Every post crossed three shuffles: 38 MB as padded term counts on the way to being weighted, 26 MB as a vector only to find its copies, and 23 MB into the index.
Fix: Terms travel as one JSON text, and a post then stays in its partition. Copies are found from fingerprints and joined back by id. With a vocabulary too large to broadcast, only the rare terms travel and come back. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2022 -> 1217 s, shuffle 1.06 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 33920 -> 13109 s, shuffle 9.91 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 133 -> 45 s, peak JVM execution memory of a task 103 -> 84 MB; with hot keys, at 1 GB of input CPU 1669 -> 1220 s, shuffle 1.06 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -138,6 +138,7 @@ def join_head_and_tail(
     on: Sequence[str],
     frequency: str,
     how: str = "inner",
+    deal: Callable[[DataFrame], DataFrame] | None = None,
     **salting,
 ) -> DataFrame:
     """Join to a lookup whose few frequent keys cover most rows, as in a vocabulary.
@@ -145,6 +146,9 @@ def join_head_and_tail(
     ``lookup`` has one row per key, with a positive ``frequency``. Its head, as far as that
     measures small enough, is broadcast, and only the rows that it leaves over are shuffled. Both
     tables are read more than once.
+
+    If ``rows`` were partitioned with ``deal``, the left-over rows go back to their partitions, so
+    that the result is partitioned like ``rows``.
     """
     magnitude = F.floor(F.log2(frequency))
     sizes = sorted(lookup.groupBy(magnitude).agg(_total_bytes(lookup)).collect(), reverse=True)
@@ -156,4 +160,4 @@ def join_head_and_tail(
     head, tail = lookup.where(magnitude > in_tail[0]), lookup.where(magnitude <= in_tail[0])
     left_over = rows.join(F.broadcast(head), list(on), "left_anti")
     shuffled = salted_join(left_over, tail, on, how=how, **salting)
-    return rows.join(F.broadcast(head), list(on)).unionByName(shuffled)
+    return rows.join(F.broadcast(head), list(on)).unionByName(deal(shuffled) if deal else shuffled)

@@ -22,6 +22,8 @@ HASH_BUCKETS = 1 << 20
 # So many weights are sorted by document in a task's memory, at about 100 bytes each.
 _WEIGHTS_PER_TASK = 1_000_000
 
+_JSON_OPTIONS = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+
 
 def _pack(documents: DataFrame) -> DataFrame:
     return documents.withColumn("keywords", count_terms("keywords"))
@@ -92,10 +94,10 @@ class WeightedCorpus:
                 terms = materialize(terms.join(F.broadcast(used), "term", "left_semi"))
         return cls(key, bags, terms, is_own_vocabulary=False)
 
-    def _weigh(self, counts: DataFrame, how: str) -> DataFrame:
+    def _weigh(self, counts: DataFrame, how: str, **options) -> DataFrame:
         loads = {"loads": self.terms, "load": "df"} if self.is_own_vocabulary else {}
         joined = join_head_and_tail(
-            counts, self.terms, ["term"], "df", how, spread_by=[self.key], **loads
+            counts, self.terms, ["term"], "df", how, spread_by=[self.key], **loads, **options
         )
         carried = [name for name in self.bags.columns if name != "keywords"]
         weight = (F.col("tf") * F.col("idf")).alias("weight")
@@ -109,13 +111,21 @@ class WeightedCorpus:
         """Aggregate each document's weights. An empty document or unknown word is a row of nulls.
 
         Documents are dealt to bounded tasks while still packed, so their weights are not spilled.
+        Their terms travel as JSON, since Spark adds an offset and padding to each word of an array.
         """
         n_weights = self.bags.agg(F.sum(F.array_size("keywords"))).first()[0] or 0
         n_tasks = max(math.ceil(n_weights / _WEIGHTS_PER_TASK), core_count(self.bags))
-        dealt = self.bags.repartition(min(n_tasks, MAX_TASKS), self.key)
-        counts = dealt.select("*", F.inline_outer("keywords")).drop("keywords")
+
+        def deal(rows: DataFrame) -> DataFrame:
+            return rows.repartition(min(n_tasks, MAX_TASKS), self.key)
+
+        compact = F.expr("struct(to_json(keywords.term) AS term, keywords.tf AS tf)")
+        dealt = deal(self.bags.withColumn("keywords", compact))
+        terms = F.from_json("keywords.term", "array<string>", _JSON_OPTIONS)
+        entries = F.inline_outer(F.arrays_zip(terms, "keywords.tf")).alias("term", "tf")
+        weights = self._weigh(dealt.select("*", entries).drop("keywords"), "left", deal=deal)
         known = {name: F.when(F.isnotnull("term_id"), F.col(name)) for name in ("term", "tf")}
-        return self._weigh(counts, "left").withColumns(known).groupBy(self.key).agg(*aggregates)
+        return weights.withColumns(known).groupBy(self.key).agg(*aggregates)
 
     def norms(self) -> DataFrame:
         """Each document's ``n_terms``, Euclidean ``norm`` and ``weight_sum``."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blogsieve.operators.ranking import top_per_group
 from blogsieve.operators.skew import fits_broadcast, join_lookup, salted_join
 from blogsieve.operators.tfidf import WeightedCorpus
-from blogsieve.session import materialize
+from blogsieve.session import materialize, materialize_partitioned
 
 # Cosines are compared in whole steps of this size, so the order of summation cannot matter.
 COSINE_STEP = 1e-9
@@ -49,6 +49,21 @@ def prefixes(vectors: DataFrame, cosine: Column) -> DataFrame:
     )
 
 
+def _first_copies(documents: DataFrame, fingerprint: list[str]) -> DataFrame:
+    """The document with the lowest ``id`` for each fingerprint, and the count of its ``copies``.
+
+    The documents are in bounded partitions by ``id`` and stay there. Only fingerprints and ids are
+    shuffled, and a task looks up no more ids than it has documents.
+    """
+    groups = documents.groupBy(*fingerprint)
+    firsts = groups.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    firsts = materialize(firsts.drop(*fingerprint))
+    # A null id joins nothing. Its one document comes first only if there is no other copy.
+    copies = F.when(F.isnull("id"), firsts.where("id IS NULL").count()).otherwise(F.col("copies"))
+    counted = documents.join(firsts.hint("shuffle_hash"), "id", "left").withColumn("copies", copies)
+    return counted.where("copies > 0")
+
+
 @dataclass(frozen=True)
 class DistinctVectors:
     """The distinct weight vectors of a corpus, so that a text posted many times is compared once.
@@ -73,7 +88,7 @@ class DistinctVectors:
             F.expr("max(struct(df > 1, weight, xxhash64(term) AS hash, df))").alias("heaviest"),
         )
         fingerprint = ["high_bits", "low_bits"]
-        documents = materialize(
+        documents = materialize_partitioned(
             packed.selectExpr(
                 f"`{corpus.key}` AS id",
                 "entries.term_id AS terms",
@@ -85,13 +100,7 @@ class DistinctVectors:
         )
         anchors = f"ceil(heaviest.df / {_VECTORS_PER_ANCHOR})"
         vectors = materialize(
-            documents.groupBy(*fingerprint)
-            .agg(
-                F.min("id").alias("id"),
-                F.count("*").alias("copies"),
-                *[F.first(name).alias(name) for name in ("terms", "weights", "heaviest")],
-            )
-            .selectExpr(
+            _first_copies(documents, fingerprint).selectExpr(
                 "* EXCEPT (heaviest)",
                 "monotonically_increasing_id() AS vector",
                 "sqrt(aggregate(weights, 0D, (total, weight) -> total + weight * weight)) AS norm",

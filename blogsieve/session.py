@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -59,6 +60,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_partitioned(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but a join on the key that ``df`` is partitioned by won't shuffle it.
+
+    A checkpoint learns its partitioning only from a plan that is not adaptive.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_ADAPTIVE_SETTING)
+    settings.set(_ADAPTIVE_SETTING, "false")
+    try:
+        return materialize(df)
+    finally:
+        settings.set(_ADAPTIVE_SETTING, before)
+
+
 def materialize_as_table(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, from which the optimizer learns the true size."""
     spark = df.sparkSession

@@ -19,8 +19,10 @@ from blogsieve.operators.blocks import Blocks
 from blogsieve.operators.components import connected_components
 from blogsieve.operators.tile_scoring import QueryBatch, pack_shard
 from blogsieve.operators.vector_search import VectorIndex
+from blogsieve.operators.vectors import DistinctVectors
 from blogsieve.plans.similarity import post_vectors
-from blogsieve.session import shared_folder
+from blogsieve.plans.text import post_documents
+from blogsieve.session import shared_folder, small_table
 from blogsieve.sources.tables import Tables
 from tests.support import (
     assert_same_rows,
@@ -195,6 +197,42 @@ def test_documents_are_dealt_to_tasks_before_their_weights_are_sorted(spark):
     assert steps == ["Aggregate", "Aggregate", "Generate", "- Exchange"]
 
 
+def test_distinct_vectors_cost_less_than_one_shuffle_of_the_term_counts(spark, posts):
+    corpus = tfidf.WeightedCorpus.of(post_documents(Tables(spark, posts)), "post_id")
+    with shuffle_totals(spark) as once:
+        corpus.bags.repartition(spark.sparkContext.defaultParallelism, "post_id").collect()
+    with shuffle_totals(spark) as packing:
+        assert DistinctVectors.of(corpus).vectors.count() == N_POSTS
+    assert packing["bytes"] < once["bytes"]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_a_large_vocabulary_does_not_shuffle_all_weights_again(spark):
+    words = "array_append(transform(sequence(1, 50), at -> string(-at)), string(id)) AS keywords"
+    corpus = tfidf.WeightedCorpus.of(spark.range(300).selectExpr("id", words), "id")
+    with session_settings(spark, {"spark.blogsieve.broadcastBytes": "5000"}):
+        norms = corpus.norms()
+        assert [row.n_terms for row in norms.collect()] == [51] * 300
+    steps = re.findall(r"Aggregate|Union|- Exchange", physical_plan(norms).split("\n\n")[0])
+    assert steps[:3] == ["Aggregate", "Aggregate", "Union"]
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "nameless"), [(10**6, "a"), (100, "other")])
+def test_copies_are_collapsed_among_odd_ids_and_words(spark, broadcast_bytes, nameless):
+    odd = ['"', "\\", "a b", "", "\x00\n", "é😀", "null", None]
+    rows = [(1, ["a"]), (2, ["a"]), (None, [nameless]), (3, ["a"]), (3, ["b"]), (4, ["b", "a"])]
+    rows += [(5, None), (6, []), (7, odd), (8, odd[::-1]), (9, ["a"]), (9, ["a"])]
+    documents = small_table(spark, rows, "key bigint, keywords array<string>")
+    with session_settings(spark, {"spark.blogsieve.broadcastBytes": broadcast_bytes}):
+        corpus = DistinctVectors.of(tfidf.WeightedCorpus.of(documents, "key"))
+    vectors = {row.vector: (row.id, row.copies, len(row.terms)) for row in corpus.vectors.collect()}
+    first, own = [(1, 3, 1)] * 2 if nameless == "a" else [(1, 2, 1), (None, 1, 1)]
+    expected = {1: first, 2: first, None: own, 3: (3, 2, 2), 4: (3, 2, 2), 9: (9, 1, 2)}
+    expected |= {5: (5, 2, 0), 6: (5, 2, 0), 7: (7, 2, 7), 8: (7, 2, 7)}
+    assert {row.id: vectors[row.vector] for row in corpus.members.collect()} == expected
+    assert len(vectors) == len(set(expected.values()))
+
+
 def test_vectors_are_shuffled_into_the_index_but_not_again_as_queries(spark, posts):
     vectors = post_vectors(Tables(spark, posts))
     with shuffle_totals(spark) as indexing:
