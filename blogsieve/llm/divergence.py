@@ -102,7 +102,7 @@ def _heaviest(weights: DataFrame, item: str, k: int) -> DataFrame:
     return top_per_group(weights, ["language"], [F.desc("weight"), item], k, "rank")
 
 
-def _top_words(texts: DataFrame, buckets: DataFrame, k: int) -> DataFrame:
+def _top_words(texts: DataFrame, buckets: DataFrame, k: int, keep: Store) -> DataFrame:
     """Each language's ``k`` heaviest words, counting at least those of the given buckets."""
     words = _weighted_words(texts)
     wanted = buckets.select("language", F.xxhash64("language.lang", "bucket").alias("wanted"))
@@ -110,7 +110,8 @@ def _top_words(texts: DataFrame, buckets: DataFrame, k: int) -> DataFrame:
         texts = texts.join(F.broadcast(wanted), "language", "left_semi")
         is_wanted = F.xxhash64("lang", "bucket") == F.col("wanted")
         words = _weighted_words(texts).join(F.broadcast(wanted), is_wanted, "left_semi")
-    weights = words.groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
+    # Once stored, the weights are ranked by as few tasks as their size needs, each passing on k.
+    weights = keep(words.groupBy("lang", "word").agg(F.sum("weight").alias("weight")))
     return _heaviest(weights.select(_language(), "word", "weight"), "word", k)
 
 
@@ -121,7 +122,7 @@ def _common_words(texts: DataFrame, buckets: DataFrame, k: int, keep: Store) ->
     bucket matters only if it weighs as much as the last of their ``k`` best, which is rare.
     """
     counted = keep(_heaviest(buckets, "bucket", _BUCKETS_PER_WORD * k))
-    top = keep(_top_words(texts, counted, k))
+    top = _top_words(texts, counted, k, keep)
     last = top.where(F.col("rank") == k).selectExpr("language", "weight AS needed")
     contenders = keep(
         buckets.join(last, "language", "left")
@@ -130,7 +131,8 @@ def _common_words(texts: DataFrame, buckets: DataFrame, k: int, keep: Store) ->
     )
     if contenders.isEmpty():
         return top
-    return _heaviest(top.union(_top_words(texts, contenders, k)).drop("rank").distinct(), "word", k)
+    others = _top_words(texts, contenders, k, keep)
+    return _heaviest(top.union(others).drop("rank").distinct(), "word", k)
 
 
 def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
